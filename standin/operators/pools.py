@@ -81,5 +81,5 @@ def backfill(rows: DataFrame, columns: Sequence[str], pool: KeyPool, identity: S
     draw depends on the row's ``identity`` columns.
     """
     draws = Draws(f"{seed}:backfill:{','.join(columns)}", ", ".join(map(quoted, identity)))
-    filled = pool.draw(rows.where(is_unset(columns)).drop(*columns), draws, columns)
+    filled = pool.draw(rows.where(is_unset(columns)).drop(*columns), draws, columns).to(rows.schema)
     return rows.where(f"NOT ({is_unset(columns)})").unionByName(filled)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,6 +96,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def first_line(error: BaseException) -> str:
+    """An error's message without the JVM's stack trace."""
+    is_java = isinstance(error, Py4JJavaError)
+    return (error.java_exception.toString() if is_java else f"{type(error).__name__}: {error}").splitlines()[0]
+
+
 @contextmanager
 def started(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> Iterator[list[Future]]:
     """Submit independent Spark actions side by side. Those not yet begun are dropped on exit."""

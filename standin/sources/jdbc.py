@@ -136,7 +136,8 @@ class SqlDatabase:
         comes exactly once however the values are spread.
         """
         name = self.qualified(table)
-        whole = self.spark.read.option("fetchsize", ROWS_PER_BATCH).jdbc(self.url, name, properties=self.properties)
+        reader = self.spark.read.options(fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
+        whole = reader.jdbc(self.url, name, properties=self.properties)
         integers = (field.name for field in whole.schema if isinstance(field.dataType, IntegralType))
         split_by = split_by or next(integers, None)
         if split_by is None:
@@ -145,7 +146,6 @@ class SqlDatabase:
         low, high = self.query(f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {name}").first()
         if low == high:
             return whole
-        reader = self.spark.read.option("fetchsize", ROWS_PER_BATCH)
         return reader.jdbc(self.url, name, split_by, low, high, self.connections, properties=self.properties)
 
     def table(self, name: str, schema: StructType | None = None) -> SqlTable:
@@ -209,16 +209,13 @@ class SqlTable:
         if not database.columns(self._name):
             self._write(local_frame(database.spark, [], staged.schema), self._name)
         types = {column.column_name: column.declared_type for column in database.columns(self._name)}
-
-        def as_declared(name: str) -> str:
-            """Spark stages UUIDs and the like as text. Real text gets no cast, which would cut it silently."""
-            is_text = DeclaredType.named(types[name]).family in STRINGS
-            return database.quoted(name) if is_text else f"CAST({database.quoted(name)} AS {types[name]})"
-
         target, names = database.qualified(self._name), staged.schema.names
+        if unknown := set(names) - set(types):
+            raise ValueError(f"{self._name} has no column {', '.join(sorted(unknown))}")
+        values = (_as_declared(database.quoted(name), types[name]) for name in names)
         insert = (
             f"INSERT INTO {target} ({', '.join(map(database.quoted, names))}) "
-            f"SELECT {', '.join(map(as_declared, names))} FROM {database.qualified(staged.place)}"
+            f"SELECT {', '.join(values)} FROM {database.qualified(staged.place)}"
         )
         database.execute(*([f"DELETE FROM {target}"] if replace else []), insert)
 
@@ -243,6 +240,15 @@ def _fetch(result: Any, names: str) -> list[tuple]:
     return rows
 
 
+def _as_declared(column: str, declared: str) -> str:
+    """A staged column in the target's type. Text gets no cast, because that would cut it silently."""
+    family = DeclaredType.named(declared).family
+    if family in (Family.TIME, Family.INTERVAL, Family.UUID, Family.INET):
+        # Spark stages these as large objects, which not every database converts directly.
+        column = f"TRIM(CAST({column} AS CHAR(64)))"
+    return column if family in STRINGS else f"CAST({column} AS {declared})"
+
+
 def _sized_type(kind: str, size: str | None, scale: str | None) -> str:
     """The type's name with its length, or precision and scale, where it has them."""
     family = DeclaredType.named(kind).family

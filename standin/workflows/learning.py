@@ -11,12 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from standin.model.profile import PROFILE_SCHEMA, Profile
+from standin.model.profile import Profile
 from standin.operators.profiling import learn_profile, profile_frame, profile_of_frame
 from standin.operators.sampling import sample_percent, sample_rows
-from standin.session import concurrently, materialize
+from standin.session import concurrently, first_line, materialize
 from standin.sources.tables import JsonTable
-from standin.workflows.loading import first_line
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +27,14 @@ class SavedProfile:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._table = JsonTable(spark, path, PROFILE_SCHEMA)
+        self._table = JsonTable(spark, path)
 
     def save(self, profile: Profile) -> None:
         """Put this profile in place of the saved one."""
         self._table.replace(profile_frame(self.spark, profile))
 
     def frame(self) -> DataFrame:
-        """The saved rows; none if nothing was saved."""
+        """The saved rows."""
         return self._table.read()
 
     def load(self) -> Profile:
@@ -70,7 +69,9 @@ def learn_database(
         exclude: Sensitive columns by table. They are never read, so none of their values is saved.
         quartiles: Whether to find quartiles, which synthesis does not need.
     """
-    learning = Learning()
+    names, learning = list(tables), Learning()
+    if unknown := set(exclude or ()) - set(names):
+        raise ValueError(f"cannot exclude columns of {', '.join(sorted(unknown))}: not among the tables to learn")
 
     def unless_unreadable(table: str, action: Callable[[], object]):
         try:
@@ -91,7 +92,6 @@ def learn_database(
         learning.sample_percent[table] = percent = sample_percent(learning.total_rows[table], sample_size)
         return rows if percent == 100 else materialize(sample_rows(rows, percent, seed=seed))[0]
 
-    names = list(tables)
     opened = concurrently(saved.spark, (partial(unless_unreadable, name, partial(rows_to_learn, name)) for name in names))
     readable = {name: rows for name, rows in zip(names, opened) if rows is not None}
     try:
@@ -101,7 +101,7 @@ def learn_database(
         profile = {}
         for name, rows in readable.items():
             profile |= unless_unreadable(name, partial(learn_profile, {name: rows}, quartiles)) or {}
-    if names and set(names) <= set(learning.skipped):
+    if set(names) <= set(learning.skipped):
         raise RuntimeError(f"no table could be read, so the saved profile is left as it is: {learning.skipped}")
     saved.save(profile)
     return learning

@@ -13,7 +13,7 @@ from standin.model.catalog import Table
 from standin.operators.cells import Tables
 from standin.operators.key_checks import key_census
 from standin.operators.records import accepted_rows, judge_delivery, refused_records
-from standin.session import concurrently, materialize, started
+from standin.session import concurrently, first_line, materialize, started
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import FolderDatabase, Staged, StoredTable
 
@@ -78,11 +78,6 @@ def load_tables(
     return loads
 
 
-def first_line(error: BaseException) -> str:
-    """An error's message without the JVM's stack trace."""
-    return f"{type(error).__name__}: {next(iter(str(error).splitlines()), '')}"
-
-
 def _enforce_primary_key(name: str, rows: DataFrame, key: Sequence[str]) -> None:
     counts = key_census({name: rows}, {name: key}).collect()[0]
     if counts.null_rows or counts.duplicate_keys:
