@@ -46,7 +46,7 @@ class Draws:
 
     def below(self, count: int) -> str:
         """A uniform bigint from 0 to ``count - 1``."""
-        return f"pmod({self.bits()}, {literal(count)})"
+        return f"(shiftrightunsigned({self.bits()}, 1) % {literal(count)})"
 
     def between(self, low: int, high: int) -> str:
         """A uniform bigint, both ends included."""

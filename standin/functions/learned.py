@@ -59,7 +59,7 @@ def _learned_number(draws: Draws, learned: ColumnProfile, declared: DeclaredType
         low, high = max(low, least), min(high, greatest)
     if low >= high:
         return _rounded(literal(low), low, high, declared) if low == high else None
-    curve = NormalDist(learned.mean_value, learned.stddev_value or 1.0)
+    curve = _steady_curve(learned.mean_value, learned.stddev_value or 1.0)
     all_miss = (1 - curve.cdf(high) + curve.cdf(low)) ** NORMAL_TRIES
     value = (
         f"IF({draws.stream('miss').chance(min(all_miss, 1.0))}, "
@@ -68,6 +68,16 @@ def _learned_number(draws: Draws, learned: ColumnProfile, declared: DeclaredType
     return _rounded(value, low, high, declared)
 
 
+def _steady_curve(mean: float, deviation: float) -> NormalDist:
+    """The curve with both figures rounded to about a millionth of the deviation.
+
+    Their last digits depend on the order in which Spark happened to add the real values up, and
+    would otherwise change a few generated cents from one run to the next.
+    """
+    step = math.ldexp(1, math.frexp(deviation)[1] - 20)
+    return NormalDist(round(mean / step) * step, round(deviation / step) * step)
+
+
 def _rounded(value: str, low: float, high: float, declared: DeclaredType) -> str:
     """The nearest value that the column stores, without leaving the range. Decimals round when cast."""
     if declared.family is Family.FLOAT:

@@ -74,7 +74,7 @@ def check_dictionary_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the catalog with its last snapshot, save the new one, and count the live rows that each change touches."""
+    """Compare the catalog with its last snapshot, save the new one, and count the live rows behind each change."""
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, scratch_path(spark, "snapshots"))
     prior, current = concurrently(spark, (partial(extracts.catalog, schema) for schema in ("bank_prior", "bank")))
     workspace.note_catalog(prior)

@@ -10,8 +10,8 @@ from standin.model.profile import MAX_CATEGORIES
 from standin.operators import frequencies, summaries
 from standin.operators.cells import Cells, is_string
 from standin.operators.merging import with_weights
-from standin.operators.quartiles import approximate_quartiles, exact_quartiles
-from standin.operators.sampling import DEFAULT_SAMPLE_SIZE, sample_percent, sample_rows
+from standin.operators.quartiles import find_quartiles
+from standin.operators.sampling import DEFAULT_SAMPLE_SIZE, draw_sample
 from standin.session import local_frame, scratch_path, union_all
 from standin.sources.deliveries import monthly_deliveries
 from standin.sources.extracts import Extracts
@@ -53,7 +53,7 @@ def profile_database_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     learning = learn_database(Extracts(spark, data_dir).table, STORED_TABLES, saved, sample_size=DEFAULT_SAMPLE_SIZE)
     samples = local_frame(
         spark,
-        ((table, rows, learning.sample_percent[table]) for table, rows in learning.total_rows.items()),
+        ((table, sample.total_rows, sample.percent) for table, sample in learning.samples.items()),
         "table_name string, total_rows bigint, sample_percent double",
     )
     learned = ["null_rate", "min_value", "max_value", "p25", "p75", "true_ratio"]
@@ -63,9 +63,9 @@ def profile_database_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of about 5,000 card transactions."""
-    transactions, identity = Extracts(spark, data_dir).table("bank_atm_transaction"), ["txn_id", "curr_no", "loaded_at"]
-    sample = sample_rows(transactions, sample_percent(transactions.count()), identity, SETTINGS.rules.seed)
-    return sample.select(*identity, "account_id", "transaction_type", "txn_amount")
+    columns = ["txn_id", "curr_no", "loaded_at", "account_id", "transaction_type", "txn_amount"]
+    transactions = Extracts(spark, data_dir).table("bank_atm_transaction").select(*columns)
+    return draw_sample(transactions, seed=SETTINGS.rules.seed).rows
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def key_pool_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of nulls in every column, and find the columns that are never filled."""
     counts = summaries.null_counts(Extracts(spark, data_dir).tables(*STORED_TABLES, "prior_account"))
-    return counts.selectExpr("*", "round(null_count / row_count, 4) AS null_rate", "null_count = row_count AS null_only")
+    null_rate = "round(null_count / row_count, 4) AS null_rate"
+    return counts.selectExpr("*", null_rate, "null_count = row_count AS null_only")
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact quartiles of every numeric column."""
     tables = Extracts(spark, data_dir).tables("bank_customer", "bank_account", "bank_atm_transaction")
-    return exact_quartiles(tables).selectExpr(*NAMES, "value_count", *rounded(6, "p25", "p75"))
+    return find_quartiles(tables).selectExpr(*NAMES, "value_count", *rounded(6, "p25", "p75"))
 
 
 def profile_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +125,13 @@ def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the values and weights of every text column that has at most 50 distinct values."""
-    return frequencies.categories(Extracts(spark, data_dir).tables(*STORED_TABLES)).selectExpr(
-        *NAMES, "value_rank", "value AS category", "frequency", "round(frequency / value_count, 6) AS weight", "cardinality"
-    )
+    categories = frequencies.categories(Extracts(spark, data_dir).tables(*STORED_TABLES))
+    weight = "round(frequency / value_count, 6) AS weight"
+    return categories.selectExpr(*NAMES, "value_rank", "value AS category", "frequency", weight, "cardinality")
 
 
 def profile_high_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the cardinality, 50 commonest values and mean length of open-ended text columns, next to their declared length."""
+    """Learn the cardinality, 50 commonest values, and mean and declared length of open-ended text columns."""
     extracts = Extracts(spark, data_dir)
     catalog, cells = extracts.catalog("bank", foreign_keys=False), Cells.of(extracts.tables(*STORED_TABLES), is_string)
     lengths = local_frame(
@@ -145,8 +146,8 @@ def profile_high_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of the largest tables in one pass, with a guaranteed rank error."""
-    return approximate_quartiles(Extracts(spark, data_dir).tables("bank_atm_transaction", "lineitem"))
+    """Estimate the quartiles of the largest tables, each within a thousandth of its true rank."""
+    return find_quartiles(Extracts(spark, data_dir).tables("bank_atm_transaction", "lineitem"), rank_error=0.001)
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, outputs = ["txn_amount", "fx_rate", "curr_no"], _outputs(spark)
     transactions = Extracts(spark, data_dir).table(TRANSACTIONS).select("loaded_at", *columns)
     saved = outputs.table("profile")
-    replay(transactions, ["loaded_at"], lambda rows: keep_summary(rows.select(*columns), TRANSACTIONS, saved), outputs.path)
+    profiler = partial(keep_summary, name=TRANSACTIONS, saved=saved, kinds=["numeric"])
+    replay(transactions, ["loaded_at"], profiler, outputs.path)
     return saved.read().selectExpr("column_name", "row_count", "null_count", *rounded(6, *MOMENTS))
 
 

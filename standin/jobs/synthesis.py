@@ -51,7 +51,8 @@ def _saved_profile(tables: Tables, exclude: Mapping[str, Collection[str]]) -> Pr
     """The tables' profile as it is read back after saving."""
     spark = session_of(tables)
     saved = SavedProfile(spark, scratch_path(spark, "profile"))
-    learn_database(tables.get, tables, saved, exclude=exclude, quartiles=False)
+    if skipped := learn_database(tables.get, tables, saved, exclude=exclude, quartiles=False).skipped:
+        raise RuntimeError(f"cannot synthesize tables that could not be learned: {skipped}")
     return saved.load()
 
 
@@ -82,7 +83,7 @@ def sample_booleans_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_from_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate the accounts anew from their saved profile. The titles are sensitive, so they are made up, not learned."""
+    """Generate the accounts anew from their saved profile. The titles are sensitive, so they are not learned."""
     extracts = Extracts(spark, data_dir)
     accounts = extracts.table("bank_account")
     profile = _saved_profile({"bank_account": accounts}, {"bank_account": ["account_title"]})
@@ -142,11 +143,8 @@ def synthetic_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     spending = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
         F.expr("count(*) AS orders"), F.expr("sum(o_totalprice) AS spent")
     )
-    totals = (
-        customers.join(spending, "c_custkey", "left")
-        .groupBy("c_mktsegment")
-        .agg(F.expr("count(*) AS customer_count"), F.expr("sum(orders) AS order_count"), F.expr("sum(spent) AS revenue"))
-    )
+    measures = ("count(*) AS customer_count", "sum(orders) AS order_count", "sum(spent) AS revenue")
+    totals = customers.join(spending, "c_custkey", "left").groupBy("c_mktsegment").agg(*map(F.expr, measures))
     segments = ((segment,) for column in profile.values() for segment in column.top_values or ())
     report = local_frame(spark, segments, "c_mktsegment string").join(totals, "c_mktsegment", "left").fillna(0)
     return report.withColumn("revenue", F.col("revenue").cast("decimal(28,2)"))

@@ -9,6 +9,7 @@ from standin.jobs.bank import SETTINGS, Inputs, divided_up
 from standin.model.catalog import Catalog, ForeignKey, Table
 from standin.operators import generate
 from standin.operators.column_checks import check_fields
+from standin.operators.comparison import row_digest
 from standin.operators.pools import KeyPool
 from standin.plans.blueprint import Blueprint
 from standin.session import scratch_path, union_all
@@ -40,22 +41,21 @@ def generate_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate the statement entries as seven separate slices, and compare each row with the table made in one piece."""
+    """Generate the statement entries in seven separate slices, and compare them with the table made whole."""
     inputs = Inputs.read(spark, data_dir, "bank", "bank_account", "bank_atm_transaction")
     size = inputs.rows["bank_atm_transaction"]
     blueprint = inputs.blueprint({"bank_account": inputs.rows["bank_account"], "bank_stmt_entry": size})
+    shown = ["account_id", "amount", "booking_date"]
 
-    def entries(start: int, stop: int) -> DataFrame:
-        return generate.generate_table(spark, blueprint, "bank_stmt_entry", start=start, stop=stop)
+    def entries_of(number: int) -> DataFrame:
+        start, stop = (edge * size // SLICES for edge in (number, number + 1))
+        rows = generate.generate_table(spark, blueprint, "bank_stmt_entry", start=start, stop=stop)
+        return rows.selectExpr("entry_id", f"{number} AS slice_no", *shown, *row_digest(rows, "sliced"))
 
-    slices = union_all(
-        entries(number * size // SLICES, (number + 1) * size // SLICES).selectExpr(
-            "entry_id", f"{number} AS slice_no", "struct(*) AS sliced"
-        )
-        for number in range(SLICES)
-    )
-    return slices.join(entries(0, size).selectExpr("entry_id", "struct(*) AS whole"), "entry_id", "left").selectExpr(
-        "entry_id", "slice_no", "sliced.account_id", "sliced.amount", "sliced.booking_date", "sliced <=> whole AS equals_whole"
+    slices = union_all(map(entries_of, range(SLICES)))
+    whole = generate.generate_table(spark, blueprint, "bank_stmt_entry")
+    return slices.join(whole.selectExpr("entry_id", *row_digest(whole, "whole")), "entry_id", "left").selectExpr(
+        "entry_id", "slice_no", *shown, "sliced_0 <=> whole_0 AND sliced_1 <=> whole_1 AS equals_whole"
     )
 
 
@@ -64,8 +64,8 @@ def generate_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.read(spark, data_dir, "lab", "bank_customer", keys=False)
     blueprint, path = inputs.blueprint(inputs.rows["bank_customer"]), scratch_path(spark, "wide")
     write_csv(generate.generate_table(spark, blueprint, "wide_order_entry"), path)
-    header = spark.read.csv(path, header=True).columns
-    return check_fields(read_fields(spark, [path], header), inputs.catalog["wide_order_entry"], blueprint.rules.dictionary)
+    fields = read_fields(spark, [path], spark.read.csv(path, header=True).columns)
+    return check_fields(fields, inputs.catalog["wide_order_entry"], blueprint.rules.dictionary)
 
 
 def bulk_generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def bulk_generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_up_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow a copy of the accounts by a tenth, with new keys and references to stored customers and currencies."""
+    """Grow a copy of the accounts by a tenth, with new keys of their own and stored customers and currencies."""
     inputs = Inputs.read(spark, data_dir, "bank")
     stored = Extracts(spark, data_dir).tables("bank_account", "bank_customer", "bank_currency")
     target = StoredTable(spark, scratch_path(spark, "accounts"))

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from standin.functions.sql import literal
-from standin.jobs.bank import DOMAIN, Inputs
+from standin.jobs.bank import DOMAIN, SETTINGS, Inputs
 from standin.model.catalog import Catalog
 from standin.model.dictionary import Dictionary
 from standin.operators.column_checks import count_choices
 from standin.operators.generate import generate_table
 from standin.plans.autoconfig import built_in_dictionary
 from standin.plans.blueprint import Blueprint
-from standin.plans.settings import Settings
 from standin.session import local_frame, union_all
 from standin.sources.extracts import Extracts
 
@@ -70,9 +69,9 @@ def switch_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(orders, (DOMAIN, "farm_supply", "no_such_domain")))
 
 
-def _drawn_choices(spark: SparkSession, catalog: Catalog, settings: Settings, dictionary: Dictionary, rows: int) -> DataFrame:
+def _drawn_choices(spark: SparkSession, catalog: Catalog, dictionary: Dictionary, rows: int) -> DataFrame:
     """Generate ``rows`` non-null cells of every column that has a list, and count each choice."""
-    rules = settings.with_rules(dictionary=dictionary, null_probability=0).rules
+    rules = SETTINGS.with_rules(dictionary=dictionary, null_probability=0).rules
     blueprint = Blueprint(catalog, dict.fromkeys(catalog, rows), rules)
     listed = {
         table: [column.name for column in catalog.value_columns(table) if dictionary.choices(table, column)]
@@ -93,11 +92,9 @@ def generate_dictionary_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every column that the bank's dictionary has a list for, and report which entry gave which values."""
     inputs = Inputs.read(spark, data_dir, "bank", "bank_customer")
     catalogs = {"bank": inputs.catalog, "lab": Extracts(spark, data_dir).catalog("lab")}
-    settings, rows = inputs.settings, inputs.rows["bank_customer"]
+    dictionary, rows = inputs.settings.rules.dictionary, inputs.rows["bank_customer"]
     return union_all(
-        _drawn_choices(spark, catalog, settings, settings.rules.dictionary, rows).selectExpr(
-            f"{literal(schema)} AS table_schema", "*"
-        )
+        _drawn_choices(spark, catalog, dictionary, rows).selectExpr(f"{literal(schema)} AS table_schema", "*")
         for schema, catalog in catalogs.items()
     )
 
@@ -105,4 +102,4 @@ def generate_dictionary_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_banking_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the bundled banking dictionary gives the payments schema, for teams that have no dictionary yet."""
     inputs = Inputs.read(spark, data_dir, "payments", "bank_customer", lists=False)
-    return _drawn_choices(spark, inputs.catalog, inputs.settings, built_in_dictionary("banking"), inputs.rows["bank_customer"])
+    return _drawn_choices(spark, inputs.catalog, built_in_dictionary("banking"), inputs.rows["bank_customer"])

@@ -107,5 +107,6 @@ class Cells:
 
     def named(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """``table_name`` and ``column_name`` for each row's slot, followed by the given SQL columns."""
-        table, column = (call("array", (literal(names[part]) for names in self.columns)) for part in (0, 1))
-        return rows.selectExpr(f"string({table}[slot]) AS table_name", f"string({column}[slot]) AS column_name", *columns)
+        table, column = (call("array", (literal(pair[part]) for pair in self.columns)) for part in (0, 1))
+        names = [f"string({table}[slot]) AS table_name", f"string({column}[slot]) AS column_name"]
+        return rows.selectExpr(*names, *columns)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from standin.functions.sql import call, literal, quoted
+from standin.functions.sql import call, quoted
 from standin.operators.cells import Cells, as_finite, stored_kind
 from standin.operators.summaries import measures_of, per_column
 from standin.session import local_frame
 
+VALUES_PER_STRETCH = 200_000
+
+_MOST_STRETCHES = 200_000
 _COUNTS = "table_name string, column_name string, row_count bigint, null_count bigint, value_count bigint"
 
 
@@ -21,53 +26,62 @@ def column_distances(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     (Kolmogorov-Smirnov); for other types it is half the sum of the gaps between the value shares
     (total variation). Both are exact, and null if a side has no value.
     """
-    names, width = real.columns, len(real.columns)
-    tables = {"real": real, "synthetic": synthetic.select(*map(quoted, names))}
-    cells = Cells.of(tables, lambda field: True)
-    counts = {row[:2]: row for row in per_column(tables, _COUNTS, lambda _, field: measures_of(field)).collect()}
-
-    comparable = [slot for slot in range(2 * width) if all(counts[side, names[slot % width]].value_count for side in tables)]
-    ordered = {slot for slot in comparable if stored_kind(real.schema[slot % width]) in ("numeric", "date")}
-    real_total, synthetic_total = (
-        call("array", (literal(counts[side, name].value_count) for name in names)) for side in tables
+    tables = {"real": real, "synthetic": synthetic.select(*map(quoted, real.columns))}
+    cells, width = Cells.of(tables, lambda field: True), len(real.columns)
+    counted = {row[:2]: row for row in per_column(tables, _COUNTS, lambda _, field: measures_of(field)).collect()}
+    counts = [counted[names] for names in cells.columns]
+    totals = [row.value_count for row in counts]
+
+    slots = set(range(2 * width))
+    ordered = {slot for slot in slots if stored_kind(real.schema[slot % width]) in ("numeric", "date")}
+    variation = _gaps(cells.texts(slots - ordered), totals).groupBy("place").agg(F.expr("sum(abs(gap)) / 2 AS gap"))
+    stretches = min(_MOST_STRETCHES, 1 + sum(totals[slot] for slot in ordered) // VALUES_PER_STRETCH)
+    greatest = _greatest_running_gap(_gaps(cells.stack(_on_number_line, "double", ordered), totals), stretches)
+    columns = local_frame(
+        real.sparkSession,
+        (
+            (place, old.column_name, _null_rate(old), _null_rate(new), float(old.value_count * new.value_count))
+            for place, (old, new) in enumerate(zip(counts[:width], counts[width:]))
+        ),
+        "place int, column_name string, real_null_rate double, synthetic_null_rate double, whole double",
+    )
+    return columns.join(variation.unionByName(greatest), "place", "left").selectExpr(
+        "column_name", "real_null_rate", "synthetic_null_rate", "try_divide(double(gap), whole) AS distance"
     )
 
-    def gaps(values: DataFrame) -> DataFrame:
-        """Real minus synthetic share of each value; slots from ``width`` on are the synthetic side."""
-        tallies = values.groupBy(F.expr(f"slot % {width} AS place"), "value").agg(
-            F.expr(f"count_if(slot < {width}) AS real"), F.expr(f"count_if(slot >= {width}) AS synthetic")
-        )
-        return tallies.selectExpr("place", "value", f"real / {real_total}[place] - synthetic / {synthetic_total}[place] AS gap")
-
-    variation = gaps(cells.texts(set(comparable) - ordered)).groupBy("place").agg(F.expr("sum(abs(gap)) / 2 AS distance"))
-    distances = variation.unionByName(_greatest_running_gap(gaps(cells.stack(_on_number_line, "double", ordered))))
-
-    def null_rate(side: str, name: str) -> float | None:
-        found = counts[side, name]
-        return found.null_count / found.row_count if found.row_count else None
 
-    rates = local_frame(
-        real.sparkSession,
-        ((place, name, null_rate("real", name), null_rate("synthetic", name)) for place, name in enumerate(names)),
-        "place int, column_name string, real_null_rate double, synthetic_null_rate double",
-    )
-    return rates.join(distances, "place", "left").drop("place")
+def _null_rate(counts: Row) -> float | None:
+    return counts.null_count / counts.row_count if counts.row_count else None
 
 
 def _on_number_line(field: StructField) -> str:
     return as_finite(field) if stored_kind(field) == "numeric" else f"double(unix_date(date({quoted(field.name)})))"
 
 
-def _greatest_running_gap(gaps: DataFrame) -> DataFrame:
+def _gaps(values: DataFrame, totals: Sequence[int]) -> DataFrame:
+    """Each value's real share minus its synthetic share, times both totals.
+
+    The first half of the slots are the real columns and the second half the synthetic ones. Gaps
+    are whole numbers, so their sums are exact in any order.
+    """
+    width = len(totals) // 2
+    total_of = call("array", (f"CAST({total} AS DECIMAL(15, 0))" for total in totals))
+    real, synthetic = f"count_if(slot < {width}) AS real", f"count_if(slot >= {width}) AS synthetic"
+    tallies = values.groupBy(F.expr(f"slot % {width} AS place"), "value").agg(F.expr(real), F.expr(synthetic))
+    gap = f"real * {total_of}[place + {width}] - synthetic * {total_of}[place] AS gap"
+    return tallies.selectExpr("place", "value", gap)
+
+
+def _greatest_running_gap(gaps: DataFrame, count: int) -> DataFrame:
     """The greatest absolute running sum of ``gap`` along ``value``, for each ``place``.
 
-    Each stretch of values reports its total and the extremes of its own running sum. Only these
-    summaries, one per partition, meet in a column's task.
+    Each of ``count`` stretches of values reports its total and the extremes of its own running sum.
+    Only these summaries meet in a column's task.
     """
-    stretches = gaps.repartitionByRange("place", "value").withColumn("stretch", F.spark_partition_id())
+    stretches = gaps.repartitionByRange(count, "place", "value").withColumn("stretch", F.spark_partition_id())
     running = stretches.selectExpr("*", "sum(gap) OVER (PARTITION BY place, stretch ORDER BY value) AS running")
     summaries = running.groupBy("place", "stretch").agg(
         F.expr("sum(gap) AS total"), F.expr("min(running) AS lowest"), F.expr("max(running) AS highest")
     )
     placed = summaries.selectExpr("*", "sum(total) OVER (PARTITION BY place ORDER BY stretch) - total AS before")
-    return placed.groupBy("place").agg(F.expr("max(greatest(abs(before + lowest), abs(before + highest))) AS distance"))
+    return placed.groupBy("place").agg(F.expr("max(greatest(abs(before + lowest), abs(before + highest))) AS gap"))

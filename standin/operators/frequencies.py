@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from standin.functions.sql import quoted
@@ -32,8 +32,8 @@ def commonest(counts: DataFrame) -> DataFrame:
 
     Spark limits each task to its own first 50 before the shuffle, so a column's group stays small.
     """
-    ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY slot ORDER BY frequency DESC, value) AS value_rank")
-    return ranked.where(f"value_rank <= {MAX_CATEGORIES}")
+    rank = "row_number() OVER (PARTITION BY slot ORDER BY frequency DESC, value) AS value_rank"
+    return counts.selectExpr("*", rank).where(f"value_rank <= {MAX_CATEGORIES}")
 
 
 def top_values(cells: Cells) -> DataFrame:
@@ -59,6 +59,10 @@ def categories(tables: Tables) -> DataFrame:
     return top_values(Cells(tables, tuple(sorted(map(tuple, kinds.collect())))))
 
 
+def _in_merge_groups(cells: Cells) -> GroupedData:
+    return cells.texts().groupBy("slot", F.spark_partition_id() % MERGE_GROUPS)
+
+
 def estimate_cardinality(tables: Tables) -> DataFrame:
     """``kind``, ``value_count`` and ``approx_distinct`` of every string column, shuffling only sketches.
 
@@ -67,10 +71,8 @@ def estimate_cardinality(tables: Tables) -> DataFrame:
     """
     cells = Cells.of(tables, is_string)
     # The sketch ignores empty strings, so it is given hashes.
-    partial = (
-        cells.texts()
-        .groupBy("slot", F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr("count(*) AS n"), F.expr(f"theta_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS}) AS sketch"))
+    partial = _in_merge_groups(cells).agg(
+        F.expr("count(*) AS n"), F.expr(f"theta_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS}) AS sketch")
     )
     merged = partial.groupBy("slot").agg(
         F.expr("sum(n) AS n"),
@@ -97,8 +99,9 @@ def estimate_top_values(tables: Tables) -> DataFrame:
     fewer than 50 do is counted exactly instead.
     """
     cells = Cells.of(tables, is_string)
-    sketched = cells.texts().groupBy("slot").agg(F.expr(f"approx_top_k(value, {MAX_CATEGORIES}, {TRACKED_VALUES})"))
-    reported = dict(sketched.collect())
+    partial = _in_merge_groups(cells).agg(F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS sketch"))
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {MAX_CATEGORIES})")
+    reported = dict(partial.groupBy("slot").agg(merged).collect())
     too_flat = {slot for slot, items in reported.items() if len(items) < MAX_CATEGORIES}
     estimates = ((slot, *item) for slot, items in reported.items() if slot not in too_flat for item in items)
     counts = local_frame(session_of(tables), estimates, "slot int, value string, frequency bigint")

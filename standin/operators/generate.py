@@ -6,6 +6,7 @@ import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standin.functions.draws import Draws
@@ -24,16 +25,13 @@ FEWEST_CELLS_PER_TASK = 200_000
 MOST_CELLS_PER_TASK = 16_000_000
 
 
-def positions(spark: SparkSession, start: int, stop: int, width: int = 1, partitions: int | None = None) -> DataFrame:
-    """The numbers from ``start`` up to ``stop`` in ``POSITION``.
+def tasks_for(spark: SparkSession, cells: int) -> int:
+    """Enough tasks to keep all cores busy, and to keep each one's file to a few hundred megabytes."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / FEWEST_CELLS_PER_TASK))
+    return max(1, busy_cores, math.ceil(cells / MOST_CELLS_PER_TASK))
 
-    By default they are split so that ``width`` generated columns keep all cores busy and make
-    files of a few hundred megabytes at most.
-    """
-    if partitions is None:
-        cells = (stop - start) * width
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cells / FEWEST_CELLS_PER_TASK))
-        partitions = max(1, busy_cores, math.ceil(cells / MOST_CELLS_PER_TASK))
+
+def _positions(spark: SparkSession, start: int, stop: int, partitions: int) -> DataFrame:
     return spark.range(start, stop, 1, partitions).toDF(POSITION)
 
 
@@ -57,7 +55,7 @@ def generate_table(
     row_number: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """A table of the blueprint, as a single stage without shuffle or Python.
+    """A table of the blueprint, as a single stage without shuffle or Python. Each task makes one range of rows.
 
     Args:
         columns: Generate only these. They get the same values as in the whole table.
@@ -79,9 +77,14 @@ def generate_table(
         raise ValueError(f"the primary key of {table} would repeat if all of it were drawn from pools")
 
     formulas = blueprint.formulas(table, columns, given)
-    rows = positions(spark, start, stop, len(formulas.columns), partitions)
+    partitions = partitions or tasks_for(spark, (stop - start) * len(formulas.columns))
+    rows = _positions(spark, start, stop, partitions)
     for key, pool in pooled.items():
         rows = pool.draw(rows, blueprint.key_draws(key, POSITION), key.columns)
+    if not all(pool.is_small for pool in pooled.values()):
+        # The join has scattered the positions; give each task one unbroken range again.
+        task = F.expr(f"int(({POSITION} - {literal(start)}) div {literal((stop - start) // partitions + 1)})")
+        rows = rows.repartitionById(partitions, task).sortWithinPartitions(POSITION)
     numbering = {row_number: f"{POSITION} + 1"} if row_number else {}
     return evaluate(rows, Formulas(formulas.shared, numbering | formulas.columns))
 
@@ -157,7 +160,7 @@ def generate_children(
 
 def draw_keys(spark: SparkSession, rows: int, pools: Mapping[tuple[str, ...], KeyPool], seed: int = 42) -> DataFrame:
     """``row_no`` and one independent draw from each pool, in the columns that it is listed under."""
-    drawn = positions(spark, 0, rows, 1 + sum(map(len, pools)))
+    drawn = _positions(spark, 0, rows, tasks_for(spark, rows * sum(map(len, pools))))
     for columns, pool in pools.items():
         drawn = pool.draw(drawn, Draws(f"{seed}:keys:{','.join(columns)}", POSITION), columns)
     return drawn.selectExpr(f"{POSITION} + 1 AS row_no", *(quoted(name) for columns in pools for name in columns))
@@ -173,7 +176,7 @@ def draw_learned(
         learned = profile.get((table, field.name))
         value = learned and learned_value(draws.stream(field.name), learned, DeclaredType.of_field(field))
         columns[field.name] = cast(value or "NULL", field.dataType)
-    return evaluate(positions(spark, 0, rows, len(columns)), Formulas(draws.shared, columns))
+    return evaluate(_positions(spark, 0, rows, tasks_for(spark, rows * len(columns))), Formulas(draws.shared, columns))
 
 
 def inject_nulls(

@@ -1,4 +1,4 @@
-"""A many-to-one join that holds up when a few keys own most of the rows."""
+"""Joins that broadcast only what is known to be small, and hold up when a few keys own most rows."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcasting if they are few enough, else leave them to a shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], entry_count: int) -> DataFrame:
     """Left-join ``rows`` to ``entries``, which has at most ``entry_count`` narrow rows and one per key.
 

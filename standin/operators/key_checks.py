@@ -175,7 +175,7 @@ def _count_faulty_rows(
     faulty = []
     for key in keys:
         parent_rows = census[key.parent, ""].row_count if key.parent in tables else 0
-        faulty.append(orphans_of(combinations, key, tables.get(key.parent), parent_rows))
+        faulty.append(_orphans(combinations, key, tables.get(key.parent), parent_rows))
     if unique:
         complete = combinations.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in unique))
         repeated = complete.groupBy(*map(quoted, unique)).agg(F.expr("sum(_rows) AS _uses")).where("_uses > 1")
@@ -184,10 +184,10 @@ def _count_faulty_rows(
     return once_each.selectExpr("coalesce(sum(_rows), 0)").first()[0]
 
 
-def orphans_of(rows: DataFrame, key: ForeignKey, parent: DataFrame | None, parent_rows: int) -> DataFrame:
+def _orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame | None, parent_rows: int) -> DataFrame:
     """The rows whose foreign key is complete and matches none of the ``parent_rows`` rows of the parent."""
     complete = rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key.columns))
     if parent is None:
         return complete
-    known = parent.select(*map(quoted, key.parent_columns)).toDF(*key.columns).distinct().selectExpr("*", "true AS _known")
-    return look_up(complete, known, key.columns, parent_rows).where("_known IS NULL").drop("_known")
+    known = parent.select(*map(quoted, key.parent_columns)).toDF(*key.columns).distinct()
+    return look_up(complete, known.selectExpr("*", "true AS _known"), key.columns, parent_rows).where("_known IS NULL")

@@ -81,8 +81,9 @@ def load_waves(rows: DataFrame, key: str, link: str) -> DataFrame:
         return _spread_depths(marked.selectExpr("id", *columns, f"IF({is_root}, id, NULL) AS origin"), size)
 
     def report(waves: DataFrame, is_deferred: str) -> DataFrame:
-        columns = [f"id AS {quoted(key)}", f"{is_deferred} AS is_deferred", "int(depth) AS load_wave", "origin AS root_id"]
-        return waves.where("depth IS NOT NULL").selectExpr(*columns)
+        return waves.where("depth IS NOT NULL").selectExpr(
+            f"id AS {quoted(key)}", f"{is_deferred} AS is_deferred", "int(depth) AS load_wave", "origin AS root_id"
+        )
 
     trees, circling_count = spread_from(_with_next_row(nodes, count, "true AS found"), "found IS NULL", count)
     if not circling_count:

@@ -20,6 +20,18 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
+def newer_versions(incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The incoming rows that have a new key, or that correct a stored row, as ``_is_correction`` tells.
+
+    Both sides have one row per key. Of the stored rows only keys and versions are read and shuffled.
+    """
+    own_version = F.struct(*map(quoted, version))
+    known = stored.select(*map(quoted, key), own_version.alias("_stored"))
+    compared = incoming.join(known, list(key), "left").withColumn("_is_correction", F.col("_stored").isNotNull())
+    is_newer = ~F.col("_is_correction") | (own_version > F.col("_stored"))
+    return compared.where(is_newer).select(*map(quoted, stored.columns), "_is_correction")
+
+
 def category_counts(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """``frequency`` by ``column_name`` and non-null ``category`` of all columns, added to any earlier counts."""
     cells = Cells.of({"rows": rows}, lambda field: True)

@@ -57,14 +57,18 @@ class KeyPool:
         ordinal = f"{start} + row_number() OVER (PARTITION BY _bucket ORDER BY {key}) - 1 AS _ordinal"
         return cls(keys.selectExpr(ordinal, *names), sum(counts.values()), sum(bucket["bytes"] for bucket in buckets))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the pool was measured to be small enough to broadcast."""
+        return self.byte_size <= BROADCAST_BYTES
+
     def draw(self, rows: DataFrame, draws: Draws, columns: Sequence[str]) -> DataFrame:
         """Give each row one whole key, uniformly and with replacement, in new ``columns``.
 
-        A pool that was measured to be small is broadcast. A large one is joined by ordinal, which
-        is uniform and so cannot be skewed.
+        A small pool is broadcast. A large one is joined by ordinal, which is uniform and so cannot be skewed.
         """
         keys = self.keys.toDF("_ordinal", *columns)
-        if self.byte_size <= BROADCAST_BYTES:
+        if self.is_small:
             keys = F.broadcast(keys)
         return rows.selectExpr("*", f"{draws.below(self.size)} AS _ordinal").join(keys, "_ordinal").drop("_ordinal")
 
@@ -74,7 +78,7 @@ def is_unset(columns: Sequence[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NULL" for name in columns)
 
 
-def backfill(rows: DataFrame, columns: Sequence[str], pool: KeyPool, identity: Sequence[str], seed: int = 42) -> DataFrame:
+def backfill(rows: DataFrame, columns: Sequence[str], pool: KeyPool, identity: Sequence[str], seed: int) -> DataFrame:
     """Fill a foreign key that was left null, such as a deferred one, with draws from the pool.
 
     Rows in which any of ``columns`` has a value are passed on untouched and are not shuffled. The

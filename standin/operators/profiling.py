@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from standin.model.profile import MAX_CATEGORIES, PROFILE_SCHEMA, ColumnProfile, Profile
 from standin.operators.cells import Cells, Tables, session_of, stored_kind
 from standin.operators.frequencies import top_values
-from standin.operators.quartiles import exact_quartiles
+from standin.operators.quartiles import find_quartiles
 from standin.operators.summaries import summarize_precisely
 from standin.session import concurrently, local_frame
 
@@ -28,7 +28,7 @@ def learn_profile(tables: Tables, quartiles: bool = True) -> Profile:
     scans = [
         lambda: summarize_precisely(tables).collect(),
         lambda: top_values(Cells.of(tables, lambda field: stored_kind(field) == "text")).collect(),
-        lambda: exact_quartiles(tables).collect() if quartiles else [],
+        lambda: find_quartiles(tables).collect() if quartiles else [],
     ]
     summaries, values, spreads = concurrently(session_of(tables), scans)
     ranked = defaultdict(list)

@@ -15,70 +15,50 @@ from standin.session import local_frame
 BINS = 65_536
 """Into how many bins each further pass splits a range. A range with no more values is counted by value."""
 
-SKETCH_ACCURACY = 4000
-
-# Bins by order of magnitude suit any column without knowing its range. The offset keeps the
-# logarithm of the smallest double positive, so that the sign tells negative from positive values.
-_MAGNITUDE_BIN = "IF(value = 0, 0, signum(value) * floor((ln(abs(value)) + 750) * 32))"
-_SEARCH_SCHEMA = "slot int, quarter int, position bigint, low double, high double, size bigint"
+# Bins a thousandth of their values wide suit any column without knowing its range. The offset keeps
+# the logarithm of the smallest double positive, so that the sign tells negative from positive values.
+_MAGNITUDE_BIN = "IF(value = 0, 0, signum(value) * floor((ln(abs(value)) + 750) * 1000))"
+_SEARCH_SCHEMA = "slot int, quarter int, position bigint, low double, high double, size bigint, total bigint"
 _EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS size")
 
 
-def exact_quartiles(tables: Tables) -> DataFrame:
+def find_quartiles(tables: Tables, rank_error: float = 0.0) -> DataFrame:
     """``value_count``, ``p25`` and ``p75`` of the finite values of every numeric column.
 
-    Each pass builds histograms and keeps the one bin that holds a wanted position, until that bin
-    has a single value. Tasks shuffle bin counts only, and two rows per column are collected. Two
-    passes do for millions of rows, and about four for a trillion.
+    Each pass builds histograms and keeps the one bin that holds a wanted position, until the bin's
+    lowest value is the answer. Tasks shuffle bin counts only, and two rows per column are collected.
+    Exact quartiles take two or three passes, even for a trillion rows.
+
+    Args:
+        rank_error: Accept a stored value whose position is off by this share of the values. At
+            0.001, most columns are done after the first pass and are not read again.
     """
     spark, cells = session_of(tables), Cells.of(tables, is_number)
     histogram = cells.numbers().groupBy("slot", F.expr(_MAGNITUDE_BIN)).agg(*map(F.expr, _EXTENT))
     by_quarter = histogram.selectExpr("*", "explode(array(1, 3)) AS quarter")
-    positioned = by_quarter.selectExpr("*", "sum(size) OVER (PARTITION BY slot, quarter) * quarter div 4 AS position")
-    found = _bins_at_positions(positioned)
-    value_counts = {slot: search.total for (slot, _), search in found.items()}
+    totalled = by_quarter.selectExpr("*", "sum(size) OVER (PARTITION BY slot, quarter) AS total")
+    found = _bins_at_positions(totalled.selectExpr("*", "total * quarter div 4 AS position"))
 
-    while searches := [search[:-1] for search in found.values() if search.low < search.high]:
+    def is_open(search: Row) -> bool:
+        return search.low < search.high and search.position > rank_error * search.total
+
+    while searches := list(filter(is_open, found.values())):
         ranges = F.broadcast(local_frame(spark, searches, _SEARCH_SCHEMA))
-        inside = cells.numbers({slot for slot, *_ in searches}).join(ranges, "slot").where("value BETWEEN low AND high")
+        values = cells.numbers({search.slot for search in searches}).join(ranges, "slot")
         finer_bin = F.expr(f"IF(size <= {BINS}, value, floor((value - low) / (high - low) * {BINS}))")
-        found |= _bins_at_positions(inside.groupBy("slot", "quarter", "position", finer_bin).agg(*map(F.expr, _EXTENT)))
-
-    rows = (
-        (*names, value_counts[slot], found[slot, 1].low, found[slot, 3].low)
-        if slot in value_counts
-        else (*names, 0, None, None)
-        for slot, names in enumerate(cells.columns)
-    )
+        bins = values.where("value BETWEEN low AND high").groupBy("slot", "quarter", "position", "total", finer_bin)
+        found |= _bins_at_positions(bins.agg(*map(F.expr, _EXTENT)))
+
+    def result(slot: int) -> tuple:
+        lower, upper = found.get((slot, 1)), found.get((slot, 3))
+        return (lower.total, lower.low, upper.low) if lower else (0, None, None)
+
+    rows = ((*names, *result(slot)) for slot, names in enumerate(cells.columns))
     return local_frame(spark, rows, "table_name string, column_name string, value_count bigint, p25 double, p75 double")
 
 
 def _bins_at_positions(histograms: DataFrame) -> dict[tuple[int, int], Row]:
-    """For each slot and quarter the bin that holds ``position``, as the next search, and the ``total`` size."""
-    located = histograms.selectExpr(
-        "slot",
-        "quarter",
-        "position + size - sum(size) OVER (PARTITION BY slot, quarter ORDER BY low) AS position",
-        "low",
-        "high",
-        "size",
-        "sum(size) OVER (PARTITION BY slot, quarter) AS total",
-    )
+    """For each slot and quarter, the bin that holds ``position`` and the position within that bin."""
+    within = "position + size - sum(size) OVER (PARTITION BY slot, quarter ORDER BY low) AS position"
+    located = histograms.selectExpr("slot", "quarter", within, "low", "high", "size", "total")
     return {(row.slot, row.quarter): row for row in located.where("position BETWEEN 0 AND size - 1").collect()}
-
-
-def approximate_quartiles(tables: Tables) -> DataFrame:
-    """Like ``exact_quartiles`` in one pass: each is a stored value whose rank is off by at most n / 4,000."""
-    cells = Cells.of(tables, is_number)
-    sketched = (
-        cells.numbers()
-        .groupBy("slot")
-        .agg(F.count("*").alias("n"), F.percentile_approx("value", [0.25, 0.75], SKETCH_ACCURACY).alias("quartiles"))
-    )
-    return (
-        cells.names()
-        .join(sketched, "slot", "left")
-        .selectExpr(
-            "table_name", "column_name", "coalesce(n, 0) AS value_count", "quartiles[0] AS p25", "quartiles[1] AS p75"
-        )
-    )

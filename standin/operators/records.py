@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.csv_fields import field_value, is_well_formed, raw_fields, unquoted
-from standin.functions.sql import call, literal, quoted
+from standin.functions.sql import aliased, call, literal, quoted
 from standin.model.catalog import Table
 
 PLACE = ["chunk_id", "record_no"]
@@ -36,12 +36,13 @@ def judge_records(records: DataFrame, table: Table, whole_seconds: bool = False)
         form = is_well_formed(field, column.type, whole_seconds)
         faults.append(f"WHEN {field} IS NOT NULL AND NOT {form} THEN array('bad_value', {name})")
         values.append(f"{name}, {field_value(field, column.type.stored)}")
+    first_fault = f"CASE {' '.join(faults)} END"
 
     # Exploding a single value makes Spark work it out once; it would copy a plain column's
     # expression into every later filter, and split the record again for each field it tests.
     split = records.selectExpr("*", f"explode(array({raw_fields('csv_text')})) AS raw")
-    texts = split.selectExpr("*", *(f"{unquoted(f'get(raw, {place})')} AS {field}" for place, field in enumerate(fields)))
-    judged = texts.selectExpr("*", f"explode(array(CASE {' '.join(faults)} END)) AS fault")
+    texts = {field: unquoted(f"get(raw, {place})") for place, field in enumerate(fields)}
+    judged = split.selectExpr("*", *aliased(texts)).selectExpr("*", f"explode(array({first_fault})) AS fault")
     return judged.selectExpr(
         *map(quoted, records.columns),
         "fault[0] AS reason",

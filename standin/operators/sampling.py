@@ -1,16 +1,32 @@
-"""Repeatable samples of a target size."""
+"""Repeatable samples of a target size.
+
+Rows are chosen by a hash of their content. Unlike ``DataFrame.sample``, the choice therefore does
+not change with partitioning or row order.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from standin.functions.draws import Draws
-from standin.functions.sql import quoted
+from standin.functions.sql import literal, quoted
+from standin.session import materialize
 
 DEFAULT_SAMPLE_SIZE = 5000
 SMALLEST_PERCENT = 0.1
+COPIES_PER_TASK = 100_000
+
+
+class Sample(NamedTuple):
+    """Sampled rows, the size of their table, and the chance that each of its rows had."""
+
+    rows: DataFrame
+    total_rows: int
+    percent: float
 
 
 def sample_percent(total_rows: int, size: int = DEFAULT_SAMPLE_SIZE) -> float:
@@ -21,11 +37,27 @@ def sample_percent(total_rows: int, size: int = DEFAULT_SAMPLE_SIZE) -> float:
     return max(SMALLEST_PERCENT, hundredths / 100)
 
 
-def sample_rows(rows: DataFrame, percent: float, identity: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
-    """Keep each row with that chance, in a plain filter.
+def draw_sample(rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = 42) -> Sample:
+    """Sample about ``size`` rows and store them, so that further passes need not scan the table.
 
-    The choice hashes the ``identity`` columns, all by default. Unlike ``DataFrame.sample`` it does
-    not change with partitioning or row order; the price is that copies stay or go together.
+    A plain filter keeps or drops exact copies together. If that throws the sample's size off, the
+    table has large groups of them, and it takes a shuffle to give each group its share.
     """
-    draws = Draws(f"{seed}:sample", ", ".join(map(quoted, identity or rows.columns)))
-    return rows.where(draws.chance(percent / 100))
+    total = rows.count()
+    percent = sample_percent(total, size)
+    if percent == 100:
+        return Sample(rows, total, percent)
+    draws, expected = Draws(f"{seed}:sample", ", ".join(map(quoted, rows.columns))), total * percent / 100
+    kept, counts = materialize(rows.where(draws.chance(percent / 100)), rows=F.count("*"))
+    if abs(counts["rows"] - expected) > 5 * math.sqrt(expected):
+        kept, _ = materialize(_share_of_each_group(rows, draws, percent / 100))
+    return Sample(kept, total, percent)
+
+
+def _share_of_each_group(rows: DataFrame, draws: Draws, share: float) -> DataFrame:
+    """That share of every group of copies, rounded up or down at random. A huge group is rebuilt by many tasks."""
+    columns = list(map(quoted, rows.columns))
+    groups = rows.groupBy(*columns).agg(F.expr(f"floor(count(*) * {literal(share)} + {draws.real()}) AS _kept"))
+    blocks = groups.where("_kept > 0").selectExpr("*", f"explode(sequence(1, _kept, {COPIES_PER_TASK})) AS _first")
+    copies = f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _kept))) AS _copy"
+    return blocks.repartition(*columns, "_first").selectExpr(*columns, copies).drop("_copy")

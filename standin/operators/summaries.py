@@ -69,7 +69,11 @@ def summarize(tables: Tables, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
 
     Numbers count as doubles, and NaN and infinities are neither null nor a value.
     """
-    return per_column(tables, SUMMARY_SCHEMA, lambda _, field: measures_of(field) if stored_kind(field) in kinds else {})
+
+    def measures(table: str, field: StructField) -> dict[str, str]:
+        return measures_of(field) if stored_kind(field) in kinds else {}
+
+    return per_column(tables, SUMMARY_SCHEMA, measures)
 
 
 def summarize_precisely(tables: Tables, kinds: Collection[str] = ALL_KINDS) -> DataFrame:

@@ -19,15 +19,18 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 12
 
+_SESSION_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
 _METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
 
 def build_session(name: str = "standin", master: str | None = None, **settings: Any) -> SparkSession:
     """Start a session in UTC with the web UI off; everything else comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **settings}
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     keep_stages_compilable(spark)
     return spark
@@ -93,7 +96,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same column names."""
-    return functools.reduce(DataFrame.unionByName, frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Spark analyses the whole plan at every step, so halves are much quicker than one frame after another.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
 def first_line(error: BaseException) -> str:

@@ -85,8 +85,8 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     so_far = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, 0)
     starts = lines.withColumn("starts", 1 - (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-    return (
-        starts.withColumn("record_no", F.sum("starts").over(so_far) - 1)
-        .groupBy("file", "record_no")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(block, line, value))).value, char(10)) AS csv_text"))
-    )
+    numbered = starts.withColumn("record_no", F.sum("starts").over(so_far) - 1)
+    is_whole = F.expr("starts = 1 AND quotes % 2 = 0")
+    joined = F.expr("array_join(sort_array(collect_list(struct(block, line, value))).value, char(10)) AS csv_text")
+    broken = numbered.where(~is_whole).groupBy("file", "record_no").agg(joined)
+    return numbered.where(is_whole).selectExpr("file", "record_no", "value AS csv_text").unionByName(broken)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from standin.model.catalog import Catalog, Column, ForeignKey, Table
 from standin.model.dictionary import Dictionary, Entry
@@ -38,10 +39,13 @@ class Extracts:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def _read(self, name: str, schema: StructType | str | None) -> DataFrame:
+        """Giving a schema saves the job that would infer it."""
+        return self.spark.read.load(f"{self.path}/{name}.parquet", "parquet", schema)
+
     def table(self, name: str) -> DataFrame:
         """A stored table, with its columns in stored order."""
-        reader = self.spark.read.schema(_METADATA_SCHEMAS[name]) if name in _METADATA_SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.path}/{name}.parquet")
+        return self._read(name, _METADATA_SCHEMAS.get(name))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several stored tables by name."""
@@ -54,7 +58,7 @@ class Extracts:
 
     def count(self, name: str) -> int:
         """A table's exact row count, which Parquet gives without reading a column."""
-        return self.table(name).count()
+        return self._read(name, StructType()).count()
 
     def counts(self, *names: str) -> dict[str, int]:
         """The row counts of several tables."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from standin.functions.sql import quoted
 from standin.model.catalog import Table
 from standin.operators.generate import generate_children
 from standin.operators.records import PLACE, accepted_rows, data_records, judge_records, refused_records
@@ -32,11 +33,9 @@ def load_chunks(
             first, last = batch.selectExpr("min(chunk_id)", "max(chunk_id)").first()
             records = records.join(union_all(written).where(F.col("chunk_id").between(first, last)), PLACE, "left_anti")
         judged = judge_records(records, declared, whole_seconds).persist()
+        accepted, refused = accepted_rows(judged, *PLACE), refused_records(judged)
         try:
-            concurrently(
-                table.spark,
-                [lambda: table.append(accepted_rows(judged, *PLACE)), lambda: quarantine.append(refused_records(judged))],
-            )
+            concurrently(table.spark, [lambda: table.append(accepted), lambda: quarantine.append(refused)])
         finally:
             judged.unpersist()
 
@@ -44,8 +43,17 @@ def load_chunks(
 
 
 def append_children(
-    parents: DataFrame, child: Table, parent_key: Sequence[str], counter: str, per_parent: int, rules: ValueRules, path: str
+    parents: DataFrame,
+    child: Table,
+    parent_key: Sequence[str],
+    counter: str,
+    per_parent: int,
+    rules: ValueRules,
+    path: str,
 ) -> DataStreamWriter:
     """Append ``generate_children`` for arriving parents to a Parquet folder, exactly once and without state."""
-    children = generate_children(parents, child, parent_key, counter, per_parent, rules)
+    # A small file of keys makes many times its size in children, so the keys are spread over the cluster first.
+    keys = list(map(quoted, parent_key))
+    spread = parents.select(*keys).repartition(parents.sparkSession.sparkContext.defaultParallelism, *keys)
+    children = generate_children(spread, child, parent_key, counter, per_parent, rules)
     return children.writeStream.format("parquet").option("path", path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,36 +10,33 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from standin.functions.sql import quoted
 from standin.model.catalog import ForeignKey
-from standin.operators.key_checks import orphans_of
 from standin.operators.merging import with_weights
-from standin.operators.summaries import summarize
+from standin.operators.summaries import ALL_KINDS, summarize
 from standin.session import union_all
 from standin.sources.tables import StoredTable
 
 _TALLIES = ("row_count", "surplus_rows", "null_rows", "orphan_rows")
 
 
-def keep_summary(stream: DataFrame, name: str, saved: StoredTable) -> DataStreamWriter:
+def keep_summary(
+    stream: DataFrame, name: str, saved: StoredTable, kinds: Collection[str] = ALL_KINDS
+) -> DataStreamWriter:
     """Save ``summarize`` of all rows so far after each batch. The state is one row of running aggregates."""
-    summary = summarize({name: stream})
+    summary = summarize({name: stream}, kinds)
     return summary.writeStream.outputMode("complete").foreachBatch(lambda current, _: saved.replace(current))
 
 
-def watch_drift(stream: DataFrame, time: str, column: str, baseline: DataFrame, report: StoredTable) -> DataStreamWriter:
+def watch_drift(
+    stream: DataFrame, time: str, column: str, baseline: DataFrame, report: StoredTable
+) -> DataStreamWriter:
     """Save ``daily_drift`` of all rows so far after each batch. The state is a count per day and value."""
     counts = (
         stream.where(F.col(quoted(time)).isNotNull())
         .groupBy(F.to_date(quoted(time)).alias("event_day"), F.col(quoted(column)).alias("category"))
         .agg(F.count("*").alias("frequency"))
     )
-
-    def save(current: DataFrame, batch_id: int) -> None:
-        try:
-            report.replace(daily_drift(current.persist(), baseline))
-        finally:
-            current.unpersist()
-
-    return counts.writeStream.outputMode("complete").foreachBatch(save)
+    writer = counts.writeStream.outputMode("complete")
+    return writer.foreachBatch(lambda current, _: report.replace(daily_drift(current, baseline)))
 
 
 def category_shares(rows: DataFrame, column: str) -> DataFrame:
@@ -55,13 +52,14 @@ def daily_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
     The distance is half the sum of the gaps between the day's shares and the baseline's. As both sum
     to 1, that equals the sum of the day's excesses, and values absent from the day need no row.
     """
-    days = counts.groupBy("event_day").agg(
-        F.expr("sum(frequency) AS row_count"), F.expr("sum(IF(category IS NULL, 0, frequency)) AS valued")
+    totals = (
+        "sum(frequency) OVER (PARTITION BY event_day) AS row_count",
+        "sum(IF(category IS NULL, 0, frequency)) OVER (PARTITION BY event_day) AS valued",
     )
     excess = "greatest(frequency / valued - coalesce(share, 0), 0)" if not baseline.isEmpty() else "double(NULL)"
     return (
-        counts.join(days, "event_day")
-        .join(baseline, "category", "left")
+        counts.join(baseline, "category", "left")
+        .selectExpr("*", *totals)
         .groupBy("event_day", "row_count", F.expr("(row_count - valued) / row_count AS null_rate"))
         .agg(
             F.expr("sum(IF(category IS NOT NULL AND share IS NULL, frequency, 0)) AS unseen_rows"),
@@ -86,14 +84,16 @@ def tally_violations(
     trimmed, and a batch reads only its own days from it. Both tables tag their loads with the
     batch, so one that is repeated after a crash counts once.
     """
-    keys, parent_rows = [quoted(name) for name in key], parent.count()
+    keys, link_columns = list(map(quoted, key)), list(map(quoted, link.columns))
+    parent_keys = parent.select(*map(quoted, link.parent_columns)).toDF(*link.columns)
     has_null = " OR ".join(["false", *(f"{quoted(name)} IS NULL" for name in not_null)])
 
     def adding(rows: DataFrame, **amounts: str) -> DataFrame:
         return rows.selectExpr("load_day", *(f"bigint({amounts.get(name, 0)}) AS {name}" for name in _TALLIES))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        # The query's id lasts as long as its checkpoint, so a new stream's batches are not taken for repeats.
+        tag = f"{tally.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         if tally.has_seen(tag):
             return
         rows = batch.withColumn("load_day", F.to_date(quoted(arrived)))
@@ -104,11 +104,12 @@ def tally_violations(
                 earlier = seen.read().where(F.col("load_day").between(first, last))
                 fresh = fresh.join(earlier, ["load_day", *key], "left_anti")
             seen.append(fresh.withColumn("_batch", F.lit(tag)), tag)
-        links = rows.groupBy("load_day", *map(quoted, link.columns)).agg(F.expr("count(*) AS _rows"))
+        # Counting first leaves a hot parent one row per day in the join.
+        links = rows.dropna(subset=link_columns).groupBy("load_day", *link_columns).agg(F.expr("count(*) AS _rows"))
         changes = [
             adding(rows, row_count="1", surplus_rows="1", null_rows=has_null),
             adding(seen.read().where(F.col("_batch") == tag), surplus_rows="-1"),
-            adding(orphans_of(links, link, parent, parent_rows), orphan_rows="_rows"),
+            adding(links.join(parent_keys, list(link.columns), "left_anti"), orphan_rows="_rows"),
             *([tally.read()] if tally.paths() else []),
         ]
         tally.replace(union_all(changes).groupBy("load_day").agg(*(F.sum(name).alias(name) for name in _TALLIES)), tag)

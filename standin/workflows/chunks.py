@@ -9,17 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from standin.functions.csv_fields import field_value
 from standin.functions.sql import quoted
-from standin.operators.generate import generate_table
+from standin.operators.generate import generate_table, tasks_for
 from standin.operators.pools import KeyPool
 from standin.operators.records import PLACE, data_records
 from standin.plans.blueprint import Blueprint
-from standin.sources.csv import RECORDS_PER_FILE, read_csv, read_records, write_csv, write_records
+from standin.sources.csv import RECORDS_PER_FILE, read_csv, read_fields, read_records, write_csv, write_records
 
+CHUNK_ROWS = 500_000
 
-def files_for(spark: SparkSession, rows: int) -> int:
-    """A number of output files that keeps every core busy and no file too large."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(2 * rows / RECORDS_PER_FILE))
+
+def _part_number(file: str) -> str:
+    """SQL for the number of the task that wrote a file."""
+    return rf"bigint(regexp_extract({file}, r'part-(\d+)-[^/]*$'))"
 
 
 def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None:
@@ -28,8 +31,9 @@ def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None
     Repeats and empty records are dropped. The header is that of the first chunk. File names sort in
     the order of the records, and even one huge chunk is spread over the files.
     """
+    spark = chunks.sparkSession
     header = chunks.where("record_no = 0").selectExpr("min_by(csv_text, chunk_id)").first()[0]
-    files = files or files_for(chunks.sparkSession, chunks.count())
+    files = files or max(spark.sparkContext.defaultParallelism, math.ceil(2 * chunks.count() / RECORDS_PER_FILE))
     records = data_records(chunks.where("csv_text != ''"))
     write_records(records.repartitionByRange(files, *PLACE).sortWithinPartitions(*PLACE), header or "", path)
 
@@ -37,8 +41,8 @@ def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The data records of ordered files: ``record_position`` from 1, ``csv_text`` and ``file_no`` from 0."""
     records = read_records(spark, [path]).where("record_no > 0")
-    part, piece = (F.regexp_extract("file", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", group).cast("int") for group in (1, 2))
-    in_order = Window.orderBy(part, piece)
+    # This window sees one row per file, not the records.
+    in_order = Window.orderBy(F.expr(_part_number("file")), F.length("file"), "file")
     files = records.groupBy("file").agg(F.max("record_no").alias("records"))
     offsets = files.select(
         "file",
@@ -61,19 +65,28 @@ class BulkTable:
 
 
 def generate_in_bulk(
-    spark: SparkSession, blueprint: Blueprint, table: str, path: str, pools: Mapping[str, KeyPool] | None = None
+    spark: SparkSession,
+    blueprint: Blueprint,
+    table: str,
+    path: str,
+    pools: Mapping[str, KeyPool] | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> BulkTable:
     """Generate a table as independent CSV chunks, then merge these into key-ordered files.
 
-    The chunks go to ``path/chunks``, one per task; if any fails, Spark commits none of them. The
-    merged files go to ``path/merged``.
+    The chunks go to ``path/chunks``, each with its own range of keys; if any fails, Spark commits none
+    of them. The merged files go to ``path/merged``.
     """
     declared = blueprint.catalog[table]
-    key = [quoted(name) for name in declared.primary_key]
+    key = [F.expr(field_value(quoted(name), declared.column(name).type.stored)) for name in declared.primary_key]
     if not key:
         raise ValueError(f"{table} has no primary key to order its files by")
-    write_csv(generate_table(spark, blueprint, table, pools=pools), f"{path}/chunks")
-    chunks = read_csv(spark, [f"{path}/chunks"], declared.schema)
-    ordered = chunks.repartitionByRange(files_for(spark, blueprint.rows(table)), *key).sortWithinPartitions(*key)
-    write_csv(ordered, f"{path}/merged")
+    files = tasks_for(spark, blueprint.rows(table) * len(declared.columns))
+    chunks = max(files, math.ceil(blueprint.rows(table) / chunk_rows))
+    write_csv(generate_table(spark, blueprint, table, pools=pools, partitions=chunks), f"{path}/chunks")
+
+    # A chunk's number tells its key range, so nothing is sampled, and the fields stay text.
+    fields = read_fields(spark, [f"{path}/chunks"], declared.schema.names)
+    placed = fields.selectExpr("*", f"int({_part_number('_metadata.file_name')} * {files} div {chunks}) AS _file")
+    write_csv(placed.repartitionById(files, "_file").sortWithinPartitions(*key).drop("_file"), f"{path}/merged")
     return BulkTable(read_csv(spark, [f"{path}/merged"], declared.schema), declared.primary_key)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from standin.model.profile import Profile
 from standin.operators.profiling import learn_profile, profile_frame, profile_of_frame
-from standin.operators.sampling import sample_percent, sample_rows
-from standin.session import concurrently, first_line, materialize
+from standin.operators.sampling import Sample, draw_sample
+from standin.session import concurrently, first_line
 from standin.sources.tables import JsonTable
 
 log = logging.getLogger(__name__)
@@ -47,8 +48,7 @@ class Learning:
     """What a learning run left out and sampled, by table name."""
 
     skipped: dict[str, str] = field(default_factory=dict)
-    total_rows: dict[str, int] = field(default_factory=dict)
-    sample_percent: dict[str, float] = field(default_factory=dict)
+    samples: dict[str, Sample] = field(default_factory=dict)
 
 
 def learn_database(
@@ -73,7 +73,7 @@ def learn_database(
     if unknown := set(exclude or ()) - set(names):
         raise ValueError(f"cannot exclude columns of {', '.join(sorted(unknown))}: not among the tables to learn")
 
-    def unless_unreadable(table: str, action: Callable[[], object]):
+    def unless_unreadable(table: str, action: Callable[[], Any]) -> Any:
         try:
             return action()
         except _READ_ERRORS as error:
@@ -88,12 +88,11 @@ def learn_database(
         rows = rows.drop(*hidden)
         if sample_size is None:
             return rows
-        learning.total_rows[table] = rows.count()
-        learning.sample_percent[table] = percent = sample_percent(learning.total_rows[table], sample_size)
-        return rows if percent == 100 else materialize(sample_rows(rows, percent, seed=seed))[0]
+        learning.samples[table] = draw_sample(rows, sample_size, seed)
+        return learning.samples[table].rows
 
-    opened = concurrently(saved.spark, (partial(unless_unreadable, name, partial(rows_to_learn, name)) for name in names))
-    readable = {name: rows for name, rows in zip(names, opened) if rows is not None}
+    openings = (partial(unless_unreadable, name, partial(rows_to_learn, name)) for name in names)
+    readable = {name: rows for name, rows in zip(names, concurrently(saved.spark, openings)) if rows is not None}
     try:
         profile = learn_profile(readable, quartiles) if readable else {}
     except _READ_ERRORS:

@@ -45,7 +45,8 @@ def load_tables(
     failed table shows none of its new rows, earlier tables stay loaded and later ones are untouched.
 
     Args:
-        replace: Put the rows in place of the stored ones instead of appending them.
+        replace: Put the rows in place of the stored ones instead of appending them. In a SQL
+            database, whose keys demand it, all the tables are emptied before the first is published.
         primary_keys: Keys to enforce. A table fails if one would be null or occur twice.
         tags: A tag to publish each table's load under.
     """

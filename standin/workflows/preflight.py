@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from standin.operators.key_checks import key_census
 from standin.plans.settings import Settings
 from standin.session import local_frame
 
+log = logging.getLogger(__name__)
+
 
 class Finding(NamedTuple):
     """One warning or failure. ``affected_rows`` is given for findings on stored rows only."""
@@ -45,7 +48,9 @@ class Verdict:
 
 def preflight(catalog: Catalog, settings: Settings, stored: Tables) -> Verdict:
     """Check a catalog, its size settings and the keys of the tables that are ``stored``. Nothing is written."""
-    return Verdict([*_in_declarations(catalog, settings), *(_in_rows(catalog, stored) if stored else ())])
+    verdict = Verdict([*_in_declarations(catalog, settings), *(_in_rows(catalog, stored) if stored else ())])
+    log.info("preflight %s with %d findings", "passed" if verdict.passed else "failed", len(verdict.findings))
+    return verdict
 
 
 def _in_declarations(catalog: Catalog, settings: Settings) -> Iterator[Finding]:

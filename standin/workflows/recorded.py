@@ -74,13 +74,13 @@ def _from_record(record: dict) -> Blueprint:
     def with_days(saved: dict, *names: str) -> dict:
         return saved | {name: optional_day(saved[name]) for name in names}
 
-    rules = record["rules"]
+    rules, scenario = record["rules"], record["rules"]["scenario"]
     profiles = (ColumnProfile(**with_days(column, "min_date", "max_date")) for column in rules["profile"])
     restored = {
         "as_of": date.fromisoformat(rules["as_of"]),
         "dictionary": dictionary(rules["dictionary"]),
         "profile": {(column.table_name, column.column_name): column for column in profiles},
-        "scenario": Scenario(**with_days(rules["scenario"], "last_day") | {"lists": dictionary(rules["scenario"]["lists"])}),
+        "scenario": Scenario(**with_days(scenario, "last_day") | {"lists": dictionary(scenario["lists"])}),
     }
     sizes = {table: Size(**size) for table, size in record["sizes"].items()}
     return Blueprint(Catalog.from_document(record["catalog"]), sizes, ValueRules(**rules | restored))

@@ -5,24 +5,39 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from standin.functions.sql import quoted
 from standin.model.catalog import Catalog, ForeignKey
 from standin.operators.generate import generate_more
-from standin.operators.merging import category_counts, latest_versions
+from standin.operators.joins import broadcast_if_few
+from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
+from standin.session import materialize
 from standin.sources.tables import StoredTable
 
 
-def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version: Sequence[str]) -> int:
-    """Merge a delivery into a table that has one row per key, and return the table's new size.
+def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+    """Merge a delivery into a table that has one row per non-null key.
 
     The highest version wins, stored or incoming, so neither the order of deliveries nor a repeated
-    one changes the outcome.
+    one changes the outcome. New keys are appended; only corrections make the table be rewritten.
     """
-    rows = table.read().unionByName(delivery) if table.paths() else delivery
-    return table.replace(latest_versions(rows, key, version))
+    incoming = latest_versions(delivery, key, version)
+    if not table.paths():
+        table.append(incoming)
+        return
+    stored = table.read()
+    winners, counts = materialize(
+        newer_versions(incoming, stored, key, version), rows=F.count("*"), corrections=F.count_if("_is_correction")
+    )
+    if counts["corrections"]:
+        corrected = broadcast_if_few(winners.where("_is_correction").select(*map(quoted, key)), counts["corrections"])
+        kept = stored.join(corrected, list(key), "left_anti")
+        table.replace(winners.drop("_is_correction").unionByName(kept))
+    elif counts["rows"]:
+        table.append(winners.drop("_is_correction"))
 
 
 def top_up(
@@ -34,7 +49,9 @@ def top_up(
         table.append(generate_more(stored, catalog, name, rows, parents, rules).to(stored.schema))
 
 
-def backfill_key(table: StoredTable, key: ForeignKey, parent: DataFrame, identity: Sequence[str], seed: int = 42) -> None:
+def backfill_key(
+    table: StoredTable, key: ForeignKey, parent: DataFrame, identity: Sequence[str], seed: int = 42
+) -> None:
     """Give every row whose foreign key is null a random key of the parent. Without such rows nothing is written."""
     rows = table.read()
     if not rows.where(is_unset(key.columns)).isEmpty():

@@ -121,7 +121,8 @@ def test_a_scenario_beats_the_profile(spark, data_dir, real, size_of):
 
 def test_revenue_report_accounts_for_every_row(spark, data_dir, real, size_of):
     report = rows_of(synthesis.synthetic_segment_revenue(spark, data_dir))
-    shares, all_customers, all_orders = real("customer", "c_mktsegment").shares(), size_of("customer"), size_of("orders")
+    shares = real("customer", "c_mktsegment").shares()
+    all_customers, all_orders = size_of("customer"), size_of("orders")
     assert [row[0] for row in report] == sorted(shares)
     assert (sum(row[1] for row in report), sum(row[2] for row in report)) == (all_customers, all_orders)
     for segment, customers, orders, revenue in report:

@@ -56,8 +56,8 @@ def test_slices_add_up_to_the_whole_table(spark, data_dir, size_of):
 def test_wide_table_has_no_misfits(spark, data_dir, sql, size_of):
     query = "SELECT column_name, ordinal_position, is_nullable FROM catalog_columns WHERE table_name LIKE 'wide_%'"
     rows, measured = size_of("bank_customer"), rows_of(tables.generate_wide_table(spark, data_dir))
-    for (name, position, nullable), (*place, row_count, nulls, misfits) in zip(sorted(sql(query)), measured, strict=True):
-        assert (*place, row_count, misfits) == (name, position, rows, 0)
+    for (name, position, nullable), (*found, nulls, misfits) in zip(sorted(sql(query)), measured, strict=True):
+        assert (*found, misfits) == (name, position, rows, 0)
         assert bool(nulls) == nullable
         assert_near(nulls, rows * 0.05 * nullable)
 

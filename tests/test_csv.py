@@ -6,12 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from standin import Blueprint, Catalog, StoredTable, Table, ValueRules
+from standin import Blueprint, StoredTable, Table, ValueRules
+from standin.operators import pools
 from standin.operators.records import judge_delivery
 from standin.session import local_frame
 from standin.sources import csv
 from standin.workflows.chunks import generate_in_bulk, merge_chunks, read_merged
 from standin.workflows.loading import load_records
+from tests.schemas import linked_tables
 from tests.support import rows_of
 
 # Deliberately awkward text, made up for the test.
@@ -103,12 +105,16 @@ def test_merged_files_each_have_one_header_and_a_stretch_of_the_order(spark, tmp
     assert all(text in files[file_no] for _, text, file_no in merged)
 
 
-def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path):
-    catalog = Catalog([Table.declare("entry", {"id": "int8", "amount": "numeric(12,2)"}, ["id"])])
-    table = generate_in_bulk(spark, Blueprint(catalog, {"entry": 500}, ValueRules(plain=True)), "entry", str(tmp_path))
-    files = [text.splitlines() for text in contents(tmp_path / "merged")]
-    assert {lines[0] for lines in files} == {"id,amount"}
-    assert [int(line.split(",")[0]) for lines in files for line in lines[1:]] == list(range(1, 501))
+@pytest.mark.parametrize("broadcast_bytes", [0, pools.BROADCAST_BYTES])
+def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(pools, "BROADCAST_BYTES", broadcast_bytes)
+    blueprint = Blueprint(linked_tables(account={}, entry={"up": "account"}), {"entry": 500}, ValueRules(plain=True))
+    accounts = {"entry_up": pools.KeyPool.of(spark.range(40))}
+    table = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), accounts, chunk_rows=45)
+    for folder, count in (("chunks", 12), ("merged", 1)):
+        files = [text.splitlines() for text in contents(tmp_path / folder)]
+        assert [lines[0] for lines in files] == ["id,up"] * count
+        assert [int(line.split(",")[0]) for lines in files for line in lines[1:]] == list(range(1, 501))
     assert table.key_pool().size == 500
 
 

@@ -14,13 +14,12 @@ from tests.support import assert_near, assert_shares, columns_of, rows_of
 
 def python_bits(scope, row):
     salt = hashlib.sha256(scope.encode()).digest()[:8][::-1]
-    unsigned = xxhash.xxh64_intdigest(struct.pack("<q", row), xxhash.xxh64_intdigest(salt, 42))
-    return unsigned - 2**64 * (unsigned >= 2**63)
+    return xxhash.xxh64_intdigest(struct.pack("<q", row), xxhash.xxh64_intdigest(salt, 42))
 
 
 def test_draws_equal_their_python_version(spark):
     rows = rows_of(spark.range(-5, 200).selectExpr("id", Draws("7:t:c", "id").between(-3, 10**12)))
-    assert rows == [(row, python_bits("7:t:c", row) % (10**12 + 4) - 3) for row in range(-5, 200)]
+    assert rows == [(row, python_bits("7:t:c", row) // 2 % (10**12 + 4) - 3) for row in range(-5, 200)]
 
 
 def test_streams_and_neighbouring_rows_are_independent(spark):

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from standin import Blueprint, Catalog, Dictionary, ForeignKey, Table, ValueRules, generate_like, generate_table
 from standin.model.profile import ColumnProfile
 from standin.operators.generate import generate_children, generate_more, generate_tables
+from standin.operators.profiling import learn_profile
 from standin.session import local_frame
 from tests.schemas import SMALL_BANK, SMALL_BANK_SETTINGS, linked_tables
 from tests.support import AS_OF, UUID4, assert_shares, assert_uniform, columns_of, generated, plan_of, rows_of
@@ -211,6 +212,16 @@ def test_odd_profiles(spark):
     assert_shares(found["raw"], [b"\x00\xff", b""])
 
 
+def test_learned_numbers_do_not_depend_on_how_the_real_table_is_split(spark):
+    real = spark.range(20_000).selectExpr("CAST(pow(id, 3) * 7.77 AS DECIMAL(18, 2)) AS balance")
+
+    def synthetic(partitions):
+        profile = learn_profile({"t": real.repartition(partitions)}, quartiles=False)
+        return rows_of(generate_like(real, "t", rules=ValueRules(profile=profile)))
+
+    assert synthetic(1) == synthetic(7)
+
+
 def test_stand_in_keeps_declared_lengths(spark):
     source = spark.range(30).selectExpr("id", "'x' AS code")
     source = source.withMetadata("code", {"__CHAR_VARCHAR_TYPE_STRING": "char(3)"})

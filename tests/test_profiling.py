@@ -8,11 +8,11 @@ from datetime import date, datetime
 import pytest
 
 from standin import learn_profile
-from standin.operators import frequencies, quartiles
+from standin.operators import fidelity, frequencies, quartiles, sampling
 from standin.operators.cells import Cells, is_string
 from standin.operators.fidelity import column_distances
 from standin.operators.profiling import profile_drift, profile_frame
-from standin.operators.sampling import sample_percent, sample_rows
+from standin.operators.sampling import draw_sample, sample_percent
 from standin.operators.summaries import null_counts, row_counts, summarize, summarize_precisely
 from standin.session import local_frame
 from tests.support import assert_near, assert_same_rows, columns_of, plan_of, rows_of
@@ -92,7 +92,7 @@ def test_quartiles_equal_those_of_a_sort(spark, monkeypatch, bins):
         (name, "a.b", len(values), sorted(values)[len(values) // 4], sorted(values)[3 * len(values) // 4])
         for name, values in sorted(samples.items())
     ]
-    assert rows_of(quartiles.exact_quartiles(tables)) == expected
+    assert rows_of(quartiles.find_quartiles(tables)) == expected
 
 
 def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
@@ -121,9 +121,17 @@ def test_sample_percent(rows, percent):
 
 
 def test_a_sample_ignores_partitioning(spark):
-    sample = rows_of(sample_rows(spark.range(0, 50_000, 1, 1), 10))
+    sample = rows_of(draw_sample(spark.range(0, 50_000, 1, 1)).rows)
     assert_near(len(sample), 5000)
-    assert rows_of(sample_rows(spark.range(50_000).repartition(7), 10)) == sample
+    assert rows_of(draw_sample(spark.range(50_000).repartition(7)).rows) == sample
+
+
+def test_a_large_group_of_copies_gets_its_share_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_PER_TASK", 300)
+    rows = spark.range(50_000).selectExpr("IF(id < 20000, NULL, id) AS id")
+    sample = Counter(columns_of(draw_sample(rows).rows)["id"])
+    assert sample.pop(None) == 2000 and set(sample.values()) == {1}
+    assert_near(len(sample), 3000)
 
 
 def test_drift_between_two_profiles(spark):
@@ -148,7 +156,8 @@ def test_drift_between_two_profiles(spark):
     )
 
 
-def test_distances_equal_their_definitions(spark):
+def test_distances_equal_their_definitions(spark, monkeypatch):
+    monkeypatch.setattr(fidelity, "VALUES_PER_STRETCH", 100)
     chance = random.Random(4)
     real = [(round(chance.gauss(0, 9)) / 2, chance.choice("aabc"), None) for _ in range(300)]
     fake = [(round(chance.gauss(2, 5)) / 2, chance.choice("abd"), date(2024, 1, 1)) for _ in range(200)]

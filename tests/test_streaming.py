@@ -34,10 +34,11 @@ class FlakyTable(StoredTable):
 def deliver(spark, tmp_path):
     """Lands rows, if any, and runs the consumer until it has caught up."""
 
-    def run(consumer, schema, rows=()):
+    def run(consumer, schema, rows=(), stream="first"):
+        inbox, progress = (str(tmp_path / stream / name) for name in ("inbox", "progress"))
         if rows:
-            local_frame(spark, rows, schema).write.mode("append").parquet(str(tmp_path / "inbox"))
-        drain(consumer(spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))), str(tmp_path / "progress"))
+            local_frame(spark, rows, schema).write.mode("append").parquet(inbox)
+        drain(consumer(spark.readStream.schema(schema).parquet(inbox)), progress)
 
     return run
 
@@ -76,6 +77,8 @@ def test_tally_counts_late_repeats_once_despite_a_crash(spark, tmp_path, deliver
         send([(1, 404, MONDAY), (1, 1, TUESDAY)])
     send()
     assert rows_of(tally.read()) == [(MONDAY.date(), 3, 2, 0, 1), (TUESDAY.date(), 2, 0, 1, 0)]
+    send([(2, 1, TUESDAY)], stream="second")
+    assert rows_of(tally.read())[1] == (TUESDAY.date(), 3, 1, 1, 0)
 
 
 def test_late_rows_update_their_days_drift(spark, tmp_path, deliver):
