@@ -80,10 +80,10 @@ class Commands:
     def preflight(self) -> int:
         """Check the catalog, the size settings and the stored keys."""
         source, settings = self._source(), Settings.from_document(read_yaml(self.spark, *self.options.settings))
-        verdict = preflight(source.catalog, settings, {table: source.read(table) for table in source.stored})
-        verdict.frame(self.spark).show(len(verdict.findings), truncate=False)
-        print("passed" if verdict.passed else "failed")
-        return 0 if verdict.passed else 1
+        report = preflight(source.catalog, settings, {table: source.read(table) for table in source.stored})
+        report.frame(self.spark).show(len(report.findings), truncate=False)
+        print("passed" if report.passed else "failed")
+        return 0 if report.passed else 1
 
     def configure(self) -> int:
         """Print settings that are guessed from the catalog."""

@@ -55,7 +55,7 @@ class Draws:
 
     def real(self, low: float = 0.0, high: float = 1.0) -> str:
         """A uniform double between the bounds."""
-        step = (high - low) / 2**52
+        step = high / 2**52 - low / 2**52
         return f"((shiftrightunsigned({self.bits()}, 12) + 0.5D) * {literal(step)} + {literal(float(low))})"
 
     def chance(self, probability: float) -> str:

@@ -59,6 +59,8 @@ def _learned_number(draws: Draws, learned: ColumnProfile, declared: DeclaredType
         low, high = max(low, least), min(high, greatest)
     if low >= high:
         return _rounded(literal(low), low, high, declared) if low == high else None
+    if not math.isfinite(learned.mean_value + learned.stddev_value):
+        return _rounded(draws.real(low, high), low, high, declared)
     curve = _steady_curve(learned.mean_value, learned.stddev_value or 1.0)
     all_miss = (1 - curve.cdf(high) + curve.cdf(low)) ** NORMAL_TRIES
     value = (

@@ -19,7 +19,7 @@ WITH records AS (
         coalesce(regexp_full_match(f[8], '\\x([0-9a-fA-F]{2})*'), true)
     ], false) AS faulty
     FROM split
-), judged AS (
+), screened AS (
     SELECT *, CASE
         WHEN len(f) <> 8 THEN 'field_count'
         WHEN faulty IS NOT NULL THEN IF(f[faulty] IS NULL, 'null_value', 'bad_value')
@@ -28,6 +28,6 @@ WITH records AS (
     FROM checked
 )
 SELECT chunk_id, record_no, reason, column_name, csv_text
-FROM judged LEFT JOIN (FROM catalog_columns WHERE table_schema = 'bank' AND table_name = 'bank_stmt_entry')
+FROM screened LEFT JOIN (FROM catalog_columns WHERE table_schema = 'bank' AND table_name = 'bank_stmt_entry')
     ON len(f) = 8 AND ordinal_position = coalesce(faulty, 1)
 WHERE reason IS NOT NULL

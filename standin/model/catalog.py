@@ -112,7 +112,7 @@ class Catalog(Mapping[str, Table]):
         return len(self._tables)
 
     def __eq__(self, other: object) -> bool:
-        return isinstance(other, Catalog) and self.to_document() == other.to_document()
+        return isinstance(other, Catalog) and (dict(self), self.foreign_keys) == (dict(other), other.foreign_keys)
 
     def keys_of(self, table: str) -> list[ForeignKey]:
         """The table's foreign keys, by constraint name."""

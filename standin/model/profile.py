@@ -43,6 +43,12 @@ class ColumnProfile:
     weights: Sequence[float] | None = None
     avg_length: float | None = None
 
+    @property
+    def missing_rate(self) -> float:
+        """The share of generated cells that should be null: all, if the column has nothing but nulls and NaN."""
+        learned = (self.min_value, self.true_ratio, self.min_date, self.top_values)
+        return 1.0 if all(value is None for value in learned) else self.null_rate
+
 
 Profile = Mapping[tuple[str, str], ColumnProfile]
 """Column profiles by table and column name."""

@@ -11,27 +11,28 @@ from standin.functions.sql import quoted
 
 BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
+HOT_KEY_ROWS = 100_000
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcasting if they are few enough, else leave them to a shuffle."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+def is_few(count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return count <= BROADCAST_ROWS
 
 
 def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], entry_count: int) -> DataFrame:
     """Left-join ``rows`` to ``entries``, which has at most ``entry_count`` narrow rows and one per key.
 
     Few entries are broadcast. Otherwise only the entries of the commonest keys are, so the rows of
-    those keys, and of the null key, never move. Each key that is left for the shuffle has at most
-    one ten-thousandth of the rows.
+    those keys, the null key among them, never move. A key that is left for the shuffle has at most
+    100,000 rows, or one ten-thousandth of all.
     """
     on = list(on)
-    if entry_count <= BROADCAST_ROWS:
+    if is_few(entry_count):
         return rows.join(F.broadcast(entries), on, "left")
 
     keys = [F.col(quoted(name)) for name in on]
     uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
-    commonest = uses.orderBy(F.desc("_uses"), *keys).limit(HOT_KEYS)
+    commonest = uses.where(F.col("_uses") > HOT_KEY_ROWS).orderBy(F.desc("_uses"), *keys).limit(HOT_KEYS)
     hot = F.broadcast(commonest.select(*(key.alias(f"_hot_{place}") for place, key in enumerate(keys))))
     is_hot = [key.eqNullSafe(F.col(f"_hot_{place}")) for place, key in enumerate(keys)]
     in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(entries.join(hot, is_hot, "left_semi")), on, "left")

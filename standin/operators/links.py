@@ -1,6 +1,6 @@
 """Follow foreign keys from row to row: load waves, and the rows that an enforcing target would lose.
 
-Self-references are followed by pointer doubling, so the number of passes grows with the logarithm
+Self-links are followed by pointer doubling, so the number of passes grows with the logarithm
 of the longest chain. Every pass is stored in the shared folder, and every join is safe for a hub
 that a large share of the rows point to.
 """
@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from standin.functions.sql import literal, quoted
 from standin.model.catalog import ForeignKey
 from standin.operators.cells import Tables, session_of
-from standin.operators.joins import look_up
+from standin.operators.joins import is_few, look_up
 from standin.operators.summaries import row_counts
 from standin.session import local_frame, materialize, union_all
 
 
-def _with_next_row(nodes: DataFrame, count: int, *columns: str, targets: DataFrame | None = None) -> DataFrame:
-    """Add SQL ``columns`` of the row whose ``id`` is each node's ``next``."""
-    entries = (nodes if targets is None else targets).selectExpr("id AS next", *columns)
-    return look_up(nodes, entries, ["next"], count)
+def _with_next_row(nodes: DataFrame, targets: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Add SQL ``columns`` of that one of at most ``count`` targets whose ``id`` is the node's ``next``."""
+    return look_up(nodes, targets.selectExpr("id AS next", *columns), ["next"], count)
 
 
 def _spread_depths(nodes: DataFrame, count: int) -> tuple[DataFrame, int]:
@@ -32,11 +31,17 @@ def _spread_depths(nodes: DataFrame, count: int) -> tuple[DataFrame, int]:
 
     Nodes have a unique ``id``, a ``next`` id or null, and a ``depth`` with its ``origin`` or nulls.
     Also returns how many nodes get no depth although they have a ``next``. That one is by then far
-    along their path.
+    along their path. A node whose path has ended is settled, and is not joined or written again.
     """
-    stride = 1
+    nodes, counts = materialize(nodes, linked=F.count("next"))
+    settled, stride, linked = [], 1, counts["linked"]
     while True:
-        ahead = _with_next_row(nodes, count, "next AS beyond", f"depth + {stride} AS reach", "origin AS reached")
+        moving, targets = nodes.where("next IS NOT NULL"), union_all([*settled, nodes])
+        settled.append(nodes.where("next IS NULL"))
+        if is_few(linked) and not is_few(count):
+            targets = targets.join(F.broadcast(moving.selectExpr("next AS id")), "id", "left_semi")
+        offers = ("next AS beyond", f"depth + {stride} AS reach", "origin AS reached")
+        ahead = _with_next_row(moving, targets, linked if is_few(linked) else count, *offers)
         stepped = ahead.selectExpr("*", "coalesce(reach < depth, reach IS NOT NULL) AS closer").selectExpr(
             "id", "beyond AS next", "least(reach, depth) AS depth", "IF(closer, reached, origin) AS origin", "closer"
         )
@@ -46,11 +51,10 @@ def _spread_depths(nodes: DataFrame, count: int) -> tuple[DataFrame, int]:
             linked=F.expr("count(next)"),
             unreached=F.expr("count_if(depth IS NULL AND next IS NOT NULL)"),
         )
-        nodes = stepped.drop("closer")
+        nodes, stride, linked = stepped.drop("closer"), 2 * stride, counts["linked"]
         # A node that could still gain from further away would have one on its path that gained now.
-        if not counts["closer"] or not counts["linked"]:
-            return nodes, counts["unreached"]
-        stride *= 2
+        if not counts["closer"] or not linked:
+            return union_all([*settled, nodes]), counts["unreached"]
 
 
 def _loop_members(nodes: DataFrame, count: int) -> DataFrame:
@@ -60,7 +64,7 @@ def _loop_members(nodes: DataFrame, count: int) -> DataFrame:
     """
     while True:
         pointed_to = nodes.join(nodes.selectExpr("next AS id").distinct(), "id", "left_semi")
-        doubled = _with_next_row(pointed_to, count, "next AS beyond", targets=nodes).selectExpr("id", "beyond AS next")
+        doubled = _with_next_row(pointed_to, nodes, count, "next AS beyond").selectExpr("id", "beyond AS next")
         nodes, counts = materialize(doubled, left=F.count("*"))
         if counts["left"] == count:
             return nodes.select("id")
@@ -85,7 +89,7 @@ def load_waves(rows: DataFrame, key: str, link: str) -> DataFrame:
             f"id AS {quoted(key)}", f"{is_deferred} AS is_deferred", "int(depth) AS load_wave", "origin AS root_id"
         )
 
-    trees, circling_count = spread_from(_with_next_row(nodes, count, "true AS found"), "found IS NULL", count)
+    trees, circling_count = spread_from(_with_next_row(nodes, nodes, count, "true AS found"), "found IS NULL", count)
     if not circling_count:
         return report(trees, "false")
     circling = trees.where("depth IS NULL").select("id", "next")
@@ -112,15 +116,15 @@ def cascade_rejections(tables: Tables, ids: Mapping[str, str], links: Sequence[F
     parents = {table: {key.parent for key in links if key.table == table} - {table} for table in tables}
     refused: dict[str, DataFrame] = {}
 
-    def verdicts(table: str) -> DataFrame:
+    def known_depths(table: str) -> DataFrame:
         """Each id of the table once, with its depth if it is known to be refused."""
         stored = tables[table].selectExpr(f"{quoted(ids[table])} AS id", "bigint(NULL) AS depth")
         return _least_depths([stored, refused[table]] if table in refused else [stored])
 
     def refused_through(key: ForeignKey) -> DataFrame:
         rows = _links_of(tables, ids, key).where("next IS NOT NULL")
-        judged = _with_next_row(rows, counts[key.parent], "true AS found", "depth", targets=verdicts(key.parent))
-        return judged.selectExpr("id", "IF(found, depth + 1, 0) AS depth").where("depth IS NOT NULL")
+        linked = _with_next_row(rows, known_depths(key.parent), counts[key.parent], "true AS found", "depth")
+        return linked.selectExpr("id", "IF(found, depth + 1, 0) AS depth").where("depth IS NOT NULL")
 
     for table in TopologicalSorter(parents).static_order():
         own = [key for key in links if key.table == table]
@@ -132,7 +136,7 @@ def cascade_rejections(tables: Tables, ids: Mapping[str, str], links: Sequence[F
         found = _least_depths([refused_through(key) for key in own])
         if to_itself:
             nodes = _links_of(tables, ids, to_itself[0]).join(found, "id", "left").selectExpr("*", "id AS origin")
-            found = _spread_depths(materialize(nodes)[0], counts[table])[0].where("depth IS NOT NULL")
+            found = _spread_depths(nodes, counts[table])[0].where("depth IS NOT NULL")
         elif any(table in of_child for of_child in parents.values()):
             found, _ = materialize(found)
         refused[table] = found.select("id", "depth")

@@ -17,7 +17,7 @@ BINS = 65_536
 
 # Bins a thousandth of their values wide suit any column without knowing its range. The offset keeps
 # the logarithm of the smallest double positive, so that the sign tells negative from positive values.
-_MAGNITUDE_BIN = "IF(value = 0, 0, signum(value) * floor((ln(abs(value)) + 750) * 1000))"
+_MAGNITUDE_BIN = "IF(value = 0, 0, bigint(signum(value)) * floor((ln(abs(value)) + 750) * 1000))"
 _SEARCH_SCHEMA = "slot int, quarter int, position bigint, low double, high double, size bigint, total bigint"
 _EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS size")
 

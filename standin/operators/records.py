@@ -1,4 +1,4 @@
-"""Parse and judge delivered CSV records against the table they are meant for.
+"""Parse and screen delivered CSV records against the table they are meant for.
 
 Records come as ``chunk_id``, ``record_no`` (0 is a chunk's header) and ``csv_text``. A record that
 is delivered twice has the same chunk and number.
@@ -21,7 +21,7 @@ def data_records(chunks: DataFrame) -> DataFrame:
     return chunks.select(*PLACE, "csv_text").where("record_no != 0").dropDuplicates(PLACE)
 
 
-def judge_records(records: DataFrame, table: Table, whole_seconds: bool = False) -> DataFrame:
+def screen_records(records: DataFrame, table: Table, whole_seconds: bool = False) -> DataFrame:
     """Add the typed ``row`` of each sound record, or the ``reason`` and ``column_name`` of its first fault.
 
     The reason is ``field_count``, ``null_value`` or ``bad_value``. Nothing is trimmed or repaired.
@@ -42,8 +42,8 @@ def judge_records(records: DataFrame, table: Table, whole_seconds: bool = False)
     # expression into every later filter, and split the record again for each field it tests.
     split = records.selectExpr("*", f"explode(array({raw_fields('csv_text')})) AS raw")
     texts = {field: unquoted(f"get(raw, {place})") for place, field in enumerate(fields)}
-    judged = split.selectExpr("*", *aliased(texts)).selectExpr("*", f"explode(array({first_fault})) AS fault")
-    return judged.selectExpr(
+    screened = split.selectExpr("*", *aliased(texts)).selectExpr("*", f"explode(array({first_fault})) AS fault")
+    return screened.selectExpr(
         *map(quoted, records.columns),
         "fault[0] AS reason",
         "fault[1] AS column_name",
@@ -51,17 +51,17 @@ def judge_records(records: DataFrame, table: Table, whole_seconds: bool = False)
     )
 
 
-def refuse_repeated_keys(judged: DataFrame, table: Table) -> DataFrame:
+def refuse_repeated_keys(screened: DataFrame, table: Table) -> DataFrame:
     """Give all but the first sound record of each primary key the reason ``duplicate_key``.
 
     The first places are found by an aggregate and joined back by place, not by key, so a key that
     is repeated without end burdens no single task.
     """
     if not table.primary_key:
-        return judged
+        return screened
     key = [F.col(f"row.{quoted(name)}") for name in table.primary_key]
-    firsts = judged.where("reason IS NULL").groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("first"))
-    marked = judged.join(firsts.selectExpr("first.*", "true AS is_first"), PLACE, "left")
+    firsts = screened.where("reason IS NULL").groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("first"))
+    marked = screened.join(firsts.selectExpr("first.*", "true AS is_first"), PLACE, "left")
     repeats = F.expr("reason IS NULL AND is_first IS NULL")
     return marked.withColumns(
         {
@@ -71,16 +71,16 @@ def refuse_repeated_keys(judged: DataFrame, table: Table) -> DataFrame:
     ).drop("is_first")
 
 
-def judge_delivery(chunks: DataFrame, table: Table, whole_seconds: bool = False) -> DataFrame:
-    """Judge every data record of the chunks once, by its own fields and by the table's primary key."""
-    return refuse_repeated_keys(judge_records(data_records(chunks), table, whole_seconds), table)
+def screen_delivery(chunks: DataFrame, table: Table, whole_seconds: bool = False) -> DataFrame:
+    """Screen every data record of the chunks once, by its own fields and by the table's primary key."""
+    return refuse_repeated_keys(screen_records(data_records(chunks), table, whole_seconds), table)
 
 
-def accepted_rows(judged: DataFrame, *kept: str) -> DataFrame:
+def accepted_rows(screened: DataFrame, *kept: str) -> DataFrame:
     """The typed rows of the records without a fault, after any ``kept`` columns of the record."""
-    return judged.where("reason IS NULL").select(*kept, "row.*")
+    return screened.where("reason IS NULL").select(*kept, "row.*")
 
 
-def refused_records(judged: DataFrame) -> DataFrame:
+def refused_records(screened: DataFrame) -> DataFrame:
     """The other records, unchanged, with their reasons."""
-    return judged.where("reason IS NOT NULL").select(*PLACE, "reason", "column_name", "csv_text")
+    return screened.where("reason IS NOT NULL").select(*PLACE, "reason", "column_name", "csv_text")

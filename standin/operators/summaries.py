@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from standin.functions.sql import cast, literal, quoted, rows_of
 from standin.model.catalog import Catalog
@@ -49,11 +49,15 @@ def measures_of(field: StructField) -> dict[str, str]:
     """The aggregates of ``SUMMARY_SCHEMA`` that suit the column's stored type."""
     kind, name = stored_kind(field), quoted(field.name)
     value = as_finite(field) if kind == "numeric" else name
+    mean = f"avg({value})"
+    if isinstance(field.dataType, DecimalType):
+        # An exact sum, so that huge debits and credits which cancel out do not swamp the small amounts.
+        mean = f"coalesce(try_divide(double(try_sum({name})), count({name})), {mean})"
     by_kind = {
         "numeric": {
             "min_value": f"min({value})",
             "max_value": f"max({value})",
-            "mean_value": f"avg({value})",
+            "mean_value": mean,
             "stddev_value": f"stddev_pop({value})",
         },
         "boolean": {"true_count": f"count_if({value})"},

@@ -63,7 +63,7 @@ class ValueRules:
             choices = self.dictionary.using(self.domain).choices(table, column)
             value = listed_value(draws, choices, column.type) if choices else self._ruled_value(column, draws)
         if column.nullable:
-            value = draws.or_null(value, learned.null_rate if learned else self.null_probability)
+            value = draws.or_null(value, learned.missing_rate if learned else self.null_probability)
         return cast(value, column.type.stored)
 
     def _scenario_value(self, table: str, column: Column, draws: Draws) -> str | None:

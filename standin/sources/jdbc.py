@@ -20,6 +20,7 @@ from standin.sources.extracts import catalog_from_rows
 from standin.sources.tables import Staged
 
 ROWS_PER_BATCH = 10_000
+STAGING_ATTEMPTS = 3
 
 
 class SqlDatabase:
@@ -186,18 +187,19 @@ class SqlTable:
         """Copy the rows to a new staging table.
 
         A task that is lost after its commit runs again and doubles its rows. Comparing the counts
-        catches that before the table itself is touched.
+        catches that before the table itself is touched, and the copy is made anew.
         """
-        staged = Staged(f"staging_{uuid.uuid4().hex[:12]}", rows.count(), rows.schema)
-        try:
-            self._write(rows, staged.place)
-            arrived = self._database.count(staged.place)
-            if arrived != staged.rows:
-                raise RuntimeError(f"{staged.rows} rows were sent for {self._name}, but {arrived} arrived")
-        except Exception:
-            self.release(staged)
-            raise
-        return staged
+        count = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staged, is_exact = Staged(f"staging_{uuid.uuid4().hex[:12]}", count, rows.schema), False
+            try:
+                self._write(rows, staged.place)
+                if is_exact := self._database.count(staged.place) == count:
+                    return staged
+            finally:
+                if not is_exact:
+                    self.release(staged)
+        raise RuntimeError(f"the {count} rows for {self._name} never arrived exactly once")
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, to check them before they are published."""

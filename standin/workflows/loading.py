@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from standin.model.catalog import Table
 from standin.operators.cells import Tables
 from standin.operators.key_checks import key_census
-from standin.operators.records import accepted_rows, judge_delivery, refused_records
+from standin.operators.records import accepted_rows, screen_delivery, refused_records
 from standin.session import concurrently, first_line, materialize, started
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import FolderDatabase, Staged, StoredTable
@@ -92,10 +92,10 @@ def load_records(
 
     Of several with one primary key the first is taken. All others go to the quarantine, with a reason.
     """
-    judged, _ = materialize(judge_delivery(chunks, declared, whole_seconds))
+    screened, _ = materialize(screen_delivery(chunks, declared, whole_seconds))
     loaded, refused = concurrently(
         chunks.sparkSession,
-        [lambda: table.append(accepted_rows(judged)), lambda: quarantine.append(refused_records(judged))],
+        [lambda: table.append(accepted_rows(screened)), lambda: quarantine.append(refused_records(screened))],
     )
     log.info("loaded %d rows into %s and refused %d", loaded, declared.name, refused)
     return loaded

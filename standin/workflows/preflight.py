@@ -30,7 +30,7 @@ class Finding(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Report:
     """All findings of a preflight."""
 
     findings: list[Finding]
@@ -46,11 +46,11 @@ class Verdict:
         return local_frame(spark, self.findings, schema)
 
 
-def preflight(catalog: Catalog, settings: Settings, stored: Tables) -> Verdict:
+def preflight(catalog: Catalog, settings: Settings, stored: Tables) -> Report:
     """Check a catalog, its size settings and the keys of the tables that are ``stored``. Nothing is written."""
-    verdict = Verdict([*_in_declarations(catalog, settings), *(_in_rows(catalog, stored) if stored else ())])
-    log.info("preflight %s with %d findings", "passed" if verdict.passed else "failed", len(verdict.findings))
-    return verdict
+    report = Report([*_in_declarations(catalog, settings), *(_in_rows(catalog, stored) if stored else ())])
+    log.info("preflight %s with %d findings", "passed" if report.passed else "failed", len(report.findings))
+    return report
 
 
 def _in_declarations(catalog: Catalog, settings: Settings) -> Iterator[Finding]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from standin.functions.sql import quoted
 from standin.model.catalog import Catalog, ForeignKey
 from standin.operators.generate import generate_more
-from standin.operators.joins import broadcast_if_few
+from standin.operators.joins import is_few
 from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
@@ -33,7 +33,9 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
         newer_versions(incoming, stored, key, version), rows=F.count("*"), corrections=F.count_if("_is_correction")
     )
     if counts["corrections"]:
-        corrected = broadcast_if_few(winners.where("_is_correction").select(*map(quoted, key)), counts["corrections"])
+        corrected = winners.where("_is_correction").select(*map(quoted, key))
+        if is_few(counts["corrections"]):
+            corrected = F.broadcast(corrected)
         kept = stored.join(corrected, list(key), "left_anti")
         table.replace(winners.drop("_is_correction").unionByName(kept))
     elif counts["rows"]:

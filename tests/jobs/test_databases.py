@@ -3,7 +3,12 @@
 import hashlib
 from datetime import date, datetime, timedelta
 
+import pytest
+
+from standin import generate_tables
 from standin.jobs import databases
+from standin.jobs.bank import Inputs
+from standin.operators.column_checks import check_columns
 from tests.support import AS_OF, assert_shares, assert_uniform, columns_of, rows_of, without_nulls
 
 UNITS = 4
@@ -44,6 +49,14 @@ def test_main_job_loads_the_planned_rows_with_sound_keys(spark, data_dir):
     }
 
 
+@pytest.mark.parametrize("schema", ["bank", "payments"])
+def test_every_generated_value_fits_its_declaration(spark, data_dir, schema):
+    inputs = Inputs.read(spark, data_dir, schema)
+    violations = rows_of(check_columns(generate_tables(spark, inputs.blueprint(2000)), inputs.catalog))
+    assert len(violations) == sum(len(table.columns) for table in inputs.catalog.values())
+    assert {row[2:] for row in violations} == {(0, 0, 0)}
+
+
 def test_dry_run_returns_every_record(spark, data_dir):
     records = rows_of(databases.generate_database_dry_run(spark, data_dir))
     fields = {name: [text.split(",") for table, text in records if table == name] for name in DEFAULT_SIZES}

@@ -56,9 +56,9 @@ def test_composite_keys_match_as_a_whole_across_types(spark):
 
 
 def test_preflight_fails_on_errors_but_not_on_warnings(tables):
-    verdict = preflight(CATALOG, Settings({"branch": 1}, {"child": Ratio("branch")}), tables)
-    assert not verdict.passed
-    assert sorted(verdict.findings) == [
+    report = preflight(CATALOG, Settings({"branch": 1}, {"child": Ratio("branch")}), tables)
+    assert not report.passed
+    assert sorted(report.findings) == [
         ("duplicate_key", "child", "", "FAIL", 2),
         ("duplicate_key", "parent", "", "FAIL", 1),
         ("null_key", "child", "", "FAIL", 2),

@@ -1,4 +1,4 @@
-"""CSV as it stands in the files, its way back, and the judging of delivered records."""
+"""CSV as it stands in the files, its way back, and the screening of delivered records."""
 
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from standin import Blueprint, StoredTable, Table, ValueRules
 from standin.operators import pools
-from standin.operators.records import judge_delivery
+from standin.operators.records import screen_delivery
 from standin.session import local_frame
 from standin.sources import csv
 from standin.workflows.chunks import generate_in_bulk, merge_chunks, read_merged
@@ -121,8 +121,8 @@ def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path, monke
 ENTRY = Table.declare(
     "entry", {"id": "int8", "sum": "numeric(4,2)", "at": "timestamp", "note": "varchar(3)", "mark": "bytea"}, ["id"]
 )
-# Deliberately damaged records, made up for the test, each with its verdict.
-VERDICTS = {
+# Deliberately damaged records, made up for the test, each with its expected fault.
+FAULTS = {
     '1,-99.99,2024-02-29 23:59:59,"a,\n",\\x0aFF': (None, None),
     '"2",,,"""""""",\\x': (None, None),
     '-9223372036854775808,0,,"",': (None, None),
@@ -150,19 +150,19 @@ VERDICTS = {
 
 
 def delivery(spark):
-    records = [(1, n, text) for n, text in enumerate(["id,sum,at,note,mark", *VERDICTS])]
+    records = [(1, n, text) for n, text in enumerate(["id,sum,at,note,mark", *FAULTS])]
     return local_frame(spark, records + records[:9], CHUNKS).repartition(3)
 
 
 def test_each_record_gets_its_first_fault(spark):
-    judged = judge_delivery(delivery(spark), ENTRY, whole_seconds=True).select("record_no", "reason", "column_name")
-    assert [row[1:] for row in rows_of(judged)] == list(VERDICTS.values())
+    screened = screen_delivery(delivery(spark), ENTRY, whole_seconds=True).select("record_no", "reason", "column_name")
+    assert [row[1:] for row in rows_of(screened)] == list(FAULTS.values())
 
 
 def test_every_record_is_either_loaded_or_quarantined(spark, tmp_path):
     table, quarantine = StoredTable(spark, tmp_path / "table"), StoredTable(spark, tmp_path / "quarantine")
     assert load_records(delivery(spark), ENTRY, table, quarantine, whole_seconds=True) == 5
-    assert quarantine.read().count() == len(VERDICTS) - 5
+    assert quarantine.read().count() == len(FAULTS) - 5
     assert rows_of(table.read())[:3] == [
         (-(2**63), Decimal(0), None, "", None),
         (1, Decimal("-99.99"), datetime(2024, 2, 29, 23, 59, 59), "a,\n", b"\x0a\xff"),

@@ -197,6 +197,7 @@ def test_odd_profiles(spark):
         "constant": ("float8", numeric(0.123456, 0.123456, 0.123456, 0.0)),
         "narrow": ("int1", numeric(0.0, 1e6, 120.0, 50.0)),
         "at_limit": ("numeric(18,2)", numeric(9e15, 1e16, 1e16, 1.0)),
+        "overflowing": ("float8", numeric(-1e300, 1e300, 0.0, float("inf"))),
         "one_day": ("date", {"kind": "date", "min_date": AS_OF, "max_date": AS_OF}),
         "short": ("varchar(2)", {"kind": "categorical", "top_values": ["long", "", "a"], "weights": [0.6, 0.3, 0.1]}),
         "raw": ("bytea", {"kind": "high_cardinality", "top_values": ["00ff", ""]}),
@@ -208,6 +209,7 @@ def test_odd_profiles(spark):
     found = generated(spark, {name: declared for name, (declared, _) in learned.items()}, profile=profile)
     assert (set(found["constant"]), set(found["one_day"])) == ({0.123456}, {AS_OF})
     assert max(found["narrow"]) == 127 and max(found["at_limit"]) < 10**16
+    assert_shares([value > 0 for value in found["overflowing"]], [True, False])
     assert_shares(found["short"], {"": 3, "a": 1})
     assert_shares(found["raw"], [b"\x00\xff", b""])
 
@@ -222,6 +224,12 @@ def test_learned_numbers_do_not_depend_on_how_the_real_table_is_split(spark):
     assert synthetic(1) == synthetic(7)
 
 
+def test_a_column_without_usable_values_stays_null(spark):
+    real = spark.range(50).selectExpr("double('NaN') AS score", "string(NULL) AS spare")
+    rules = ValueRules(profile=learn_profile({"t": real}))
+    assert set(rows_of(generate_like(real, "t", rules=rules))) == {(None, None)}
+
+
 def test_stand_in_keeps_declared_lengths(spark):
     source = spark.range(30).selectExpr("id", "'x' AS code")
     source = source.withMetadata("code", {"__CHAR_VARCHAR_TYPE_STRING": "char(3)"})

@@ -4,7 +4,7 @@ import pytest
 
 from standin import ForeignKey, Settings, Workspace, generate_database, generate_table, load_tables
 from standin.session import first_line, local_frame
-from standin.sources.jdbc import embedded_database
+from standin.sources.jdbc import SqlTable, embedded_database
 from tests.support import rows_of
 
 SHOP = [
@@ -55,6 +55,18 @@ def test_a_refused_load_leaves_no_rows_and_no_staging_table(spark, database, bad
     assert (database.count("T"), list(database.catalog())) == (0, ["T"])
 
 
+def test_a_task_that_commits_twice_doubles_nothing(spark, database, monkeypatch):
+    write = SqlTable._write
+
+    def write_with_a_repeated_task(table, rows, name):
+        monkeypatch.undo()
+        write(table, rows.union(rows.where("id < 5")), name)
+
+    monkeypatch.setattr(SqlTable, "_write", write_with_a_repeated_task)
+    load_tables({"t": spark.range(20)}, database)
+    assert (database.count("t"), list(database.catalog())) == (20, ["t"])
+
+
 def test_a_parallel_scan_returns_every_row_once(spark, database):
     ids = [None, -(2**63), 2**63 - 1, 5, *range(100)]
     rows = local_frame(spark, zip(ids, ["", None, " é ", "x" * 40_000] * 26), "id long, note string")

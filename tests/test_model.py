@@ -60,8 +60,7 @@ def test_a_table_like_a_schema_stores_the_same_types():
 
 
 def test_catalog_is_restored_from_plain_data():
-    restored = Catalog.from_document(SMALL_BANK.to_document())
-    assert (dict(restored), restored.foreign_keys) == (dict(SMALL_BANK), SMALL_BANK.foreign_keys)
+    assert Catalog.from_document(SMALL_BANK.to_document()) == SMALL_BANK != Catalog(SMALL_BANK.values())
 
 
 def test_keys_must_name_declared_columns():

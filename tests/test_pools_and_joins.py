@@ -51,6 +51,7 @@ def test_a_large_pool_is_not_broadcast_and_draws_the_same(spark, monkeypatch, wi
 
 def test_lookup_equals_a_left_join_with_hot_null_and_missing_keys(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS a", "id % 2 AS b", "id")
     entries = spark.range(60).selectExpr("id div 2 AS a", "id % 2 AS b", "id AS found")
     expected = rows_of(rows.join(entries, ["a", "b"], "left"))

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -70,6 +71,12 @@ def test_large_values_that_are_close_together_keep_their_spread(spark):
     assert found.mean_value == statistics.mean(values)
 
 
+def test_huge_amounts_that_cancel_out_leave_the_mean_exact(spark):
+    amounts = [Decimal(10**15), *[Decimal("0.01")] * 98, Decimal(-(10**15))]
+    found = summarize({"t": column(spark, amounts, "decimal(18,2)")}).first()
+    assert found.mean_value == pytest.approx(0.0098, rel=1e-12)
+
+
 def test_counts_of_empty_and_absent_tables(spark):
     tables = {"empty": column(spark, [], "int"), "full": column(spark, [1, None], "int")}
     assert rows_of(row_counts(tables, absent=["gone"])) == [("empty", 0), ("full", 2), ("gone", 0)]
