@@ -12,6 +12,7 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from standin.model.catalog import Catalog
+from standin.model.dictionary import Dictionary
 from standin.operators.sampling import DEFAULT_SAMPLE_SIZE
 from standin.plans.autoconfig import built_in_dictionary, guess_settings
 from standin.plans.settings import Settings
@@ -34,12 +35,13 @@ FORMATS = {"csv": CsvTable, "parquet": StoredTable}
 
 @dataclass(frozen=True)
 class Source:
-    """A catalog and the ways to read those of its tables that are ``stored``."""
+    """A catalog, the ways to read those of its tables that are ``stored``, and any dictionary kept with them."""
 
     catalog: Catalog
     stored: Sequence[str] = ()
     read: Callable[[str], DataFrame] | None = None
     count: Callable[[str], int] | None = None
+    dictionary: Dictionary = Dictionary()
 
 
 class Commands:
@@ -52,15 +54,15 @@ class Commands:
         """Generate every table as files, and load them if there is a target."""
         source, options, workspace = self._source(), self.options, self._workspace()
         live_rows = self._live_rows(source) if options.auto_size else None
-        blueprint = self._settings().blueprint(source.catalog, options.scenario, live_rows)
+        blueprint = self._settings(source).blueprint(source.catalog, options.scenario, live_rows)
         if options.record:
             return self._report(record_run(workspace, options.record, blueprint, self._target(), options.replace))
         return self._report(run_blueprint(workspace, blueprint, self._target(), options.replace))
 
     def refresh(self) -> int:
         """Note schema changes, size tables like the source and replace the target's rows."""
-        source, settings, scenario = self._source(), self._settings(), self.options.scenario
-        workspace, live_rows = self._workspace(), self._live_rows(source)
+        source, workspace, scenario = self._source(), self._workspace(), self.options.scenario
+        settings, live_rows = self._settings(source), self._live_rows(source)
         return self._report(refresh_database(workspace, source.catalog, live_rows, self._target(), settings, scenario))
 
     def reproduce(self) -> int:
@@ -104,20 +106,21 @@ class Commands:
             return Source(Catalog.from_document(read_yaml(self.spark, place)))
         extracts = Extracts(self.spark, place)
         catalog = extracts.catalog(schema)
-        return Source(catalog, extracts.stored(catalog), extracts.table, extracts.count)
+        dictionary = extracts.dictionary() if extracts.stored(["domain_lists"]) else Dictionary()
+        return Source(catalog, extracts.stored(catalog), extracts.table, extracts.count, dictionary)
 
     def _live_rows(self, source: Source) -> dict[str, int]:
         counts = concurrently(self.spark, (partial(source.count, table) for table in source.stored))
         return dict(zip(source.stored, counts))
 
-    def _settings(self) -> Settings:
+    def _settings(self, source: Source) -> Settings:
         options, changes = self.options, {}
         settings = Settings.from_document(read_yaml(self.spark, *options.settings))
         if options.seed is not None:
             changes["seed"] = options.seed
         if options.domain:
-            own = settings.rules.dictionary
-            changes["dictionary"] = own.using(options.domain) if own.entries else built_in_dictionary(options.domain)
+            own = (known for known in (settings.rules.dictionary, source.dictionary) if options.domain in known.domains)
+            changes["dictionary"] = next(own, built_in_dictionary(options.domain)).using(options.domain)
         if options.profile:
             changes["profile"] = SavedProfile(self.spark, options.profile).load()
         return settings.with_rules(**changes)
@@ -145,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--schema", help="the schema to take from the source")
     settings.add_argument("--settings", nargs="+", default=[], metavar="FILE", help="sizes, dictionary and scenarios")
     rules.add_argument("--scenario", help="one of the settings' scenarios")
-    rules.add_argument("--domain", help="a domain of the settings' dictionary or, without one, a bundled domain")
+    rules.add_argument("--domain", help="a domain of the settings, of the extracts, or else a bundled one")
     rules.add_argument("--profile", metavar="FOLDER", help="take values from this saved profile")
     rules.add_argument("--seed", type=int)
     output.add_argument("--workspace", required=True, metavar="FOLDER", help="where files and manifests go")

@@ -81,6 +81,12 @@ def raw_fields(record: str) -> str:
     )
 
 
+def raw_field(text: str) -> str:
+    """A field's text as it stands in a record: nothing for null, and in quotes only where needed."""
+    needs_quotes = rf"""{text} RLIKE r'\A\z|[,"\r\n]'"""
+    return f"""IF({needs_quotes}, concat('"', replace({text}, '"', '""'), '"'), coalesce({text}, ''))"""
+
+
 def unquoted(raw: str) -> str:
     """A raw field's text: null if it is empty, and the empty string if it is two quotes."""
     in_quotes = f"""startswith({raw}, '"') AND endswith({raw}, '"') AND {raw} != '"'"""

@@ -48,6 +48,11 @@ class Dictionary:
     entries: tuple[Entry, ...] = ()
     domain: str | None = None
 
+    @property
+    def domains(self) -> set[str]:
+        """The domains that have entries."""
+        return {entry.domain for entry in self.entries}
+
     def using(self, domain: str) -> Dictionary:
         """The same dictionary with another domain in use."""
         return replace(self, domain=domain)

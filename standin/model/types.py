@@ -34,6 +34,7 @@ class Family(Enum):
     JSON = "json"
     BINARY = "binary"
     INET = "inet"
+    NESTED = "nested"
     OTHER = "other"
 
 
@@ -98,7 +99,7 @@ class DeclaredType:
         """The type of that name. An unknown name gives ``Family.OTHER``, stored as a string."""
         base = " ".join(_ARGUMENTS.sub(" ", name).lower().split())
         if base.startswith(("_", "array<", "map<", "struct<")) or base.endswith("[]"):
-            raise ValueError(f"nested type {name} cannot be generated")
+            return cls(name, Family.NESTED, T.StringType())
         family, stored = _BY_NAME.get(base, (Family.OTHER, T.StringType()))
         numbers = [int(number) for number in re.findall(r"\d+", "".join(_ARGUMENTS.findall(name)))]
         if family is Family.NUMERIC:

@@ -35,7 +35,7 @@ def column_distances(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     slots = set(range(2 * width))
     ordered = {slot for slot in slots if stored_kind(real.schema[slot % width]) in ("numeric", "date")}
     variation = _gaps(cells.texts(slots - ordered), totals).groupBy("place").agg(F.expr("sum(abs(gap)) / 2 AS gap"))
-    stretches = min(_MOST_STRETCHES, 1 + sum(totals[slot] for slot in ordered) // VALUES_PER_STRETCH)
+    stretches = min(_MOST_STRETCHES, width + sum(totals[slot] for slot in ordered) // VALUES_PER_STRETCH)
     greatest = _greatest_running_gap(_gaps(cells.stack(_on_number_line, "double", ordered), totals), stretches)
     columns = local_frame(
         real.sparkSession,

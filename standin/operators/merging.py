@@ -21,15 +21,13 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def newer_versions(incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The incoming rows that have a new key, or that correct a stored row, as ``_is_correction`` tells.
+    """The incoming rows that have a new key or a higher version than the stored row, which is added as ``_stored``.
 
-    Both sides have one row per key. Of the stored rows only keys and versions are read and shuffled.
+    Both sides have one row per key. Pass only the stored columns that are needed, as all are shuffled.
     """
-    own_version = F.struct(*map(quoted, version))
-    known = stored.select(*map(quoted, key), own_version.alias("_stored"))
-    compared = incoming.join(known, list(key), "left").withColumn("_is_correction", F.col("_stored").isNotNull())
-    is_newer = ~F.col("_is_correction") | (own_version > F.col("_stored"))
-    return compared.where(is_newer).select(*map(quoted, stored.columns), "_is_correction")
+    compared = incoming.join(stored.select(*map(quoted, key), F.struct("*").alias("_stored")), list(key), "left")
+    new, old = (F.struct(*(F.col(side + quoted(name)).alias(name) for name in version)) for side in ("", "_stored."))
+    return compared.where(F.col("_stored").isNull() | (new > old))
 
 
 def category_counts(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from standin.functions.keys import counter_key, key_capacity
 from standin.functions.sql import cast, literal, quoted
 from standin.model.catalog import Catalog, ForeignKey
 from standin.model.dependencies import Dependencies
+from standin.model.types import Family
 from standin.plans.rules import ValueRules
 from standin.plans.sizing import Size
 
@@ -60,12 +61,14 @@ class Blueprint:
         """The named columns, or all, as SQL over ``POSITION``. Those in ``given`` exist and are passed on.
 
         Raises:
-            ValueError: A parent has no rows, or the keys cannot be unique at this size.
+            ValueError: A parent has no rows, the keys cannot be unique at this size, or a type is nested.
         """
         declared, draws = self.catalog[table], self.rules.draws(table, POSITION)
         keys = self.catalog.key_columns(table)
         columns = {}
         for column in declared.columns if names is None else map(declared.column, names):
+            if column.type.family is Family.NESTED:
+                raise ValueError(f"{table}.{column.name} has the nested type {column.type.name}, which has no rule")
             if column.name in given:
                 columns[column.name] = cast(quoted(column.name), column.type.stored)
             elif column.name not in keys:

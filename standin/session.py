@@ -64,23 +64,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def measured(frame: DataFrame, write: Callable[[DataFrame], None], **counts: Column) -> dict[str, int]:
-    """Run ``write`` on the frame and return the named counts, taken while the rows pass."""
+def measured(frame: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, Any]:
+    """Run ``write`` on the frame and return the named aggregates, taken while the rows pass."""
     observation = Observation()
-    write(frame.observe(observation, *(count.alias(name) for name, count in counts.items())))
+    write(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return observation.get
 
 
-def materialize(frame: DataFrame, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Cut the frame's lineage with a table in the shared folder, which outlives lost executors."""
+def materialize(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Cut the frame's lineage with a table in the shared folder, which outlives lost executors.
+
+    Also returns the named aggregates of its rows.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
 
     def write(rows: DataFrame) -> None:
         rows.write.parquet(path)
 
-    if counts:
-        found = measured(frame, write, **counts)
+    if measures:
+        found = measured(frame, write, **measures)
     else:
         write(frame)
         found = {}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from standin.functions.csv_fields import field_text, field_value
+from standin.functions.csv_fields import field_text, field_value, raw_field, unquoted
 from standin.functions.sql import aliased, literal, quoted
 
 RECORDS_PER_FILE = 2_000_000
@@ -29,12 +29,19 @@ _DIALECT = {
 _ROW_IN_PARTITION = 2**33 - 1
 
 
+def _may_have_blank_lines(schema: StructType) -> bool:
+    """A null in a table's only column is a blank line, which Spark's CSV writer and reader would drop."""
+    return len(schema) == 1 and schema[0].nullable
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files that each start with a header."""
     fields = {field.name: field_text(quoted(field.name), field.dataType) for field in rows.schema}
-    if len(fields) == 1:
-        refusal = literal("a null in the only column would be a blank line, which CSV readers skip")
-        fields = {name: f"coalesce({text}, raise_error({refusal}))" for name, text in fields.items()}
+    if _may_have_blank_lines(rows.schema):
+        [(name, text)] = fields.items()
+        [header] = rows.sparkSession.sql(f"SELECT {raw_field(literal(name))}").first()
+        write_records(rows.selectExpr(f"{raw_field(text)} AS csv_text"), header, path)
+        return
     # Spark quotes a first field that starts with the comment mark; one that starts with a quote is quoted anyway.
     writer = rows.selectExpr(*aliased(fields)).write.options(**_DIALECT, comment='"')
     writer.options(nullValue="", emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
@@ -58,8 +65,11 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> D
         failure = f"raise_error(concat({literal(f'bad value in {field.name}: ')}, {text}))"
         return f"IF({text} IS NULL, NULL, coalesce({field_value(text, field.dataType)}, {failure}))"
 
-    columns = aliased({field.name: typed(field) for field in schema})
-    return read_fields(spark, paths, schema.names).selectExpr(*columns)
+    if _may_have_blank_lines(schema):
+        fields = read_records(spark, paths).where("record_no > 0").selectExpr(unquoted("csv_text")).toDF(*schema.names)
+    else:
+        fields = read_fields(spark, paths, schema.names)
+    return fields.selectExpr(*aliased({field.name: typed(field) for field in schema}))
 
 
 def write_records(records: DataFrame, header: str, path: str) -> None:

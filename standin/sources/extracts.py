@@ -77,7 +77,7 @@ class Extracts:
             raise ValueError(f"the catalog in {self.path} has no schema {schema}")
         return catalog
 
-    def dictionary(self, domain: str) -> Dictionary:
+    def dictionary(self, domain: str | None = None) -> Dictionary:
         """All of ``domain_lists``, with that domain in use."""
         rows = sorted(self.table("domain_lists").collect(), key=lambda row: row.rule_no)
         return Dictionary(tuple(Entry(*row[:-1], tuple(row.choices or ())) for row in rows), domain)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from standin.model.catalog import Catalog
-from standin.model.types import STRINGS, DeclaredType, Family
+from standin.model.types import DeclaredType, Family
 from standin.session import local_frame
 from standin.sources.extracts import catalog_from_rows
 from standin.sources.tables import Staged
@@ -243,12 +243,12 @@ def _fetch(result: Any, names: str) -> list[tuple]:
 
 
 def _as_declared(column: str, declared: str) -> str:
-    """A staged column in the target's type. Text gets no cast, because that would cut it silently."""
+    """A staged column as the target takes it. Only types that Spark holds as text need a cast."""
     family = DeclaredType.named(declared).family
     if family in (Family.TIME, Family.INTERVAL, Family.UUID, Family.INET):
         # Spark stages these as large objects, which not every database converts directly.
-        column = f"TRIM(CAST({column} AS CHAR(64)))"
-    return column if family in STRINGS else f"CAST({column} AS {declared})"
+        return f"CAST(TRIM(CAST({column} AS CHAR(64))) AS {declared})"
+    return f"CAST({column} AS {declared})" if family in (Family.JSON, Family.OTHER) else column
 
 
 def _sized_type(kind: str, size: str | None, scale: str | None) -> str:

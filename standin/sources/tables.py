@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from standin.session import concurrently, local_frame, measured
 from standin.sources.csv import read_csv, write_csv
-from standin.sources.files import Documents
+from standin.sources.files import Documents, Folder
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,17 @@ class StoredTable:
     def _state(self) -> dict:
         return self._contents.latest() or {"schema": None, "loads": [], "seen": []}
 
+    def _path_of(self, load: dict) -> str:
+        return f"{self.path}/{load['folder']}"
+
     def paths(self) -> list[str]:
         """The folders that hold the table's rows now, for other tools to read."""
-        return [f"{self.path}/{load['folder']}" for load in self._state()["loads"]]
+        return list(map(self._path_of, self._state()["loads"]))
+
+    def unused_paths(self) -> list[str]:
+        """Folders of replaced and failed loads, which may be expired once no load or reader is at work."""
+        folders = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("load-"))
+        return sorted(set(folders) - set(self.paths()))
 
     def row_count(self) -> int:
         """The rows that were counted while the current loads were written."""
@@ -67,13 +75,13 @@ class StoredTable:
         """Whether a load with this tag was ever published, even one that is replaced by now."""
         return tag in self._state()["seen"]
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later loads do not change the frame."""
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or its loads in some of its ``paths``. Later loads do not change the frame."""
         state = self._state()
         schema = StructType.fromJson(state["schema"]) if state["schema"] else self._schema
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        paths = [f"{self.path}/{load['folder']}" for load in state["loads"]]
+        paths = list(map(self._path_of, state["loads"])) if paths is None else paths
         return self._read(paths, schema) if paths else local_frame(self.spark, [], schema)
 
     def stage(self, rows: DataFrame) -> Staged:
@@ -88,14 +96,18 @@ class StoredTable:
 
     def publish(self, staged: Staged, replace: bool = False, tag: str | None = None) -> None:
         """Add staged rows to the table in one step, or put them in place of its rows."""
-        state = self._state()
-        kept = [] if replace else state["loads"]
-        if kept and StructType.fromJson(state["schema"]).simpleString() != staged.schema.simpleString():
-            raise ValueError(f"cannot append {staged.schema.simpleString()} to {self.path}, which has other columns")
+        self.swap(self.paths() if replace else [], [staged], tag)
+
+    def swap(self, paths: Sequence[str], staged: Sequence[Staged], tag: str | None = None) -> None:
+        """In one step, take the loads in ``paths`` out of the table and add staged ones that share a schema."""
+        state, schema = self._state(), staged[0].schema
+        kept = [load for load in state["loads"] if self._path_of(load) not in paths]
+        if kept and StructType.fromJson(state["schema"]).simpleString() != schema.simpleString():
+            raise ValueError(f"cannot append {schema.simpleString()} to {self.path}, which has other columns")
         self._contents.save(
             {
-                "schema": staged.schema.jsonValue(),
-                "loads": [*kept, {"folder": staged.place, "rows": staged.rows, "tag": tag}],
+                "schema": schema.jsonValue(),
+                "loads": kept + [{"folder": new.place, "rows": new.rows, "tag": tag} for new in staged],
                 "seen": state["seen"] + ([tag] if tag else []),
             }
         )

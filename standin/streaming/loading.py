@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from standin.functions.sql import quoted
 from standin.model.catalog import Table
 from standin.operators.generate import generate_children
-from standin.operators.records import PLACE, accepted_rows, data_records, screen_records, refused_records
+from standin.operators.records import PLACE, data_records, screen_records
 from standin.plans.rules import ValueRules
-from standin.session import concurrently, union_all
+from standin.session import union_all
 from standin.sources.tables import StoredTable
+from standin.workflows.loading import load_screened
 
 
 def load_chunks(
@@ -32,12 +33,7 @@ def load_chunks(
             # The bounds reach Parquet's statistics, which rule out the files of other chunks.
             first, last = batch.selectExpr("min(chunk_id)", "max(chunk_id)").first()
             records = records.join(union_all(written).where(F.col("chunk_id").between(first, last)), PLACE, "left_anti")
-        screened = screen_records(records, declared, whole_seconds).persist()
-        accepted, refused = accepted_rows(screened, *PLACE), refused_records(screened)
-        try:
-            concurrently(table.spark, [lambda: table.append(accepted), lambda: quarantine.append(refused)])
-        finally:
-            screened.unpersist()
+        load_screened(screen_records(records, declared, whole_seconds), table, quarantine, kept=PLACE)
 
     return chunks.writeStream.foreachBatch(load)
 

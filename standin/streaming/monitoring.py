@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from standin.functions.sql import quoted
 from standin.model.catalog import ForeignKey
-from standin.operators.merging import with_weights
 from standin.operators.summaries import ALL_KINDS, summarize
 from standin.session import union_all
 from standin.sources.tables import StoredTable
@@ -41,9 +40,8 @@ def watch_drift(
 
 def category_shares(rows: DataFrame, column: str) -> DataFrame:
     """A baseline: each non-null value of the column as ``category``, with its ``share``."""
-    values = rows.selectExpr("0 AS whole", f"{quoted(column)} AS category").where("category IS NOT NULL")
-    counts = values.groupBy("whole", "category").agg(F.count("*").alias("frequency"))
-    return with_weights(counts, "whole").selectExpr("category", "weight AS share")
+    values = rows.selectExpr(f"{quoted(column)} AS category").where("category IS NOT NULL")
+    return values.groupBy("category").agg((F.count("*") / values.count()).alias("share"))
 
 
 def daily_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:

@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.functions.csv_fields import field_value
 from standin.functions.sql import quoted
 from standin.operators.generate import generate_table, tasks_for
+from standin.operators.joins import look_up
 from standin.operators.pools import KeyPool
 from standin.operators.records import PLACE, data_records
 from standin.plans.blueprint import Blueprint
+from standin.session import local_frame, materialize
 from standin.sources.csv import RECORDS_PER_FILE, read_csv, read_fields, read_records, write_csv, write_records
 
 CHUNK_ROWS = 500_000
@@ -40,16 +43,13 @@ def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The data records of ordered files: ``record_position`` from 1, ``csv_text`` and ``file_no`` from 0."""
-    records = read_records(spark, [path]).where("record_no > 0")
-    # This window sees one row per file, not the records.
-    in_order = Window.orderBy(F.expr(_part_number("file")), F.length("file"), "file")
-    files = records.groupBy("file").agg(F.max("record_no").alias("records"))
-    offsets = files.select(
-        "file",
-        (F.row_number().over(in_order) - 1).alias("file_no"),
-        (F.sum("records").over(in_order) - F.col("records")).alias("before"),
-    )
-    return records.join(offsets, "file").selectExpr("before + record_no AS record_position", "csv_text", "file_no")
+    records, _ = materialize(read_records(spark, [path]).where("record_no > 0"))
+    per_file = records.groupBy(F.expr(_part_number("file")), F.length("file"), "file").count()
+    files = {file: count for _, _, file, count in sorted(per_file.collect())}
+    offsets = zip(files, range(len(files)), accumulate(files.values(), initial=0))
+    placed = local_frame(spark, offsets, "file string, file_no int, before bigint")
+    numbered = look_up(records, placed, ["file"], len(files))
+    return numbered.selectExpr("before + record_no AS record_position", "csv_text", "file_no")
 
 
 @dataclass(frozen=True)
@@ -71,17 +71,19 @@ def generate_in_bulk(
     path: str,
     pools: Mapping[str, KeyPool] | None = None,
     chunk_rows: int = CHUNK_ROWS,
+    files: int | None = None,
 ) -> BulkTable:
     """Generate a table as independent CSV chunks, then merge these into key-ordered files.
 
-    The chunks go to ``path/chunks``, each with its own range of keys; if any fails, Spark commits none
-    of them. The merged files go to ``path/merged``.
+    The chunks go to ``path/chunks``, each with its own range of rows; if any fails, Spark commits none
+    of them. The merged files go to ``path/merged``. Each is sorted, and counter keys also rise from file to file.
     """
     declared = blueprint.catalog[table]
     key = [F.expr(field_value(quoted(name), declared.column(name).type.stored)) for name in declared.primary_key]
     if not key:
         raise ValueError(f"{table} has no primary key to order its files by")
-    files = tasks_for(spark, blueprint.rows(table) * len(declared.columns))
+    cells = blueprint.rows(table) * len(declared.columns)
+    files = files or max(spark.sparkContext.defaultParallelism, tasks_for(spark, cells))
     chunks = max(files, math.ceil(blueprint.rows(table) / chunk_rows))
     write_csv(generate_table(spark, blueprint, table, pools=pools, partitions=chunks), f"{path}/chunks")
 

@@ -79,6 +79,13 @@ def load_tables(
     return loads
 
 
+def raise_if_failed(loads: Mapping[str, TableLoad]) -> None:
+    """Turn the failure that ``load_tables`` reported, if any, into an exception."""
+    for table, load in loads.items():
+        if load.error:
+            raise RuntimeError(f"loading {table} failed: {first_line(load.error)}") from load.error
+
+
 def _enforce_primary_key(name: str, rows: DataFrame, key: Sequence[str]) -> None:
     counts = key_census({name: rows}, {name: key}).collect()[0]
     if counts.null_rows or counts.duplicate_keys:
@@ -92,10 +99,13 @@ def load_records(
 
     Of several with one primary key the first is taken. All others go to the quarantine, with a reason.
     """
-    screened, _ = materialize(screen_delivery(chunks, declared, whole_seconds))
-    loaded, refused = concurrently(
-        chunks.sparkSession,
-        [lambda: table.append(accepted_rows(screened)), lambda: quarantine.append(refused_records(screened))],
-    )
-    log.info("loaded %d rows into %s and refused %d", loaded, declared.name, refused)
+    return load_screened(screen_delivery(chunks, declared, whole_seconds), table, quarantine)
+
+
+def load_screened(screened: DataFrame, table: StoredTable, quarantine: StoredTable, kept: Sequence[str] = ()) -> int:
+    """Append accepted rows, with any ``kept`` columns of their records, to the table; quarantine the rest."""
+    screened, _ = materialize(screened)
+    sound, faulty = accepted_rows(screened, *kept), refused_records(screened)
+    loaded, refused = concurrently(table.spark, [lambda: table.append(sound), lambda: quarantine.append(faulty)])
+    log.info("loaded %d rows into %s and refused %d", loaded, table.path, refused)
     return loaded

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import re
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date
 
 from standin.model.catalog import Catalog
@@ -22,7 +23,7 @@ from standin.workflows.runs import Manifest, Workspace, run_blueprint
 def with_table_seeds(blueprint: Blueprint, seed: int | None = None) -> Blueprint:
     """The blueprint with a derived seed for each table, under its own global seed or another."""
     seed = blueprint.rules.seed if seed is None else seed
-    rules = replace(blueprint.rules, seed=seed, table_seeds=table_seeds(seed, blueprint.dependencies))
+    rules = dataclasses.replace(blueprint.rules, seed=seed, table_seeds=table_seeds(seed, blueprint.dependencies))
     return Blueprint(blueprint.catalog, blueprint.sizes, rules)
 
 
@@ -41,7 +42,10 @@ def recorded_blueprint(workspace: Workspace, name: str) -> Blueprint:
     record = _records(workspace, name).latest()
     if record is None:
         raise ValueError(f"no run is recorded as {name} in {workspace.path}")
-    return _from_record(record)
+    blueprint = _from_record(record)
+    if _fingerprints(blueprint) != record["fingerprints"]:
+        raise ValueError(f"{name} was recorded by a version of this library that generates other rows")
+    return blueprint
 
 
 def reproduce_run(
@@ -57,11 +61,16 @@ def _records(workspace: Workspace, name: str) -> Documents:
     return Documents(workspace.spark, f"{workspace.path}/records/{name}")
 
 
+def _fingerprints(blueprint: Blueprint) -> dict[str, str]:
+    return {table: blueprint.fingerprint(table) for table in blueprint.tables}
+
+
 def _to_record(blueprint: Blueprint) -> dict:
     rules = blueprint.rules
     return {
         "sizes": {table: asdict(size) for table, size in blueprint.sizes.items()},
-        "rules": asdict(replace(rules, profile=list(rules.profile.values()))),
+        "fingerprints": _fingerprints(blueprint),
+        "rules": asdict(dataclasses.replace(rules, profile=list(rules.profile.values()))),
         "catalog": blueprint.catalog.to_document(),
     }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from standin.operators.joins import is_few
 from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
-from standin.session import materialize
+from standin.session import concurrently, materialize, union_all
 from standin.sources.tables import StoredTable
 
 
@@ -22,24 +23,32 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
     """Merge a delivery into a table that has one row per non-null key.
 
     The highest version wins, stored or incoming, so neither the order of deliveries nor a repeated
-    one changes the outcome. New keys are appended; only corrections make the table be rewritten.
+    one changes the outcome. Of the stored rows only keys and versions are compared, and only the
+    loads that hold a corrected row are rewritten.
     """
-    incoming = latest_versions(delivery, key, version)
-    if not table.paths():
+    incoming, paths = latest_versions(delivery, key, version), table.paths()
+    if not paths:
         table.append(incoming)
         return
-    stored = table.read()
-    winners, counts = materialize(
-        newer_versions(incoming, stored, key, version), rows=F.count("*"), corrections=F.count_if("_is_correction")
+    stored, keys = table.read(), list(map(quoted, key))
+    versions = union_all(
+        table.read([path]).select(*keys, *map(quoted, version), F.lit(number).alias("_load"))
+        for number, path in enumerate(paths)
     )
-    if counts["corrections"]:
-        corrected = winners.where("_is_correction").select(*map(quoted, key))
-        if is_few(counts["corrections"]):
-            corrected = F.broadcast(corrected)
-        kept = stored.join(corrected, list(key), "left_anti")
-        table.replace(winners.drop("_is_correction").unionByName(kept))
-    elif counts["rows"]:
-        table.append(winners.drop("_is_correction"))
+    winners, found = materialize(
+        newer_versions(incoming, versions, key, version),
+        rows=F.count("*"),
+        corrections=F.count("_stored"),
+        loads=F.expr("array_join(collect_set(string(_stored._load)), ' ')"),
+    )
+    outdated, parts = [paths[int(number)] for number in found["loads"].split()], [winners]
+    if outdated:
+        corrected = winners.where("_stored IS NOT NULL").select(*keys)
+        corrected = F.broadcast(corrected) if is_few(found["corrections"]) else corrected
+        parts.append(table.read(outdated).join(corrected, list(key), "left_anti"))
+    if found["rows"]:
+        stagings = (partial(table.stage, rows.to(stored.schema)) for rows in parts)
+        table.swap(outdated, concurrently(table.spark, stagings))
 
 
 def top_up(

@@ -47,6 +47,13 @@ def test_preflight_fails_on_dirty_extracts(spark, data_dir, capsys):
     assert "duplicate_key" in capsys.readouterr().out
 
 
+def test_a_dry_run_takes_its_domain_from_the_extracts(spark, data_root, tmp_path):
+    options = f"--domain retail_bank --auto-size --dry-run --format parquet --target {tmp_path}/target"
+    assert run(f"generate {data_root}/sf0.001 --schema bank --workspace {tmp_path} {options}") == 0
+    genders = FolderDatabase(spark, tmp_path / "files").table("bank_customer").read().select("gender").dropna()
+    assert set(rows_of(genders)) == {("F",), ("M",), ("X",)} and not (tmp_path / "target").exists()
+
+
 def test_a_missing_settings_file_is_an_error(spark, data_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(f"preflight {data_dir} --schema bank --settings {tmp_path}/absent.yaml")

@@ -4,7 +4,6 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 
 from standin import Blueprint, StoredTable, Table, ValueRules
 from standin.operators import pools
@@ -77,9 +76,11 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path, text):
         csv.read_csv(spark, [str(tmp_path)], local_frame(spark, [], "a int, b int").schema).collect()
 
 
-def test_a_null_in_the_only_column_is_refused_rather_than_lost(spark, tmp_path):
-    with pytest.raises(PySparkException, match="blank line"):
-        csv.write_csv(spark.range(2).selectExpr("nullif(id, 1) AS a"), str(tmp_path / "out"))
+def test_nulls_in_the_only_column_are_not_lost(spark, tmp_path):
+    rows = local_frame(spark, zip([*AWKWARD, None, None]), "`a,b` string")
+    csv.write_csv(rows.coalesce(1), str(tmp_path / "out"))
+    assert contents(tmp_path / "out")[0].startswith('"a,b"\n\n""\n \n')
+    assert rows_of(csv.read_csv(spark, [str(tmp_path / "out")], rows.schema)) == rows_of(rows)
 
 
 def test_records_are_put_together_across_splits(spark, tmp_path):
@@ -110,8 +111,8 @@ def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path, monke
     monkeypatch.setattr(pools, "BROADCAST_BYTES", broadcast_bytes)
     blueprint = Blueprint(linked_tables(account={}, entry={"up": "account"}), {"entry": 500}, ValueRules(plain=True))
     accounts = {"entry_up": pools.KeyPool.of(spark.range(40))}
-    table = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), accounts, chunk_rows=45)
-    for folder, count in (("chunks", 12), ("merged", 1)):
+    table = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), accounts, chunk_rows=45, files=5)
+    for folder, count in (("chunks", 12), ("merged", 5)):
         files = [text.splitlines() for text in contents(tmp_path / folder)]
         assert [lines[0] for lines in files] == ["id,up"] * count
         assert [int(line.split(",")[0]) for lines in files for line in lines[1:]] == list(range(1, 501))

@@ -13,6 +13,7 @@ from standin import Blueprint, Catalog, Dictionary, ForeignKey, Table, ValueRule
 from standin.model.profile import ColumnProfile
 from standin.operators.generate import generate_children, generate_more, generate_tables
 from standin.operators.profiling import learn_profile
+from standin.plans.scenario import Scenario
 from standin.session import local_frame
 from tests.schemas import SMALL_BANK, SMALL_BANK_SETTINGS, linked_tables
 from tests.support import AS_OF, UUID4, assert_shares, assert_uniform, columns_of, generated, plan_of, rows_of
@@ -189,6 +190,14 @@ def test_dictionary_values_are_typed_and_misfits_fall_through(spark):
     assert_uniform(found["renewal_date"], date(2010, 1, 1), AS_OF)
 
 
+def test_a_scenario_can_switch_the_domain_and_beats_its_lists(spark):
+    domains = {name: {"column_patterns": {"a": [name], "b": [name]}} for name in ("usual", "other")}
+    dictionary = Dictionary.from_document({"domain_profile": "usual", "domains": domains})
+    scenario = Scenario.from_document("s", {"domain": "other", "column_overrides": {"sample": {"B": ["own"]}}})
+    found = generated(spark, {"a": "text", "b": "text"}, 1, dictionary=dictionary, scenario=scenario)
+    assert found == {"a": ["other"], "b": ["own"]}
+
+
 def test_odd_profiles(spark):
     def numeric(low, high, mean, deviation):
         return {"kind": "numeric", "min_value": low, "max_value": high, "mean_value": mean, "stddev_value": deviation}

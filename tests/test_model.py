@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
-from standin import Catalog, Dictionary, ForeignKey, Table
+from standin import Blueprint, Catalog, Dictionary, ForeignKey, Table
 from standin.model.changes import schema_changes
 from standin.model.dependencies import Dependencies
 from standin.model.types import DeclaredType, Family
@@ -30,9 +30,10 @@ def test_type_names(name, family, stored, length):
 
 
 @pytest.mark.parametrize("name", ["_int4", "text[]", "array<int>", "struct<a:int>"])
-def test_nested_types_are_refused(name):
-    with pytest.raises(ValueError, match="nested"):
-        DeclaredType.named(name)
+def test_nested_types_can_be_declared_but_not_generated(name):
+    blueprint = Blueprint(Catalog([Table.declare("t", {"items": name})]), {"t": 1})
+    with pytest.raises(ValueError, match="t.items has the nested type"):
+        blueprint.formulas("t")
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from standin import FolderDatabase, Scenario, Settings, built_in_dictionary, generate_table, learn_profile
+from standin import Catalog, FolderDatabase, Scenario, Settings, Table, built_in_dictionary, generate_table
+from standin.functions import text
+from standin.operators.profiling import learn_profile
 from standin.session import local_frame
 from standin.workflows.recorded import record_run, recorded_blueprint, reproduce_run, with_table_seeds
 from standin.workflows.runs import RunFailed, Workspace, generate_database, refresh_database
@@ -80,6 +82,13 @@ def test_refreshes_report_each_change_once_and_replace_the_target(workspace, tar
     assert counts(target) == {"parent": 11, "child": 33, "other": 50}
 
 
+def test_a_record_is_refused_once_the_rules_have_changed(workspace, monkeypatch):
+    record_run(workspace, "old", Settings().blueprint(Catalog([Table.declare("t", {"note": "text"})])))
+    monkeypatch.setattr(text, "WORDS", text.WORDS[1:])
+    with pytest.raises(ValueError, match="other rows"):
+        reproduce_run(workspace, "old")
+
+
 def test_a_record_keeps_everything_that_decides_the_rows(spark, workspace, tmp_path):
     real = local_frame(spark, [(1.5, date(2020, 1, 1)), (4.0, date(2020, 2, 1))], "balance double, opening_date date")
     document = {"column_overrides": {"atm": {"kind": ["x"]}}, "date_context": {"reference_date": date(2021, 1, 1)}}

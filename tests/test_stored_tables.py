@@ -26,6 +26,7 @@ def test_a_table_changes_wholly_or_not_at_all(spark, tmp_path, kind):
     assert table.replace(before.where("id > 0").selectExpr("id * 10 AS id")) == 3
     assert rows_of(kind(spark, tmp_path).read()) == [(10,), (10,), (20,)]
     assert before.count() == 5
+    assert sorted(table.paths() + table.unused_paths()) == sorted(map(str, tmp_path.glob("load-*")))
 
 
 def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
@@ -61,6 +62,21 @@ def test_upserts_agree_in_any_order(spark, tmp_path):
         assert rows_of(table.read()) == [(1, 3, None), (2, 1, "only"), (3, 1, "new")]
 
 
+def test_an_upsert_rewrites_only_the_loads_that_it_corrects(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+
+    def send(start, stop, version):
+        upsert(table, spark.range(start, stop).selectExpr(f"{version} AS version", "id"), ["id"], ["version"])
+        return table.paths()
+
+    send(0, 3, version=1)
+    old, recent = send(3, 6, version=1)
+    assert send(0, 6, version=1) == [old, recent]
+    paths = send(5, 7, version=2)
+    assert old in paths and recent not in paths
+    assert rows_of(table.read()) == [(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 6)]
+
+
 def test_a_second_backfill_changes_nothing(spark, tmp_path):
     table, key = StoredTable(spark, tmp_path), ForeignKey("fk", "staff", ["boss"], "staff", ["id"])
     table.append(local_frame(spark, [(5, None), (7, 404), (9, None)], "id long, boss int"))
