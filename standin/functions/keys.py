@@ -73,6 +73,19 @@ def counter_key(draws: Draws, table: str, declared: DeclaredType, count: int, pl
     return f"({counter} = 2L)" if declared.family is Family.BOOLEAN else f"string({counter})"
 
 
+def counter_in(key: str, table: str, declared: DeclaredType, plain: bool = False) -> str | None:
+    """The inverse of ``counter_key``: the 1-based counter in a stored key. None for types that hide it."""
+    if declared.family in NUMBERS:
+        return f"bigint(floor({key}))"
+    if declared.family is Family.DATE:
+        return f"bigint(datediff({key}, {literal(FIRST_KEY_DAY)}) + 1)"
+    if declared.family is Family.TIMESTAMP:
+        return f"(timestampdiff(SECOND, {moment('0', FIRST_KEY_DAY, declared)}, {key}) + 1)"
+    if declared.family in STRINGS:
+        return f"try_cast(replace({key}, {literal(key_prefix(table, plain))}) AS BIGINT)"
+    return None
+
+
 def _text_key(counter: str, prefix: str, digits: int, length: int, count: int) -> str:
     """Prefix and padded counter. A short column loses the padding, then the prefix, but never a digit."""
     number, widest = f"string({counter})", len(str(count))

@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column_list(names: Iterable[str]) -> str:
+    """Column names, separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
 def literal(value: str | bool | int | float | Decimal | date) -> str:
     """A constant. Awkward text goes in as bytes, beyond the reach of escapes and ``${...}`` variables."""
     if isinstance(value, str):

@@ -124,6 +124,11 @@ class Catalog(Mapping[str, Table]):
         referred_to = (name for key in self.foreign_keys if key.parent == table for name in key.parent_columns)
         return {*self[table].primary_key, *own, *referred_to}
 
+    def counter_columns(self, table: str) -> list[Column]:
+        """The primary-key columns that the table numbers itself, instead of taking them from a parent."""
+        inherited = {name for key in self.keys_of(table) for name in key.columns}
+        return [self[table].column(name) for name in self[table].primary_key if name not in inherited]
+
     def value_columns(self, table: str) -> list[Column]:
         """The columns that play no part in any key."""
         keys = self.key_columns(table)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standin.functions.draws import Draws
-from standin.functions.keys import key_prefix
+from standin.functions.keys import counter_in
 from standin.functions.learned import learned_value
-from standin.functions.sql import aliased, cast, literal, quoted
+from standin.functions.sql import aliased, cast, column_list, literal, quoted
 from standin.model.catalog import Catalog, Table
 from standin.model.profile import Profile
-from standin.model.types import NUMBERS, STRINGS, DeclaredType
+from standin.model.types import DeclaredType
 from standin.operators.pools import KeyPool
 from standin.plans.blueprint import POSITION, Blueprint, Formulas
 from standin.plans.rules import ValueRules
@@ -72,9 +72,8 @@ def generate_table(
     keys = {key.name: key for key in blueprint.filled_keys(table)}
     pooled = {keys[name]: pool for name, pool in (pools or {}).items()}
     given = {column for key in pooled for column in key.columns}
-    primary_key = blueprint.catalog[table].primary_key
-    if primary_key and given.issuperset(primary_key):
-        raise ValueError(f"the primary key of {table} would repeat if all of it were drawn from pools")
+    if given.intersection(blueprint.catalog[table].primary_key) and not blueprint.catalog.counter_columns(table):
+        raise ValueError(f"the primary key of {table} has no counter of its own, so draws from a pool would repeat it")
 
     formulas = blueprint.formulas(table, columns, given)
     partitions = partitions or tasks_for(spark, (stop - start) * len(formulas.columns))
@@ -124,15 +123,8 @@ def generate_more(
 
 def _last_counter(stored: DataFrame, catalog: Catalog, table: str, plain: bool) -> int:
     """The greatest counter in the stored primary keys; the row count if they show none."""
-    inherited = {name for key in catalog.keys_of(table) for name in key.columns}
-    counters = []
-    for name in catalog[table].primary_key:
-        family = None if name in inherited else catalog[table].column(name).type.family
-        if family in NUMBERS:
-            counters.append(f"bigint(floor(max({quoted(name)})))")
-        elif family in STRINGS:
-            counters.append(f"max(try_cast(replace({quoted(name)}, {literal(key_prefix(table, plain))}) AS BIGINT))")
-    *found, count = stored.selectExpr(*counters, "count(*)").first()
+    counters = (counter_in(quoted(column.name), table, column.type, plain) for column in catalog.counter_columns(table))
+    *found, count = stored.selectExpr(*(f"max({counter})" for counter in counters if counter), "count(*)").first()
     return max((counter for counter in found if counter is not None), default=count)
 
 
@@ -148,7 +140,7 @@ def generate_children(
         raise ValueError("every parent must get at least one child")
     identity = [*parent_key, counter]
     numbers = f"explode(sequence(1, {per_parent})) AS {quoted(counter)}"
-    draws = rules.draws(child.name, ", ".join(map(quoted, identity)))
+    draws = rules.draws(child.name, column_list(identity))
     columns = {
         column.name: cast(quoted(column.name), column.type.stored)
         if column.name in identity
@@ -183,6 +175,6 @@ def inject_nulls(
     rows: DataFrame, columns: Iterable[str], identity: Sequence[str], probability: float = 0.05, seed: int = 42
 ) -> DataFrame:
     """Make each cell of ``columns`` null with that probability, decided by the row's ``identity`` columns."""
-    draws = Draws(f"{seed}:inject", ", ".join(map(quoted, identity)))
+    draws = Draws(f"{seed}:inject", column_list(identity))
     masked = {name: draws.stream(name).or_null(quoted(name), probability) for name in columns}
     return rows.selectExpr(*aliased({name: masked.get(name, quoted(name)) for name in rows.columns}))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from standin.functions.draws import Draws
-from standin.functions.sql import quoted
+from standin.functions.sql import column_list, quoted
 from standin.session import union_all
 
 BUCKETS = 4096
@@ -84,6 +84,6 @@ def backfill(rows: DataFrame, columns: Sequence[str], pool: KeyPool, identity: S
     Rows in which any of ``columns`` has a value are passed on untouched and are not shuffled. The
     draw depends on the row's ``identity`` columns.
     """
-    draws = Draws(f"{seed}:backfill:{','.join(columns)}", ", ".join(map(quoted, identity)))
+    draws = Draws(f"{seed}:backfill:{','.join(columns)}", column_list(identity))
     filled = pool.draw(rows.where(is_unset(columns)).drop(*columns), draws, columns).to(rows.schema)
     return rows.where(f"NOT ({is_unset(columns)})").unionByName(filled)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.draws import Draws
-from standin.functions.sql import literal, quoted
+from standin.functions.sql import column_list, literal, quoted
 from standin.session import materialize
 
 DEFAULT_SAMPLE_SIZE = 5000
@@ -47,7 +47,8 @@ def draw_sample(rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = 42
     percent = sample_percent(total, size)
     if percent == 100:
         return Sample(rows, total, percent)
-    draws, expected = Draws(f"{seed}:sample", ", ".join(map(quoted, rows.columns))), total * percent / 100
+    draws = Draws(f"{seed}:sample", column_list(rows.columns))
+    expected = total * percent / 100
     kept, counts = materialize(rows.where(draws.chance(percent / 100)), rows=F.count("*"))
     if abs(counts["rows"] - expected) > 5 * math.sqrt(expected):
         kept, _ = materialize(_share_of_each_group(rows, draws, percent / 100))

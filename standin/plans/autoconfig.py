@@ -51,35 +51,39 @@ def guess_settings(catalog: Catalog, root_rows: int = DEFAULT_ROOT_ROWS, as_of:
         table: {"parent": parent, "ratio": sizes[table].rows // max(sizes[parent].rows, 1)}
         for table, parent in parents.items()
     }
-    dictionary = built_in_dictionary(domain)
-    lists = {
-        table: {column.name: choices for column in columns if (choices := dictionary.choices(table, column))}
-        for table, columns in ((table, catalog.value_columns(table)) for table in catalog)
-    }
-    lists = {table: by_column for table, by_column in lists.items() if by_column}
+    lists = _guess_lists(catalog, built_in_dictionary(domain))
     return {
         "generation": {"seed": 42, "as_of": as_of or "today"},
         "anchor_entities": anchors,
         "ratios": ratios,
         "domain_profile": domain,
-        "domains": {domain: {SECTIONS["table"]: dict(sorted(lists.items(), reverse=True))}},
+        "domains": {domain: {SECTIONS["table"]: lists}},
         "scenarios": _guess_scenarios(catalog, {table: size.rows for table, size in sizes.items()}, lists),
     }
 
 
+def _guess_lists(catalog: Catalog, dictionary: Dictionary) -> dict[str, dict[str, list[str]]]:
+    """Value lists by table and column. Tables match by prefix, so ``x_details`` must come before ``x``."""
+    lists: dict[str, dict[str, list[str]]] = {}
+    for table in sorted(catalog, reverse=True):
+        for column in catalog.value_columns(table):
+            if choices := dictionary.choices(table, column):
+                lists.setdefault(table, {})[column.name] = choices
+    return lists
+
+
 def _guess_scenarios(catalog: Catalog, rows: dict[str, int], lists: dict[str, dict[str, list[str]]]) -> dict:
     """A peak in the busiest tables, growth of the table most referred to, and every status at its last value."""
 
     def can_grow(table: str) -> bool:
-        inherited = {name for key in catalog.keys_of(table) for name in key.columns}
-        return not catalog[table].primary_key or not inherited.issuperset(catalog[table].primary_key)
+        return bool(catalog.counter_columns(table)) or not catalog[table].primary_key
 
     children = {table: sum(key.parent == table for key in catalog.foreign_keys) for table in catalog if can_grow(table)}
     busiest = sorted((table for table in children if not children[table]), key=lambda table: -rows[table])
     central = sorted(children, key=lambda table: -children[table])
     statuses = {
         table: {column: choices[-1:] for column, choices in by_column.items() if "status" in column.lower()}
-        for table, by_column in sorted(lists.items(), reverse=True)
+        for table, by_column in lists.items()
     }
     return {
         "peak_activity": {

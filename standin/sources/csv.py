@@ -93,6 +93,8 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "value",
         """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
     )
+    # Spare partitions keep a few large files from landing in the same task.
+    lines = lines.repartition(len(lines.inputFiles()) + 2 * spark.sparkContext.defaultParallelism, "file")
     so_far = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, 0)
     starts = lines.withColumn("starts", 1 - (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
     numbered = starts.withColumn("record_no", F.sum("starts").over(so_far) - 1)

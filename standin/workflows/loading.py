@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from standin.model.catalog import Table
 from standin.operators.cells import Tables
 from standin.operators.key_checks import key_census
-from standin.operators.records import accepted_rows, screen_delivery, refused_records
+from standin.operators.records import accepted_rows, refused_records, screen_delivery
 from standin.session import concurrently, first_line, materialize, started
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import FolderDatabase, Staged, StoredTable

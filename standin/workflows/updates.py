@@ -30,7 +30,7 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
     if not paths:
         table.append(incoming)
         return
-    stored, keys = table.read(), list(map(quoted, key))
+    schema, keys = table.read().schema, list(map(quoted, key))
     versions = union_all(
         table.read([path]).select(*keys, *map(quoted, version), F.lit(number).alias("_load"))
         for number, path in enumerate(paths)
@@ -39,15 +39,16 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
         newer_versions(incoming, versions, key, version),
         rows=F.count("*"),
         corrections=F.count("_stored"),
-        loads=F.expr("array_join(collect_set(string(_stored._load)), ' ')"),
+        loads=F.collect_set("_stored._load"),
     )
-    outdated, parts = [paths[int(number)] for number in found["loads"].split()], [winners]
+    outdated = [paths[number] for number in found["loads"]]
+    parts = [winners]
     if outdated:
         corrected = winners.where("_stored IS NOT NULL").select(*keys)
         corrected = F.broadcast(corrected) if is_few(found["corrections"]) else corrected
         parts.append(table.read(outdated).join(corrected, list(key), "left_anti"))
     if found["rows"]:
-        stagings = (partial(table.stage, rows.to(stored.schema)) for rows in parts)
+        stagings = (partial(table.stage, rows.to(schema)) for rows in parts)
         table.swap(outdated, concurrently(table.spark, stagings))
 
 

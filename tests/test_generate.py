@@ -254,6 +254,13 @@ def test_more_rows_continue_text_keys_and_use_stored_parents(spark):
     assert set(more["company"]) == {"X", "Y"}
 
 
+@pytest.mark.parametrize("declared", ["int2", "numeric(6,1)", "varchar(7)", "uuid", "date", "timestamp", "timestamptz"])
+def test_topping_up_equals_generating_all_rows_at_once(spark, declared):
+    catalog = Catalog([Table.declare("entry", {"key": declared, "note": "text"}, ["key"])])
+    stored, whole = (generate_table(spark, Blueprint(catalog, {"entry": rows}, RULES), "entry") for rows in (30, 50))
+    assert rows_of(stored.union(generate_more(stored, catalog, "entry", 20, {}, RULES))) == rows_of(whole)
+
+
 def test_children_depend_only_on_their_own_parent(spark):
     child = Table.declare("child", {"id": "int8", "n": "int4", "uid": "uuid"}, not_null=["uid"])
 
