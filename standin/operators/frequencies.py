@@ -37,7 +37,10 @@ def commonest(counts: DataFrame) -> DataFrame:
 
 
 def top_values(cells: Cells) -> DataFrame:
-    """The 50 commonest values of each column, next to its exact cardinality, value count and mean length."""
+    """The 50 commonest values of each column, next to its exact cardinality, value count and mean length.
+
+    Both come from one shuffle of value counts. The totals that are broadcast are one row per column.
+    """
     counts = value_counts(cells.texts())
     totals = counts.groupBy("slot").agg(
         F.expr("count(*) AS cardinality"),

@@ -19,7 +19,6 @@ from standin.model.types import DeclaredType
 from standin.operators.pools import KeyPool
 from standin.plans.blueprint import POSITION, Blueprint, Formulas
 from standin.plans.rules import ValueRules
-from standin.session import keep_stages_compilable
 
 FEWEST_CELLS_PER_TASK = 200_000
 MOST_CELLS_PER_TASK = 16_000_000
@@ -37,7 +36,6 @@ def _positions(spark: SparkSession, start: int, stop: int, partitions: int) -> D
 
 def evaluate(rows: DataFrame, formulas: Formulas) -> DataFrame:
     """The formulas' columns for each row."""
-    keep_stages_compilable(rows.sparkSession)
     if formulas.shared:
         rows = rows.selectExpr("*", *aliased(formulas.shared))
     return rows.selectExpr(*aliased(formulas.columns))

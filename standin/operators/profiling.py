@@ -6,6 +6,8 @@ from collections import defaultdict
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from standin.model.profile import MAX_CATEGORIES, PROFILE_SCHEMA, ColumnProfile, Profile
 from standin.operators.cells import Cells, Tables, session_of, stored_kind
@@ -26,8 +28,8 @@ def learn_profile(tables: Tables, quartiles: bool = True) -> Profile:
     A profile holds real values and is not anonymous. Drop sensitive columns beforehand.
     """
     scans = [
-        lambda: summarize_precisely(tables).collect(),
-        lambda: top_values(Cells.of(tables, lambda field: stored_kind(field) == "text")).collect(),
+        lambda: summarize_precisely({name: _with_blank_texts(rows) for name, rows in tables.items()}).collect(),
+        lambda: top_values(Cells.of(tables, _is_text)).collect(),
         lambda: find_quartiles(tables).collect() if quartiles else [],
     ]
     summaries, values, spreads = concurrently(session_of(tables), scans)
@@ -42,11 +44,23 @@ def learn_profile(tables: Tables, quartiles: bool = True) -> Profile:
     }
 
 
+def _is_text(field: StructField) -> bool:
+    return stored_kind(field) == "text"
+
+
+def _with_blank_texts(rows: DataFrame) -> DataFrame:
+    """Texts are most of a table's bytes, and counting their values already tells their nulls, so read them once."""
+    return rows.withColumns({field.name: F.lit("") for field in rows.schema if _is_text(field)})
+
+
 def _describe(summary: Row, ranked: list[Row]) -> dict:
     """The fields of a ``ColumnProfile`` from a column's summary and its commonest values."""
     fields = {name: summary[name] for name in _FROM_SUMMARY}
-    fields |= {"kind": summary.stored_kind, "null_rate": summary.null_count / summary.row_count}
-    if summary.null_count == summary.row_count:
+    null_count = summary.null_count
+    if summary.stored_kind == "text":
+        null_count = summary.row_count - (ranked[0].value_count if ranked else 0)
+    fields |= {"kind": summary.stored_kind, "null_rate": null_count / summary.row_count}
+    if null_count == summary.row_count:
         return fields | {"kind": "null_only"}
     if summary.stored_kind == "boolean":
         return fields | {"true_ratio": summary.true_count / summary.value_count}

@@ -19,31 +19,20 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 12
 
-_SESSION_DEFAULTS = {
+SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM interprets methods above 8,000 bytes, which a few dozen generated columns reach, and
+    # then runs them about six times slower. With this limit Spark splits them up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LARGEST_COMPILED_METHOD = 8000
 
 
 def build_session(name: str = "standin", master: str | None = None, **settings: Any) -> SparkSession:
-    """Start a session in UTC with the web UI off; everything else comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=_SESSION_DEFAULTS | settings)
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    keep_stages_compilable(spark)
-    return spark
-
-
-def keep_stages_compilable(spark: SparkSession) -> None:
-    """Have Spark split generated methods that are too large for the JVM's JIT compiler.
-
-    HotSpot interprets methods above 8,000 bytes. A table of a dozen generated columns gets there
-    and then runs about six times slower. A value that the user has set is left alone.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
+    """Start a session with ``SESSION_DEFAULTS`` and these settings; everything else comes from ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | settings)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @functools.cache

@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,6 +23,8 @@ from standin.sources.tables import Staged
 ROWS_PER_BATCH = 10_000
 STAGING_ATTEMPTS = 3
 
+_HISTOGRAM_BINS = 1024
+
 
 class SqlDatabase:
     """One schema of a SQL database.
@@ -133,8 +136,8 @@ class SqlDatabase:
         """The table as a source, read over parallel connections by ranges of an integer column.
 
         That is the first integer column unless ``split_by`` names another; a table without one is
-        read over a single connection. The ranges are open at both ends and take nulls, so every row
-        comes exactly once however the values are spread.
+        read over a single connection. The ranges hold similar numbers of rows however the values
+        are spread. They are open at both ends and take nulls, so every row comes exactly once.
         """
         name = self.qualified(table)
         reader = self.spark.read.options(fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
@@ -144,10 +147,31 @@ class SqlDatabase:
         if split_by is None:
             return whole
         column = self.quoted(split_by)
-        low, high = self.query(f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {name}").first()
-        if low == high:
+        cuts = self._even_cuts(name, column)
+        if not cuts:
             return whole
-        return reader.jdbc(self.url, name, split_by, low, high, self.connections, properties=self.properties)
+        between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        ranges = [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
+        return reader.jdbc(self.url, name, predicates=ranges, properties=self.properties)
+
+    def _even_cuts(self, table: str, column: str) -> list[int]:
+        """Values that split the column into ranges of similar row counts, from histograms that the database builds."""
+        extent = "MIN(k) AS low_end, MAX(k) AS high_end, COUNT(k) AS n"
+        lowest, highest, total = self.query(f"SELECT {extent} FROM (SELECT {column} AS k FROM {table}) keyed").first()
+        share = int(total) // self.connections + 1
+
+        def bins(low: int, high: int) -> Iterator[tuple[int, int]]:
+            place = f"FLOOR({column} / {(high - low) // _HISTOGRAM_BINS + 1})"
+            binned = f"SELECT {column} AS k, {place} AS place FROM {table} WHERE {column} BETWEEN {low} AND {high}"
+            found = self.query(f"SELECT {extent} FROM ({binned}) binned GROUP BY place").collect()
+            for first, last, rows in sorted(found):
+                yield from bins(first, last) if rows > share and len(found) > 1 else [(first, rows)]
+
+        starts, before = {}, 0
+        for first, rows in bins(lowest, highest) if total else ():
+            starts.setdefault(before // share, first)
+            before += rows
+        return list(starts.values())[1:]
 
     def table(self, name: str, schema: StructType | None = None) -> SqlTable:
         """The table of that name as a load target, whether it exists yet or not."""

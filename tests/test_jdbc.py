@@ -1,5 +1,7 @@
 """SQL databases as source and target, on a Derby database inside the test's own JVM."""
 
+from collections import Counter
+
 import pytest
 
 from standin import ForeignKey, Settings, Workspace, generate_database, generate_table, load_tables
@@ -67,9 +69,10 @@ def test_a_task_that_commits_twice_doubles_nothing(spark, database, monkeypatch)
     assert (database.count("t"), list(database.catalog())) == (20, ["t"])
 
 
-def test_a_parallel_scan_returns_every_row_once(spark, database):
+def test_a_parallel_scan_returns_every_row_once_in_even_parts(spark, database):
     ids = [None, -(2**63), 2**63 - 1, 5, *range(100)]
     rows = local_frame(spark, zip(ids, ["", None, " é ", "x" * 40_000] * 26), "id long, note string")
     load_tables({"odd name": rows}, database)
     scan = database.scan("odd name")
-    assert rows_of(scan) == rows_of(rows) and scan.rdd.getNumPartitions() > 1
+    assert rows_of(scan) == rows_of(rows)
+    assert max(Counter(rows_of(scan.selectExpr("spark_partition_id()"))).values()) < len(ids) / 4
