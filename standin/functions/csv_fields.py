@@ -20,6 +20,8 @@ _FORMS = {
     Family.UUID: r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     Family.BINARY: r"\\x(\p{XDigit}{2})*+",
 }
+# Beyond this scale, Spark's CSV writer gives small decimals an exponent, which try_cast never does.
+_PLAINLY_WRITTEN_SCALE = 6
 # One field and its closing comma. The possessive loops keep very long fields off the regex stack.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -28,7 +30,8 @@ def field_text(value: str, data_type: T.DataType) -> str:
     """The value as a field, before quoting.
 
     Booleans are ``t`` or ``f``, bytes ``\\x`` and hex, intervals ``N days``. A timestamp has six
-    decimals or none, and an offset if it is an instant.
+    decimals or none, and an offset if it is an instant. What Spark's writer already spells rightly is
+    left to it, which is faster.
     """
     if isinstance(data_type, T.BooleanType):
         return f"CASE WHEN {value} THEN 't' WHEN NOT {value} THEN 'f' END"
@@ -44,7 +47,9 @@ def field_text(value: str, data_type: T.DataType) -> str:
         return f"concat({days}, ' days', IF({seconds} = 0, '', concat(' ', {seconds}, ' seconds')))"
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         raise ValueError(f"a CSV field cannot hold {data_type.simpleString()}")
-    return f"string({value})"
+    if isinstance(data_type, T.DecimalType) and data_type.scale > _PLAINLY_WRITTEN_SCALE:
+        return f"try_cast({value} AS STRING)"
+    return value
 
 
 def field_value(field: str, data_type: T.DataType) -> str:

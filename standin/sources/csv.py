@@ -40,7 +40,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     if _may_have_blank_lines(rows.schema):
         [(name, text)] = fields.items()
         [header] = rows.sparkSession.sql(f"SELECT {raw_field(literal(name))}").first()
-        write_records(rows.selectExpr(f"{raw_field(text)} AS csv_text"), header, path)
+        write_records(rows.selectExpr(raw_field(f"string({text})")).toDF("csv_text"), header, path)
         return
     # Spark quotes a first field that starts with the comment mark; one that starts with a quote is quoted anyway.
     writer = rows.selectExpr(*aliased(fields)).write.options(**_DIALECT, comment='"')

@@ -9,9 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from standin.model.catalog import Catalog, Column, ForeignKey, Table
+from standin.model.catalog import Catalog, ForeignKey, Table
 from standin.model.dictionary import Dictionary, Entry
-from standin.model.types import DeclaredType
 from standin.session import concurrently
 from standin.sources.files import Folder
 
@@ -91,9 +90,10 @@ def catalog_from_rows(columns: Iterable[Row], key_columns: Iterable[Row] = ()) -
         by_key[row.constraint_name, row.table_name, row.ref_table].append(row)
 
     def table(name: str, rows: list[Row]) -> Table:
-        declared = (Column(row.column_name, DeclaredType.named(row.declared_type), row.is_nullable) for row in rows)
+        types = {row.column_name: row.declared_type for row in rows}
+        not_null = [row.column_name for row in rows if not row.is_nullable]
         primary_key = sorted((row.pk_position, row.column_name) for row in rows if row.pk_position)
-        return Table(name, tuple(declared), tuple(column for _, column in primary_key))
+        return Table.declare(name, types, [column for _, column in primary_key], not_null)
 
     return Catalog(
         (table(name, rows) for name, rows in by_table.items()),

@@ -36,6 +36,7 @@ def test_fields_are_written_in_bulk_load_form(spark, tmp_path):
         "raw binary": (b"\x0a\xff", r"\x0aff"),
         "no_bytes binary": (b"", r"\x"),
         "small decimal(12,10)": (Decimal("1e-10"), "0.0000000001"),
+        "rate decimal(9,6)": (Decimal(0), "0.000000"),
         "whole timestamp_ntz": (datetime(2020, 1, 2, 3, 4, 5), "2020-01-02 03:04:05"),
         "half timestamp_ntz": (datetime(1969, 12, 31, 23, 59, 59, 500000), "1969-12-31 23:59:59.500000"),
         "early date": (date(1, 2, 3), "0001-02-03"),
