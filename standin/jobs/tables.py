@@ -69,7 +69,10 @@ def generate_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate statement entries for the stored accounts in chunks, by the plain rules, and read the merged files."""
+    """Generate statement entries for the stored accounts in chunks, by the plain rules, and read the merged files.
+
+    A child table would draw from the ``key_pool`` of the same result.
+    """
     inputs = Inputs.read(spark, data_dir, "bank", "bank_atm_transaction")
     blueprint = inputs.blueprint({"bank_stmt_entry": inputs.rows["bank_atm_transaction"]}, plain=True)
     accounts = KeyPool.of(Extracts(spark, data_dir).table("bank_account").select("account_id"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from standin.model.catalog import Catalog
 from standin.model.dependencies import Dependencies
 from standin.operators.cells import Tables, as_finite, session_of, stored_kind
 from standin.plans.sizing import live_ratio
-from standin.session import local_frame, union_all
+from standin.session import concurrently, local_frame, union_all
 
 SUMMARY_SCHEMA = (
     "table_name string, column_name string, stored_kind string, row_count bigint, null_count bigint, "
@@ -22,14 +24,17 @@ SUMMARY_SCHEMA = (
 )
 ALL_KINDS = ("numeric", "boolean", "date", "text")
 
+Measures = Callable[[str, StructField], Mapping[str, str]]
+"""Gives SQL aggregates by output name for a table's field, or nothing to skip the field."""
+
 # Above this ratio of mean to deviation, a one-pass deviation starts to lose digits.
 _CROWDED = 1000
+_COLUMNS_PER_JOB = 10
 
 
-def per_column(tables: Tables, schema: str, measures: Callable[[str, StructField], Mapping[str, str]]) -> DataFrame:
+def per_column(tables: Tables, schema: str, measures: Measures) -> DataFrame:
     """One row of aggregates per column, from one scan per table.
 
-    ``measures`` gives SQL aggregates by output name for a table's field, or nothing to skip it.
     ``schema`` starts with ``table_name`` and ``column_name``; outputs without an aggregate are null.
     """
     outputs = StructType.fromDDL(schema)
@@ -45,6 +50,28 @@ def per_column(tables: Tables, schema: str, measures: Callable[[str, StructField
     return union_all(frames) if frames else local_frame(session_of(tables), [], outputs)
 
 
+def collect_per_column(tables: Tables, measures: Measures) -> dict[tuple[str, str], dict[str, Any]]:
+    """The aggregates of ``per_column`` by table and column name.
+
+    A few columns at a time make a job of their own. Columnar files are still read only once, and
+    the aggregates stay narrow enough for whole-stage code, however many and wide the tables are.
+    """
+
+    def measure(table: str, fields: list[StructField]) -> dict[tuple[str, str], dict[str, Any]]:
+        wanted = {(table, field.name): found for field in fields if (found := measures(table, field))}
+        aggregates = list(dict.fromkeys(sql for found in wanted.values() for sql in found.values()))
+        numbered = (f"{sql} AS measure_{number}" for number, sql in enumerate(aggregates))
+        values = dict(zip(aggregates, tables[table].selectExpr(*numbered).collect()[0])) if aggregates else {}
+        return {column: {name: values[sql] for name, sql in found.items()} for column, found in wanted.items()}
+
+    jobs = (
+        partial(measure, table, rows.schema.fields[first : first + _COLUMNS_PER_JOB])
+        for table, rows in tables.items()
+        for first in range(0, len(rows.columns), _COLUMNS_PER_JOB)
+    )
+    return {column: values for result in concurrently(session_of(tables), jobs) for column, values in result.items()}
+
+
 def measures_of(field: StructField) -> dict[str, str]:
     """The aggregates of ``SUMMARY_SCHEMA`` that suit the column's stored type."""
     kind, name = stored_kind(field), quoted(field.name)
@@ -61,23 +88,23 @@ def measures_of(field: StructField) -> dict[str, str]:
             "stddev_value": f"stddev_pop({value})",
         },
         "boolean": {"true_count": f"count_if({value})"},
-        "date": {"min_date": f"min({value})", "max_date": f"max({value})"},
+        "date": {"min_date": f"date(min({value}))", "max_date": f"date(max({value}))"},
         "text": {},
     }
     counts = {"row_count": "count(1)", "null_count": f"count(1) - count({name})", "value_count": f"count({value})"}
     return {"stored_kind": literal(kind), **counts, **by_kind[kind]}
 
 
+def _of_kinds(kinds: Collection[str]) -> Measures:
+    return lambda _, field: measures_of(field) if stored_kind(field) in kinds else {}
+
+
 def summarize(tables: Tables, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
     """``SUMMARY_SCHEMA`` for the columns of these stored kinds. It works on streams too.
 
     Numbers count as doubles, and NaN and infinities are neither null nor a value.
     """
-
-    def measures(table: str, field: StructField) -> dict[str, str]:
-        return measures_of(field) if stored_kind(field) in kinds else {}
-
-    return per_column(tables, SUMMARY_SCHEMA, measures)
+    return per_column(tables, SUMMARY_SCHEMA, _of_kinds(kinds))
 
 
 def summarize_precisely(tables: Tables, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
@@ -85,7 +112,7 @@ def summarize_precisely(tables: Tables, kinds: Collection[str] = ALL_KINDS) -> D
 
     Only such columns are read a second time, as distances from their mean.
     """
-    summary = {(row.table_name, row.column_name): row.asDict() for row in summarize(tables, kinds).collect()}
+    summary = collect_per_column(tables, _of_kinds(kinds))
 
     def around_mean(table: str, field: StructField) -> dict[str, str]:
         known = summary.get((table, field.name), {})
@@ -95,10 +122,11 @@ def summarize_precisely(tables: Tables, kinds: Collection[str] = ALL_KINDS) -> D
         offset = f"({as_finite(field)} - {literal(mean)})"
         return {"mean_value": f"{literal(mean)} + avg({offset})", "stddev_value": f"stddev_pop({offset})"}
 
-    moments = "table_name string, column_name string, mean_value double, stddev_value double"
-    for row in per_column(tables, moments, around_mean).collect():
-        summary[row.table_name, row.column_name] |= row.asDict()
-    return local_frame(session_of(tables), (list(row.values()) for row in summary.values()), SUMMARY_SCHEMA)
+    for column, moments in collect_per_column(tables, around_mean).items():
+        summary[column] |= moments
+    schema = StructType.fromDDL(SUMMARY_SCHEMA)
+    rows = ((*column, *map(values.get, schema.names[2:])) for column, values in summary.items())
+    return local_frame(session_of(tables), rows, schema)
 
 
 def null_counts(tables: Tables) -> DataFrame:

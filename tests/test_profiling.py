@@ -77,6 +77,12 @@ def test_huge_amounts_that_cancel_out_leave_the_mean_exact(spark):
     assert found.mean_value == pytest.approx(0.0098, rel=1e-12)
 
 
+def test_a_wide_table_is_summarized_in_parts_like_in_one(spark):
+    kinds = ["id * {}", "id % 3 = {} % 3", "date_add(DATE'2020-01-01', int(id) * {})", "nullif(string(id), '{}')"]
+    tables = {"t": spark.range(40).selectExpr(*(f"{kinds[n % 4].format(n)} AS c{n}" for n in range(25)))}
+    assert_same_rows(rows_of(summarize_precisely(tables)), rows_of(summarize(tables)))
+
+
 def test_counts_of_empty_and_absent_tables(spark):
     tables = {"empty": column(spark, [], "int"), "full": column(spark, [1, None], "int")}
     assert rows_of(row_counts(tables, absent=["gone"])) == [("empty", 0), ("full", 2), ("gone", 0)]
