@@ -193,7 +193,7 @@ class SqlTable:
         self._database, self._name, self._schema = database, name, schema
 
     def tags(self) -> list[str | None]:
-        """None: a database does not remember its loads."""
+        """Always empty: a database does not remember its loads."""
         return []
 
     def read(self) -> DataFrame:

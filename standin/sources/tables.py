@@ -36,6 +36,8 @@ class StoredTable:
     as a delivery's name, by which a rerun recognises work that is already done.
     """
 
+    format = "parquet"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -43,7 +45,7 @@ class StoredTable:
         self._contents = Documents(spark, f"{self.path}/_contents")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        rows.write.save(path, self.format)
 
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
@@ -135,6 +137,8 @@ class StoredTable:
 class CsvTable(StoredTable):
     """A table of CSV files for a database bulk load."""
 
+    format = "csv"
+
     def _write(self, rows: DataFrame, path: str) -> None:
         write_csv(rows, path)
 
@@ -145,8 +149,7 @@ class CsvTable(StoredTable):
 class JsonTable(StoredTable):
     """A table of JSON lines."""
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.json(path)
+    format = "json"
 
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).json(list(paths), mode="FAILFAST")
@@ -162,6 +165,8 @@ class FolderDatabase:
 
     def table(self, name: str, schema: StructType | str | None = None) -> StoredTable:
         """The table of that name, stored yet or not."""
+        if "/" in name or not name.strip("."):
+            raise ValueError(f"the table name {name!r} cannot be a folder's name")
         return self._kind(self.spark, f"{self.path}/{name}", schema)
 
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:

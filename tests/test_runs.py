@@ -10,6 +10,7 @@ from standin import Catalog, FolderDatabase, Scenario, Settings, Table, built_in
 from standin.functions import text
 from standin.operators.profiling import learn_profile
 from standin.session import local_frame
+from standin.sources.tables import StoredTable
 from standin.workflows.recorded import record_run, recorded_blueprint, reproduce_run, with_table_seeds
 from standin.workflows.runs import RunFailed, Workspace, generate_database, refresh_database
 from tests.schemas import SMALL_BANK, SMALL_BANK_SETTINGS, linked_tables
@@ -57,6 +58,27 @@ def test_resizing_a_parent_rebuilds_its_children_only(workspace):
     assert per_table(manifest, "outcome") == {"parent": "rebuilt", "child": "rebuilt", "other": "kept"}
 
 
+def test_a_changed_run_is_not_appended_on_top_of_the_same_keys(workspace, target):
+    generate_database(workspace, FAMILY, Settings(), target)
+    reseeded = Settings().with_rules(seed=1)
+    with pytest.raises(RunFailed, match="150 repeated primary keys"):
+        generate_database(workspace, FAMILY, reseeded, target)
+    generate_database(workspace, FAMILY, reseeded, target, replace=True)
+    assert counts(target) == {"other": 50, "parent": 50, "child": 150}
+
+
+def test_files_are_rebuilt_when_their_format_changes(spark, workspace, target):
+    generate_database(workspace, FAMILY, Settings())
+    manifest = generate_database(Workspace(spark, workspace.path, StoredTable), FAMILY, Settings(), target)
+    assert set(per_table(manifest, "outcome").values()) == {"rebuilt"} and counts(target)["child"] == 150
+
+
+@pytest.mark.parametrize("name", ["..", "../other", ""])
+def test_a_table_stays_inside_its_databases_folder(target, name):
+    with pytest.raises(ValueError, match="folder's name"):
+        target.table(name)
+
+
 def test_a_failed_run_leaves_a_manifest_and_can_be_retried(spark, workspace, target):
     target.table("parent").append(spark.range(1).toDF("in_the_way"))
     with pytest.raises(RunFailed, match="loading parent failed") as failure:
