@@ -27,7 +27,7 @@ def find_quartiles(tables: Tables, rank_error: float = 0.0) -> DataFrame:
 
     Each pass builds histograms and keeps the one bin that holds a wanted position, until the bin's
     lowest value is the answer. Tasks shuffle bin counts only, and two rows per column are collected.
-    Exact quartiles take two or three passes, even for a trillion rows.
+    Exact quartiles typically take two passes for millions of rows, and four for a trillion.
 
     Args:
         rank_error: Accept a stored value whose position is off by this share of the values. At
