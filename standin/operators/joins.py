@@ -4,30 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from standin.functions.sql import quoted
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_FIELD = 16
 HOT_KEYS = 10_000
 HOT_KEY_ROWS = 100_000
 
 
-def is_few(count: int) -> bool:
-    """Whether so many narrow rows may be broadcast."""
-    return count <= BROADCAST_ROWS
+def _variable_widths(frame: DataFrame) -> list[Column]:
+    """The length in bytes of each column that has no fixed width."""
+    widths = []
+    for field in frame.schema:
+        column = F.col(quoted(field.name))
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.octet_length(column))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            widths.append(F.octet_length(F.to_json(column)))
+    return widths
+
+
+def fits_broadcast(frame: DataFrame, count: int) -> bool:
+    """Whether any ``count`` rows of the frame take at most ``BROADCAST_BYTES``.
+
+    The schema settles that for columns of fixed width. Text, bytes and nested columns are measured.
+    """
+    room = BROADCAST_BYTES - count * BYTES_PER_FIELD * len(frame.columns)
+    widths = _variable_widths(frame)
+    if room < 0 or not widths or not count:
+        return room >= 0
+    bounds = (F.least(F.sum(width), F.max(width).cast("long") * count) for width in widths)
+    return sum(size or 0 for size in frame.agg(*bounds).first()) <= room
+
+
+def broadcast_if_small(frame: DataFrame, count: int) -> DataFrame:
+    """The frame of at most ``count`` rows, marked for broadcast if it fits. Otherwise a join will shuffle it."""
+    return F.broadcast(frame) if fits_broadcast(frame, count) else frame
 
 
 def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], entry_count: int) -> DataFrame:
     """Left-join ``rows`` to ``entries``, which has at most ``entry_count`` narrow rows and one per key.
 
-    Few entries are broadcast. Otherwise only the entries of the commonest keys are, so the rows of
-    those keys, the null key among them, never move. A key that is left for the shuffle has at most
-    100,000 rows, or one ten-thousandth of all.
+    Entries that fit are broadcast. Otherwise only the entries of the commonest keys are, so the rows
+    of those keys, the null key among them, never move. A key that is left for the shuffle has at
+    most 100,000 rows, or one ten-thousandth of all.
     """
     on = list(on)
-    if is_few(entry_count):
+    if fits_broadcast(entries, entry_count):
         return rows.join(F.broadcast(entries), on, "left")
 
     keys = [F.col(quoted(name)) for name in on]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from standin.functions.sql import literal, quoted
 from standin.model.catalog import ForeignKey
 from standin.operators.cells import Tables, session_of
-from standin.operators.joins import is_few, look_up
+from standin.operators.joins import fits_broadcast, look_up
 from standin.operators.summaries import row_counts
-from standin.session import local_frame, materialize, union_all
+from standin.session import checkpointed, local_frame, union_all
 
 
 def _with_next_row(nodes: DataFrame, targets: DataFrame, count: int, *columns: str) -> DataFrame:
@@ -33,19 +33,21 @@ def _spread_depths(nodes: DataFrame, count: int) -> tuple[DataFrame, int]:
     Also returns how many nodes get no depth although they have a ``next``. That one is by then far
     along their path. A node whose path has ended is settled, and is not joined or written again.
     """
-    nodes, counts = materialize(nodes, linked=F.count("next"))
+    nodes, counts = checkpointed(nodes, linked=F.count("next"))
     settled, stride, linked = [], 1, counts["linked"]
+    all_fit = fits_broadcast(nodes, count)
     while True:
         moving, targets = nodes.where("next IS NOT NULL"), union_all([*settled, nodes])
         settled.append(nodes.where("next IS NULL"))
-        if is_few(linked) and not is_few(count):
-            targets = targets.join(F.broadcast(moving.selectExpr("next AS id")), "id", "left_semi")
+        wanted, target_count = moving.selectExpr("next AS id"), count
+        if not all_fit and fits_broadcast(wanted, linked):
+            targets, target_count = targets.join(F.broadcast(wanted), "id", "left_semi"), linked
         offers = ("next AS beyond", f"depth + {stride} AS reach", "origin AS reached")
-        ahead = _with_next_row(moving, targets, linked if is_few(linked) else count, *offers)
+        ahead = _with_next_row(moving, targets, target_count, *offers)
         stepped = ahead.selectExpr("*", "coalesce(reach < depth, reach IS NOT NULL) AS closer").selectExpr(
             "id", "beyond AS next", "least(reach, depth) AS depth", "IF(closer, reached, origin) AS origin", "closer"
         )
-        stepped, counts = materialize(
+        stepped, counts = checkpointed(
             stepped,
             closer=F.expr("count_if(closer)"),
             linked=F.expr("count(next)"),
@@ -65,7 +67,7 @@ def _loop_members(nodes: DataFrame, count: int) -> DataFrame:
     while True:
         pointed_to = nodes.join(nodes.selectExpr("next AS id").distinct(), "id", "left_semi")
         doubled = _with_next_row(pointed_to, nodes, count, "next AS beyond").selectExpr("id", "beyond AS next")
-        nodes, counts = materialize(doubled, left=F.count("*"))
+        nodes, counts = checkpointed(doubled, left=F.count("*"))
         if counts["left"] == count:
             return nodes.select("id")
         count = counts["left"]
@@ -138,7 +140,7 @@ def cascade_rejections(tables: Tables, ids: Mapping[str, str], links: Sequence[F
             nodes = _links_of(tables, ids, to_itself[0]).join(found, "id", "left").selectExpr("*", "id AS origin")
             found = _spread_depths(nodes, counts[table])[0].where("depth IS NOT NULL")
         elif any(table in of_child for of_child in parents.values()):
-            found, _ = materialize(found)
+            found, _ = checkpointed(found)
         refused[table] = found.select("id", "depth")
 
     if not refused:

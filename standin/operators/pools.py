@@ -12,12 +12,10 @@ from pyspark.sql.types import BinaryType, StringType
 
 from standin.functions.draws import Draws
 from standin.functions.sql import column_list, quoted
+from standin.operators.joins import BROADCAST_BYTES, BYTES_PER_FIELD
 from standin.session import union_all
 
 BUCKETS = 4096
-BROADCAST_BYTES = 32 * 2**20
-
-_BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
@@ -47,7 +45,7 @@ class KeyPool:
         key = ", ".join(names)
         keys = stored.where(usable).distinct().selectExpr("*", f"pmod(xxhash64({key}), {BUCKETS}) AS _bucket")
 
-        width = " + ".join([str(_BYTES_PER_FIELD * (len(names) + 1)), *lengths])
+        width = " + ".join([str(BYTES_PER_FIELD * (len(names) + 1)), *lengths])
         buckets = keys.groupBy("_bucket").agg(F.expr("count(*) AS keys"), F.expr(f"sum({width}) AS bytes")).collect()
         if not buckets:
             raise ValueError("cannot draw from an empty key pool")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +18,7 @@ from pyspark.sql.types import StructType
 CONCURRENT_JOBS = 12
 
 SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM interprets methods above 8,000 bytes, which a few dozen generated columns reach, and
     # then runs them about six times slower. With this limit Spark splits them up instead.
@@ -35,26 +34,31 @@ def build_session(name: str = "standin", master: str | None = None, **settings:
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@functools.cache
-def _folder_of_this_process() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="standin-", ignore_cleanup_errors=True)
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: ``spark.checkpoint.dir``, or where that is unset, one in the warehouse.
 
+    Raises:
+        ValueError: The setting is missing on a cluster whose warehouse is on a local disk.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{warehouse.rstrip('/')}/checkpoints"
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
-    """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = f"file://{_folder_of_this_process().name}"
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def measured(frame: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, Any]:
     """Run ``write`` on the frame and return the named aggregates, taken while the rows pass."""
+    if not measures:
+        write(frame)
+        return {}
     observation = Observation()
     write(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return observation.get
@@ -67,16 +71,21 @@ def materialize(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[s
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
+    found = measured(frame, lambda rows: rows.write.parquet(path), **measures)
+    return spark.read.schema(frame.schema).parquet(path), found
 
-    def write(rows: DataFrame) -> None:
-        rows.write.parquet(path)
 
-    if measures:
-        found = measured(frame, write, **measures)
-    else:
-        write(frame)
-        found = {}
-    return spark.read.schema(frame.schema).parquet(path), found
+def checkpointed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Cut the frame's lineage with a reliable checkpoint, and return the named aggregates of its rows.
+
+    Like ``materialize`` it writes to the shared folder. With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes the files once no frame needs them.
+    """
+    context, stored = frame.sparkSession.sparkContext, []
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    found = measured(frame, lambda rows: stored.append(rows.checkpoint()), **measures)
+    return stored[0], found
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from standin.functions.sql import quoted
 from standin.model.catalog import Catalog, ForeignKey
 from standin.operators.generate import generate_more
-from standin.operators.joins import is_few
+from standin.operators.joins import broadcast_if_small
 from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
@@ -44,8 +44,7 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
     outdated = [paths[number] for number in found["loads"]]
     parts = [winners]
     if outdated:
-        corrected = winners.where("_stored IS NOT NULL").select(*keys)
-        corrected = F.broadcast(corrected) if is_few(found["corrections"]) else corrected
+        corrected = broadcast_if_small(winners.where("_stored IS NOT NULL").select(*keys), found["corrections"])
         parts.append(table.read(outdated).join(corrected, list(key), "left_anti"))
     if found["rows"]:
         stagings = (partial(table.stage, rows.to(schema)) for rows in parts)

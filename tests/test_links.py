@@ -45,7 +45,7 @@ def test_load_waves(spark, links):
 
 
 def test_load_waves_of_a_table_too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 90)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
     links = dict(zip("abcdefghijk", [None, "a", "a", "a", "d", "g", "h", "f", "f", "i", "missing"]))
     rows = local_frame(spark, links.items(), "key string, parent string")

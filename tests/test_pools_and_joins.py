@@ -55,5 +55,12 @@ def test_lookup_equals_a_left_join_with_hot_null_and_missing_keys(spark, monkeyp
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS a", "id % 2 AS b", "id")
     entries = spark.range(60).selectExpr("id div 2 AS a", "id % 2 AS b", "id AS found")
     expected = rows_of(rows.join(entries, ["a", "b"], "left"))
-    for entry_count in (60, joins.BROADCAST_ROWS + 1):
+    for entry_count in (60, joins.BROADCAST_BYTES):
         assert rows_of(joins.look_up(rows, entries, ["a", "b"], entry_count)) == expected
+
+
+def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    wide = spark.range(20).selectExpr("id", "repeat('x', 1000) AS text")
+    assert joins.fits_broadcast(wide.select("id"), 20) and joins.fits_broadcast(wide, 5)
+    assert not joins.fits_broadcast(wide, 20) and not joins.fits_broadcast(wide.selectExpr("array(text)"), 20)

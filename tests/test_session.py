@@ -5,11 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from standin.session import concurrently, materialize, scratch_path
+from standin.session import checkpointed, concurrently, materialize, scratch_path
+from tests.support import plan_of
 
 
-def session_without_shared_folder(master):
-    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def session_without_shared_folder(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):
@@ -19,10 +21,18 @@ def test_steps_are_stored_in_the_shared_folder(spark):
     assert scratch_path(spark, "step") != scratch_path(spark, "step")
 
 
-def test_only_a_local_session_falls_back_on_a_temporary_folder():
-    assert scratch_path(session_without_shared_folder("local[2]"), "step").startswith("file://")
+@pytest.mark.parametrize("count", [0, 5])
+def test_a_checkpoint_cuts_lineage_and_measures_its_rows_once(spark, count):
+    rows, found = checkpointed(spark.range(9).where(f"id < {count}").distinct(), rows=F.count("*"))
+    assert found == {"rows": count} and rows.count() == count
+    assert "Range" not in plan_of(rows)
+
+
+def test_without_the_setting_steps_go_to_a_warehouse_that_executors_share():
+    assert scratch_path(session_without_shared_folder("local[2]", "file:/house"), "a").startswith("file:/house/")
+    assert scratch_path(session_without_shared_folder("yarn", "hdfs://house"), "a").startswith("hdfs://house/")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_path(session_without_shared_folder("yarn"), "step")
+        scratch_path(session_without_shared_folder("yarn", "file:/house"), "a")
 
 
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
