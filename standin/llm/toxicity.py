@@ -8,7 +8,7 @@ trained together. A misspelling that training never saw shares n-grams, and so v
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from standin.llm.execution import LARGE_BLOCK_BYTES, blocks, ship_package, texts
 from standin.llm.training import Adam, SampleBound, SparseRows, labelled_sample
 from standin.llm.words import Words
 
-_WORDS_AT_ONCE = 2**14
+_WORDS_AT_ONCE = 2**11
+_PRIOR_USES = 2
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,16 @@ class SubwordSettings:
         dimensions: The length of an embedding.
         epochs: Passes over the sample, each one step of Adam.
         rate: The size of a step.
-        doubt: A subword's evidence is judged as if this many more texts of either label had it.
+        min_ratio: Only a subword that is this much commoner in toxic texts than in others gets an embedding.
         sample: The bound on the labelled rows that are fitted.
     """
 
-    ngram_lengths: tuple[int, ...] = (3, 4, 5)
+    ngram_lengths: tuple[int, ...] = (3, 4, 5, 6, 7)
     bucket_bits: int = 22
     dimensions: int = 8
     epochs: int = 200
     rate: float = 0.3
-    doubt: float = 2.0
-    floor: float = 1.0
-    power: float = 2.0
+    min_ratio: float = 2.7
     seed: int = 42
     sample: SampleBound = SampleBound()
 
@@ -63,8 +62,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         shares, subwords = _bags(texts, self.settings)
-        subwords = subwords.restricted(self.buckets)
-        return self.probabilities(shares, subwords)[1]
+        return self.probabilities(shares, subwords.restricted(self.buckets))[1]
 
     def probabilities(self, shares: SparseRows, subwords: SparseRows) -> np.ndarray:
         """The softmax, with a row per label, for texts by words and words by the model's buckets."""
@@ -152,37 +150,33 @@ def _subwords(spellings: pa.Array, settings: SubwordSettings) -> SparseRows:
     return SparseRows(offsets_of(counts), buckets, np.ones(len(buckets), np.int8))
 
 
-def _evidence(sample: pa.Table, settings: SubwordSettings) -> np.ndarray:
-    """For each bucket, the log-ratio of the shares of toxic and of other texts that have it, shrunk towards 0."""
-    holders = np.zeros((2, 1 << settings.bucket_bits), np.float32)
-    for block in blocks(sample.to_batches()):
-        shares, subwords = _bags(block["text"], settings)
-        sizes = np.diff(subwords.offsets)[shares.columns]
-        buckets = subwords.columns[ranges(subwords.offsets[shares.columns], sizes)]
-        for label, own in zip(block["label"].to_pylist(), np.split(buckets, offsets_of(sizes)[shares.offsets[1:]])):
-            holders[label, own] += 1
-    totals = np.bincount(sample["label"].to_numpy())
-    holders *= (totals.min() / totals)[:, None]
-    return np.log((holders[1] + settings.doubt) / (holders[0] + settings.doubt))
+def _log_ratios(shares: SparseRows, subwords: SparseRows, targets: np.ndarray, width: int) -> np.ndarray:
+    """For each bucket, the smoothed log-ratio of its frequency among the distinct words of toxic and other texts."""
+    present = replace(shares, values=np.ones_like(shares.values))
+    by_word = (present.transposed_times(members, len(subwords.offsets) - 1) for members in targets)
+    uses = np.array([subwords.transposed_times(counts, width) for counts in by_word])
+    totals = np.maximum(uses.sum(axis=1, keepdims=True), 1)
+    others, toxic = uses * (totals.min() / totals) + _PRIOR_USES
+    return np.log(toxic / others)
 
 
 def _train(sample: pa.Table, settings: SubwordSettings) -> ToxicityModel:
-    labels = sample["label"].to_numpy()
+    labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
     targets = np.array([labels == 0, labels == 1])
-    output = np.random.default_rng(settings.seed).normal(size=(2, settings.dimensions))
-    bias = np.log(targets.sum(axis=1, keepdims=True) + [[0.5], [0.1]])
+    shares, subwords = _bags(sample["text"].combine_chunks(), settings)
     # A few words decide a text, and all others could be learned by heart. So an embedding moves at a pace that grows
     # with its subword's evidence (after Wang and Manning, 2012), and stays zero without any.
-    evidence = _evidence(sample, settings) - settings.floor if targets.any(axis=1).all() else np.zeros(0)
+    evidence = _log_ratios(shares, subwords, targets, 1 << settings.bucket_bits) - np.log(settings.min_ratio)
     buckets = np.flatnonzero(evidence > 0)
+    output = np.random.default_rng(settings.seed).normal(size=(2, settings.dimensions))
+    bias = np.log(targets.sum(axis=1, keepdims=True) + [[0.5], [0.1]])
     model = ToxicityModel(settings, buckets, np.zeros((settings.dimensions, len(buckets))), output, bias)
     if not len(buckets):
         return model
 
-    shares, subwords = _bags(sample["text"].combine_chunks(), settings)
     subwords, telling_words = subwords.restricted(buckets).without_empty_rows()
-    shares, weights = shares.restricted(telling_words), sample["weight"].to_numpy()
-    tune_embeddings = Adam(model.embeddings, settings.rate * (evidence[buckets] / evidence.max()) ** settings.power)
+    shares = shares.restricted(telling_words)
+    tune_embeddings = Adam(model.embeddings, settings.rate * evidence[buckets] / evidence.max())
     tune_output, tune_bias = Adam(output, settings.rate), Adam(bias, settings.rate)
     for _ in range(settings.epochs):
         errors = (model.probabilities(shares, subwords) - targets) * weights / weights.sum()
