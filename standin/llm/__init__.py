@@ -1 +1,23 @@
-"""Operators that prepare a text corpus for training language models."""
+"""Operators that prepare a text corpus for training language models.
+
+Each takes a DataFrame with an integer ``doc_id`` and a ``text``, works on whole texts, and says in its
+docstring what becomes of null, empty, repeated and tied rows.
+
+====================  ==============================================================
+Module                Operators
+====================  ==============================================================
+``compression``       ``apply_quality_rules``
+``quality_model``     ``fit_quality``, ``score_quality``
+``toxicity``          ``fit_toxicity``, ``score_toxicity``, ``drop_toxic``
+``near_duplicates``   ``near_duplicate_groups``, ``drop_near_duplicates``
+``repeats``           ``remove_repeats``
+``decontamination``   ``find_contamination``, ``drop_contaminated``
+``licenses``          ``scan_licenses``
+``secret_scans``      ``find_secrets``, ``redact_secrets``, ``trigram_postings``
+``token_counts``      ``count_tokens``
+``token_pieces``      ``token_pieces``
+``packing``           ``pack_pieces``, ``packed_sequences``
+====================  ==============================================================
+
+``jobs`` applies each to a corpus folder. The other modules are their parts.
+"""
