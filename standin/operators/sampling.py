@@ -1,12 +1,13 @@
 """Repeatable samples of a target size.
 
-Rows are chosen by a hash of their content. Unlike ``DataFrame.sample``, the choice therefore does
-not change with partitioning or row order.
+One rule holds at every size. A row's content hashes to a number ``u`` between 0 and 1, and copy
+``i`` of it is kept if a whole number plus ``u`` lies between ``(i - 1) * p`` and ``i * p``. So every row
+has the chance ``p``, a group of copies gets its share to within one row, and unlike with
+``DataFrame.sample`` the choice does not change with partitioning or row order.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from standin.functions.draws import Draws
 from standin.functions.sql import column_list, literal, quoted
-from standin.session import materialize
+from standin.operators.joins import look_up
+from standin.session import checkpointed, materialize
 
 DEFAULT_SAMPLE_SIZE = 5000
 SMALLEST_PERCENT = 0.1
 COPIES_PER_TASK = 100_000
+FEW_COPIES = 4
 
 
 class Sample(NamedTuple):
@@ -37,28 +40,34 @@ def sample_percent(total_rows: int, size: int = DEFAULT_SAMPLE_SIZE) -> float:
     return max(SMALLEST_PERCENT, hundredths / 100)
 
 
-def draw_sample(rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = 42) -> Sample:
+def draw_sample(
+    rows: DataFrame, size: int = DEFAULT_SAMPLE_SIZE, seed: int = 42, total_rows: int | None = None
+) -> Sample:
     """Sample about ``size`` rows and store them, so that further passes need not scan the table.
 
-    A plain filter keeps or drops exact copies together. If that throws the sample's size off, the
-    table has large groups of them, and it takes a shuffle to give each group its share.
+    A group of ``n`` copies keeps any only if ``u < n * p``. For small groups a filter tests that in
+    place, and the larger ones are found by counting hashes. So only about ``FEW_COPIES`` times the
+    sample is ever shuffled as whole rows.
+
+    Args:
+        total_rows: The table's row count, if its source can tell it more cheaply than a scan.
     """
-    total = rows.count()
+    total = rows.count() if total_rows is None else total_rows
     percent = sample_percent(total, size)
     if percent == 100:
         return Sample(rows, total, percent)
-    draws = Draws(f"{seed}:sample", column_list(rows.columns))
-    expected = total * percent / 100
-    kept, counts = materialize(rows.where(draws.chance(percent / 100)), rows=F.count("*"))
-    if abs(counts["rows"] - expected) > 5 * math.sqrt(expected):
-        kept, _ = materialize(_share_of_each_group(rows, draws, percent / 100))
-    return Sample(kept, total, percent)
+    share, columns = literal(percent / 100), list(map(quoted, rows.columns))
+    # Spark's hash skips nulls, so their places are hashed as well.
+    content = ", ".join([column_list(rows.columns), *(f"{column} IS NULL" for column in columns)])
+    drawn = rows.selectExpr("*", f"{Draws(f'{seed}:sample', content).real()} AS _draw")
 
+    large = drawn.groupBy("_draw").agg(F.count("*").alias("_copies"))
+    large, found = checkpointed(large.where(f"_copies > {FEW_COPIES} AND _draw < _copies * {share}"), rows=F.count("*"))
+    candidates = look_up(drawn, large, ["_draw"], found["rows"]).where(f"_draw < nvl(_copies, {FEW_COPIES}) * {share}")
+    groups = candidates.groupBy(*columns, "_draw").agg(F.expr(f"ceil(count(*) * {share} - _draw) AS _kept"))
 
-def _share_of_each_group(rows: DataFrame, draws: Draws, share: float) -> DataFrame:
-    """That share of every group of copies, rounded up or down at random. A huge group is rebuilt by many tasks."""
-    columns = list(map(quoted, rows.columns))
-    groups = rows.groupBy(*columns).agg(F.expr(f"floor(count(*) * {literal(share)} + {draws.real()}) AS _kept"))
+    # A huge group's share is rebuilt by many tasks.
     blocks = groups.where("_kept > 0").selectExpr("*", f"explode(sequence(1, _kept, {COPIES_PER_TASK})) AS _first")
     copies = f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _kept))) AS _copy"
-    return blocks.repartition(*columns, "_first").selectExpr(*columns, copies).drop("_copy")
+    kept, _ = materialize(blocks.repartition("_draw", "_first").selectExpr(*columns, copies).drop("_copy"))
+    return Sample(kept, total, percent)

@@ -16,7 +16,7 @@ from standin.operators.profiling import profile_drift, profile_frame
 from standin.operators.sampling import draw_sample, sample_percent
 from standin.operators.summaries import null_counts, row_counts, summarize, summarize_precisely
 from standin.session import local_frame
-from tests.support import assert_near, assert_same_rows, columns_of, plan_of, rows_of
+from tests.support import assert_near, assert_same_rows, assert_shares, columns_of, plan_of, rows_of
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -147,6 +147,22 @@ def test_a_large_group_of_copies_gets_its_share_of_the_sample(spark, monkeypatch
     assert_near(len(sample), 3000)
 
 
+@pytest.mark.parametrize("copies", [2, 4, 5, 300, 1900, 2200, 20_000])
+def test_one_rule_samples_the_same_other_rows_beside_any_group_of_copies(spark, copies):
+    def sample(rows):
+        return Counter(columns_of(draw_sample(rows, total_rows=20_000).rows)["id"])
+
+    distinct = spark.range(20_000)
+    with_copies = sample(distinct.union(spark.range(copies).selectExpr("NULL")).repartition(copies % 7 + 1))
+    assert abs(with_copies.pop(None, 0) - copies / 4) < 1
+    assert with_copies == sample(distinct)
+
+
+def test_small_groups_of_copies_keep_each_rows_chance(spark):
+    rows = spark.range(14_000).selectExpr("id", "explode(sequence(0, id % 7))").select("id")
+    assert_shares([value % 7 for value in columns_of(draw_sample(rows).rows)["id"]], {n: n + 1 for n in range(7)})
+
+
 def test_drift_between_two_profiles(spark):
     def profile(columns, *rows):
         table = local_frame(spark, rows, f"code string, ok boolean, n int, day date, {columns}")
