@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from standin.functions import text
 from standin.functions.draws import Draws
-from standin.functions.sql import cast, literal
+from standin.functions.sql import call, cast, literal
 from standin.model.catalog import Column
 from standin.model.types import NUMBERS, STRINGS, DeclaredType, Family
 
@@ -36,7 +36,7 @@ FLAGS = ("Y", "N")
 YOUNGEST, OLDEST, FUTURE = timedelta(18 * 365), timedelta(80 * 365), timedelta(10 * 365)
 
 # Drawing more places than this would outgrow what one 64-bit hash spreads evenly.
-_MOST_DECIMALS = 8
+_DECIMALS_PER_DRAW = 8
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def value_by_type(draws: Draws, declared: DeclaredType, period: Period) -> str:
     """A value that suits the type and never overflows it."""
     rules = {
         Family.INTEGER: lambda: number(draws, INTEGERS, declared),
-        Family.NUMERIC: lambda: number(draws, _span_of_decimal(declared.stored), declared),
+        Family.NUMERIC: lambda: _decimal(draws, declared),
         Family.FLOAT: lambda: number(draws, MEASURES, declared),
         Family.BOOLEAN: lambda: draws.chance(0.5),
         Family.DATE: lambda: day(draws, period),
@@ -186,9 +186,17 @@ def plain_value(draws: Draws, declared: DeclaredType, period: Period) -> str:
     return value_by_type(draws, declared, period)
 
 
-def _span_of_decimal(stored: T.DecimalType) -> Span:
-    whole = min(10 ** (stored.precision - stored.scale) - 1, MEASURES.high)
-    return Span(0, whole or 1, min(stored.scale, _MOST_DECIMALS))
+def _decimal(draws: Draws, declared: DeclaredType) -> str:
+    """A uniform number with all of the type's decimals. Those beyond the first draw's come from further draws."""
+    stored, step = declared.stored, _DECIMALS_PER_DRAW
+    high = min(10 ** (stored.precision - stored.scale) - 1, MEASURES.high) or 1
+    if stored.scale <= step:
+        return number(draws, Span(0, high, stored.scale), declared)
+    digits = [f"string({draws.below(high * 10**step)})"]
+    for done in range(step, stored.scale, step):
+        places = min(step, stored.scale - done)
+        digits.append(f"lpad(string({draws.stream(done).below(10**places)}), {places}, '0')")
+    return cast(call("concat", [*digits, f"'E-{stored.scale}'"]), stored)
 
 
 def _days(count: str, declared: DeclaredType) -> str:

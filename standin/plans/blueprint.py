@@ -112,7 +112,10 @@ class Blueprint:
         radices = self._radices(table)
         count = min(self.rows(table), radices.get(name, self.rows(table)))
         if count > key_capacity(column.type):
-            raise ValueError(f"{table}.{name}, a {column.type.name}, cannot hold {count} different keys")
+            raise ValueError(
+                f"{table} cannot have {count} rows: {name}, a {column.type.name}, has "
+                f"{key_capacity(column.type)} possible keys. Widen it, or list the table in combined_keys"
+            )
         own_position = self._digit(table, name, position) if name in radices else position
         draws = self.rules.draws(table, own_position).stream(name)
         return counter_key(draws, table, column.type, count, self.rules.plain)
@@ -126,8 +129,8 @@ class Blueprint:
     def _radices(self, table: str) -> dict[ForeignKey | str, int]:
         """How many values each part of the primary key has, if the key must count through combinations.
 
-        That is so for detail and junction tables, whose key is all foreign keys, and when a counter
-        column is too narrow to number the rows. Otherwise counters advance together and this is empty.
+        That is so for detail and junction tables, whose key is all foreign keys, and for those in
+        ``combined_keys``. Otherwise counters advance together and this is empty. Sizes play no part.
         """
         declared = self.catalog[table]
         keys = self.filled_keys(table)
@@ -136,7 +139,7 @@ class Blueprint:
             for name in declared.primary_key
             if not any(name in key.columns for key in keys)
         }
-        if not declared.primary_key or (counters and min(counters.values()) >= self.rows(table)):
+        if not declared.primary_key or (counters and table not in self.rules.combined_keys):
             return {}
         inside = (key for key in keys if set(declared.primary_key).issuperset(key.columns))
         radices = {key: self.rows(key.parent) for key in inside} | counters

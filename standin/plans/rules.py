@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -28,6 +28,8 @@ class ValueRules:
         as_of: The generated world's today. Fix it to get the same rows on another day.
         null_probability: Share of nulls in nullable columns that have no learned null rate.
         plain: Use the bulk rules, which ignore column names.
+        combined_keys: Tables whose primary key counts through all combinations of its parts, like
+            an odometer, and so can number more rows than its narrowest counter.
     """
 
     seed: int = 42
@@ -38,6 +40,7 @@ class ValueRules:
     profile: Profile = field(default_factory=dict)
     scenario: Scenario = field(default_factory=Scenario)
     table_seeds: Mapping[str, int] = field(default_factory=dict)
+    combined_keys: Sequence[str] = ()
 
     @property
     def domain(self) -> str | None:

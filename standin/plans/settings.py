@@ -34,7 +34,8 @@ class Settings:
     def from_document(cls, document: Mapping) -> Settings:
         """Read the content of a settings file; the README describes it. Unknown sections are ignored."""
         generation = document.get("generation") or {}
-        chosen = {name: generation[name] for name in ("seed", "null_probability", "plain") if name in generation}
+        names = ("seed", "null_probability", "plain", "combined_keys")
+        chosen = {name: generation[name] for name in names if name in generation}
         as_of = optional_day(generation.get("as_of")) or date.today()
         return cls(
             anchors=document.get("anchor_entities") or {},

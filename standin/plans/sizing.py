@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from graphlib import TopologicalSorter
 
@@ -55,7 +55,7 @@ class Ratio:
 class Size:
     """A table's row count and where it comes from.
 
-    ``source`` is ``anchor``, ``ratio``, ``default``, ``live``, ``name_rule`` or ``scenario``.
+    ``source`` is ``anchor``, ``ratio``, ``default``, ``live``, ``name_rule``, ``one_to_one`` or ``scenario``.
     """
 
     rows: int
@@ -108,7 +108,12 @@ def _sizes(
     size_of_root: Callable[[str], Size],
     ratio_of_child: Callable[[str, str], tuple[float, str]],
 ) -> dict[str, Size]:
-    """An anchor holds on any table, then a set ratio, then the two fallback rules."""
+    """An anchor holds on any table, then a set ratio, then the two fallback rules.
+
+    Where a fallback rule would give a one-to-one table any other ratio than 1 to the table whose
+    key it shares, it gets that ratio instead. No size is ever cut: a blueprint refuses one that the
+    table's key cannot number.
+    """
     unknown = {*anchors, *ratios, *(ratio.parent for ratio in ratios.values())} - set(catalog)
     if unknown:
         raise ValueError(f"the size settings name undeclared tables: {', '.join(sorted(unknown))}")
@@ -125,15 +130,14 @@ def _sizes(
         else:
             parent = needs[table][0]
             ratio, source = (ratios[table].ratio, "ratio") if table in ratios else ratio_of_child(table, parent)
-            size = Size(multiplied(sizes[parent].rows, ratio), source, ratio)
-            sizes[table] = size if table in ratios else _within_key_space(size, table, catalog, sizes)
+            owner = _owner_of_key(catalog, table)
+            if table not in ratios and owner in needs[table] and (parent, ratio) != (owner, 1):
+                parent, ratio, source = owner, 1, "one_to_one"
+            sizes[table] = Size(multiplied(sizes[parent].rows, ratio), source, ratio)
     return {table: sizes[table] for table in dependencies.order}
 
 
-def _within_key_space(size: Size, table: str, catalog: Catalog, sizes: Mapping[str, Size]) -> Size:
-    """A table whose primary key is all foreign keys is never *guessed* more rows than it has keys."""
+def _owner_of_key(catalog: Catalog, table: str) -> str | None:
+    """The parent whose key is the whole primary key of this table, if there is one."""
     primary_key = set(catalog[table].primary_key)
-    keys = [key for key in catalog.keys_of(table) if key.parent in sizes and primary_key.issuperset(key.columns)]
-    if not keys or primary_key != {name for key in keys for name in key.columns}:
-        return size
-    return replace(size, rows=min(size.rows, math.prod(sizes[key.parent].rows for key in keys)))
+    return next((key.parent for key in catalog.keys_of(table) if set(key.columns) == primary_key), None)

@@ -60,7 +60,7 @@ def test_values_depend_on_the_seed_but_not_on_other_columns(spark):
 
 def test_the_far_end_of_a_huge_table_needs_nothing_before_it(spark):
     sizes = {"company": 5, "currency": 20, "customer": 10**10, "account": 10**11, "account_details": 10**12}
-    blueprint = Blueprint(SMALL_BANK, sizes, RULES)
+    blueprint = Blueprint(SMALL_BANK, sizes, replace(RULES, combined_keys=["account_details"]))
     assert rows_of(generate_table(spark, blueprint, "account", start=10**11 - 1))[0][0] == "ACCT100000000000"
     assert rows_of(generate_table(spark, blueprint, "account", stop=1))[0][0] == "ACCT00000001"
     last_detail = generate_table(spark, blueprint, "account_details", start=10**12 - 1)
@@ -89,11 +89,34 @@ def test_plain_keys_start_with_the_tables_name(spark):
     assert found["key"] == ["BANK0000000001"]
 
 
-def test_narrow_counters_count_through_their_combinations(spark):
-    found = generated(spark, {"a": "int1", "b": "char(1)", "c": "bool"}, 127 * 9 * 2, primary_key="abc")
+def test_narrow_counters_count_through_their_combinations_on_request(spark):
+    types = {"a": "int1", "b": "char(1)", "c": "bool"}
+    found = generated(spark, types, 127 * 9 * 2, primary_key="abc", combined_keys=["sample"])
     assert len(set(zip(*found.values()))) == 127 * 9 * 2
 
 
+def test_the_key_scheme_does_not_change_when_a_counter_is_full(spark):
+    line = Table.declare("line", {"id": "int8", "m": "int1", "s": "int1"}, ["id", "m", "s"])
+    catalog = Catalog([*linked_tables(head={}).values(), line], [ForeignKey("fk", "line", ["id"], "head", ["id"])])
+
+    def first_rows(count, **rules):
+        blueprint = Blueprint(catalog, {"head": 50, "line": count}, replace(RULES, **rules))
+        return rows_of(generate_table(spark, blueprint, "line", stop=127))
+
+    assert sorted(row[1:] for row in first_rows(127)) == [(n, n) for n in range(1, 128)]
+    with pytest.raises(ValueError, match="127 possible keys.*combined_keys"):
+        first_rows(128)
+    assert first_rows(127, combined_keys=["line"]) == first_rows(128, combined_keys=["line"])
+
+
+@pytest.mark.parametrize(("precision", "scale"), [(20, 12), (10, 9), (38, 30), (38, 38)])
+def test_every_declared_decimal_place_is_drawn(spark, precision, scale):
+    values = generated(spark, {"x": f"numeric({precision},{scale})"})["x"]
+    assert 0 <= min(values) and max(values) <= min(10 ** (precision - scale) - 1 or 1, 9_999_999)
+    for place in range(scale):
+        assert_shares([f"{value:f}".split(".")[1][place] for value in values], "0123456789")
+
+
 @pytest.mark.parametrize("declared", ["int1", "varchar(2)", "numeric(4,2)"])
 def test_a_key_that_cannot_be_unique_is_refused(spark, declared):
     with pytest.raises(ValueError, match="possible keys"):

@@ -11,7 +11,7 @@ from standin.functions.values import Period
 from standin.model.dependencies import Dependencies
 from standin.plans.autoconfig import guess_domain
 from standin.plans.seeds import table_seed, table_seeds
-from standin.plans.sizing import multiplied, ratio_by_name
+from standin.plans.sizing import Size, multiplied, ratio_by_name
 from tests.schemas import SMALL_BANK, SMALL_BANK_SETTINGS
 from tests.support import AS_OF
 
@@ -48,10 +48,23 @@ def test_settings_for_undeclared_tables_are_an_error():
         sizes(Settings({"branch": 5}))
 
 
-def test_a_guessed_size_fits_a_one_to_one_table():
+def test_a_one_to_one_table_defaults_to_one_row_per_parent():
     tables = (Table.declare(name, {"id": "int8"}, ["id"]) for name in ("main", "extra"))
     catalog = Catalog(tables, [ForeignKey("fk", "extra", ["id"], "main", ["id"])])
-    assert Settings({"main": 7}).blueprint(catalog).rows("extra") == 7
+    assert Settings({"main": 7}).blueprint(catalog).sizes["extra"] == Size(7, "one_to_one", 1)
+    live = Settings().blueprint(catalog, live_rows={"main": 100, "extra": 700})
+    assert live.sizes["extra"] == Size(100, "one_to_one", 1)
+    with pytest.raises(ValueError, match="7 possible keys"):
+        Settings({"main": 7}, {"extra": Ratio("main", 2)}).blueprint(catalog).formulas("extra")
+
+
+def test_an_impossible_size_of_a_junction_table_is_refused_and_not_cut():
+    tables = [Table.declare(name, dict.fromkeys(name, "int8"), list(name)) for name in ("a", "b", "ab")]
+    catalog = Catalog(tables, [ForeignKey(name, "ab", [name], name, [name]) for name in "ab"])
+    blueprint = Settings({"a": 10, "b": 2}).blueprint(catalog)
+    assert blueprint.rows("ab") == 30
+    with pytest.raises(ValueError, match="20 possible keys"):
+        blueprint.formulas("ab")
 
 
 @pytest.mark.parametrize(("table", "ratio"), [("ORDER_ENTRY", 10), ("account_history", 3), ("x_log", 5), ("other", 5)])
