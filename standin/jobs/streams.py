@@ -110,6 +110,7 @@ def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _outputs(spark)
     baseline, report = outputs.table("baseline"), outputs.table("drift")
     baseline.replace(category_shares(transactions.where(F.col("date_time") < BASELINE_END), "transaction_type"))
-    watcher = partial(watch_drift, time="date_time", column="transaction_type", baseline=baseline.read(), report=report)
+    tables = {"baseline": baseline.read(), "counts": outputs.table("counts"), "report": report}
+    watcher = partial(watch_drift, time="date_time", column="transaction_type", **tables)
     replay(transactions, ["loaded_at"], watcher, outputs.path)
     return report.read()

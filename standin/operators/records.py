@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from standin.functions.csv_fields import field_value, is_well_formed, raw_fields, unquoted
 from standin.functions.sql import aliased, call, literal, quoted
 from standin.model.catalog import Table
+from standin.operators.joins import look_up
+from standin.session import checkpointed, materialize
 
 PLACE = ["chunk_id", "record_no"]
 
@@ -51,29 +53,38 @@ def screen_records(records: DataFrame, table: Table, whole_seconds: bool = False
     )
 
 
-def refuse_repeated_keys(screened: DataFrame, table: Table) -> DataFrame:
-    """Give all but the first sound record of each primary key the reason ``duplicate_key``.
+def refuse_repeated_keys(screened: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
+    """Give the reason ``duplicate_key`` to sound records whose primary key is ``stored`` or an earlier record's.
 
-    The first places are found by an aggregate and joined back by place, not by key, so a key that
-    is repeated without end burdens no single task.
+    The contested keys are found from the key and place columns alone, and only they are joined
+    back. A key that is repeated without end burdens no single task.
     """
     if not table.primary_key:
         return screened
-    key = [F.col(f"row.{quoted(name)}") for name in table.primary_key]
-    firsts = screened.where("reason IS NULL").groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("first"))
-    marked = screened.join(firsts.selectExpr("first.*", "true AS is_first"), PLACE, "left")
-    repeats = F.expr("reason IS NULL AND is_first IS NULL")
-    return marked.withColumns(
-        {
-            "reason": F.when(repeats, "duplicate_key").otherwise(F.col("reason")),
-            "column_name": F.when(repeats, ",".join(table.primary_key)).otherwise(F.col("column_name")),
-        }
-    ).drop("is_first")
-
-
-def screen_delivery(chunks: DataFrame, table: Table, whole_seconds: bool = False) -> DataFrame:
-    """Screen every data record of the chunks once, by its own fields and by the table's primary key."""
-    return refuse_repeated_keys(screen_records(data_records(chunks), table, whole_seconds), table)
+    names = [f"_key_{place}" for place in range(len(table.primary_key))]
+    keyed = screened.withColumns({own: F.col("row")[name] for own, name in zip(names, table.primary_key)})
+    claims = keyed.where("reason IS NULL").select(*names, F.struct(*PLACE).alias("place"))
+    if stored is not None:
+        stored_keys = stored.select(*map(quoted, table.primary_key)).toDF(*names)
+        claims = claims.unionByName(stored_keys, allowMissingColumns=True)
+    winner = F.expr("IF(count(place) = count(*), min(place), NULL) AS _winner")
+    contested = claims.groupBy(*names).agg(winner, F.expr("count(*) > 1 AND count(place) > 0 AS _contested"))
+    contested, found = checkpointed(contested.where("_contested"), rows=F.count("*"))
+
+    loses = F.col("reason").isNull() & F.col("_contested") & ~F.col("_winner").eqNullSafe(F.struct(*PLACE))
+    verdicts = {
+        "reason": F.when(loses, "duplicate_key").otherwise(F.col("reason")),
+        "column_name": F.when(loses, ",".join(table.primary_key)).otherwise(F.col("column_name")),
+    }
+    return look_up(keyed, contested, names, found["rows"]).withColumns(verdicts).select(*screened.columns)
+
+
+def screen_delivery(
+    chunks: DataFrame, table: Table, whole_seconds: bool = False, stored: DataFrame | None = None
+) -> DataFrame:
+    """Screen every data record of the chunks by its own fields and by the primary key. Each is parsed once."""
+    screened, _ = materialize(screen_records(data_records(chunks), table, whole_seconds))
+    return refuse_repeated_keys(screened, table, stored)
 
 
 def accepted_rows(screened: DataFrame, *kept: str) -> DataFrame:

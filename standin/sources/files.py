@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from typing import Any
 
@@ -26,6 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of this name."""
+        return self._system.exists(self._as_path(self._root, name))
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._as_path(self._root, name))
@@ -64,18 +67,23 @@ class Documents:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if re.fullmatch(r"\d+\.json", name)]
+    def _count(self) -> int:
+        names = (name.removesuffix(".json") for name in self._folder.names())
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def save(self, document: dict[str, Any], number: int | None = None) -> None:
+        """Make this the latest version. Giving its ``number`` saves a listing, and fails if that is taken."""
+        text = json.dumps(document, indent=2, default=str)
+        self._folder.write_text(f"{number or self._count() + 1:08d}.json", text)
 
-    def save(self, document: dict[str, Any]) -> None:
-        """Make this the latest version."""
-        last = max((int(name.removesuffix(".json")) for name in self._versions()), default=0)
-        self._folder.write_text(f"{last + 1:08d}.json", json.dumps(document, indent=2, default=str))
+    def version(self, number: int) -> dict[str, Any] | None:
+        """A version by its number, from 1; None if there is no such version."""
+        name = f"{number:08d}.json"
+        return json.loads(self._folder.read_text(name)) if self._folder.has(name) else None
 
     def latest(self) -> dict[str, Any] | None:
         """The latest version; None if none was saved."""
-        versions = self._versions()
-        return json.loads(self._folder.read_text(versions[-1])) if versions else None
+        return self.version(self._count())
 
 
 def read_yaml(spark: SparkSession, *paths: str) -> dict[str, Any]:

@@ -6,13 +6,13 @@ The database's JDBC library must be on Spark's class path.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from standin.model.catalog import Catalog
 from standin.model.types import DeclaredType, Family
@@ -22,6 +22,8 @@ from standin.sources.tables import Staged
 
 ROWS_PER_BATCH = 10_000
 STAGING_ATTEMPTS = 3
+LOADS_TABLE = "standin_loads"
+"""Where a database keeps the tags of its loads. It is created with the first tagged load."""
 
 _HISTOGRAM_BINS = 1024
 
@@ -80,6 +82,14 @@ class SqlDatabase:
             finally:
                 connection.rollback()
 
+    def first_values(self, select: str, limit: int = 0) -> list[str | None]:
+        """The first column of a small result, as text. With a ``limit`` the database stops after so many rows."""
+        with self._connection() as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(limit)
+            result = statement.executeQuery(select)
+            return [value for (value,) in _fetch(result, result.getMetaData().getColumnLabel(1))]
+
     def columns(self, table: str) -> list[Row]:
         """The table's declared columns, as rows of a catalog; none if it does not exist."""
         with self._connection() as connection:
@@ -107,7 +117,7 @@ class SqlDatabase:
         with self._connection() as connection:
             meta, place = connection.getMetaData(), (connection.getCatalog(), self.schema)
             found = _fetch(meta.getTables(*place, "%", None), "TABLE_NAME TABLE_TYPE")
-            tables = [name for name, kind in found if kind in ("TABLE", "PARTITIONED TABLE")]
+            tables = [name for name, kind in found if kind in ("TABLE", "PARTITIONED TABLE") and name != LOADS_TABLE]
             key_columns = [
                 Row(
                     table_name=table,
@@ -132,27 +142,48 @@ class SqlDatabase:
         """The table's exact row count, which the database works out."""
         return int(self.query(f"SELECT COUNT(*) AS n FROM {self.qualified(table)}").first()[0])
 
+    def sample(self, table: str, percent: float) -> DataFrame:
+        """About that percentage of the table, drawn by the database's ``RANDOM()`` and so anew at each use."""
+        select = f"SELECT * FROM {self.qualified(table)} WHERE RANDOM() < {percent / 100}"
+        return self._reader().jdbc(self.url, f"({select}) sampled", properties=self.properties)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
+
     def scan(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The table as a source, read over parallel connections by ranges of an integer column.
+        """The table as a source, read over parallel connections by ranges of an integer or text column.
 
-        That is the first integer column unless ``split_by`` names another; a table without one is
-        read over a single connection. The ranges hold similar numbers of rows however the values
-        are spread. They are open at both ends and take nulls, so every row comes exactly once.
+        Unless ``split_by`` names it, that is the first column whose values spread over most of the
+        connections, trying the primary key first. The ranges hold similar numbers of rows. They are
+        open at both ends and take nulls, so every row comes exactly once.
         """
-        name = self.qualified(table)
-        reader = self.spark.read.options(fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
-        whole = reader.jdbc(self.url, name, properties=self.properties)
-        integers = (field.name for field in whole.schema if isinstance(field.dataType, IntegralType))
-        split_by = split_by or next(integers, None)
-        if split_by is None:
-            return whole
-        column = self.quoted(split_by)
-        cuts = self._even_cuts(name, column)
+        name, column, cuts = self.qualified(table), None, []
+        cutters = {Family.INTEGER: self._even_cuts, Family.CHAR: self._text_cuts, Family.UUID: self._text_cuts}
+        for declared in sorted(self.columns(table), key=lambda row: (not row.pk_position, row.pk_position)):
+            family = DeclaredType.named(declared.declared_type).family
+            # Long text cannot be ordered in every database, but it can wherever it is allowed in a key.
+            cutter = self._text_cuts if family is Family.TEXT and declared.pk_position else cutters.get(family)
+            if cutter and split_by in (None, declared.column_name) and len(cuts) < self.connections // 2:
+                if len(found := cutter(name, self.quoted(declared.column_name))) > len(cuts):
+                    column, cuts = self.quoted(declared.column_name), found
         if not cuts:
-            return whole
+            return self._reader().jdbc(self.url, name, properties=self.properties)
         between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
         ranges = [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
-        return reader.jdbc(self.url, name, predicates=ranges, properties=self.properties)
+        return self._reader().jdbc(self.url, name, predicates=ranges, properties=self.properties)
+
+    def _text_cuts(self, table: str, column: str) -> list[str]:
+        """Constants that split a text column into ranges of similar row counts, in the database's own order."""
+        [total] = self.first_values(f"SELECT COUNT({column}) AS n FROM {table}")
+        cuts: list[str] = []
+        while len(cuts) < self.connections - 1:
+            rest = f"{column} > {cuts[-1]}" if cuts else f"{column} IS NOT NULL"
+            skip = f"OFFSET {int(total) // self.connections} ROWS FETCH FIRST 1 ROW ONLY"
+            found = self.first_values(f"SELECT {column} AS k FROM {table} WHERE {rest} ORDER BY 1 {skip}")
+            if not found:
+                break
+            cuts.append(_text_constant(found[0]))
+        return cuts
 
     def _even_cuts(self, table: str, column: str) -> list[int]:
         """Values that split the column into ranges of similar row counts, from histograms that the database builds."""
@@ -177,9 +208,24 @@ class SqlDatabase:
         """The table of that name as a load target, whether it exists yet or not."""
         return SqlTable(self, name, schema)
 
-    def prepare_to_replace(self, tables: Sequence[str]) -> None:
-        """Empty the tables, given parents first, from the last child up, as enforced keys demand."""
-        self.execute(*(f"DELETE FROM {self.qualified(table)}" for table in reversed(tables) if self.columns(table)))
+    def publish(self, staged: Mapping[str, Staged], replace: bool, tags: Mapping[str, str | None]) -> None:
+        """Move the staged rows of tables, given parents first, into place and note their tags, in one transaction.
+
+        With ``replace`` that transaction first empties the tables, from the last child up, as enforced keys demand.
+        """
+        loads = self.qualified(LOADS_TABLE)
+        if any(map(tags.get, staged)) and not self.columns(LOADS_TABLE):
+            self.execute(f"CREATE TABLE {loads} (table_name VARCHAR(256) NOT NULL, tag VARCHAR(256))")
+        statements = [f"DELETE FROM {self.qualified(table)}" for table in reversed(list(staged)) if replace]
+        keeps_tags = bool(self.columns(LOADS_TABLE))
+        for table, rows in staged.items():
+            statements.append(self.table(table).insertion(rows))
+            name, tag = _text_constant(table), _text_constant(tags.get(table))
+            if keeps_tags and (replace or not self.table(table).has_rows()):
+                statements.append(f"DELETE FROM {loads} WHERE table_name = {name}")
+            if keeps_tags:
+                statements.append(f"INSERT INTO {loads} VALUES ({name}, {tag})")
+        self.execute(*statements)
 
 
 class SqlTable:
@@ -192,9 +238,18 @@ class SqlTable:
     def __init__(self, database: SqlDatabase, name: str, schema: StructType | None = None):
         self._database, self._name, self._schema = database, name, schema
 
+    def has_rows(self) -> bool:
+        """Whether the table exists and holds a row."""
+        database, table = self._database, self._database.qualified(self._name)
+        return bool(database.columns(self._name) and database.first_values(f"SELECT 1 AS n FROM {table}", 1))
+
     def tags(self) -> list[str | None]:
-        """Always empty: a database does not remember its loads."""
-        return []
+        """The tag of each load since the table was last empty. Rows of unknown origin are one untagged load."""
+        database = self._database
+        if not self.has_rows():
+            return []
+        select = f"SELECT tag FROM {database.qualified(LOADS_TABLE)} WHERE table_name = {_text_constant(self._name)}"
+        return (database.first_values(select) if database.columns(LOADS_TABLE) else []) or [None]
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -231,6 +286,10 @@ class SqlTable:
 
     def publish(self, staged: Staged, replace: bool = False, tag: str | None = None) -> None:
         """Move staged rows into the table in one transaction, under the table's own constraints."""
+        self._database.publish({self._name: staged}, replace, {self._name: tag})
+
+    def insertion(self, staged: Staged) -> str:
+        """The statement that copies staged rows into the table, which is created here if need be."""
         database = self._database
         if not database.columns(self._name):
             self._write(local_frame(database.spark, [], staged.schema), self._name)
@@ -239,11 +298,10 @@ class SqlTable:
         if unknown := set(names) - set(types):
             raise ValueError(f"{self._name} has no column {', '.join(sorted(unknown))}")
         values = (_as_declared(database.quoted(name), types[name]) for name in names)
-        insert = (
+        return (
             f"INSERT INTO {target} ({', '.join(map(database.quoted, names))}) "
             f"SELECT {', '.join(values)} FROM {database.qualified(staged.place)}"
         )
-        database.execute(*([f"DELETE FROM {target}"] if replace else []), insert)
 
     def release(self, staged: Staged) -> None:
         """Drop the staging table that ``stage`` made."""
@@ -266,6 +324,10 @@ def _fetch(result: Any, names: str) -> list[tuple]:
     return rows
 
 
+def _text_constant(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("'", "''") + "'"
+
+
 def _as_declared(column: str, declared: str) -> str:
     """A staged column as the target takes it. Only types that Spark holds as text need a cast."""
     family = DeclaredType.named(declared).family

@@ -1,32 +1,49 @@
 """Tables in folders, loaded wholly or not at all.
 
 Every load is an ordinary Spark write into a new subfolder. It becomes part of the table when a
-small JSON file lists it, so readers never see half a load, a table can be rewritten from its own
-rows, and replacing it deletes nothing.
+small JSON file says so, so readers never see half a load, a table can be rewritten from its own
+rows, and replacing it deletes nothing. Each such file names only what it adds and takes out.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from standin.functions.sql import quoted
 from standin.session import concurrently, local_frame, measured
 from standin.sources.csv import read_csv, write_csv
 from standin.sources.files import Documents, Folder
 
+_PART = "standin_part"
+
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of their table."""
+    """Rows that are written but not yet part of their table, with the least and greatest value of some columns."""
 
     place: str
     rows: int
     schema: StructType
+    bounds: dict[str, list] = field(default_factory=dict)
+
+
+@dataclass
+class _Contents:
+    """What the first so many ``changes`` of a table add up to: its loads by path, and every tag it has had."""
+
+    changes: int = 0
+    schema: StructType | None = None
+    loads: dict[str, dict] = field(default_factory=dict)
+    seen: set[str] = field(default_factory=set)
 
 
 class StoredTable:
@@ -42,7 +59,8 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._schema = schema
-        self._contents = Documents(spark, f"{self.path}/_contents")
+        self._changes = Documents(spark, f"{self.path}/_contents")
+        self._known, self._lock = _Contents(), Lock()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.save(path, self.format)
@@ -50,48 +68,88 @@ class StoredTable:
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _state(self) -> dict:
-        return self._contents.latest() or {"schema": None, "loads": [], "seen": []}
-
-    def _path_of(self, load: dict) -> str:
-        return f"{self.path}/{load['folder']}"
-
-    def paths(self) -> list[str]:
-        """The folders that hold the table's rows now, for other tools to read."""
-        return list(map(self._path_of, self._state()["loads"]))
+    def _contents(self) -> _Contents:
+        """The table as it is now. Only the changes since the last call are read."""
+        with self._lock:
+            known = self._known
+            while change := self._changes.version(known.changes + 1):
+                for folder in change["removed"]:
+                    del known.loads[f"{self.path}/{folder}"]
+                known.loads |= {f"{self.path}/{load['folder']}": load for load in change["added"]}
+                known.seen |= {load["tag"] for load in change["added"]}
+                known.schema = StructType.fromJson(change["schema"]) if change["added"] else known.schema
+                known.changes += 1
+            return known
+
+    def paths(self, tag: str | None = None) -> list[str]:
+        """The folders that hold the table's rows now, or those with a tag, for other tools to read."""
+        return [path for path, load in self._contents().loads.items() if tag in (None, load["tag"])]
+
+    def paths_near(self, rows: DataFrame, column: str, part: Column) -> list[str]:
+        """Those of the ``paths`` that may share a value of the column with the rows. No stored file is opened.
+
+        The rows are summed up as one range of values per ``part``, which must rise with the column.
+        So a stray value adds its own neighbours and not everything in between.
+        """
+        loads = {path: load["bounds"].get(column) for path, load in self._contents().loads.items() if load["rows"]}
+        ranges = [bounds for _, _, bounds in _parts(rows.dropna(subset=quoted(column)), column, part)] if loads else []
+        if not all(ranges):
+            return list(loads)
+        lows, highs = (sorted(bounds[end] for bounds in ranges) for end in (0, 1))
+
+        def overlaps(low: int | str, high: int | str) -> bool:
+            first = bisect_left(highs, low)
+            return first < len(lows) and lows[first] <= high
+
+        return [path for path, bounds in loads.items() if not bounds or overlaps(*bounds)]
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced and failed loads, which may be expired once no load or reader is at work."""
-        folders = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("load-"))
-        return sorted(set(folders) - set(self.paths()))
+        used = {load["folder"].partition("/")[0] for load in self._contents().loads.values()}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name.startswith("load-") and name not in used]
 
-    def row_count(self) -> int:
-        """The rows that were counted while the current loads were written."""
-        return sum(load["rows"] for load in self._state()["loads"])
+    def row_count(self, paths: Sequence[str] | None = None) -> int:
+        """The rows that were counted when the current loads, or those in some of the ``paths``, were written."""
+        loads = self._contents().loads
+        return sum(loads[path]["rows"] for path in (loads if paths is None else paths))
 
     def tags(self) -> list[str | None]:
         """The tag of each current load."""
-        return [load["tag"] for load in self._state()["loads"]]
+        return [load["tag"] for load in self._contents().loads.values()]
 
     def has_seen(self, tag: str) -> bool:
         """Whether a load with this tag was ever published, even one that is replaced by now."""
-        return tag in self._state()["seen"]
+        return tag in self._contents().seen
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or its loads in some of its ``paths``. Later loads do not change the frame."""
-        state = self._state()
-        schema = StructType.fromJson(state["schema"]) if state["schema"] else self._schema
+        schema = self._contents().schema or self._schema
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        paths = list(map(self._path_of, state["loads"])) if paths is None else paths
+        paths = self.paths() if paths is None else paths
         return self._read(paths, schema) if paths else local_frame(self.spark, [], schema)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write the rows out of the readers' sight."""
-        folder = f"load-{uuid.uuid4().hex[:12]}"
+        folder = _new_folder()
         counts = measured(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"), rows=F.count("*"))
         return Staged(folder, counts["rows"], rows.schema)
 
+    def stage_parts(self, rows: DataFrame, column: str, part: Column) -> list[Staged]:
+        """Stage a load for each integer ``part``, bounded in the column so that ``paths_near`` can rule it out.
+
+        Only Parquet is split that way; other formats get one load without bounds.
+        """
+        if self.format != "parquet":
+            return [self.stage(rows)]
+        folder = _new_folder()
+        labelled = rows.withColumn(_PART, F.coalesce(part.cast("long"), F.lit(0)))
+        labelled.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        written = _parts(self._read([f"{self.path}/{folder}"], labelled.schema), column, F.col(_PART))
+        staged = [Staged(f"{folder}/{_PART}={n}", count, rows.schema, {column: bounds}) for n, count, bounds in written]
+        return staged or [Staged(folder, 0, rows.schema)]
+
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, to check them before they are published."""
         return self._read([f"{self.path}/{staged.place}"], staged.schema)
@@ -102,17 +160,17 @@ class StoredTable:
 
     def swap(self, paths: Sequence[str], staged: Sequence[Staged], tag: str | None = None) -> None:
         """In one step, take the loads in ``paths`` out of the table and add staged ones that share a schema."""
-        state, schema = self._state(), staged[0].schema
-        kept = [load for load in state["loads"] if self._path_of(load) not in paths]
-        if kept and StructType.fromJson(state["schema"]).simpleString() != schema.simpleString():
-            raise ValueError(f"cannot append {schema.simpleString()} to {self.path}, which has other columns")
-        self._contents.save(
-            {
-                "schema": schema.jsonValue(),
-                "loads": kept + [{"folder": new.place, "rows": new.rows, "tag": tag} for new in staged],
-                "seen": state["seen"] + ([tag] if tag else []),
-            }
-        )
+        known = self._contents()
+        removed = sorted({known.loads[path]["folder"] for path in paths})
+        keeps_some = len(removed) < len(known.loads)
+        if staged and keeps_some and known.schema.simpleString() != staged[0].schema.simpleString():
+            raise ValueError(f"cannot append {staged[0].schema.simpleString()} to {self.path}, which has other columns")
+        change = {
+            "removed": removed,
+            "added": [{"folder": new.place, "rows": new.rows, "bounds": new.bounds, "tag": tag} for new in staged],
+            "schema": staged[0].schema.jsonValue() if staged else None,
+        }
+        self._changes.save(change, known.changes + 1)
 
     def release(self, staged: Staged) -> None:
         """Nothing to do: a staged folder is either part of the table by now or invisible."""
@@ -131,7 +189,22 @@ class StoredTable:
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        self._contents.save({**self._state(), "loads": []})
+        self.swap(self.paths(), [])
+
+
+def _new_folder() -> str:
+    return f"load-{uuid.uuid4().hex[:12]}"
+
+
+def _parts(rows: DataFrame, column: str, part: Column) -> list[tuple[int, int, list | None]]:
+    """Each part with its row count and its bounds in the column, if JSON keeps the order of the column's values."""
+    values = rows.select(part, quoted(column)).toDF("part", "value")
+    found = values.groupBy("part").agg(F.count("*"), F.min("value"), F.max("value")).collect()
+    spellings = {int: int, str: str, date: date.isoformat}
+    return [
+        (label, count, list(map(spellings[type(low)], (low, high))) if type(low) in spellings else None)
+        for label, count, low, high in sorted(found)
+    ]
 
 
 class CsvTable(StoredTable):
@@ -174,5 +247,7 @@ class FolderDatabase:
         tables = {name: self.table(name) for name in names}
         return dict(zip(tables, concurrently(self.spark, (table.read for table in tables.values()))))
 
-    def prepare_to_replace(self, tables: Sequence[str]) -> None:
-        """Nothing to do: folders enforce no foreign keys, so each table is swapped on its own."""
+    def publish(self, staged: Mapping[str, Staged], replace: bool, tags: Mapping[str, str | None]) -> None:
+        """Publish the staged rows of tables. Folders enforce no foreign keys, so each changes on its own."""
+        for name, rows in staged.items():
+            self.table(name).publish(rows, replace, tags.get(name))

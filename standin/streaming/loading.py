@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from standin.functions.sql import quoted
 from standin.model.catalog import Table
 from standin.operators.generate import generate_children
-from standin.operators.records import PLACE, data_records, screen_records
+from standin.operators.records import PLACE, accepted_rows, data_records, refused_records, screen_records
 from standin.plans.rules import ValueRules
-from standin.session import union_all
+from standin.session import checkpointed, concurrently
 from standin.sources.tables import StoredTable
-from standin.workflows.loading import load_screened
+
+CHUNKS_PER_PART = 1000
 
 
 def load_chunks(
@@ -24,16 +26,22 @@ def load_chunks(
     """Load CSV records as they land, each once: sound ones into the table, the rest into the quarantine.
 
     Both keep each record's chunk and number, and these tell what was seen before. So no stream state
-    grows, and a resent file or a repeated batch adds nothing. Primary keys are not enforced.
+    grows, and a resent file or a repeated batch adds nothing. They are stored by ranges of chunks,
+    and a batch opens only the ranges that it has records in. Primary keys are not enforced.
     """
+    part = F.expr(f"chunk_id div {CHUNKS_PER_PART}")
+
+    def append(output: StoredTable, rows: DataFrame) -> None:
+        output.swap([], output.stage_parts(rows, "chunk_id", part))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records = data_records(batch)
-        if written := [output.read().select(*PLACE) for output in (table, quarantine) if output.paths()]:
-            # The bounds reach Parquet's statistics, which rule out the files of other chunks.
-            first, last = batch.selectExpr("min(chunk_id)", "max(chunk_id)").first()
-            records = records.join(union_all(written).where(F.col("chunk_id").between(first, last)), PLACE, "left_anti")
-        load_screened(screen_records(records, declared, whole_seconds), table, quarantine, kept=PLACE)
+        for output in (table, quarantine):
+            if near := output.paths_near(batch, "chunk_id", F.col("chunk_id")):
+                records = records.join(output.read(near), PLACE, "left_anti")
+        screened, _ = checkpointed(screen_records(records, declared, whole_seconds))
+        sound, faulty = accepted_rows(screened, *PLACE), refused_records(screened)
+        concurrently(table.spark, [partial(append, table, sound), partial(append, quarantine, faulty)])
 
     return chunks.writeStream.foreachBatch(load)
 

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from standin.functions.sql import quoted
 from standin.model.catalog import ForeignKey
 from standin.operators.summaries import ALL_KINDS, summarize
-from standin.session import union_all
+from standin.session import checkpointed, union_all
 from standin.sources.tables import StoredTable
+from standin.workflows.updates import upsert
 
 _TALLIES = ("row_count", "surplus_rows", "null_rows", "orphan_rows")
 
@@ -26,16 +27,36 @@ def keep_summary(
 
 
 def watch_drift(
-    stream: DataFrame, time: str, column: str, baseline: DataFrame, report: StoredTable
+    stream: DataFrame, time: str, column: str, baseline: DataFrame, counts: StoredTable, report: StoredTable
 ) -> DataStreamWriter:
-    """Save ``daily_drift`` of all rows so far after each batch. The state is a count per day and value."""
-    counts = (
-        stream.where(F.col(quoted(time)).isNotNull())
-        .groupBy(F.to_date(quoted(time)).alias("event_day"), F.col(quoted(column)).alias("category"))
-        .agg(F.count("*").alias("frequency"))
-    )
-    writer = counts.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda current, _: report.replace(daily_drift(current, baseline)))
+    """Keep the ``daily_drift`` of all rows so far in a report. A batch reads and redoes only its own days.
+
+    ``counts`` holds a count per day and value, and tags its loads with the batch, so one that is
+    repeated after a crash counts once. No row is too late.
+    """
+    day = F.unix_date("event_day")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        tag = _batch_tag(counts, batch_id)
+        rows = batch.selectExpr(f"to_date({quoted(time)}) AS event_day", f"{quoted(column)} AS category")
+        added, _ = checkpointed(_totals(rows.where("event_day IS NOT NULL").withColumn("frequency", F.lit(1))))
+        if not counts.has_seen(tag):
+            near = counts.paths_near(added, "event_day", day)
+            merged = _totals(added.unionByName(counts.read(near))) if near else added
+            counts.swap(near, counts.stage_parts(merged.hint("rebalance", "event_day"), "event_day", day), tag)
+        # A day's row count only grows, so it can serve as the version of the day's result.
+        upsert(report, daily_drift(counts.read(counts.paths(tag)), baseline), ["event_day"], ["row_count"])
+
+    return stream.writeStream.foreachBatch(update)
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("event_day", "category").agg(F.sum("frequency").alias("frequency"))
+
+
+def _batch_tag(table: StoredTable, batch_id: int) -> str:
+    """The query's id lasts as long as its checkpoint, so a new stream's batches are not taken for repeats."""
+    return f"{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 def category_shares(rows: DataFrame, column: str) -> DataFrame:
@@ -50,14 +71,11 @@ def daily_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
     The distance is half the sum of the gaps between the day's shares and the baseline's. As both sum
     to 1, that equals the sum of the day's excesses, and values absent from the day need no row.
     """
-    totals = (
-        "sum(frequency) OVER (PARTITION BY event_day) AS row_count",
-        "sum(IF(category IS NULL, 0, frequency)) OVER (PARTITION BY event_day) AS valued",
-    )
+    totals = ("sum(frequency) AS row_count", "sum(IF(category IS NULL, 0, frequency)) AS valued")
     excess = "greatest(frequency / valued - coalesce(share, 0), 0)" if not baseline.isEmpty() else "double(NULL)"
     return (
         counts.join(baseline, "category", "left")
-        .selectExpr("*", *totals)
+        .join(counts.groupBy("event_day").agg(*map(F.expr, totals)), "event_day")
         .groupBy("event_day", "row_count", F.expr("(row_count - valued) / row_count AS null_rate"))
         .agg(
             F.expr("sum(IF(category IS NOT NULL AND share IS NULL, frequency, 0)) AS unseen_rows"),
@@ -79,7 +97,7 @@ def tally_violations(
     """Keep a tally per ``load_day`` of rows, repeats of a key within the day, nulls and orphans.
 
     ``seen`` holds each day's keys. It is a table rather than stream state because it can never be
-    trimmed, and a batch reads only its own days from it. Both tables tag their loads with the
+    trimmed, and a batch opens only its own days of it. Both tables tag their loads with the
     batch, so one that is repeated after a crash counts once.
     """
     keys, link_columns = list(map(quoted, key)), list(map(quoted, link.columns))
@@ -90,23 +108,20 @@ def tally_violations(
         return rows.selectExpr("load_day", *(f"bigint({amounts.get(name, 0)}) AS {name}" for name in _TALLIES))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lasts as long as its checkpoint, so a new stream's batches are not taken for repeats.
-        tag = f"{tally.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        tag, day = _batch_tag(tally, batch_id), F.unix_date("load_day")
         if tally.has_seen(tag):
             return
         rows = batch.withColumn("load_day", F.to_date(quoted(arrived)))
         if not seen.has_seen(tag):
             fresh = rows.select("load_day", *keys).distinct()
-            if seen.paths():
-                first, last = rows.selectExpr("min(load_day)", "max(load_day)").first()
-                earlier = seen.read().where(F.col("load_day").between(first, last))
-                fresh = fresh.join(earlier, ["load_day", *key], "left_anti")
-            seen.append(fresh.withColumn("_batch", F.lit(tag)), tag)
+            if near := seen.paths_near(rows, "load_day", day):
+                fresh = fresh.join(seen.read(near), ["load_day", *key], "left_anti")
+            seen.swap([], seen.stage_parts(fresh.hint("rebalance", "load_day"), "load_day", day), tag)
         # Counting first leaves a hot parent one row per day in the join.
         links = rows.dropna(subset=link_columns).groupBy("load_day", *link_columns).agg(F.expr("count(*) AS _rows"))
         changes = [
             adding(rows, row_count="1", surplus_rows="1", null_rows=has_null),
-            adding(seen.read().where(F.col("_batch") == tag), surplus_rows="-1"),
+            adding(seen.read(seen.paths(tag)), surplus_rows="-1"),
             adding(links.join(parent_keys, list(link.columns), "left_anti"), orphan_rows="_rows"),
             *([tally.read()] if tally.paths() else []),
         ]

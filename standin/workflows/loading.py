@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from standin.functions.sql import quoted
 from standin.model.catalog import Table
 from standin.operators.cells import Tables
 from standin.operators.key_checks import key_census
 from standin.operators.records import accepted_rows, refused_records, screen_delivery
-from standin.session import concurrently, first_line, materialize, started
+from standin.session import concurrently, first_line, started, union_all
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import FolderDatabase, Staged, StoredTable
 
@@ -46,7 +47,7 @@ def load_tables(
 
     Args:
         replace: Put the rows in place of the stored ones instead of appending them. In a SQL
-            database, whose keys demand it, all the tables are emptied before the first is published.
+            database, whose keys tie its tables together, either all are replaced or none is.
         primary_keys: Keys to enforce. A table fails if one would be null or occur twice.
         tags: A tag to publish each table's load under.
     """
@@ -57,23 +58,31 @@ def load_tables(
         table = tables[name]
         staged[name] = table.stage(sources[name])
         if key := (primary_keys or {}).get(name):
-            rows = table.read_staged(staged[name])
-            _enforce_primary_key(name, rows if replace else rows.unionByName(table.read()), key)
+            parts = [table.read_staged(staged[name]), *([] if replace else [table.read()])]
+            _enforce_primary_key(name, union_all(rows.select(*map(quoted, key)) for rows in parts), key)
+
+    def succeeds(names: Sequence[str], action: Callable[[], object]) -> bool:
+        try:
+            action()
+        except Exception as error:
+            log.error("loading %s failed: %s", ", ".join(names), first_line(error))
+            loads.update(dict.fromkeys(names, TableLoad("failed", error=error)))
+            return False
+        return True
 
     loads = dict.fromkeys(sources, TableLoad("skipped"))
-    with started(target.spark, (partial(stage, name) for name in sources)) as stagings:
-        for position, (name, staging) in enumerate(zip(sources, stagings)):
-            try:
-                staging.result()
-                if replace and position == 0:
-                    target.prepare_to_replace(list(sources))
-                tables[name].publish(staged[name], replace, (tags or {}).get(name))
-            except Exception as error:
-                log.error("loading %s failed: %s", name, first_line(error))
-                loads[name] = TableLoad("failed", error=error)
+    steps = [list(sources)] if replace and isinstance(target, SqlDatabase) else [[name] for name in sources]
+    with started(target.spark, (partial(stage, name) for name in sources)) as futures:
+        stagings = dict(zip(sources, futures))
+        for names in steps:
+            if not all(succeeds([name], stagings[name].result) for name in names):
                 break
-            log.info("loaded %d rows into %s", staged[name].rows, name)
-            loads[name] = TableLoad("loaded", staged[name].rows)
+            ready = {name: staged[name] for name in names}
+            if not succeeds(names, partial(target.publish, ready, replace, tags or {})):
+                break
+            for name in names:
+                log.info("loaded %d rows into %s", staged[name].rows, name)
+                loads[name] = TableLoad("loaded", staged[name].rows)
     for name, rows in staged.items():
         tables[name].release(rows)
     return loads
@@ -97,15 +106,13 @@ def load_records(
 ) -> int:
     """Append the sound records of delivered CSV chunks to a table, and return how many there were.
 
-    Of several with one primary key the first is taken. All others go to the quarantine, with a reason.
+    A record is refused if the table already has its primary key, or an earlier record does. So a
+    delivery can be repeated. All refused records go to the quarantine, with a reason.
     """
-    return load_screened(screen_delivery(chunks, declared, whole_seconds), table, quarantine)
-
-
-def load_screened(screened: DataFrame, table: StoredTable, quarantine: StoredTable, kept: Sequence[str] = ()) -> int:
-    """Append accepted rows, with any ``kept`` columns of their records, to the table; quarantine the rest."""
-    screened, _ = materialize(screened)
-    sound, faulty = accepted_rows(screened, *kept), refused_records(screened)
-    loaded, refused = concurrently(table.spark, [lambda: table.append(sound), lambda: quarantine.append(faulty)])
-    log.info("loaded %d rows into %s and refused %d", loaded, table.path, refused)
-    return loaded
+    screened = screen_delivery(chunks, declared, whole_seconds, table.read() if table.paths() else None)
+    stagings = [partial(table.stage, accepted_rows(screened)), partial(quarantine.stage, refused_records(screened))]
+    loaded, refused = concurrently(table.spark, stagings)
+    quarantine.publish(refused)
+    table.publish(loaded)
+    log.info("loaded %d rows into %s and refused %d", loaded.rows, table.path, refused.rows)
+    return loaded.rows

@@ -3,52 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from standin.functions.sql import quoted
 from standin.model.catalog import Catalog, ForeignKey
-from standin.operators.generate import generate_more
+from standin.operators.generate import generate_more, tasks_for
 from standin.operators.joins import broadcast_if_small
 from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
-from standin.session import concurrently, materialize, union_all
+from standin.session import checkpointed
 from standin.sources.tables import StoredTable
 
+KEY_STRETCHES = 2**14
+"""A delivery's integer keys are summed up in about so many ranges at most, to find the stored parts near them."""
+
 
 def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
     """Merge a delivery into a table that has one row per non-null key.
 
     The highest version wins, stored or incoming, so neither the order of deliveries nor a repeated
-    one changes the outcome. Of the stored rows only keys and versions are compared, and only the
-    loads that hold a corrected row are rewritten.
+    one changes the outcome. Rows are stored in parts by ranges of the first key column. Only parts
+    near the delivered keys are opened, only their keys and versions are compared, and only those
+    that hold a corrected row are rewritten.
     """
-    incoming, paths = latest_versions(delivery, key, version), table.paths()
-    if not paths:
-        table.append(incoming)
-        return
-    schema, keys = table.read().schema, list(map(quoted, key))
-    versions = union_all(
-        table.read([path]).select(*keys, *map(quoted, version), F.lit(number).alias("_load"))
-        for number, path in enumerate(paths)
-    )
-    winners, found = materialize(
-        newer_versions(incoming, versions, key, version),
-        rows=F.count("*"),
-        corrections=F.count("_stored"),
-        loads=F.collect_set("_stored._load"),
+    keys, first = list(map(quoted, key)), F.col(quoted(key[0]))
+    stretch = F.lit(0)
+    if isinstance(delivery.schema[key[0]].dataType, IntegralType) and table.paths():
+        low, high = (value or 0 for value in delivery.agg(F.min(first), F.max(first)).first())
+        stretch = F.shiftright(first.cast("long"), ((high - low) // KEY_STRETCHES).bit_length())
+    near = table.paths_near(delivery, key[0], stretch)
+    schema = (table.read([]) if table.paths() else delivery).schema.toNullable()
+
+    winners = latest_versions(delivery, key, version).withColumn("_folder", F.lit(None).cast("string"))
+    if near:
+        folder = F.regexp_extract(F.input_file_name(), r"/(load-\w+(/[^/]+=[^/]+)?)/[^/]+$", 1).alias("_folder")
+        versions = table.read(near).select(*keys, *map(quoted, version), folder)
+        winners = newer_versions(winners, versions, key, version).withColumn("_folder", F.col("_stored._folder"))
+    winners, found = checkpointed(
+        winners, rows=F.count("*"), corrections=F.count("_folder"), folders=F.collect_set("_folder")
     )
-    outdated = [paths[number] for number in found["loads"]]
-    parts = [winners]
+    if not found["rows"]:
+        return
+    outdated, rows = [f"{table.path}/{folder}" for folder in found["folders"]], winners.to(schema)
     if outdated:
-        corrected = broadcast_if_small(winners.where("_stored IS NOT NULL").select(*keys), found["corrections"])
-        parts.append(table.read(outdated).join(corrected, list(key), "left_anti"))
-    if found["rows"]:
-        stagings = (partial(table.stage, rows.to(schema)) for rows in parts)
-        table.swap(outdated, concurrently(table.spark, stagings))
+        corrected = broadcast_if_small(winners.where("_folder IS NOT NULL").select(*keys), found["corrections"])
+        rows = rows.unionByName(table.read(outdated).join(corrected, list(key), "left_anti"))
+    parts = tasks_for(table.spark, (found["rows"] + table.row_count(outdated)) * len(schema))
+    table.swap(outdated, table.stage_parts(rows.repartitionByRange(parts, *keys), key[0], F.spark_partition_id()))
 
 
 def top_up(

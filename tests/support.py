@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-from standin import Blueprint, Catalog, Table, ValueRules, generate_table
+from standin import Blueprint, Catalog, StoredTable, Table, ValueRules, generate_table
 
 AS_OF = date(2024, 1, 1)
 FIRST_DAY = date(2010, 1, 1)
@@ -15,6 +15,16 @@ UUID4 = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
 SENTENCE = r"[A-Z][a-z]*( [a-z]+){2,7}\."
 
 
+class WatchedTable(StoredTable):
+    """A table that notes which of its folders were read."""
+
+    opened = frozenset()
+
+    def read(self, paths=None):
+        self.opened |= set(self.paths() if paths is None else paths)
+        return super().read(paths)
+
+
 def open_extracts(folder):
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()

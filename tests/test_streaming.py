@@ -13,7 +13,7 @@ from standin.session import local_frame
 from standin.streaming.loading import append_children, load_chunks
 from standin.streaming.monitoring import category_shares, daily_drift, keep_summary, tally_violations, watch_drift
 from standin.streaming.replay import drain, replay
-from tests.support import UUID4, assert_same_rows, assert_uniform, columns_of, rows_of
+from tests.support import UUID4, WatchedTable, assert_same_rows, assert_uniform, columns_of, rows_of
 
 MONDAY, TUESDAY = datetime(2024, 1, 1, 23, 59), datetime(2024, 1, 2)
 
@@ -23,11 +23,11 @@ class FlakyTable(StoredTable):
 
     broken = False
 
-    def publish(self, *arguments, **options):
+    def swap(self, *arguments, **options):
         if self.broken:
             self.broken = False
             raise OSError("planted failure")
-        super().publish(*arguments, **options)
+        super().swap(*arguments, **options)
 
 
 @pytest.fixture
@@ -81,17 +81,39 @@ def test_tally_counts_late_repeats_once_despite_a_crash(spark, tmp_path, deliver
     assert rows_of(tally.read())[1] == (TUESDAY.date(), 3, 1, 1, 0)
 
 
-def test_late_rows_update_their_days_drift(spark, tmp_path, deliver):
+def test_late_rows_update_their_days_drift_once_despite_a_crash(spark, tmp_path, deliver):
     baseline = category_shares(local_frame(spark, zip(["a", "a", "a", "b", None]), "kind string"), "kind")
-    report = StoredTable(spark, tmp_path / "report")
-    watcher = partial(watch_drift, time="at", column="kind", baseline=baseline, report=report)
+    counts, report = StoredTable(spark, tmp_path / "counts"), FlakyTable(spark, tmp_path / "report")
+    watcher = partial(watch_drift, time="at", column="kind", baseline=baseline, counts=counts, report=report)
     send = partial(deliver, watcher, "at timestamp_ntz, kind string")
     send([(MONDAY, "a"), (TUESDAY, None), (None, "b")])
     assert_same_rows(rows_of(report.read()), [(MONDAY.date(), 1, 0.0, 0, 0.25), (TUESDAY.date(), 1, 1.0, 0, None)])
-    send([(MONDAY, "")])
+    report.broken = True
+    with pytest.raises(StreamingQueryException, match="planted failure"):
+        send([(MONDAY, "")])
+    send()
     assert_same_rows(rows_of(report.read()), [(MONDAY.date(), 2, 0.0, 1, 0.5), (TUESDAY.date(), 1, 1.0, 0, None)])
 
 
+@pytest.mark.parametrize("job", ["chunks", "tally", "drift"])
+def test_one_late_row_opens_only_its_own_part_of_the_history(spark, tmp_path, deliver, job):
+    history, other = WatchedTable(spark, tmp_path / "history"), StoredTable(spark, tmp_path / "other")
+    link, parent = ForeignKey("fk", "t", ["chunk_id"], "parent", ["id"]), spark.range(9)
+    consumers = {
+        "chunks": lambda rows: load_chunks(rows, Table.declare("t", {"id": "int4"}), history, other),
+        "tally": lambda rows: tally_violations(rows, "at", ["record_no"], [], link, parent, history, other),
+        "drift": lambda rows: watch_drift(rows, "at", "chunk_id", category_shares(parent, "id"), history, other),
+    }
+    send = partial(deliver, consumers[job], "chunk_id long, record_no int, csv_text string, at timestamp_ntz")
+    for day in (1, 2, 3, 4):
+        send([(day, 1, "7", datetime(2024, 1, day))])
+    first, *untouched = history.paths()
+    history.opened = frozenset()
+    send([(5, 1, "7", datetime(2024, 1, 5)), (1, 2, "7", datetime(2024, 1, 1))])
+    assert first in history.opened and len(untouched) == 3
+    assert history.opened.isdisjoint(untouched) and set(untouched) <= set(history.paths())
+
+
 def test_drift_has_no_distance_without_a_baseline(spark):
     counts = local_frame(spark, [(date(2024, 1, 1), "a", 3)], "event_day date, category string, frequency long")
     baseline = category_shares(local_frame(spark, [(None,)], "kind string"), "kind")
