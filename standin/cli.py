@@ -42,6 +42,7 @@ class Source:
     read: Callable[[str], DataFrame] | None = None
     count: Callable[[str], int] | None = None
     dictionary: Dictionary = Dictionary()
+    sample: Callable[[str, float], DataFrame] | None = None
 
 
 class Commands:
@@ -75,8 +76,18 @@ class Commands:
         for name in options.exclude:
             table, _, column = name.partition(".")
             exclude.setdefault(table, []).append(column)
-        tables, saved = options.tables or source.stored, SavedProfile(self.spark, options.profile)
-        learning = learn_database(source.read, tables, saved, sample_size=options.sample_size or None, exclude=exclude)
+        if options.sample_at_source and source.sample is None:
+            raise ValueError("only a SQL database can sample its own rows")
+        learning = learn_database(
+            source.read,
+            options.tables or source.stored,
+            SavedProfile(self.spark, options.profile),
+            sample_size=options.sample_size or None,
+            exclude=exclude,
+            count=source.count,
+            sample_at_source=source.sample if options.sample_at_source else None,
+            catalog=source.catalog,
+        )
         return 1 if learning.skipped else 0
 
     def preflight(self) -> int:
@@ -101,7 +112,7 @@ class Commands:
         if place.startswith("jdbc:"):
             database = self._database(place, schema)
             catalog = database.catalog()
-            return Source(catalog, list(catalog), database.scan, database.count)
+            return Source(catalog, list(catalog), database.scan, database.count, sample=database.sample)
         if place.endswith((".yaml", ".yml", ".json")):
             return Source(Catalog.from_document(read_yaml(self.spark, place)))
         extracts = Extracts(self.spark, place)
@@ -175,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     learn.add_argument("--profile", required=True, metavar="FOLDER", help="where to save the profile")
     learn.add_argument("--tables", nargs="+", help="learn only these tables")
     learn.add_argument("--sample-size", type=int, default=DEFAULT_SAMPLE_SIZE, help="rows per table; 0 for all")
+    learn.add_argument("--sample-at-source", action="store_true", help="let the database draw; not repeatable")
     learn.add_argument("--exclude", nargs="+", default=[], metavar="TABLE.COLUMN", help="sensitive columns")
     command(Commands.preflight, source, settings)
     command(Commands.configure, source).add_argument("--root-rows", type=int, default=DEFAULT_ROOT_ROWS)

@@ -12,7 +12,7 @@ PROFILE_SCHEMA = (
     "table_name string, column_name string, kind string, row_count bigint, null_rate double, "
     "min_value double, max_value double, mean_value double, stddev_value double, p25 double, p75 double, "
     "true_ratio double, min_date date, max_date date, "
-    "cardinality bigint, top_values array<string>, weights array<double>, avg_length double"
+    "cardinality bigint, top_values array<string>, weights array<double>, avg_length double, max_length int"
 )
 
 
@@ -22,6 +22,7 @@ class ColumnProfile:
 
     ``kind`` is ``null_only``, ``numeric``, ``boolean``, ``date``, ``categorical`` (at most 50
     distinct values, kept with their weights) or ``high_cardinality`` (the 50 commonest are kept).
+    ``max_length`` is the length that the column is declared with, if that is known.
     """
 
     table_name: str
@@ -42,6 +43,7 @@ class ColumnProfile:
     top_values: Sequence[str] | None = None
     weights: Sequence[float] | None = None
     avg_length: float | None = None
+    max_length: int | None = None
 
     @property
     def missing_rate(self) -> float:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -12,15 +14,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from standin.model.catalog import Catalog
 from standin.model.profile import Profile
 from standin.operators.profiling import learn_profile, profile_frame, profile_of_frame
-from standin.operators.sampling import Sample, draw_sample
-from standin.session import concurrently, first_line
+from standin.operators.sampling import Sample, draw_sample, sample_percent
+from standin.session import concurrently, first_line, materialize
+from standin.sources.files import Folder
 from standin.sources.tables import JsonTable
 
 log = logging.getLogger(__name__)
 
-_READ_ERRORS = (PySparkException, Py4JJavaError, OSError)
+# Spark's error conditions, and JDBC's exceptions, for a source that is missing, damaged or refuses to be read.
+_SOURCE_ERROR = re.compile(
+    r"\[(PATH_NOT_FOUND|TABLE_OR_VIEW_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE"
+    r"|FAILED_JDBC)\b|SQL\w*Exception"
+)
+_SKIPPED_FILE = "_skipped.json"
 
 
 class SavedProfile:
@@ -30,9 +39,16 @@ class SavedProfile:
         self.spark = spark
         self._table = JsonTable(spark, path)
 
-    def save(self, profile: Profile) -> None:
-        """Put this profile in place of the saved one."""
-        self._table.replace(profile_frame(self.spark, profile))
+    def save(self, profile: Profile, skipped: Mapping[str, str] | None = None) -> None:
+        """Put this profile in place of the saved one, together with the reasons for any tables that it lacks."""
+        staged = self._table.stage(profile_frame(self.spark, profile))
+        Folder(self.spark, f"{self._table.path}/{staged.place}").write_text(_SKIPPED_FILE, json.dumps(skipped or {}))
+        self._table.publish(staged, replace=True)
+
+    def skipped(self) -> dict[str, str]:
+        """The tables that the saved profile lacks because they could not be read, each with its error."""
+        [path] = self._table.paths()
+        return json.loads(Folder(self.spark, path).read_text(_SKIPPED_FILE))
 
     def frame(self) -> DataFrame:
         """The saved rows."""
@@ -60,14 +76,24 @@ def learn_database(
     exclude: Mapping[str, Collection[str]] | None = None,
     quartiles: bool = True,
     seed: int = 42,
+    count: Callable[[str], int] | None = None,
+    sample_at_source: Callable[[str, float], DataFrame] | None = None,
+    catalog: Catalog | None = None,
 ) -> Learning:
-    """Profile the tables and save the result. A table that cannot be read is reported and skipped.
+    """Profile the tables and save the result.
+
+    A table that is missing or damaged is skipped, and the saved profile says so. Any other error
+    is raised and leaves the saved profile as it is.
 
     Args:
         read: Gives a table's rows by name, such as ``Extracts.table`` or ``SqlDatabase.scan``.
         sample_size: Learn from about so many rows of each table instead of all.
         exclude: Sensitive columns by table. They are never read, so none of their values is saved.
         quartiles: Whether to find quartiles, which synthesis does not need.
+        count: Gives a table's row count without a scan, such as ``SqlDatabase.count``.
+        sample_at_source: Gives a percentage of a table's rows, such as ``SqlDatabase.sample``. Only
+            those then leave the source, but ``seed`` no longer makes the sample repeatable.
+        catalog: Declares the lengths of the columns.
     """
     names, learning = list(tables), Learning()
     if unknown := set(exclude or ()) - set(names):
@@ -76,31 +102,46 @@ def learn_database(
     def unless_unreadable(table: str, action: Callable[[], Any]) -> Any:
         try:
             return action()
-        except _READ_ERRORS as error:
+        except (PySparkException, Py4JJavaError) as error:
+            if not _SOURCE_ERROR.search(str(error)):
+                raise
             log.warning("skipping %s: %s", table, first_line(error))
             learning.skipped[table] = first_line(error)
             return None
 
-    def rows_to_learn(table: str) -> DataFrame:
-        rows, hidden = read(table), (exclude or {}).get(table, ())
+    def without_hidden(table: str, rows: DataFrame) -> DataFrame:
+        hidden = (exclude or {}).get(table, ())
         if unknown := set(hidden) - set(rows.columns):
             raise ValueError(f"cannot exclude {', '.join(sorted(unknown))}: {table} has no such column")
-        rows = rows.drop(*hidden)
+        return rows.drop(*hidden)
+
+    def sample_of(table: str) -> Sample:
+        if sample_at_source is None:
+            return draw_sample(without_hidden(table, read(table)), sample_size, seed, count(table) if count else None)
+        total = count(table) if count else read(table).count()
+        percent = sample_percent(total, sample_size)
+        return Sample(materialize(without_hidden(table, sample_at_source(table, percent)))[0], total, percent)
+
+    def rows_to_learn(table: str) -> DataFrame:
         if sample_size is None:
-            return rows
-        learning.samples[table] = draw_sample(rows, sample_size, seed)
+            return without_hidden(table, read(table))
+        learning.samples[table] = sample_of(table)
         return learning.samples[table].rows
 
     openings = (partial(unless_unreadable, name, partial(rows_to_learn, name)) for name in names)
     readable = {name: rows for name, rows in zip(names, concurrently(saved.spark, openings)) if rows is not None}
     try:
         profile = learn_profile(readable, quartiles) if readable else {}
-    except _READ_ERRORS:
+    except (PySparkException, Py4JJavaError) as error:
+        if not _SOURCE_ERROR.search(str(error)):
+            raise
         # The tables share their passes, so it takes a pass for each to tell which one is damaged.
         profile = {}
         for name, rows in readable.items():
             profile |= unless_unreadable(name, partial(learn_profile, {name: rows}, quartiles)) or {}
     if set(names) <= set(learning.skipped):
         raise RuntimeError(f"no table could be read, so the saved profile is left as it is: {learning.skipped}")
-    saved.save(profile)
+    declared = (catalog or {}).values()
+    lengths = {(table.name, column.name): column.type.length for table in declared for column in table.columns}
+    saved.save({key: replace(column, max_length=lengths.get(key)) for key, column in profile.items()}, learning.skipped)
     return learning

@@ -4,10 +4,12 @@ from collections import Counter
 
 import pytest
 
-from standin import ForeignKey, Settings, Workspace, generate_database, generate_table, load_tables
+from standin import ForeignKey, RunFailed, Settings, Workspace, generate_database, generate_table, load_tables
 from standin.session import first_line, local_frame
 from standin.sources.jdbc import SqlTable, embedded_database
-from tests.support import rows_of
+from standin.workflows.learning import SavedProfile, learn_database
+from tests.schemas import linked_tables
+from tests.support import assert_near, rows_of
 
 SHOP = [
     "CREATE TABLE customer (code VARCHAR(12) PRIMARY KEY, referrer VARCHAR(12) REFERENCES customer, birth_date DATE)",
@@ -76,3 +78,54 @@ def test_a_parallel_scan_returns_every_row_once_in_even_parts(spark, database):
     scan = database.scan("odd name")
     assert rows_of(scan) == rows_of(rows)
     assert max(Counter(rows_of(scan.selectExpr("spark_partition_id()"))).values()) < len(ids) / 4
+
+
+@pytest.mark.parametrize("key", ["PRIMARY KEY", ""])
+def test_a_scan_splits_by_text_where_no_integer_column_spreads_the_rows(spark, database, key):
+    database.execute(f"CREATE TABLE t (version INT, code VARCHAR(12) {key})")
+    rows = local_frame(spark, [(1, f"o'{n}") for n in range(200)], "VERSION int, CODE string")
+    load_tables({"T": rows}, database)
+    scan = database.scan("T")
+    assert rows_of(scan) == rows_of(rows)
+    assert max(Counter(rows_of(scan.selectExpr("spark_partition_id()"))).values()) < 30
+
+
+@pytest.mark.parametrize("fault", ["assert_true(id < 3, 'planted failure') IS NULL", "true"])
+def test_a_replacement_that_fails_late_leaves_all_old_rows(spark, database, fault):
+    database.execute(*(f"CREATE TABLE {name} (id BIGINT CHECK (id < 4))" for name in "abc"))
+    load_tables(dict.fromkeys("ABC", spark.range(2).toDF("ID")), database)
+    new = {"A": spark.range(3), "B": spark.range(5).where(fault), "C": spark.range(3)}
+    loads = load_tables({name: rows.toDF("ID") for name, rows in new.items()}, database, replace=True)
+    assert loads["B"].status == "failed" and all(load.status != "loaded" for load in loads.values())
+    assert {name: database.count(name) for name in database.catalog()} == dict.fromkeys("ABC", 2)
+
+
+def test_a_retried_run_doubles_nothing_and_another_run_repeats_no_key(spark, database, tmp_path, monkeypatch):
+    catalog, stage = linked_tables(a={}, b={"up": "a"}), SqlTable.stage
+
+    def run(rows):
+        generate_database(Workspace(spark, tmp_path), catalog, Settings({"a": rows}), database)
+
+    def stage_parents_only(table, rows):
+        return stage(table, rows.where(f"assert_true({'up' not in rows.columns}, 'planted failure') IS NULL"))
+
+    with monkeypatch.context() as patch, pytest.raises(RunFailed, match="planted failure"):
+        patch.setattr(SqlTable, "stage", stage_parents_only)
+        run(10)
+    run(10)
+    with pytest.raises(RunFailed, match="repeated primary keys"):
+        run(11)
+    assert {name: database.count(name) for name in database.catalog()} == {"a": 10, "b": 30}
+    database.execute('DELETE FROM "b"')
+    run(10)
+    assert (database.count("a"), database.count("b")) == (10, 30)
+
+
+def test_the_database_can_count_and_sample_for_a_profile_with_declared_lengths(spark, database, tmp_path):
+    database.execute("CREATE TABLE t (id BIGINT, code VARCHAR(7))")
+    load_tables({"T": spark.range(2000).selectExpr("id AS ID", "'ab' AS CODE")}, database)
+    saved, source = SavedProfile(spark, tmp_path), {"count": database.count, "sample_at_source": database.sample}
+    learn_database(pytest.fail, ["T", "MISSING"], saved, sample_size=200, catalog=database.catalog(), **source)
+    profile = saved.load()
+    assert_near(profile["T", "ID"].row_count, 200)
+    assert (profile["T", "CODE"].null_rate, profile["T", "CODE"].max_length, *saved.skipped()) == (0, 7, "MISSING")

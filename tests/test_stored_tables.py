@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from standin import CsvTable, FolderDatabase, ForeignKey, SavedProfile, StoredTable, learn_database, learn_profile
+from standin.operators import generate
 from standin.session import local_frame
 from standin.workflows.loading import load_tables
 from standin.workflows.updates import add_category_counts, backfill_key, upsert
-from tests.support import rows_of
+from tests.support import WatchedTable, rows_of
 
 
 def failing_rows(spark):
@@ -77,6 +78,19 @@ def test_an_upsert_rewrites_only_the_loads_that_it_corrects(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 6)]
 
 
+def test_one_late_key_opens_and_rewrites_only_its_own_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(generate, "MOST_CELLS_PER_TASK", 200)
+    table = WatchedTable(spark, tmp_path)
+    for start in (0, 400, 800):
+        upsert(table, spark.range(start, start + 400).selectExpr("id", "1 AS version"), ["id"], ["version"])
+    before = set(table.paths())
+    assert len(before) == 12 and not table.opened
+    upsert(table, local_frame(spark, [(5, 2), (1200, 1)], "id long, version int"), ["id"], ["version"])
+    assert len(table.opened) == 1 and before - set(table.paths()) == table.opened
+    assert rows_of(table.read()) == [(key, 1 + (key == 5)) for key in range(1201)]
+    assert len(max((tmp_path / "_contents").glob("*.json")).read_text()) < 1200
+
+
 def test_a_second_backfill_changes_nothing(spark, tmp_path):
     table, key = StoredTable(spark, tmp_path), ForeignKey("fk", "staff", ["boss"], "staff", ["id"])
     table.append(local_frame(spark, [(5, None), (7, 404), (9, None)], "id long, boss int"))
@@ -106,10 +120,12 @@ def test_learning_skips_unreadable_tables_and_never_saves_excluded_columns(spark
 
     saved = SavedProfile(spark, tmp_path / "profile")
     learning = learn_database(read, ["missing", "damaged", "people"], saved, exclude={"people": ["name"]})
-    assert set(learning.skipped) == {"missing", "damaged"}
+    assert set(learning.skipped) == set(saved.skipped()) == {"missing", "damaged"}
     assert not any(b"Farrowmere" in path.read_bytes() for path in (tmp_path / "profile").rglob("*.json"))
     with pytest.raises(ValueError, match="no such column"):
         learn_database(read, ["people"], saved, exclude={"people": ["surname"]})
     with pytest.raises(RuntimeError, match="left as it is"):
         learn_database(read, ["missing"], saved)
+    with pytest.raises(PySparkException, match="planted failure"):
+        learn_database({"people": people, "other": failing_rows(spark)}.get, ["people", "other"], saved)
     assert saved.load() == learn_profile({"people": people.drop("name")})
