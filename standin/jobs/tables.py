@@ -71,13 +71,16 @@ def generate_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate statement entries for the stored accounts in chunks, by the plain rules, and read the merged files.
 
-    A child table would draw from the ``key_pool`` of the same result.
+    The files' keys are pooled for child tables, and the job fails unless the pool has every key once.
     """
     inputs = Inputs.read(spark, data_dir, "bank", "bank_atm_transaction")
     blueprint = inputs.blueprint({"bank_stmt_entry": inputs.rows["bank_atm_transaction"]}, plain=True)
     accounts = KeyPool.of(Extracts(spark, data_dir).table("bank_account").select("account_id"))
     pools = {key.name: accounts for key in inputs.catalog.keys_of("bank_stmt_entry")}
-    return generate_in_bulk(spark, blueprint, "bank_stmt_entry", scratch_path(spark, "bulk"), pools).rows
+    entries = generate_in_bulk(spark, blueprint, "bank_stmt_entry", scratch_path(spark, "bulk"), pools)
+    if (planned := blueprint.rows("bank_stmt_entry")) and (pooled := entries.key_pool().size) != planned:
+        raise RuntimeError(f"the merged files offer {pooled} keys instead of {planned}")
+    return entries.rows
 
 
 def top_up_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from standin.functions.csv_fields import field_text, field_value, raw_field, unquoted
 from standin.functions.sql import aliased, literal, quoted
+from standin.operators.joins import broadcast_if_small
+from standin.session import checkpointed
 
+# A file with quoted line breaks is parsed by one task, so written files are kept to about these sizes.
+BYTES_PER_FILE = 128 * 2**20
 RECORDS_PER_FILE = 2_000_000
-"""A file with quoted line breaks is read by one task, so written files are kept below this size."""
 
 _DIALECT = {
     "header": True,
@@ -26,7 +29,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ROW_IN_PARTITION = 2**33 - 1
+_WIDTH_SAMPLE = 2000
+_ROWS_BEFORE = f"(monotonically_increasing_id() & {2**33 - 1})"
+"""SQL for how often it was evaluated before in its task, which the low bits of the id count."""
+
+
+def _records_per_file(rows: DataFrame) -> int:
+    """How many records fill ``BYTES_PER_FILE``, judged by the first ones. Only stored text can be of any width."""
+    texts = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    if not texts or not rows.inputFiles():
+        return RECORDS_PER_FILE
+    widths = rows.select(*map(F.octet_length, texts)).take(_WIDTH_SAMPLE)
+    total = sum(width or 0 for row in widths for width in row)
+    return max(1, min(RECORDS_PER_FILE, BYTES_PER_FILE * len(widths) // total)) if total else RECORDS_PER_FILE
 
 
 def _may_have_blank_lines(schema: StructType) -> bool:
@@ -34,8 +49,8 @@ def _may_have_blank_lines(schema: StructType) -> bool:
     return len(schema) == 1 and schema[0].nullable
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of files that each start with a header."""
+def write_csv(rows: DataFrame, path: str, records_per_file: int | None = None) -> None:
+    """Write a new folder of files that each start with a header. By default they are sized by their bytes."""
     fields = {field.name: field_text(quoted(field.name), field.dataType) for field in rows.schema}
     if _may_have_blank_lines(rows.schema):
         [(name, text)] = fields.items()
@@ -44,7 +59,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
         return
     # Spark quotes a first field that starts with the comment mark; one that starts with a quote is quoted anyway.
     writer = rows.selectExpr(*aliased(fields)).write.options(**_DIALECT, comment='"')
-    writer.options(nullValue="", emptyValue='""', maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    limit = records_per_file or _records_per_file(rows)
+    writer.options(nullValue="", emptyValue='""', maxRecordsPerFile=limit).csv(path)
 
 
 def read_fields(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -74,8 +90,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> D
 
 def write_records(records: DataFrame, header: str, path: str) -> None:
     """Write the finished records in ``csv_text`` as they are, in partition order, each file under the header."""
-    # The low bits of the id count the rows of a partition, and a new file starts every so many rows.
-    starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) % RECORDS_PER_FILE == 0
+    starts_file = F.expr(_ROWS_BEFORE) % RECORDS_PER_FILE == 0
     lines = records.select(F.concat(F.when(starts_file, f"{header}\n").otherwise(""), "csv_text"))
     lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, lineSep="\n")
 
@@ -83,22 +98,41 @@ def write_records(records: DataFrame, header: str, path: str) -> None:
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files' records, unparsed: ``file``, ``record_no`` (0 is the header) and ``csv_text``.
 
-    A line starts a record if an even number of quotes precede it in its file. Each file is put
-    together by one task, with a sort that spills.
+    A line starts a record if an even number of quotes precede it in its file. Each task counts
+    within its own splits, and one summary row per split carries the counts across them. So files
+    of any size are read in parallel, and only the lines of records that have several are shuffled.
     """
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+
+    def lines_before(condition: str) -> str:
+        # Each branch has a counter of its own, which moves only when the branch is taken.
+        return f"IF({condition}, {_ROWS_BEFORE}, line - {_ROWS_BEFORE})"
+
+    lines, _ = checkpointed(
+        spark.read.text(list(paths), lineSep="\n")
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            f"{_ROWS_BEFORE} AS line",
+            "value",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+        )
+        .selectExpr("*", f"{lines_before('flips = 1')} % 2 AS parity")
+        .selectExpr("*", f"{lines_before('parity = 0')} AS evens")
+    )
+    # ``own`` is the parity, as the task saw it, of the lines that start a record in the split.
+    starts_before, earlier = "IF(own = 0, evens, line - evens)", "OVER (PARTITION BY file ORDER BY split)"
+    summary = ("min(line) AS line", "min(evens) AS evens", "min_by(parity, line) AS parity", "sum(flips) AS flips")
+    splits, found = checkpointed(
+        lines.groupBy("file", "split")
+        .agg(*map(F.expr, summary), F.expr("count_if(parity = 0) AS even"), F.expr("sum(parity) AS odd"))
+        .selectExpr("*", f"(parity + sum(flips) {earlier} - flips) % 2 AS own")
+        .selectExpr("*", "IF(own = 0, even, odd) AS starts")
+        .selectExpr("file", "split", "own", f"sum(starts) {earlier} - starts - {starts_before} AS shift"),
+        rows=F.count("*"),
+    )
+    numbered = lines.join(broadcast_if_small(splits, found["rows"]), ["file", "split"]).selectExpr(
+        "*", f"shift + {starts_before} - int(parity != own) AS record_no", "parity = own AND flips = 0 AS is_whole"
     )
-    # Spare partitions keep a few large files from landing in the same task.
-    lines = lines.repartition(len(lines.inputFiles()) + 2 * spark.sparkContext.defaultParallelism, "file")
-    so_far = Window.partitionBy("file").orderBy("block", "line").rowsBetween(Window.unboundedPreceding, 0)
-    starts = lines.withColumn("starts", 1 - (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-    numbered = starts.withColumn("record_no", F.sum("starts").over(so_far) - 1)
-    is_whole = F.expr("starts = 1 AND quotes % 2 = 0")
-    joined = F.expr("array_join(sort_array(collect_list(struct(block, line, value))).value, char(10)) AS csv_text")
-    broken = numbered.where(~is_whole).groupBy("file", "record_no").agg(joined)
-    return numbered.where(is_whole).selectExpr("file", "record_no", "value AS csv_text").unionByName(broken)
+    joined = F.expr("array_join(sort_array(collect_list(struct(split, line, value))).value, char(10)) AS csv_text")
+    broken = numbered.where("NOT is_whole").groupBy("file", "record_no").agg(joined)
+    return numbered.where("is_whole").selectExpr("file", "record_no", "value AS csv_text").unionByName(broken)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,12 @@ from standin.operators.joins import look_up
 from standin.operators.pools import KeyPool
 from standin.operators.records import PLACE, data_records
 from standin.plans.blueprint import Blueprint
-from standin.session import local_frame, materialize
-from standin.sources.csv import RECORDS_PER_FILE, read_csv, read_fields, read_records, write_csv, write_records
+from standin.session import concurrently, local_frame, union_all
+from standin.sources import csv
+from standin.sources.files import Folder
 
 CHUNK_ROWS = 500_000
+FILES_PER_JOB = 256
 
 
 def _part_number(file: str) -> str:
@@ -32,18 +35,21 @@ def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None
     """Write the chunks' records, unchanged and in order, to about so many files with one header each.
 
     Repeats and empty records are dropped. The header is that of the first chunk. File names sort in
-    the order of the records, and even one huge chunk is spread over the files.
+    the order of the records, and even one huge chunk is spread over the files. By default their
+    number follows from the records' bytes. The text is shuffled once.
     """
-    spark = chunks.sparkSession
-    header = chunks.where("record_no = 0").selectExpr("min_by(csv_text, chunk_id)").first()[0]
-    files = files or max(spark.sparkContext.defaultParallelism, math.ceil(2 * chunks.count() / RECORDS_PER_FILE))
-    records = data_records(chunks.where("csv_text != ''"))
-    write_records(records.repartitionByRange(files, *PLACE).sortWithinPartitions(*PLACE), header or "", path)
+    header, size = chunks.selectExpr(
+        "min_by(csv_text, chunk_id) FILTER (WHERE record_no = 0)", "nvl(sum(octet_length(csv_text) + 1), 0)"
+    ).first()
+    files = files or max(chunks.sparkSession.sparkContext.defaultParallelism, math.ceil(size / csv.BYTES_PER_FILE))
+    # Repeats fall into the same range, so dropping them takes no second shuffle.
+    records = data_records(chunks.where("csv_text != ''").repartitionByRange(files, *PLACE))
+    csv.write_records(records.sortWithinPartitions(*PLACE), header or "", path)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The data records of ordered files: ``record_position`` from 1, ``csv_text`` and ``file_no`` from 0."""
-    records, _ = materialize(read_records(spark, [path]).where("record_no > 0"))
+    records = csv.read_records(spark, [path]).where("record_no > 0")
     per_file = records.groupBy(F.expr(_part_number("file")), F.length("file"), "file").count()
     files = {file: count for _, _, file, count in sorted(per_file.collect())}
     offsets = zip(files, range(len(files)), accumulate(files.values(), initial=0))
@@ -76,7 +82,8 @@ def generate_in_bulk(
     """Generate a table as independent CSV chunks, then merge these into key-ordered files.
 
     The chunks go to ``path/chunks``, each with its own range of rows; if any fails, Spark commits none
-    of them. The merged files go to ``path/merged``. Each is sorted, and counter keys also rise from file to file.
+    of them. The merged files go to numbered folders in ``path/merged``. One task makes each from a
+    run of consecutive chunks, without a shuffle. Each is sorted, and counter keys also rise from file to file.
     """
     declared = blueprint.catalog[table]
     key = [F.expr(field_value(quoted(name), declared.column(name).type.stored)) for name in declared.primary_key]
@@ -85,10 +92,21 @@ def generate_in_bulk(
     cells = blueprint.rows(table) * len(declared.columns)
     files = files or max(spark.sparkContext.defaultParallelism, tasks_for(spark, cells))
     chunks = max(files, math.ceil(blueprint.rows(table) / chunk_rows))
-    write_csv(generate_table(spark, blueprint, table, pools=pools, partitions=chunks), f"{path}/chunks")
-
-    # A chunk's number tells its key range, so nothing is sampled, and the fields stay text.
-    fields = read_fields(spark, [f"{path}/chunks"], declared.schema.names)
-    placed = fields.selectExpr("*", f"int({_part_number('_metadata.file_name')} * {files} div {chunks}) AS _file")
-    write_csv(placed.repartitionById(files, "_file").sortWithinPartitions(*key).drop("_file"), f"{path}/merged")
-    return BulkTable(read_csv(spark, [f"{path}/merged"], declared.schema), declared.primary_key)
+    csv.write_csv(generate_table(spark, blueprint, table, pools=pools, partitions=chunks), f"{path}/chunks")
+
+    runs: dict[int, list[str]] = {}
+    for name in Folder(spark, f"{path}/chunks").names():
+        if name.startswith("part-"):
+            runs.setdefault(int(name.split("-")[1]) * files // chunks, []).append(f"{path}/chunks/{name}")
+    in_order = [runs[number] for number in sorted(runs)]
+
+    def merge(first: int) -> str:
+        fields = (csv.read_fields(spark, run, declared.schema.names) for run in in_order[first : first + FILES_PER_JOB])
+        merged = union_all(rows.coalesce(1).sortWithinPartitions(*key) for rows in fields)
+        # Spark would fuse a union of nothing but single partitions into one task.
+        nothing = spark.range(0, 1, 1, 2).where("id < 0").select(*(F.lit(None) for _ in merged.columns))
+        csv.write_csv(merged.union(nothing), folder := f"{path}/merged/{first:08d}", csv.RECORDS_PER_FILE)
+        return folder
+
+    folders = concurrently(spark, (partial(merge, first) for first in range(0, len(in_order), FILES_PER_JOB)))
+    return BulkTable(csv.read_csv(spark, folders, declared.schema), declared.primary_key)

@@ -8,12 +8,13 @@ import pytest
 from standin import Blueprint, StoredTable, Table, ValueRules
 from standin.operators import pools
 from standin.operators.records import screen_delivery
-from standin.session import local_frame
+from standin.session import local_frame, materialize
 from standin.sources import csv
+from standin.workflows import chunks
 from standin.workflows.chunks import generate_in_bulk, merge_chunks, read_merged
 from standin.workflows.loading import load_records
 from tests.schemas import linked_tables
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = [None, "", " ", " a ", "NULL", "#a", '"', '""', 'a"b,c', "a\\", '\\"', "\t", "\r", "a\n\nb", "a\r\nb"]
@@ -22,7 +23,7 @@ CHUNKS = "chunk_id long, record_no int, csv_text string"
 
 
 def contents(folder):
-    return [path.read_bytes().decode() for path in sorted(folder.glob("part-*"))]
+    return [path.read_bytes().decode() for path in sorted(folder.rglob("part-*"))]
 
 
 def test_fields_are_written_in_bulk_load_form(spark, tmp_path):
@@ -110,6 +111,7 @@ def test_merged_files_each_have_one_header_and_a_stretch_of_the_order(spark, tmp
 @pytest.mark.parametrize("broadcast_bytes", [0, pools.BROADCAST_BYTES])
 def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(pools, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(chunks, "FILES_PER_JOB", 3)
     blueprint = Blueprint(linked_tables(account={}, entry={"up": "account"}), {"entry": 500}, ValueRules(plain=True))
     accounts = {"entry_up": pools.KeyPool.of(spark.range(40))}
     table = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), accounts, chunk_rows=45, files=5)
@@ -120,6 +122,34 @@ def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path, monke
     assert table.key_pool().size == 500
 
 
+def planned_writes(monkeypatch, name):
+    """The plans of the frames that a function of the CSV module is asked to write."""
+    plans, write = [], getattr(csv, name)
+    monkeypatch.setattr(csv, name, lambda rows, *more: plans.append(plan_of(rows)) or write(rows, *more))
+    return plans
+
+
+def test_a_chunk_merge_shuffles_once_and_sizes_its_files_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "BYTES_PER_FILE", 1000)
+    plans = planned_writes(monkeypatch, "write_records")
+    merge_chunks(local_frame(spark, [(1, n, "x" * 99) for n in range(1000)], CHUNKS), str(tmp_path / "out"))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert max(map(len, contents(tmp_path / "out"))) < 1500
+
+
+def test_a_bulk_merge_does_not_shuffle(spark, tmp_path, monkeypatch):
+    plans = planned_writes(monkeypatch, "write_csv")
+    generate_in_bulk(spark, Blueprint(linked_tables(entry={}), {"entry": 50}), "entry", str(tmp_path), chunk_rows=5)
+    assert [plan.count("Exchange") for plan in plans] == [0, 0]
+
+
+def test_wide_stored_rows_make_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "BYTES_PER_FILE", 10_000)
+    rows, _ = materialize(spark.range(0, 50, 1, 1).selectExpr("id", "repeat('x', 1000) AS note"))
+    csv.write_csv(rows, str(tmp_path / "out"))
+    assert len(contents(tmp_path / "out")) == 5
+
+
 ENTRY = Table.declare(
     "entry", {"id": "int8", "sum": "numeric(4,2)", "at": "timestamp", "note": "varchar(3)", "mark": "bytea"}, ["id"]
 )
@@ -161,6 +191,23 @@ def test_each_record_gets_its_first_fault(spark):
     assert [row[1:] for row in rows_of(screened)] == list(FAULTS.values())
 
 
+def test_records_are_not_parsed_or_shuffled_again_to_refuse_repeated_keys(spark):
+    plan = plan_of(screen_delivery(delivery(spark), ENTRY))
+    assert plan.count("FileScan") == 1 and "Generate" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_repeated_delivery_adds_only_its_new_keys(spark, tmp_path):
+    table, quarantine = StoredTable(spark, tmp_path / "table"), StoredTable(spark, tmp_path / "quarantine")
+
+    def load(*ids):
+        records = [(1, place, f"{key},,,,") for place, key in enumerate(ids, 1)]
+        return load_records(local_frame(spark, records, CHUNKS), ENTRY, table, quarantine)
+
+    assert [load(1, 2), load(1, 2), load(2, 3, 3)] == [2, 0, 1]
+    assert rows_of(table.read().select("id")) == [(1,), (2,), (3,)]
+    assert rows_of(quarantine.read().select("reason")) == [("duplicate_key",)] * 4
+
+
 def test_every_record_is_either_loaded_or_quarantined(spark, tmp_path):
     table, quarantine = StoredTable(spark, tmp_path / "table"), StoredTable(spark, tmp_path / "quarantine")
     assert load_records(delivery(spark), ENTRY, table, quarantine, whole_seconds=True) == 5
