@@ -2,7 +2,7 @@
 
 Each step does for all waiting pieces at once what best-fit-decreasing does for one:
 
-1. Open the new sequences that the waiting pieces are sure to need.
+1. Open the new sequences that are sure to be needed by the pieces over half as long as the longest.
 2. Range-sort the pieces and the gaps of open sequences together, longest first.
 3. Sweep along that order. Each piece takes its successor, the shortest free gap that holds it.
    Where pieces want the same gap, the one of higher rank wins and the others take the next.
@@ -22,6 +22,8 @@ from standin.llm.execution import free_name
 from standin.operators.joins import broadcast_if_small
 from standin.session import checkpointed, local_frame, union_all
 
+ROWS_PER_TASK = 100_000
+
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows that have a ``length`` from 1 to ``max_tokens``.
@@ -54,10 +56,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
         if not waiting.any():
             break
         shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
-        first_new, next_sequence = next_sequence, next_sequence + sequences_needed(waiting, gaps)
-        opened = pieces.sparkSession.range(first_new, next_sequence)
-        state = state.where(F.col("size") >= shortest).union(opened.selectExpr("true", "id", f"{max_tokens}"))
-        step, _ = checkpointed(_settled(_swept(_line_up(state, longest)), max_tokens))
+        longer_half = np.where(np.arange(max_tokens + 1) > longest // 2, waiting, 0)
+        first_new, next_sequence = next_sequence, next_sequence + sequences_needed(longer_half, gaps)
+        opened = pieces.sparkSession.range(first_new, next_sequence).selectExpr("true", "id", f"{max_tokens}")
+        line = _line_up(state.where(F.col("size") >= shortest).union(opened), longest)
+        step = _stored(_settled(_swept(line), max_tokens))
         placed.append(step.where("sequence_id IS NOT NULL").select("id", "sequence_id", "offset"))
         state = step.where("sequence_id IS NULL").select("is_gap", "id", "size")
     return pieces.join(union_all(placed).withColumnRenamed("id", key), key).drop(key)
@@ -83,6 +86,12 @@ def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(0, by_tokens, *by_number))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """A checkpoint of the rows, to be read by no more tasks than they are worth. Late steps have few."""
+    rows, found = checkpointed(rows, rows=F.count("*"))
+    return rows.coalesce(found["rows"] // ROWS_PER_TASK + 2)
+
+
 def _line_up(state: DataFrame, longest: int) -> DataFrame:
     """Pieces and gaps in falling order of size, each with its ``place``, which is consecutive within a ``range``.
 
@@ -95,8 +104,7 @@ def _line_up(state: DataFrame, longest: int) -> DataFrame:
     )
     order = [F.desc("size"), F.desc("is_gap"), F.asc("id")]
     ranked = line.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = ranked.withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    return checkpointed(ranked)[0]
+    return _stored(ranked.withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
 
 
 def _swept(line: DataFrame) -> DataFrame:
