@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from standin.llm.arrays import as_binaries, as_lists, flat_bytes, mixed, run_offsets, run_sums
 from standin.llm.execution import Columns, blocks, bucket_count, map_batches, map_groups
@@ -77,7 +78,9 @@ def repeated_keys(
         answers = _answers(unpacked(group, _ENTRY), buckets)
         return parcels(answers, answers["owner"].copy(), buckets)
 
-    answered = map_groups(map_batches(rows, send, PARCELS), "bucket", answer, PARCELS)
+    # Crowds depend on which rows a task sees together, and a task that is run again must send the same parcels.
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    answered = map_groups(map_batches(in_fixed_order, send, PARCELS), "bucket", answer, PARCELS)
     schema = "owner long, tags array<int>, primaries array<int>, secondaries array<int>"
     return map_groups(answered, "bucket", _by_owner, schema)
 

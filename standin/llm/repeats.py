@@ -91,7 +91,7 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     def sort_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sorter = _RunSorter(window, hot_seeds.value, ranges_count)
         for block in blocks(batches):
-            yield from sorter.add(block.filter(block["tags"].is_valid()))
+            yield from sorter.add(block)
         yield from sorter.flush()
 
     def merge_range(runs: pa.Table) -> Columns:
@@ -99,7 +99,9 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         return parcels(spans, spans["owner"].copy(), ranges_count)
 
     repeated = repeated_keys(rows.select("owner", "text"), seeds_of, expected_anchors).select("owner", "tags")
-    runs = map_batches(rows.join(repeated.hint("shuffle_hash"), "owner", "left"), sort_locally, _RUNS)
+    # Runs depend on which rows a task sees together, and a task that is run again must send the same runs.
+    candidates = rows.join(repeated.hint("shuffle_hash"), "owner").sortWithinPartitions("owner", "rank")
+    runs = map_batches(candidates, sort_locally, _RUNS)
     spans = map_groups(map_groups(runs, "range", merge_range, PARCELS), "bucket", _spans_by_document, _SPANS)
     spans = spans.withColumnRenamed("owner", "span_owner").hint("shuffle_hash")
     # As an equality, the rank would become a part of the join key.
