@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,9 +59,10 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], entry_count:
         return rows.join(F.broadcast(entries), on, "left")
 
     keys = [F.col(quoted(name)) for name in on]
-    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
-    commonest = uses.where(F.col("_uses") > HOT_KEY_ROWS).orderBy(F.desc("_uses"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(commonest.select(*(key.alias(f"_hot_{place}") for place, key in enumerate(keys))))
-    is_hot = [key.eqNullSafe(F.col(f"_hot_{place}")) for place, key in enumerate(keys)]
+    aliases = [f"hot_{uuid.uuid4().hex}" for _ in on]
+    uses = rows.groupBy(*keys).count().toDF(*aliases, "uses")
+    commonest = uses.where(F.col("uses") > HOT_KEY_ROWS).orderBy(F.desc("uses"), *aliases).limit(HOT_KEYS)
+    hot = F.broadcast(commonest.drop("uses"))
+    is_hot = [key.eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
     in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(entries.join(hot, is_hot, "left_semi")), on, "left")
     return in_place.unionByName(rows.join(hot, is_hot, "left_anti").join(entries, on, "left"))
