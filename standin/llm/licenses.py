@@ -118,11 +118,13 @@ def _matching_blocks(uses: DataFrame, templates: list[tuple[str, list[int]]], mi
         .join(table(list(least_needed.items()), "stride int, least_needed int"), "stride")
         .where("size(ranks) >= least_needed")
     )
+    # Prefix filter, then the length and positional filters in one: enough tokens must be left from this one on.
     candidates = (
         blocks.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - least_needed + 1)) AS (position, rank)")
         .join(table(prefixes, "stride int, rank int, template int, needed int"), ["stride", "rank"])
         .where("size(ranks) - position >= needed")
     )
+    # A pair can meet on several tokens, and counts only at the first that the two have in common.
     return (
         candidates.join(table(sets, "template int, label string, wanted array<int>"), "template")
         .withColumn("common", F.array_intersect("ranks", "wanted"))
