@@ -37,7 +37,7 @@ _ROWS_BEFORE = f"(monotonically_increasing_id() & {2**33 - 1})"
 def _records_per_file(rows: DataFrame) -> int:
     """How many records fill ``BYTES_PER_FILE``, judged by the first ones. Only stored text can be of any width."""
     texts = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    if not texts or not rows.inputFiles():
+    if not texts or not rows.select(texts[0]).inputFiles():
         return RECORDS_PER_FILE
     widths = rows.select(*map(F.octet_length, texts)).take(_WIDTH_SAMPLE)
     total = sum(width or 0 for row in widths for width in row)
