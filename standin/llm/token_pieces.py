@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -10,16 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from standin.llm.arrays import as_binaries, as_lists, flat_lists, offsets_of, owners_of, ranges
+from standin.llm.arrays import as_binaries, as_lists, flat_bytes, flat_lists, offsets_of, owners_of, ranges
 from standin.llm.execution import Columns, blocks, map_batches, texts_of
-from standin.llm.words import Words
+from standin.llm.words import Words, is_among
 
 REMEMBERED_BYTES = 48 * 2**20
 
-_BLOCK_BYTES = 2**22
-_TEXTS_PER_CALL = 2000
+_BLOCK_BYTES = 2**23
+_WORDS_PER_CALL = 16
+_MARKS = "!#$%&)*,.:;?"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -60,6 +62,7 @@ class Encoder:
 
     If it drops white space, a text's ids are those of its words. Each distinct word is then encoded
     once, and a worker remembers up to ``REMEMBERED_BYTES`` of words and their ids between tasks.
+    If it also ends a word at a punctuation mark, the mark counts as a word, and far fewer are distinct.
     """
 
     def __init__(self, definition: str):
@@ -67,43 +70,62 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _setup(self) -> tuple[Tokenizer, bool, bool]:
+        """The tokenizer, whether it drops white space, and whether it also ends a word at a mark."""
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
 
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        probe = " One two,\t\tthree\n'4'\r\v\f five.  "
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        is_same = self._each([probe]).flatten() == self._each(probe.split()).flatten()
-        return is_same and all(token.split() == [token] for token in added)
-
-    def _each(self, texts: list[str]) -> pa.Array:
-        """The ids of each text, from the library."""
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], False, False)
-        ]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), int)))
+        def is_divisible(parts: list[str], joint: str) -> bool:
+            return _encoded(tokenizer, parts).flatten() == _encoded(tokenizer, [joint.join(parts)]).flatten()
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join(["One", "'4'", *added, *(f"two{mark} T{mark}{mark}s" for mark in _MARKS)])
+        by_word = all(is_divisible(probe.split(), space * times) for space in string.whitespace for times in (1, 2))
+        by_mark = by_word and is_divisible(_cut_before_marks(pa.array([probe]))[0].to_pylist(), "")
+        if by_word:
+            # With the space as a token of its own, one call encodes many words and shows where each ends.
+            tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+        return tokenizer, by_word, by_mark
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
-        if not self._drops_white_space:
-            return flat_lists(self._each(texts.to_pylist()))
+        tokenizer, by_word, by_mark = self._setup
+        if not by_word:
+            return flat_lists(_encoded(tokenizer, texts.to_pylist()))
+        parts, firsts = _cut_before_marks(texts) if by_mark else (texts, slice(None))
+        words = Words.of(parts)
+        ids, offsets = flat_lists(self._ids_of(words.vocabulary).take(words.ids))
+        return ids, offsets[words.offsets[firsts]]
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, from memory where possible."""
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             # Common words are met early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-
-        words = Words.of(texts)
-        known = pc.index_in(self._words, words.vocabulary)
-        places = np.full(len(words.vocabulary), -1)
+        known, places = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1)
         places[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid())
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.vocabulary.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._each(words.spellings.take(new).to_pandas().tolist())])
-        ids, offsets = flat_lists(self._ids.take(places).take(words.ids))
-        return ids, offsets[words.offsets]
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        tokenizer, spellings = self._setup[0], new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [" ".join(spellings[n : n + _WORDS_PER_CALL]) + " " for n in range(0, len(new), _WORDS_PER_CALL)]
+        ids, _ = flat_lists(_encoded(tokenizer, calls))
+        is_space = ids == tokenizer.token_to_id(" ")
+        new_ids = as_lists(ids[~is_space], np.append(0, np.flatnonzero(is_space) - np.arange(len(new))))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places)
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    """The ids of each text. The library gets one at a time, which keeps it to the task's own core."""
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), int)))
+
+
+def _cut_before_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever a mark follows an ASCII letter, and the offsets of the texts among the parts."""
+    data, bounds = flat_bytes(texts)
+    is_cut = is_among(data, string.ascii_letters.encode())[:-1] & is_among(data, _MARKS.encode())[1:]
+    cuts = np.sort(np.append(bounds, np.flatnonzero(is_cut) + 1))
+    return as_binaries(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)

@@ -4,16 +4,18 @@ import bisect
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from standin.llm import jobs
-from standin.llm.packing import pack_pieces, packed_sequences
+from standin.llm.packing import pack_pieces, packed_sequences, sequences_needed
 from standin.llm.token_counts import tokenizer_file
-from standin.llm.token_pieces import token_pieces
+from standin.llm.token_pieces import Encoder, token_pieces
 from standin.session import local_frame
 from tests.llm.corpus import assert_rows, frame, odd_rows, stored_rows
 
@@ -53,6 +55,18 @@ def test_pieces_of_odd_rows_and_of_texts_on_the_limit(spark, name):
     assert_rows(token_pieces(frame(spark, rows), tokenizer_file(name), 64), library_pieces(rows, name, 64))
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr("standin.llm.token_pieces.REMEMBERED_BYTES", 20_000)
+    path, chance = tokenizer_file(jobs.PACKING_TOKENIZER), random.Random(1)
+    encoder, tokenizer = Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    fragments = [*"''stlEΣİ  \n\v\u00a0\x1c\x85é漢1!.,)=<\u0301\u0338", "re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for _ in range(20):
+        texts = ["".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(300)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 @pytest.mark.parametrize(
     "lengths",
     [
@@ -71,6 +85,14 @@ def test_packing_is_gapless_and_as_tight_as_sequential_best_fit(spark, lengths):
     assert_well_packed(rows, 100)
 
 
+def test_no_sequence_is_opened_that_is_not_needed():
+    def needed(lengths, gaps=()):
+        return sequences_needed(*(np.bincount(np.array(sizes, int), minlength=101) for sizes in (lengths, gaps)))
+
+    assert [needed([51] * 3), needed([34] * 5), needed([50, 30, 20]), needed([60, 41])] == [3, 3, 1, 2]
+    assert [needed([40, 40], [80]), needed([40, 40], [79]), needed([40], [39] * 9)] == [0, 1, 1]
+
+
 def test_a_piece_takes_the_tightest_gap_and_the_longer_of_two_rivals_wins(spark):
     packed = pack_pieces(pieces_of(spark, [55, 60, 70, 29, 28]), 100)
     contents = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("length"))).drop("sequence_id")
