@@ -55,7 +55,6 @@ FORMAT_RULES = (
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
-_SECRET_FIELDS = ("kind", "start", "end")
 _SCAN_BLOCK = 256
 
 
@@ -107,12 +106,12 @@ def _with_secrets(docs: DataFrame, rules: Sequence[SecretRule], postings: DataFr
     rows = look_up(docs.withColumn(key, F.xxhash64(whole_text())), candidates.toDF(key, passed), [key], found["rows"])
 
     def verified(text: Column) -> Column:
-        spans = [
-            F.when(F.lit(query == ANY_TEXT) | F.col(passed)[number], _spans(text, rule, number))
+        by_rule = [
+            F.when(F.lit(query == ANY_TEXT) | F.col(passed)[number], _matches(text, rule, number))
             for number, (rule, query) in enumerate(zip(rules, queries))
         ]
-        in_order = F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
-        return F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in _SECRET_FIELDS)))
+        in_order = F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*by_rule)), _spans)))
+        return F.transform(in_order, lambda span: _struct(kind=span["kind"], start=span["start"], end=span["end"]))
 
     return rows.withColumn(secrets, _bound(whole_text(), verified)).drop(key, passed), secrets
 
@@ -129,25 +128,30 @@ def _candidates(postings: DataFrame, queries: Sequence[Query]) -> DataFrame:
     return texts.select("text_hash", F.array(*passed).alias("passed")).where(F.array_contains("passed", True))
 
 
-def _spans(text: Column, rule: SecretRule, number: int) -> Column:
-    """The rule's spans, or null. Their places follow from the lengths of the matches and of the text between them."""
+def _matches(text: Column, rule: SecretRule, number: int) -> Column:
+    """The rule with its ``matches``, each with the text ``before`` it; null if there are none."""
     matches = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("whole"),
         F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("value"),
         F.split(text, rule.pattern).alias("before"),
     )
+    found = _struct(rule=F.lit(number), kind=F.lit(rule.kind), min_length=F.lit(rule.min_length), matches=matches)
+    return F.when(text.rlike(rule.pattern), found)
+
+
+def _spans(found: Column) -> Column:
+    """The spans of one rule's matches. Their places follow from their lengths and those of the text between them."""
 
     def span(match: Column, end: Column) -> Column:
-        start = end - F.length(match["whole"])
-        fields = {"start": start, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
-        is_long_enough = F.length(match["value"]) >= rule.min_length
-        return F.when(is_long_enough, F.struct(*(value.alias(name) for name, value in fields.items())))
+        placed = _struct(start=end - F.length(match["whole"]), rule=found["rule"], end=end, kind=found["kind"])
+        return F.when(F.length(match["value"]) >= found["min_length"], placed)
+
+    steps = F.transform(found["matches"], lambda match: F.length(match["before"]) + F.length(match["whole"]))
+    return F.array_compact(F.zip_with(found["matches"], _running(steps, add), span))
 
-    def placed(found: Column) -> Column:
-        steps = F.transform(found, lambda match: F.length(match["before"]) + F.length(match["whole"]))
-        return F.array_compact(F.zip_with(found, _running(steps, add), span))
 
-    return F.when(text.rlike(rule.pattern), _bound(matches, placed))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _between(characters: Column, secrets: Column) -> Column:
