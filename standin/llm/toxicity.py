@@ -8,9 +8,10 @@ trained together. A misspelling that training never saw shares n-grams, and so v
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,13 +62,12 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        shares, subwords = _bags(texts, self.settings)
-        return self.probabilities(shares, subwords.restricted(self.buckets))[1]
+        return self.probabilities(_bags(texts, self.settings, pd.Index(self.buckets)))[1]
 
-    def probabilities(self, shares: SparseRows, subwords: SparseRows) -> np.ndarray:
-        """The softmax, with a row per label, for texts by words and words by the model's buckets."""
+    def probabilities(self, bags: SparseRows) -> np.ndarray:
+        """The softmax, with a row per label, for the shares that the model's buckets have in some texts."""
         # Averaging and the output layer are both linear, so embeddings can be projected before they are averaged.
-        logits = self.bias + [shares.times(subwords.times(row)) for row in self.output @ self.embeddings]
+        logits = self.bias + [bags.times(row) for row in self.output @ self.embeddings]
         odds = np.exp(logits - logits.max(axis=0))
         return odds / odds.sum(axis=0)
 
@@ -111,19 +111,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_score(docs.sparkSession, model) < threshold)
 
 
-def _bags(texts: pa.Array, settings: SubwordSettings) -> tuple[SparseRows, SparseRows]:
-    """Texts by distinct words, and those words by hash buckets. Their product averages a text's subwords."""
+def _bags(texts: pa.Array, settings: SubwordSettings, buckets: pd.Index | None = None) -> SparseRows:
+    """A row per text, with an entry for each subword of each distinct word: its share of all the text's subwords.
+
+    Columns are hash buckets, or if ``buckets`` are given, places among those.
+    """
     words = Words.of(texts)
     plain = pc.dictionary_encode(pc.ascii_trim(pc.utf8_lower(words.spellings), string.punctuation))
     ids, spellings = plain.indices.to_numpy()[words.ids], plain.dictionary
     starts = range(0, max(1, len(spellings)), _WORDS_AT_ONCE)
-    subwords = SparseRows.stacked([_subwords(spellings.slice(start, _WORDS_AT_ONCE), settings) for start in starts])
+    parts = (_subwords(spellings.slice(start, _WORDS_AT_ONCE), settings) for start in starts)
+    subwords = SparseRows.stacked([part if buckets is None else part.restricted(buckets) for part in parts])
 
-    totals = np.bincount(words.owners, np.diff(subwords.offsets)[ids], len(texts))
+    totals = np.bincount(words.owners, _subword_counts(spellings, settings)[ids], len(texts))
     uses = pair_ids(words.owners, ids)
     firsts = first_places(uses)
-    owners = words.owners[firsts]
-    return SparseRows.of_entries(len(texts), owners, ids[firsts], np.bincount(uses) / totals[owners]), subwords
+    owners, ids = words.owners[firsts], ids[firsts]
+    sizes = np.diff(subwords.offsets)[ids]
+    return SparseRows(
+        offsets=offsets_of(sizes)[np.searchsorted(firsts, words.offsets)],
+        columns=subwords.columns[ranges(subwords.offsets[ids], sizes)],
+        values=np.repeat((np.bincount(uses) / totals[owners]).astype(np.float32), sizes),
+    )
+
+
+def _subword_counts(spellings: pa.Array, settings: SubwordSettings) -> np.ndarray:
+    marked_lengths = pc.utf8_length(spellings).to_numpy() + 2
+    return 1 + sum(np.maximum(marked_lengths - length + 1, 0) for length in settings.ngram_lengths)
 
 
 def _subwords(spellings: pa.Array, settings: SubwordSettings) -> SparseRows:
@@ -146,27 +160,28 @@ def _subwords(spellings: pa.Array, settings: SubwordSettings) -> SparseRows:
 
     is_subword = np.column_stack([*(remaining >= length for length in settings.ngram_lengths), places == 0])
     buckets = (hashes[is_subword] >> np.uint64(64 - settings.bucket_bits)).astype(np.int32)
-    counts = 1 + sum(np.maximum(lengths - length + 1, 0) for length in settings.ngram_lengths)
-    return SparseRows(offsets_of(counts), buckets, np.ones(len(buckets), np.int8))
+    return SparseRows(offsets_of(_subword_counts(spellings, settings)), buckets, np.ones(len(buckets), np.int8))
 
 
-def _log_ratios(shares: SparseRows, subwords: SparseRows, targets: np.ndarray, width: int) -> np.ndarray:
+def _log_ratios(sample: pa.Table, settings: SubwordSettings) -> np.ndarray:
     """For each bucket, the smoothed log-ratio of its frequency among the distinct words of toxic and other texts."""
-    present = replace(shares, values=np.ones_like(shares.values))
-    by_word = (present.transposed_times(members, len(subwords.offsets) - 1) for members in targets)
-    uses = np.array([subwords.transposed_times(counts, width) for counts in by_word])
+    uses = np.zeros((2, 1 << settings.bucket_bits), np.float32)
+    for block in blocks(sample.to_batches()):
+        bags = _bags(block["text"], settings)
+        for label, own in zip(block["label"].to_pylist(), np.split(bags.columns, bags.offsets[1:])):
+            np.add.at(uses[label], own, np.float32(1))
     totals = np.maximum(uses.sum(axis=1, keepdims=True), 1)
-    others, toxic = uses * (totals.min() / totals) + _PRIOR_USES
-    return np.log(toxic / others)
+    uses *= totals.min() / totals
+    uses += _PRIOR_USES
+    return np.log(uses[1] / uses[0])
 
 
 def _train(sample: pa.Table, settings: SubwordSettings) -> ToxicityModel:
     labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
     targets = np.array([labels == 0, labels == 1])
-    shares, subwords = _bags(sample["text"].combine_chunks(), settings)
     # A few words decide a text, and all others could be learned by heart. So an embedding moves at a pace that grows
     # with its subword's evidence (after Wang and Manning, 2012), and stays zero without any.
-    evidence = _log_ratios(shares, subwords, targets, 1 << settings.bucket_bits) - np.log(settings.min_ratio)
+    evidence = _log_ratios(sample, settings) - np.log(settings.min_ratio)
     buckets = np.flatnonzero(evidence > 0)
     output = np.random.default_rng(settings.seed).normal(size=(2, settings.dimensions))
     bias = np.log(targets.sum(axis=1, keepdims=True) + [[0.5], [0.1]])
@@ -174,14 +189,13 @@ def _train(sample: pa.Table, settings: SubwordSettings) -> ToxicityModel:
     if not len(buckets):
         return model
 
-    subwords, telling_words = subwords.restricted(buckets).without_empty_rows()
-    shares = shares.restricted(telling_words)
+    index = pd.Index(buckets)
+    bags = SparseRows.stacked([_bags(block["text"], settings, index) for block in blocks(sample.to_batches())])
     tune_embeddings = Adam(model.embeddings, settings.rate * evidence[buckets] / evidence.max())
     tune_output, tune_bias = Adam(output, settings.rate), Adam(bias, settings.rate)
     for _ in range(settings.epochs):
-        errors = (model.probabilities(shares, subwords) - targets) * weights / weights.sum()
-        by_word = (shares.transposed_times(row, len(telling_words)) for row in errors)
-        by_bucket = np.array([subwords.transposed_times(row, len(buckets)) for row in by_word])
+        errors = (model.probabilities(bags) - targets) * weights / weights.sum()
+        by_bucket = np.array([bags.transposed_times(row, len(buckets)) for row in errors])
         output_gradient = by_bucket @ model.embeddings.T
         tune_embeddings.step(output.T @ by_bucket)
         tune_output.step(output_gradient)

@@ -76,17 +76,12 @@ class SparseRows:
         counts, columns, values = zip(*((np.diff(part.offsets), part.columns, part.values) for part in parts))
         return cls(offsets_of(np.concatenate(counts)), np.concatenate(columns), np.concatenate(values))
 
-    def restricted(self, columns: np.ndarray) -> SparseRows:
+    def restricted(self, columns: pd.Index) -> SparseRows:
         """The matrix of only these distinct columns, in their order."""
-        places = pd.Index(columns.astype(self.columns.dtype)).get_indexer(self.columns)
+        places = columns.get_indexer(self.columns)
         kept = np.flatnonzero(places >= 0)
         return SparseRows(np.searchsorted(kept, self.offsets), places[kept], self.values[kept])
 
-    def without_empty_rows(self) -> tuple[SparseRows, np.ndarray]:
-        """The matrix of the rows that have entries, and which rows those are."""
-        rows = np.flatnonzero(np.diff(self.offsets))
-        return SparseRows(np.append(0, self.offsets[rows + 1]), self.columns, self.values), rows
-
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product with a vector that has an element per column."""
         return run_sums(vector.take(self.columns) * self.values, self.offsets)
