@@ -12,7 +12,7 @@ from standin.functions.sql import quoted
 from standin.model.catalog import ForeignKey
 from standin.operators.summaries import ALL_KINDS, summarize
 from standin.session import checkpointed, union_all
-from standin.sources.tables import StoredTable
+from standin.sources.tables import Staged, StoredTable
 from standin.workflows.updates import upsert
 
 _TALLIES = ("row_count", "surplus_rows", "null_rows", "orphan_rows")
@@ -34,18 +34,18 @@ def watch_drift(
     ``counts`` holds a count per day and value, and tags its loads with the batch, so one that is
     repeated after a crash counts once. No row is too late.
     """
-    day = F.unix_date("event_day")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(counts, batch_id)
         rows = batch.selectExpr(f"to_date({quoted(time)}) AS event_day", f"{quoted(column)} AS category")
         added, _ = checkpointed(_totals(rows.where("event_day IS NOT NULL").withColumn("frequency", F.lit(1))))
         if not counts.has_seen(tag):
-            near = counts.paths_near(added, "event_day", day)
+            near = counts.paths_near(added, "event_day", F.col("event_day"))
             merged = _totals(added.unionByName(counts.read(near))) if near else added
-            counts.swap(near, counts.stage_parts(merged.hint("rebalance", "event_day"), "event_day", day), tag)
+            counts.swap(near, _stage_days(counts, merged, "event_day"), tag)
+        changed_days, _ = checkpointed(counts.read(counts.paths(tag)))
         # A day's row count only grows, so it can serve as the version of the day's result.
-        upsert(report, daily_drift(counts.read(counts.paths(tag)), baseline), ["event_day"], ["row_count"])
+        upsert(report, daily_drift(changed_days, baseline), ["event_day"], ["row_count"])
 
     return stream.writeStream.foreachBatch(update)
 
@@ -54,6 +54,13 @@ def _totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("event_day", "category").agg(F.sum("frequency").alias("frequency"))
 
 
+def _stage_days(table: StoredTable, rows: DataFrame, day: str) -> list[Staged]:
+    """Stage a load per day. Ranges give many small days few files, and one large day many tasks."""
+    salt = F.xxhash64(*map(quoted, rows.columns))
+    spread = rows.repartitionByRange(table.spark.sparkContext.defaultParallelism, day, salt)
+    return table.stage_parts(spread, day, F.unix_date(day))
+
+
 def _batch_tag(table: StoredTable, batch_id: int) -> str:
     """The query's id lasts as long as its checkpoint, so a new stream's batches are not taken for repeats."""
     return f"{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
@@ -108,15 +115,15 @@ def tally_violations(
         return rows.selectExpr("load_day", *(f"bigint({amounts.get(name, 0)}) AS {name}" for name in _TALLIES))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag, day = _batch_tag(tally, batch_id), F.unix_date("load_day")
+        tag = _batch_tag(tally, batch_id)
         if tally.has_seen(tag):
             return
         rows = batch.withColumn("load_day", F.to_date(quoted(arrived)))
         if not seen.has_seen(tag):
             fresh = rows.select("load_day", *keys).distinct()
-            if near := seen.paths_near(rows, "load_day", day):
+            if near := seen.paths_near(rows, "load_day", F.col("load_day")):
                 fresh = fresh.join(seen.read(near), ["load_day", *key], "left_anti")
-            seen.swap([], seen.stage_parts(fresh.hint("rebalance", "load_day"), "load_day", day), tag)
+            seen.swap([], _stage_days(seen, fresh, "load_day"), tag)
         # Counting first leaves a hot parent one row per day in the join.
         links = rows.dropna(subset=link_columns).groupBy("load_day", *link_columns).agg(F.expr("count(*) AS _rows"))
         changes = [
