@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -22,6 +24,9 @@ from standin.sources.files import Folder
 # Small blocks keep their arrays in the processor's cache. Large ones suit work with a high cost per block or word.
 BLOCK_BYTES = 2**17
 LARGE_BLOCK_BYTES = 2**21
+ARROW_BATCH_BYTES = 5 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -55,8 +60,13 @@ def bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> int
 
 
 @functools.cache
-def ship_package(spark: SparkSession) -> None:
-    """Send this library to the session's Python workers, so that executors need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the session's Python workers, and bound their batches unless the user has.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, and Spark's own bound is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     package, archive = Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
         return
@@ -79,6 +89,14 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
             start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back, since a worker outlives its task. From then on Arrow and numpy share one heap."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], layout)
@@ -88,9 +106,14 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of ``schema`` by name."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     as_batch = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, work(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_blocks(
@@ -107,6 +130,6 @@ def map_blocks(
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each key. The caller sees to it that groups have a bounded size."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     as_batch = _batch_maker(schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(as_batch(work(group))), schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.llm.arrays import GOLDEN, first_places, offsets_of, pair_ids, ranges
-from standin.llm.execution import LARGE_BLOCK_BYTES, blocks, ship_package, texts_of, whole_text
+from standin.llm.execution import LARGE_BLOCK_BYTES, blocks, prepare_workers, release_memory, texts_of, whole_text
 from standin.llm.training import Adam, SampleBound, SparseRows, labelled_sample
 from standin.llm.words import Words
 
@@ -86,13 +86,15 @@ def fit_toxicity(
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
     """The score, from 0 to 1, of a row's whole ``text``. The model is broadcast; its settings bound its size."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = blocks([pa.record_batch({"text": texts})], LARGE_BLOCK_BYTES)
-        return pa.array(np.concatenate([[], *(shared.value.scores(part["text"]) for part in parts)]))
+        scores = np.concatenate([[], *(shared.value.scores(part["text"]) for part in parts)])
+        release_memory()
+        return pa.array(scores)
 
     return score(whole_text())
 
