@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -15,11 +16,11 @@ from tokenizers import AddedToken, Tokenizer
 
 from standin.llm.arrays import as_binaries, as_lists, flat_bytes, flat_lists, offsets_of, owners_of, ranges
 from standin.llm.execution import Columns, blocks, map_batches, texts_of
-from standin.llm.words import Words, is_among
+from standin.llm.words import is_among, split_words
 
 REMEMBERED_BYTES = 48 * 2**20
 
-_BLOCK_BYTES = 2**23
+_LOOK_UP_BYTES = 2**23
 _WORDS_PER_CALL = 16
 _MARKS = "!#$%&)*,.:;?"
 
@@ -39,22 +40,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
-    def pieces(block: pa.RecordBatch) -> Columns:
-        ids, bounds = encoder.value.encode(block["text"])
-        ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
-        counts = -(-sizes // max_tokens)
-        owners, numbers = owners_of(counts), ranges(0, counts)
-        lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
-        return {
-            "doc_id": block["doc_id"].take(owners),
-            "piece": numbers,
-            "start": numbers * max_tokens,
-            "length": lengths,
-            "ids": as_binaries(ids, offsets_of(lengths)),
-        }
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, ids, bounds in chain.from_iterable(map(encoder.value.encode, blocks(batches, _LOOK_UP_BYTES))):
+            ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+            counts = -(-sizes // max_tokens)
+            owners, numbers = owners_of(counts), ranges(0, counts)
+            lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
+            yield {
+                "doc_id": block["doc_id"].take(owners),
+                "piece": numbers,
+                "start": numbers * max_tokens,
+                "length": lengths,
+                "ids": as_binaries(ids, offsets_of(lengths)),
+            }
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(texts_of(docs), lambda batches: map(pieces, blocks(batches, _BLOCK_BYTES)), schema)
+    return map_batches(texts_of(docs), pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Encoder:
@@ -88,15 +88,22 @@ class Encoder:
             tokenizer.add_tokens([AddedToken(" ", normalized=False)])
         return tokenizer, by_word, by_mark
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets of the texts among them."""
+    def encode(self, rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Each small block of the rows, with the ids of its texts and the offsets of the texts among them.
+
+        The words of all blocks are looked up together, since that takes a pass over the remembered ones.
+        """
         tokenizer, by_word, by_mark = self._setup
-        if not by_word:
-            return flat_lists(_encoded(tokenizer, texts.to_pylist()))
-        parts, firsts = _cut_before_marks(texts) if by_mark else (texts, slice(None))
-        words = Words.of(parts)
-        ids, offsets = flat_lists(self._ids_of(words.vocabulary).take(words.ids))
-        return ids, offsets[words.offsets[firsts]]
+        small = list(blocks([rows]))
+        if not by_word or not small:
+            yield from ((block, *flat_lists(_encoded(tokenizer, block["text"].to_pylist()))) for block in small)
+            return
+        vocabulary, uses, firsts = _numbered_words([block["text"] for block in small], by_mark)
+        ids_by_word = self._ids_of(vocabulary)
+        for block, own in zip(small, firsts):
+            ids, offsets = flat_lists(ids_by_word.take(uses[: own[-1]]))
+            yield block, ids, offsets[own]
+            uses = uses[own[-1] :]
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, from memory where possible."""
@@ -123,6 +130,18 @@ def _encoded(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
     return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), int)))
 
 
+def _numbered_words(groups: list[pa.Array], by_mark: bool) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+    """The distinct words of groups of texts, each word's place among them, and the offsets of each group's texts."""
+    words, offsets = [], []
+    for texts in groups:
+        parts, firsts = _cut_before_marks(texts) if by_mark else (texts, slice(None))
+        own, bounds = split_words(parts)
+        words.append(own)
+        offsets.append(bounds[firsts])
+    encoded = pc.dictionary_encode(pa.concat_arrays(words))
+    return encoded.dictionary, encoded.indices.to_numpy(), offsets
+
+
 def _cut_before_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut wherever a mark follows an ASCII letter, and the offsets of the texts among the parts."""
     data, bounds = flat_bytes(texts)

@@ -21,6 +21,18 @@ def is_among(data: np.ndarray | bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(bytes(data).translate(bytes(code in members for code in range(256))), bool)
 
 
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as bytes, in order, and the offsets of the texts among them."""
+    data, bounds = flat_bytes(texts)
+    raw = data.tobytes()
+    is_gap = is_among(raw, separators)
+    after_gap, before_gap = np.append(True, is_gap), np.append(is_gap, True)
+    after_gap[bounds] = before_gap[bounds] = True
+    starts, ends = np.flatnonzero(after_gap[:-1] > is_gap), np.flatnonzero(before_gap[1:] > is_gap) + 1
+    letters = np.frombuffer(raw.translate(None, separators), np.uint8)
+    return as_binaries(letters, offsets_of(ends - starts)), np.searchsorted(starts, bounds)
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts, in order. Text ``n`` has the words ``offsets[n]`` to ``offsets[n + 1]``.
@@ -37,15 +49,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
         """The maximal runs of characters other than the ASCII ``separators``."""
-        data, bounds = flat_bytes(texts)
-        raw = data.tobytes()
-        is_gap = is_among(raw, separators)
-        after_gap, before_gap = np.append(True, is_gap), np.append(is_gap, True)
-        after_gap[bounds] = before_gap[bounds] = True
-        starts, ends = np.flatnonzero(after_gap[:-1] > is_gap), np.flatnonzero(before_gap[1:] > is_gap) + 1
-        letters = np.frombuffer(raw.translate(None, separators), np.uint8)
-        encoded = pc.dictionary_encode(as_binaries(letters, offsets_of(ends - starts)))
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds))
+        words, offsets = split_words(texts, separators)
+        encoded = pc.dictionary_encode(words)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
     @property
     def spellings(self) -> pa.Array:

@@ -17,7 +17,7 @@ from standin.llm.packing import pack_pieces, packed_sequences, sequences_needed
 from standin.llm.token_counts import tokenizer_file
 from standin.llm.token_pieces import Encoder, token_pieces
 from standin.session import local_frame
-from tests.llm.corpus import assert_rows, frame, odd_rows, stored_rows
+from tests.llm.corpus import assert_rows, frame, odd_rows, prose, stored_rows
 
 
 def library_pieces(rows, name, capacity):
@@ -62,11 +62,20 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
     fragments = [*"''stlEΣİ  \n\v\u00a0\x1c\x85é漢1!.,)=<\u0301\u0338", "re", "<|endoftext|>", "<|ENDOFTEXT|>"]
     for _ in range(20):
         texts = ["".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(300)]
-        ids, offsets = encoder.encode(pa.array(texts))
+        [(_, ids, offsets)] = encoder.encode(pa.record_batch({"text": texts}))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("texts", [[], [""], [prose(1, 30_000), " " * 200_000, "", prose(2, 30_000), "the end."]])
+def test_blocks_with_and_without_words_are_looked_up_together(texts):
+    path = tokenizer_file(jobs.PACKING_TOKENIZER)
+    encoder, tokenizer = Encoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    blocks = encoder.encode(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    found = [own.tolist() for _, ids, offsets in blocks for own in np.split(ids, offsets[1:-1])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize(
     "lengths",
     [
