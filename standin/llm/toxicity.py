@@ -37,6 +37,8 @@ class SubwordSettings:
         epochs: Passes over the sample, each one step of Adam.
         rate: The size of a step.
         min_ratio: Only a subword that is this much commoner in toxic texts than in others gets an embedding.
+        label_noise: The share of toxic labels that are taken to be wrong. A toxic text is taken to be as likely to
+            have a wrong label as a clean one.
         sample: The bound on the labelled rows that are fitted.
     """
 
@@ -46,6 +48,7 @@ class SubwordSettings:
     epochs: int = 200
     rate: float = 0.3
     min_ratio: float = 2.7
+    label_noise: float = 0.1
     seed: int = 42
     sample: SampleBound = SampleBound()
 
@@ -195,8 +198,13 @@ def _train(sample: pa.Table, settings: SubwordSettings) -> ToxicityModel:
     bags = SparseRows.stacked([_bags(block["text"], settings, index) for block in blocks(sample.to_batches())])
     tune_embeddings = Adam(model.embeddings, settings.rate * evidence[buckets] / evidence.max())
     tune_output, tune_bias = Adam(output, settings.rate), Adam(bias, settings.rate)
+    # The chance of each row's label if its text is clean, and if it is toxic (after Patrini et al., 2017).
+    right, wrong = targets @ weights * [1, settings.label_noise]
+    likelihoods = np.where(targets, right, wrong) / (right + wrong)
     for _ in range(settings.epochs):
-        errors = (model.probabilities(bags) - targets) * weights / weights.sum()
+        chances = model.probabilities(bags)
+        beliefs = likelihoods * np.maximum(chances, np.finfo(float).tiny)
+        errors = (chances - beliefs / beliefs.sum(axis=0)) * weights / weights.sum()
         by_bucket = np.array([bags.transposed_times(row, len(buckets)) for row in errors])
         output_gradient = by_bucket @ model.embeddings.T
         tune_embeddings.step(output.T @ by_bucket)

@@ -38,6 +38,15 @@ def test_unseen_misspellings_score_as_toxic(insult_model):
     assert insult_model.scores(pa.array([f"{text} Blockheadd! nincomp00p sc0undrel" for text in clean])).min() > 0.5
 
 
+def test_wrong_toxic_labels_do_not_raise_the_scores_of_clean_texts(spark):
+    rows = [(n, " ".join([prose(n, 60), *INSULTS[n % 20 :][:1]])) for n in range(400)]
+    labels = [(n, int(n % 20 < len(INSULTS) or n % 40 == 9)) for n in range(400)]
+    model = fit_toxicity(frame(spark, rows), marks(spark, labels), "mark")
+    clean = [prose(f"new {n}", 60) for n in range(200)]
+    assert model.scores(pa.array(clean)).mean() < 0.01
+    assert model.scores(pa.array([f"{text} numbskull" for text in clean])).min() > 0.5
+
+
 def test_toxic_rows_go_even_if_only_their_end_is_toxic(spark, insult_model):
     toxic = [(7, "you scoundrel"), (None, f"{prose(1, 20_000)} {'numbskull ' * 700}")]
     assert_rows(drop_toxic(frame(spark, odd_rows() + toxic), insult_model), frame(spark, odd_rows()).collect())
