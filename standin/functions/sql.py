@@ -35,6 +35,11 @@ def literal(value: str | bool | int | float | Decimal | date) -> str:
     return f"{value}L" if isinstance(value, int) else f"{value!r}D"
 
 
+def long_array(numbers: Iterable[int]) -> str:
+    """A constant array of one or more bigints. As one text it parses quickly however long it is."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<BIGINT>)"
+
+
 def type_name(data_type: T.DataType) -> str:
     """The type's name, spelled so that ``spark.sql.timestampType`` cannot change its meaning."""
     return "timestamp_ltz" if isinstance(data_type, T.TimestampType) else data_type.simpleString()
