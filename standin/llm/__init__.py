@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a DataFrame with an integer ``doc_id`` and a ``text``, works on whole texts, and says in its
-docstring what becomes of null, empty, repeated and tied rows.
+Most take a DataFrame with an integer ``doc_id`` and a ``text``. Each works on whole texts or vectors, and
+says in its docstring what becomes of null, empty, repeated and tied rows.
 
 ====================  ==============================================================
 Module                Operators
@@ -17,6 +17,9 @@ Module                Operators
 ``token_counts``      ``count_tokens``
 ``token_pieces``      ``token_pieces``
 ``packing``           ``pack_pieces``, ``packed_sequences``
+``mixing``            ``plan_mix``, ``mix_sources``
+``divergence``        ``audit_sources``, ``TermCensus``
+``whitening``         ``fit_whitening``, ``whiten``
 ====================  ==============================================================
 
 ``jobs`` applies each to a corpus folder. The other modules are their parts.

@@ -1,18 +1,23 @@
 """Ready-made jobs over a corpus folder, each applying one operator with its production settings.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``n_chars``), ``labels.parquet``
-(``doc_id``, ``quality``, ``toxic``) and ``benchmark.parquet`` (``item_id``, ``text``). Tokenizers come
-from the folder that ``TOKENIZER_DIR`` names. Odd rows are treated as each operator says.
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
+``labels.parquet`` (``doc_id``, ``quality``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``) and
+``embeddings.parquet`` (``vec_id``, ``embedding``). Tokenizers come from the folder that
+``TOKENIZER_DIR`` names. Odd rows are treated as each operator says.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.llm.compression import apply_quality_rules
 from standin.llm.decontamination import find_contamination
+from standin.llm.divergence import audit_sources
 from standin.llm.licenses import scan_licenses
+from standin.llm.mixing import Recipe, plan_mix
 from standin.llm.near_duplicates import near_duplicate_groups
 from standin.llm.packing import pack_pieces
 from standin.llm.quality_model import MachineSettings, fit_quality, score_quality
@@ -21,6 +26,7 @@ from standin.llm.secret_scans import BASE_RULES, find_secrets
 from standin.llm.token_counts import count_tokens, tokenizer_file
 from standin.llm.token_pieces import token_pieces
 from standin.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from standin.llm.whitening import fit_whitening, whiten
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -30,6 +36,13 @@ SEQUENCE_TOKENS = 2048
 TOXICITY_FOLD = (5, 0)
 QUALITY_FOLD = (3, 1)
 
+MIX_RECIPE = Recipe(weights=(3, 1, 2), max_repeats=2)
+FULL_BUDGET, PILOT_BUDGET = 1.5, 0.15
+WHITENED_COMPONENTS = 4
+
+SOURCE_DIVERGENCES_SQL = resources.files(__package__).joinpath("source_divergences.sql").read_text(encoding="utf-8")
+"""What ``source_divergences`` returns, in DuckDB's dialect."""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of the corpus folder."""
@@ -114,6 +127,46 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix of 1.5 times the corpus, and for a pilot mix nested in it."""
+    return plan_mix(read_table(spark, data_dir), MIX_RECIPE, [FULL_BUDGET, PILOT_BUDGET]).selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "targets[0] AS target",
+        "size * copies[0] AS taken",
+        "size * copies[1] AS pilot_taken",
+        "source",
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from every other source of its language, and the 50 terms that it overuses most."""
+    return audit_sources(read_table(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's place on the four leading components, in standard deviations.
+
+    From some ten million vectors on, a ``deviation`` can outgrow a long. It is then null, and
+    ``wide_deviation`` has it.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, components=WHITENED_COMPONENTS)
+    # Were the column exploded as it is, Spark would first filter on it, and so whiten each vector twice.
+    entries = F.posexplode(F.slice("whitened", 1, WHITENED_COMPONENTS)).alias("place", "whitened")
+    return whiten(embeddings, model).select("vec_id", "deviation", entries).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model fitted on those of the documents that the folder's labels mark, outside ``TOXICITY_FOLD``."""
     return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_in(TOXICITY_FOLD)))
