@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import types as T
 
+COUNTER_BITS = 33
+"""``monotonically_increasing_id`` counts a task's rows in so many low bits, and has the task's number above them."""
+
+ROWS_BEFORE = f"(monotonically_increasing_id() & {2**COUNTER_BITS - 1})"
+"""SQL for how often it was evaluated before in its task."""
+
 _NEEDS_NO_ESCAPE = re.compile(r'[\w ,.:/"+-]*', re.ASCII)
 
 
@@ -55,6 +61,12 @@ def call(function: str, arguments: Iterable[str]) -> str:
     return f"{function}({', '.join(arguments)})"
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of one or more terms, in halves, since a chain of hundreds would overflow Spark's stack."""
+    middle = len(terms) // 2
+    return f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})" if middle else terms[0]
+
+
 def rows_of(records: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into one row per record of named expressions."""
     structs = (

@@ -71,7 +71,7 @@ def _roles(
 ) -> Iterator[_Role]:
     def common_types(*sides: tuple[str, Sequence[str]]) -> list[T.DataType]:
         stored = ([tables[table].schema[name].dataType for name in names] for table, names in sides if table in tables)
-        return [_common_type(types) for types in zip(*stored)]
+        return [common_type(types) for types in zip(*stored)]
 
     for check, (table, columns) in enumerate(primary_keys.items()):
         if table in tables:
@@ -84,7 +84,7 @@ def _roles(
                 yield _Role(check, key.parent, key.parent_columns, types, uses=0, resolves=True)
 
 
-def _common_type(types: Sequence[T.DataType]) -> T.DataType:
+def common_type(types: Sequence[T.DataType]) -> T.DataType:
     """A type in which values of all these types compare without loss."""
     if all(isinstance(data_type, T.IntegralType) for data_type in types):
         return T.LongType()

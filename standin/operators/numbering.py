@@ -9,12 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standin.functions.sql import long_array, quoted
+from standin.functions.sql import COUNTER_BITS, long_array, quoted
 from standin.session import materialize
 
-_COUNTER_BITS = 33
-"""``monotonically_increasing_id`` counts a task's rows in so many low bits, and has the task's number above them."""
-
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store the rows with their rank from 0 in a new column. The ``order`` columns must tell all rows apart.
@@ -31,7 +28,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, **measures: Colum
     stored, found = materialize(ordered, rows=F.count("*"), last_place=F.max(place), **measures)
     if found.pop("last_place") in (None, found["rows"] - 1):
         return stored, found
-    task = f"shiftright({place}, {_COUNTER_BITS})"
+    task = f"shiftright({place}, {COUNTER_BITS})"
     sizes = dict(stored.groupBy(F.expr(task)).count().collect())
     starts = long_array(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0))
-    return stored.withColumn(name, F.expr(f"{starts}[{task}] + ({place} & {2**_COUNTER_BITS - 1})")), found
+    return stored.withColumn(name, F.expr(f"{starts}[{task}] + ({place} & {2**COUNTER_BITS - 1})")), found

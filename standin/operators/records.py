@@ -13,6 +13,7 @@ from standin.functions.csv_fields import field_value, is_well_formed, raw_fields
 from standin.functions.sql import aliased, call, literal, quoted
 from standin.model.catalog import Table
 from standin.operators.joins import look_up
+from standin.operators.membership import maybe_among
 from standin.session import checkpointed, materialize
 
 PLACE = ["chunk_id", "record_no"]
@@ -57,7 +58,8 @@ def refuse_repeated_keys(screened: DataFrame, table: Table, stored: DataFrame |
     """Give the reason ``duplicate_key`` to sound records whose primary key is ``stored`` or an earlier record's.
 
     The contested keys are found from the key and place columns alone, and only they are joined
-    back. A key that is repeated without end burdens no single task.
+    back. Stored keys are filtered by the delivery's before the shuffle. A key that is repeated
+    without end burdens no single task.
     """
     if not table.primary_key:
         return screened
@@ -65,7 +67,7 @@ def refuse_repeated_keys(screened: DataFrame, table: Table, stored: DataFrame |
     keyed = screened.withColumns({own: F.col("row")[name] for own, name in zip(names, table.primary_key)})
     claims = keyed.where("reason IS NULL").select(*names, F.struct(*PLACE).alias("place"))
     if stored is not None:
-        stored_keys = stored.select(*map(quoted, table.primary_key)).toDF(*names)
+        stored_keys = maybe_among(stored.select(*map(quoted, table.primary_key)), claims.select(*names))
         claims = claims.unionByName(stored_keys, allowMissingColumns=True)
     winner = F.expr("IF(count(place) = count(*), min(place), NULL) AS _winner")
     contested = claims.groupBy(*names).agg(winner, F.expr("count(*) > 1 AND count(place) > 0 AS _contested"))
