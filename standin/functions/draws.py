@@ -8,6 +8,7 @@ on partitioning, order or task retries, and any row can be recomputed alone. See
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from statistics import NormalDist
@@ -18,6 +19,7 @@ from standin.functions.sql import call, literal
 # "Algorithm AS 70: The Percentage Points of the Normal Distribution" (1974); error below 1.5e-8.
 _NORMAL_NUMERATOR = (-0.322232431088, -1.0, -0.342242088547, -0.0204231210245, -0.453642210148e-4)
 _NORMAL_DENOMINATOR = (0.0993484626060, 0.588581570495, 0.531103462366, 0.103537752850, 0.38560700634e-2)
+_SHUFFLE_TURNS = 8
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,29 @@ class Draws:
         salt = int.from_bytes(hashlib.sha256(self.scope.encode()).digest()[:8], "big", signed=True)
         return f"xxhash64({literal(salt)}, {self.row})"
 
-    def below(self, count: int) -> str:
-        """A uniform bigint from 0 to ``count - 1``."""
-        return f"(shiftrightunsigned({self.bits()}, 1) % {literal(count)})"
+    def below(self, count: int | str) -> str:
+        """A uniform bigint from 0 to ``count - 1``. The count may be SQL."""
+        return f"(shiftrightunsigned({self.bits()}, 1) % {count if isinstance(count, str) else literal(count)})"
+
+    def permuted(self, place: str, count: int) -> str:
+        """Where a random permutation of 0 to ``count - 1`` takes ``place``. Rows with equal ``row`` share one.
+
+        The numbers lie in a near-square grid whose last line may be short. Its lines and its columns
+        are rotated in turn, each by a draw of its own. That is a Feistel network, and so one to one.
+        """
+        width = literal(math.isqrt(count - 1) + 1)
+        line, column = f"(spot div {width})", f"(spot % {width})"
+
+        def rotated(moving: str, fixed: str, length: str) -> str:
+            return f"({moving} + {replace(self, row=f'{self.row}, turn, {fixed}').below(length)}) % {length}"
+
+        line_length = f"least({width}, {literal(count)} - {line} * {width})"
+        column_height = f"(({literal(count - 1)} - {column}) div {width} + 1)"
+        along_line = f"{line} * {width} + {rotated(column, line, line_length)}"
+        along_column = f"{rotated(line, column, column_height)} * {width} + {column}"
+        step = f"(spot, turn) -> IF(turn % 2 = 0, {along_line}, {along_column})"
+        # Known not to be null, the result is spared the copy of itself that a join would add as a filter.
+        return f"coalesce(aggregate(sequence(1, {_SHUFFLE_TURNS}), bigint({place}), {step}), 0L)"
 
     def between(self, low: int, high: int) -> str:
         """A uniform bigint, both ends included."""

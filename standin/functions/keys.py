@@ -76,7 +76,7 @@ def counter_key(draws: Draws, table: str, declared: DeclaredType, count: int, pl
 def counter_in(key: str, table: str, declared: DeclaredType, plain: bool = False) -> str | None:
     """The inverse of ``counter_key``: the 1-based counter in a stored key. None for types that hide it."""
     if declared.family in NUMBERS:
-        return f"bigint(floor({key}))"
+        return f"try_cast(floor({key}) AS BIGINT)"
     if declared.family is Family.DATE:
         return f"bigint(datediff({key}, {literal(FIRST_KEY_DAY)}) + 1)"
     if declared.family is Family.TIMESTAMP:
@@ -86,6 +86,14 @@ def counter_in(key: str, table: str, declared: DeclaredType, plain: bool = False
     return None
 
 
+def keys_rise(table: str, declared: DeclaredType, count: int, plain: bool = False) -> bool:
+    """Whether the first ``count`` values of ``counter_key`` are in ascending order. Text keys need their padding."""
+    if declared.family in STRINGS:
+        digits, length = PLAIN_KEY_DIGITS if plain else KEY_DIGITS, declared.length or DEFAULT_KEY_LENGTH
+        return count < 10**digits and len(key_prefix(table, plain)) + digits <= length
+    return declared.family in {*NUMBERS, Family.DATE, Family.TIMESTAMP}
+
+
 def _text_key(counter: str, prefix: str, digits: int, length: int, count: int) -> str:
     """Prefix and padded counter. A short column loses the padding, then the prefix, but never a digit."""
     number, widest = f"string({counter})", len(str(count))

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standin.functions.draws import Draws
-from standin.functions.keys import counter_in
 from standin.functions.learned import learned_value
 from standin.functions.sql import aliased, cast, column_list, literal, quoted
-from standin.model.catalog import Catalog, Table
+from standin.model.catalog import Catalog, ForeignKey, Table
 from standin.model.profile import Profile
 from standin.model.types import DeclaredType
-from standin.operators.pools import KeyPool
+from standin.operators.families import Families, KeyFamily, Parent
+from standin.operators.pools import ORDINAL, KeyPool
 from standin.plans.blueprint import POSITION, Blueprint, Formulas
 from standin.plans.rules import ValueRules
 
 FEWEST_CELLS_PER_TASK = 200_000
 MOST_CELLS_PER_TASK = 16_000_000
 
+_SHUFFLE_PASSES = 2
+
 
 def tasks_for(spark: SparkSession, cells: int) -> int:
     """Enough tasks to keep all cores busy, and to keep each one's file to a few hundred megabytes."""
@@ -30,7 +33,8 @@ def tasks_for(spark: SparkSession, cells: int) -> int:
     return max(1, busy_cores, math.ceil(cells / MOST_CELLS_PER_TASK))
 
 
-def _positions(spark: SparkSession, start: int, stop: int, partitions: int) -> DataFrame:
+def positions(spark: SparkSession, start: int, stop: int, partitions: int) -> DataFrame:
+    """A row for each ``POSITION`` from ``start`` to before ``stop``, an unbroken range of them in each partition."""
     return spark.range(start, stop, 1, partitions).toDF(POSITION)
 
 
@@ -41,6 +45,90 @@ def evaluate(rows: DataFrame, formulas: Formulas) -> DataFrame:
     return rows.selectExpr(*aliased(formulas.columns))
 
 
+def with_keys(rows: DataFrame, blueprint: Blueprint, table: str, families: Sequence[KeyFamily]) -> DataFrame:
+    """Give rows that have a ``POSITION`` the columns of some families, whose sizes the blueprint is ``offering``.
+
+    Identifying keys count through their pools. Each such ordinal is then permuted, under a key made of
+    the others. So any first rows are a uniform sample, without replacement, of all combinations.
+    """
+    if not families:
+        return rows
+    named = {f"_choice_{place}": family for place, family in enumerate(families)}
+    choices = {name: blueprint.parent_position(family.key, POSITION) for name, family in named.items()}
+    rows = rows.selectExpr("*", *aliased(choices))
+    counted = [name for name, family in named.items() if family.key in blueprint.identifying_keys(table)]
+    for step, name in enumerate(counted * min(_SHUFFLE_PASSES, len(counted))):
+        others = ", ".join([str(step), *(other for other in counted if other != name)])
+        shuffled = blueprint.key_draws(named[name].key, others).permuted(name, named[name].pool.size)
+        rows = rows.withColumn(name, F.expr(shuffled))
+    for name, family in named.items():
+        rows = family.at(rows, name, lambda key: blueprint.key_draws(key, POSITION))
+    return rows.drop(*named)
+
+
+def with_cells(
+    rows: DataFrame, blueprint: Blueprint, table: str, columns: Sequence[str] | None, leading: Mapping[str, str]
+) -> DataFrame:
+    """Some ``leading`` SQL by name, and then the table's columns. Those that the rows have are passed on."""
+    formulas = blueprint.formulas(table, columns, rows.columns)
+    return evaluate(rows, Formulas(formulas.shared, {**leading, **formulas.columns}))
+
+
+class Generation:
+    """The tables of a blueprint. A pool that several of them draw from is built once.
+
+    Args:
+        pools: Stored keys to draw from instead of generated ones.
+    """
+
+    def __init__(self, spark: SparkSession, blueprint: Blueprint, pools: Mapping[ForeignKey, Parent] | None = None):
+        self.spark, self.blueprint, self._pools = spark, blueprint, pools or {}
+        self._generated_pool = cache(self._pool_of_formulas)
+        self._families = Families(self._parent_of)
+
+    def table(
+        self,
+        table: str,
+        *,
+        columns: Sequence[str] | None = None,
+        start: int = 0,
+        stop: int | None = None,
+        row_number: str | None = None,
+        partitions: int | None = None,
+    ) -> DataFrame:
+        """One table, or a part of it. ``generate_table`` describes the arguments."""
+        size = self.blueprint.rows(table)
+        stop = size if stop is None else stop
+        if not start <= stop <= size:
+            raise ValueError(f"rows {start} to {stop} are not within the {size} rows of {table}")
+        pooled = [keys for keys in self.blueprint.families(table, columns) if any(map(self._is_pooled, keys))]
+        families = [self._families[keys] for keys in pooled if size]
+        blueprint = self.blueprint.offering({family.key: family.pool.size for family in families})
+
+        width = len(blueprint.catalog[table].columns if columns is None else columns)
+        partitions = partitions or tasks_for(self.spark, (stop - start) * width)
+        rows = with_keys(positions(self.spark, start, stop, partitions), blueprint, table, families)
+        if not all(family.is_small for family in families):
+            # The join has scattered the positions; give each task one unbroken range again.
+            task = F.expr(f"int(({POSITION} - {literal(start)}) div {literal((stop - start) // partitions + 1)})")
+            rows = rows.repartitionById(partitions, task).sortWithinPartitions(POSITION)
+        return with_cells(rows, blueprint, table, columns, {row_number: f"{POSITION} + 1"} if row_number else {})
+
+    def _is_pooled(self, key: ForeignKey) -> bool:
+        return key in self._pools or self.blueprint.needs_pool(key)
+
+    def _parent_of(self, key: ForeignKey) -> Parent:
+        if key in self._pools:
+            return self._pools[key]
+        if not self.blueprint.rows(key.parent):
+            raise ValueError(f"{key.name}: {key.table} needs rows in its parent {key.parent}, which has none")
+        return self._generated_pool(key.parent, key.parent_columns)
+
+    def _pool_of_formulas(self, table: str, columns: Sequence[str]) -> KeyPool:
+        keys = self.table(table, columns=columns, row_number=ORDINAL).withColumn(ORDINAL, F.col(ORDINAL) - 1)
+        return KeyPool.indexed(keys, self.blueprint.rows(table))
+
+
 def generate_table(
     spark: SparkSession,
     blueprint: Blueprint,
@@ -49,12 +137,15 @@ def generate_table(
     columns: Sequence[str] | None = None,
     start: int = 0,
     stop: int | None = None,
-    pools: Mapping[str, KeyPool] | None = None,
+    pools: Mapping[str, Parent] | None = None,
     row_number: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """A table of the blueprint, as a single stage without shuffle or Python. Each task makes one range of rows.
 
+    Only stored parents and foreign keys that share a column take joins. Such keys are drawn as a
+    ``KeyFamily``, so all of them resolve. A one-to-one or junction table repeats no key either way.
+
     Args:
         columns: Generate only these. They get the same values as in the whole table.
         start: Position of the first row, from 0. Any slice equals those rows of the whole table.
@@ -64,31 +155,17 @@ def generate_table(
         row_number: Name of a leading extra column that counts the table's rows from 1.
         partitions: How many tasks to use. It has no effect on the values.
     """
-    stop = blueprint.rows(table) if stop is None else stop
-    if not start <= stop <= blueprint.rows(table):
-        raise ValueError(f"rows {start} to {stop} are not within the {blueprint.rows(table)} rows of {table}")
     keys = {key.name: key for key in blueprint.filled_keys(table)}
-    pooled = {keys[name]: pool for name, pool in (pools or {}).items()}
-    given = {column for key in pooled for column in key.columns}
-    if given.intersection(blueprint.catalog[table].primary_key) and not blueprint.catalog.counter_columns(table):
-        raise ValueError(f"the primary key of {table} has no counter of its own, so draws from a pool would repeat it")
-
-    formulas = blueprint.formulas(table, columns, given)
-    partitions = partitions or tasks_for(spark, (stop - start) * len(formulas.columns))
-    rows = _positions(spark, start, stop, partitions)
-    for key, pool in pooled.items():
-        rows = pool.draw(rows, blueprint.key_draws(key, POSITION), key.columns)
-    if not all(pool.is_small for pool in pooled.values()):
-        # The join has scattered the positions; give each task one unbroken range again.
-        task = F.expr(f"int(({POSITION} - {literal(start)}) div {literal((stop - start) // partitions + 1)})")
-        rows = rows.repartitionById(partitions, task).sortWithinPartitions(POSITION)
-    numbering = {row_number: f"{POSITION} + 1"} if row_number else {}
-    return evaluate(rows, Formulas(formulas.shared, numbering | formulas.columns))
+    generation = Generation(spark, blueprint, {keys[name]: pool for name, pool in (pools or {}).items()})
+    return generation.table(
+        table, columns=columns, start=start, stop=stop, row_number=row_number, partitions=partitions
+    )
 
 
 def generate_tables(spark: SparkSession, blueprint: Blueprint) -> dict[str, DataFrame]:
     """Every table of the blueprint, lazily and parents first."""
-    return {table: generate_table(spark, blueprint, table) for table in blueprint.tables}
+    generation = Generation(spark, blueprint)
+    return {table: generation.table(table) for table in blueprint.tables}
 
 
 def generate_like(
@@ -105,27 +182,6 @@ def generate_like(
     return generate_table(source.sparkSession, blueprint, name)
 
 
-def generate_more(
-    stored: DataFrame, catalog: Catalog, table: str, rows: int, parents: Mapping[str, DataFrame], rules: ValueRules
-) -> DataFrame:
-    """New rows for a filled table: their keys continue after its own and refer to the stored ``parents``."""
-    spark = stored.sparkSession
-    start = _last_counter(stored, catalog, table, rules.plain)
-    blueprint = Blueprint(catalog, {table: max(start, 0) + rows}, rules)
-    pools = {
-        key.name: KeyPool.of(parents[key.parent].select(*map(quoted, key.parent_columns)))
-        for key in blueprint.filled_keys(table)
-    }
-    return generate_table(spark, blueprint, table, start=start, stop=start + rows, pools=pools)
-
-
-def _last_counter(stored: DataFrame, catalog: Catalog, table: str, plain: bool) -> int:
-    """The greatest counter in the stored primary keys; the row count if they show none."""
-    counters = (counter_in(quoted(column.name), table, column.type, plain) for column in catalog.counter_columns(table))
-    *found, count = stored.selectExpr(*(f"max({counter})" for counter in counters if counter), "count(*)").first()
-    return max((counter for counter in found if counter is not None), default=count)
-
-
 def generate_children(
     parents: DataFrame, child: Table, parent_key: Sequence[str], counter: str, per_parent: int, rules: ValueRules
 ) -> DataFrame:
@@ -150,7 +206,7 @@ def generate_children(
 
 def draw_keys(spark: SparkSession, rows: int, pools: Mapping[tuple[str, ...], KeyPool], seed: int = 42) -> DataFrame:
     """``row_no`` and one independent draw from each pool, in the columns that it is listed under."""
-    drawn = _positions(spark, 0, rows, tasks_for(spark, rows * sum(map(len, pools))))
+    drawn = positions(spark, 0, rows, tasks_for(spark, rows * sum(map(len, pools))))
     for columns, pool in pools.items():
         drawn = pool.draw(drawn, Draws(f"{seed}:keys:{','.join(columns)}", POSITION), columns)
     return drawn.selectExpr(f"{POSITION} + 1 AS row_no", *(quoted(name) for columns in pools for name in columns))
@@ -166,7 +222,7 @@ def draw_learned(
         learned = profile.get((table, field.name))
         value = learned and learned_value(draws.stream(field.name), learned, DeclaredType.of_field(field))
         columns[field.name] = cast(value or "NULL", field.dataType)
-    return evaluate(_positions(spark, 0, rows, tasks_for(spark, rows * len(columns))), Formulas(draws.shared, columns))
+    return evaluate(positions(spark, 0, rows, tasks_for(spark, rows * len(columns))), Formulas(draws.shared, columns))
 
 
 def inject_nulls(

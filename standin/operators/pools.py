@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from standin.functions.draws import Draws
 from standin.functions.sql import column_list, quoted
-from standin.operators.joins import BROADCAST_BYTES, BYTES_PER_FIELD
+from standin.operators.joins import BROADCAST_BYTES, BYTES_PER_FIELD, look_up
+from standin.operators.membership import is_complete
+from standin.operators.numbering import numbered
 from standin.session import union_all
 
-BUCKETS = 4096
+ORDINAL = "_ordinal"
 
 
 @dataclass(frozen=True)
 class KeyPool:
-    """Distinct keys, numbered from 0 in ``_ordinal``, so that a uniform number picks a uniform key."""
+    """Distinct keys, numbered from 0 without gaps, so that a uniform number picks a uniform key.
+
+    Attributes:
+        keys: ``ORDINAL`` and then the key's columns.
+        byte_size: What a broadcast would take. For a pool far too large for one, it leaves out the texts.
+    """
 
     keys: DataFrame
     size: int
@@ -28,47 +34,90 @@ class KeyPool:
 
     @classmethod
     def of(cls, *sources: DataFrame) -> KeyPool:
-        """Pool the rows of frames that hold only key columns, in the same order.
+        """Pool the ``complete_keys`` of frames that hold only key columns, in the same order.
 
-        A key counts once however often it occurs, and not at all if a part of it is null or empty.
-        Keys are hashed into buckets and ranked within them. That needs no global sort, and the
-        numbering depends on the set of keys alone, not on how it is stored.
+        The pool is stored once, however many tables then draw from it. Its numbering depends on the
+        set of keys alone, not on how they were stored.
 
         Raises:
             ValueError: No key is left.
         """
-        names = [f"_key_{place}" for place in range(len(sources[0].columns))]
-        stored = union_all(source.toDF(*names) for source in sources)
-        texts = [field.name for field in stored.schema if isinstance(field.dataType, (StringType, BinaryType))]
-        lengths = [f"octet_length({name})" for name in texts]
-        usable = " AND ".join([f"{name} IS NOT NULL" for name in names] + [f"{length} > 0" for length in lengths])
-        key = ", ".join(names)
-        keys = stored.where(usable).distinct().selectExpr("*", f"pmod(xxhash64({key}), {BUCKETS}) AS _bucket")
-
-        width = " + ".join([str(BYTES_PER_FIELD * (len(names) + 1)), *lengths])
-        buckets = keys.groupBy("_bucket").agg(F.expr("count(*) AS keys"), F.expr(f"sum({width}) AS bytes")).collect()
-        if not buckets:
+        pool = cls.ranking(complete_keys(*sources))
+        if not pool.size:
             raise ValueError("cannot draw from an empty key pool")
-        counts = {bucket["_bucket"]: bucket["keys"] for bucket in buckets}
-        starts = ",".join(map(str, accumulate((counts.get(bucket, 0) for bucket in range(BUCKETS)), initial=0)))
-        start = f"CAST(split('{starts}', ',') AS ARRAY<BIGINT>)[_bucket]"
-        ordinal = f"{start} + row_number() OVER (PARTITION BY _bucket ORDER BY {key}) - 1 AS _ordinal"
-        return cls(keys.selectExpr(ordinal, *names), sum(counts.values()), sum(bucket["bytes"] for bucket in buckets))
+        return pool
+
+    @classmethod
+    def ranking(cls, keys: DataFrame) -> KeyPool:
+        """A stored pool, possibly empty, of rows that are distinct already. They are numbered in ascending order."""
+        keys = _unnamed(keys)
+        stored, found = numbered(keys, keys.columns, ORDINAL, text_bytes=_text_bytes(keys))
+        fixed_bytes = found["rows"] * BYTES_PER_FIELD * len(stored.columns)
+        return cls(stored.select(ORDINAL, *keys.columns), found["rows"], fixed_bytes + found["text_bytes"])
+
+    @classmethod
+    def indexed(cls, keys: DataFrame, size: int) -> KeyPool:
+        """The pool of ``size`` distinct keys whose first column numbers them already, such as generated ones."""
+        keys = keys.toDF(ORDINAL, *_key_names(len(keys.columns) - 1))
+        byte_size = size * BYTES_PER_FIELD * len(keys.columns)
+        if 0 < byte_size <= BROADCAST_BYTES and _lengths(keys):
+            byte_size += keys.agg(_text_bytes(keys)).first()[0]
+        return cls(keys, size, byte_size)
 
     @property
     def is_small(self) -> bool:
         """Whether the pool was measured to be small enough to broadcast."""
         return self.byte_size <= BROADCAST_BYTES
 
+    def extended(self, more: KeyPool) -> KeyPool:
+        """This pool and then another, which has none of its keys. The ordinals of this one stay as they are."""
+        later = more.keys.withColumn(ORDINAL, F.col(ORDINAL) + self.size)
+        return KeyPool(self.keys.union(later), self.size + more.size, self.byte_size + more.byte_size)
+
     def draw(self, rows: DataFrame, draws: Draws, columns: Sequence[str]) -> DataFrame:
-        """Give each row one whole key, uniformly and with replacement, in new ``columns``.
+        """Give each row one whole key, uniformly and with replacement, in new ``columns``."""
+        return self.at(rows, draws.below(self.size), columns)
+
+    def at(self, rows: DataFrame, ordinal: str, columns: Sequence[str], skewed: bool = False) -> DataFrame:
+        """Give each row the key at an ordinal, which is SQL. Those of the ``columns`` that it has stay as they are.
+
+        A small pool is broadcast and a large one joined. If the ordinals may be ``skewed``, the rows
+        of the commonest ones are joined where they lie.
 
-        A small pool is broadcast. A large one is joined by ordinal, which is uniform and so cannot be skewed.
+        Raises:
+            ValueError: The pool is empty.
         """
-        keys = self.keys.toDF("_ordinal", *columns)
-        if self.is_small:
-            keys = F.broadcast(keys)
-        return rows.selectExpr("*", f"{draws.below(self.size)} AS _ordinal").join(keys, "_ordinal").drop("_ordinal")
+        if not self.size:
+            raise ValueError("cannot draw from an empty key pool")
+        keys = self.keys.toDF(ORDINAL, *columns).drop(*rows.columns)
+        placed = rows.selectExpr("*", f"{ordinal} AS {ORDINAL}")
+        if skewed and not self.is_small:
+            return look_up(placed, keys, [ORDINAL], self.size).drop(ORDINAL)
+        return placed.join(F.broadcast(keys) if self.is_small else keys, ORDINAL).drop(ORDINAL)
+
+
+def complete_keys(*sources: DataFrame) -> DataFrame:
+    """Each key of the frames once, however often it occurs, and not at all if a part of it is null or empty."""
+    keys = union_all(map(_unnamed, sources))
+    is_filled = (f"{length} > 0" for length in _lengths(keys))
+    return keys.where(" AND ".join([is_complete(keys.columns), *is_filled])).distinct()
+
+
+def _key_names(count: int) -> list[str]:
+    return [f"_key_{place}" for place in range(count)]
+
+
+def _unnamed(keys: DataFrame) -> DataFrame:
+    return keys.toDF(*_key_names(len(keys.columns)))
+
+
+def _lengths(keys: DataFrame) -> list[str]:
+    texts = (field.name for field in keys.schema if isinstance(field.dataType, (StringType, BinaryType)))
+    return [f"bigint(octet_length({name}))" for name in texts]
+
+
+def _text_bytes(keys: DataFrame) -> Column:
+    return F.expr(f"nvl(sum({' + '.join(['0', *_lengths(keys)])}), 0)")
 
 
 def is_unset(columns: Sequence[str]) -> str:

@@ -2,22 +2,24 @@
 
 A child therefore recomputes its parent's key instead of looking it up, and related tables are
 generated without a join, a shuffle or any order among them. See Rabl et al., "A Data Generator for
-Cloud-Scale Benchmarking" (TPCTC 2010).
+Cloud-Scale Benchmarking" (TPCTC 2010). The exception is foreign keys that share a column. No formula
+makes those agree, so they are looked up in pools of their parents' keys.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import math
-from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from standin.functions.draws import Draws
 from standin.functions.keys import counter_key, key_capacity
 from standin.functions.sql import cast, literal, quoted
-from standin.model.catalog import Catalog, ForeignKey
+from standin.model.catalog import Catalog, Column, ForeignKey
 from standin.model.dependencies import Dependencies
+from standin.model.families import families_of
 from standin.model.types import Family
 from standin.plans.rules import ValueRules
 from standin.plans.sizing import Size
@@ -44,6 +46,7 @@ class Blueprint:
         self.sizes = {table: size if isinstance(size, Size) else Size(size, "anchor") for table, size in sizes.items()}
         self.rules = rules or ValueRules()
         self.dependencies = Dependencies(catalog)
+        self._offered: dict[ForeignKey, int] = {}
         for table, size in self.sizes.items():
             if table not in catalog or size.rows < 0:
                 raise ValueError(f"cannot generate {size.rows} rows of {table}: undeclared table or negative size")
@@ -57,11 +60,18 @@ class Blueprint:
         """The table's row count; 0 if it has no size."""
         return self.sizes[table].rows if table in self.sizes else 0
 
+    def offering(self, pool_sizes: Mapping[ForeignKey, int]) -> Blueprint:
+        """The same blueprint, but these foreign keys choose among so many pooled keys instead of generated rows."""
+        changed = copy.copy(self)
+        changed._offered = self._offered | dict(pool_sizes)
+        return changed
+
     def formulas(self, table: str, names: Sequence[str] | None = None, given: Collection[str] = ()) -> Formulas:
         """The named columns, or all, as SQL over ``POSITION``. Those in ``given`` exist and are passed on.
 
         Raises:
-            ValueError: A parent has no rows, the keys cannot be unique at this size, or a type is nested.
+            ValueError: A parent has no rows, the keys cannot be unique at this size, a type is
+                nested, or a column that ``needs_pool`` is not given.
         """
         declared, draws = self.catalog[table], self.rules.draws(table, POSITION)
         keys = self.catalog.key_columns(table)
@@ -80,32 +90,118 @@ class Blueprint:
 
     def fingerprint(self, table: str) -> str:
         """Changes whenever the table's declaration, its size or any of its values would."""
-        content = (self.catalog[table], self.catalog.keys_of(table), self.rows(table), self.formulas(table))
+        content = (self.catalog[table], self.catalog.keys_of(table), self.rows(table), self._recipe(table))
         return hashlib.sha256(repr(content).encode()).hexdigest()[:24]
 
     def filled_keys(self, table: str) -> list[ForeignKey]:
         """The table's foreign keys that are not deferred."""
-        keys = [key for key in self.catalog.keys_of(table) if key not in self.dependencies.deferred]
-        for name, uses in Counter(name for key in keys for name in key.columns).items():
-            if uses > 1:
-                raise ValueError(f"{table}.{name} is in several foreign keys, which cannot be drawn independently")
-        return keys
+        return [key for key in self.catalog.keys_of(table) if key not in self.dependencies.deferred]
+
+    def counters(self, table: str) -> list[Column]:
+        """The key columns that the table numbers itself."""
+        inherited = {name for key in self.catalog.keys_of(table) for name in key.columns}
+        own = self.catalog.key_columns(table) - inherited | set(self._primary_counters(table))
+        return [column for column in self.catalog[table].columns if column.name in own]
+
+    def counts_combinations(self, table: str) -> bool:
+        """Whether the primary key must count through the combinations of its parts, like an odometer.
+
+        That is so for detail and junction tables, whose key is all foreign keys, and for those in
+        ``combined_keys``. Otherwise counters advance together. Sizes play no part.
+        """
+        is_combined = table in self.rules.combined_keys or not self._primary_counters(table)
+        return is_combined and bool(self.catalog[table].primary_key)
+
+    def identifying_keys(self, table: str) -> list[ForeignKey]:
+        """The foreign keys that tell the table's rows apart, and so are not drawn with replacement."""
+        primary_key = set(self.catalog[table].primary_key if self.counts_combinations(table) else ())
+        return [key for key in self.filled_keys(table) if primary_key.issuperset(key.columns)]
+
+    def unique_keys(self, table: str) -> list[tuple[str, ...]]:
+        """The sets of columns in which no two of the table's rows are equal."""
+        primary_key, own = self.catalog[table].primary_key, {column.name for column in self.counters(table)}
+        referred_to = [key.parent_columns for key in self.catalog.foreign_keys if key.parent == table]
+        if self.counts_combinations(table):
+            own.update(primary_key)
+        return sorted({tuple(sorted(own.intersection(key))) for key in [primary_key, *referred_to]} - {()})
+
+    def possible_rows(self, table: str) -> int | float:
+        """How many rows the table's keys can number; infinite if it has none."""
+        parts = self._parts(table)
+        alone = [key_capacity(column.type) for column in self.counters(table) if column.name not in parts]
+        return min([*alone, math.prod(parts.values()) if parts else math.inf])
+
+    def families(self, table: str, columns: Collection[str] | None = None) -> list[tuple[ForeignKey, ...]]:
+        """The filled keys in groups that share columns: all groups, or those that some ``columns`` depend on.
+
+        An identifying key comes first in its group, or else the key with the most columns, by name among equals.
+
+        Raises:
+            ValueError: Two identifying keys share a column.
+        """
+        identifying = self.identifying_keys(table)
+        keys = sorted(self.filled_keys(table), key=lambda key: (key not in identifying, -len(key.columns)))
+        families = families_of(keys)
+        if any(key in identifying for family in families for key in family[1:]):
+            raise ValueError(f"the primary key of {table} is made of foreign keys that share a column")
+        wanted = set(self.catalog[table].schema.names if columns is None else columns)
+        leaders = {family[0] for family in families if any(wanted.intersection(key.columns) for key in family)}
+        if leaders.intersection(identifying) or wanted.intersection(self.catalog[table].primary_key):
+            leaders.update(identifying)
+        return [family for family in families if family[0] in leaders]
+
+    def needs_pool(self, key: ForeignKey, trail: tuple[ForeignKey, ...] = ()) -> bool:
+        """Whether no formula gives the key: it shares a column with another, or copies a key that does."""
+
+        def others_on(table: str, columns: Sequence[str]) -> list[ForeignKey]:
+            others = (other for other in self.filled_keys(table) if other != key and other not in trail)
+            return [other for other in others if set(columns).intersection(other.columns)]
+
+        copied = others_on(key.parent, key.parent_columns)
+        return bool(others_on(key.table, key.columns)) or any(self.needs_pool(other, (*trail, key)) for other in copied)
 
     def key_draws(self, key: ForeignKey, position: str) -> Draws:
         """The one stream of a constraint, so all columns of a composite key come from the same parent row."""
         return self.rules.draws(key.table, position).stream(",".join(key.columns))
 
+    def parent_position(self, key: ForeignKey, position: str) -> str:
+        """Which parent row, or which pooled key, the row at ``position`` belongs to."""
+        if key in self._radices(key.table):
+            return self._digit(key.table, key, position)
+        return self.key_draws(key, position).below(self._choices(key))
+
+    def _choices(self, key: ForeignKey) -> int:
+        return self._offered.get(key, self.rows(key.parent))
+
+    def _primary_counters(self, table: str) -> list[str]:
+        inherited = {name for key in self.filled_keys(table) for name in key.columns}
+        return [name for name in self.catalog[table].primary_key if name not in inherited]
+
+    def _recipe(self, table: str, names: Sequence[str] | None = None, trail: tuple[ForeignKey, ...] = ()) -> object:
+        """All that some columns' values depend on: their formulas, and for pooled keys the parents' recipes."""
+        pooled = [key for family in self.families(table, names) for key in family if self.needs_pool(key)]
+        formulas = self.formulas(table, names, {name for key in pooled for name in key.columns})
+        parents = [
+            (key, self.key_draws(key, POSITION), self.rows(key.parent), parent)
+            for key in pooled
+            if key not in trail and self.rows(key.parent)
+            for parent in [self._recipe(key.parent, key.parent_columns, (*trail, key))]
+        ]
+        return (formulas, parents) if pooled else formulas
+
     def _key(self, table: str, name: str, position: str, trail: tuple[ForeignKey, ...] = ()) -> str:
         """The value of a key column in the row at ``position``, followed up to the table that owns it."""
         column = self.catalog[table].column(name)
-        for key in self.filled_keys(table):
-            if name in key.columns:
-                if key in trail:
-                    raise ValueError(f"{table}.{name} takes its value from itself through foreign keys")
-                if not self.rows(key.parent):
-                    raise ValueError(f"{key.name}: {table} needs rows in its parent {key.parent}, which has none")
-                parent_column = key.parent_columns[key.columns.index(name)]
-                return self._key(key.parent, parent_column, self._parent_position(key, position), (*trail, key))
+        if keys := [key for key in self.filled_keys(table) if name in key.columns]:
+            key, *others = keys
+            if others:
+                raise ValueError(f"{table}.{name} is in several foreign keys, so no formula gives it")
+            if key in trail:
+                raise ValueError(f"{table}.{name} takes its value from itself through foreign keys")
+            if not self.rows(key.parent):
+                raise ValueError(f"{key.name}: {table} needs rows in its parent {key.parent}, which has none")
+            parent_column = key.parent_columns[key.columns.index(name)]
+            return self._key(key.parent, parent_column, self.parent_position(key, position), (*trail, key))
         if column.nullable and any(name in key.columns for key in self.catalog.keys_of(table)):
             return "NULL"
 
@@ -120,31 +216,18 @@ class Blueprint:
         draws = self.rules.draws(table, own_position).stream(name)
         return counter_key(draws, table, column.type, count, self.rules.plain)
 
-    def _parent_position(self, key: ForeignKey, position: str) -> str:
-        """Which parent row the row at ``position`` belongs to."""
-        if key in self._radices(key.table):
-            return self._digit(key.table, key, position)
-        return self.key_draws(key, position).below(self.rows(key.parent))
+    def _parts(self, table: str) -> dict[ForeignKey | str, int]:
+        """How many values each part of the primary key has, if it ``counts_combinations``; else empty."""
+        if not self.counts_combinations(table):
+            return {}
+        counters = {name: key_capacity(self.catalog[table].column(name).type) for name in self._primary_counters(table)}
+        return {key: self._choices(key) for key in self.identifying_keys(table)} | counters
 
     def _radices(self, table: str) -> dict[ForeignKey | str, int]:
-        """How many values each part of the primary key has, if the key must count through combinations.
-
-        That is so for detail and junction tables, whose key is all foreign keys, and for those in
-        ``combined_keys``. Otherwise counters advance together and this is empty. Sizes play no part.
-        """
-        declared = self.catalog[table]
-        keys = self.filled_keys(table)
-        counters = {
-            name: key_capacity(declared.column(name).type)
-            for name in declared.primary_key
-            if not any(name in key.columns for key in keys)
-        }
-        if not declared.primary_key or (counters and table not in self.rules.combined_keys):
-            return {}
-        inside = (key for key in keys if set(declared.primary_key).issuperset(key.columns))
-        radices = {key: self.rows(key.parent) for key in inside} | counters
+        """The ``_parts``, once they are known to have a combination for every row."""
+        radices = self._parts(table)
         combinations = math.prod(radices.values())
-        if combinations < self.rows(table):
+        if self.counts_combinations(table) and combinations < self.rows(table):
             raise ValueError(f"{table} cannot have {self.rows(table)} rows: it has {combinations} possible keys")
         return radices
 

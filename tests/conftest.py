@@ -45,3 +45,18 @@ def sql(data_dir):
 @pytest.fixture(scope="session")
 def size_of(sql):
     return lambda table: sql(f"SELECT count(*) FROM {table}")[0][0]
+
+
+@pytest.fixture(scope="session")
+def extracts(data_root):
+    """The folder and DuckDB views of the copy with extra nulls and repeats, or else of the ordinary sample."""
+    folder = data_root / "odd" if (data_root / "odd").is_dir() else data_root / "sf0.01"
+    return str(folder), open_extracts(folder)
+
+
+@pytest.fixture
+def without_automatic_broadcasts(spark):
+    """Leaves only the broadcasts that the library asks for."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,6 +1,7 @@
 """Assertions on rows and on distributions."""
 
 import math
+import uuid
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -131,3 +132,17 @@ def generated(spark, types, rows=4000, name="sample", primary_key=(), **rules):
 def plan_of(frame):
     """The frame's physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark, action):
+    """How many rows all the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from standin import Blueprint, Catalog, Dictionary, ForeignKey, Table, ValueRules, generate_like, generate_table
 from standin.model.profile import ColumnProfile
-from standin.operators.generate import generate_children, generate_more, generate_tables
+from standin.operators.generate import generate_children, generate_tables
+from standin.operators.growth import generate_more
 from standin.operators.profiling import learn_profile
 from standin.plans.scenario import Scenario
 from standin.session import local_frame

@@ -9,14 +9,6 @@ from standin.session import local_frame
 from tests.support import assert_shares, plan_of, rows_of
 
 
-@pytest.fixture
-def without_automatic_broadcasts(spark):
-    """Leaves only the broadcasts that the library asks for."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_a_pool_numbers_its_usable_keys_without_gaps(spark):
     first = local_frame(spark, [(1, "a"), (1, "a"), (1, "A"), (None, "b"), (2, ""), (2**40, " ")], "x long, y string")
     second = local_frame(spark, [(1, "a"), (-7, "z"), (3, None)], "other int, names string")
