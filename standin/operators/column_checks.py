@@ -9,32 +9,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from standin.functions.csv_fields import field_value, is_well_formed
-from standin.functions.sql import aliased, call, literal, quoted
+from standin.functions.sql import aliased, call, literal, quoted, sum_of
 from standin.functions.values import constant
 from standin.model.catalog import Catalog, Column, Table
 from standin.model.dictionary import Dictionary
 from standin.model.types import DeclaredType, Family
 from standin.operators.cells import Cells, Tables, is_number, is_string, session_of
 from standin.operators.summaries import per_column
-from standin.session import local_frame
+from standin.session import local_frame, union_all
 
 
 def check_columns(tables: Tables, catalog: Catalog) -> DataFrame:
     """Per column, the values that break its declared NOT NULL, length or numeric range."""
 
-    def violations(table: str, field: StructField) -> dict[str, str]:
-        column, value = catalog[table].column(field.name), quoted(field.name)
-        too_long = column.type.length and f"length({value}) > {column.type.length}"
-        conditions = {
-            "null_violations": not column.nullable and f"{value} IS NULL",
-            "length_violations": too_long,
-            "range_violations": is_number(field) and _out_of_range(value, column.type),
-        }
+    def counted(table: str, field: StructField) -> dict[str, str]:
+        conditions = violations(catalog[table].column(field.name), field)
         # An aggregate even where nothing can be wrong, so that the table still gives a single row.
         return {name: f"count_if({condition or 'false'})" for name, condition in conditions.items()}
 
     counts = "null_violations bigint, length_violations bigint, range_violations bigint"
-    return per_column(tables, f"table_name string, column_name string, {counts}", violations)
+    return per_column(tables, f"table_name string, column_name string, {counts}", counted)
+
+
+def violations(column: Column, field: StructField) -> dict[str, str | None]:
+    """SQL for whether a stored field breaks its column's NOT NULL, length and range; None where it cannot."""
+    value = quoted(field.name)
+    return {
+        "null_violations": None if column.nullable else f"{value} IS NULL",
+        "length_violations": f"length({value}) > {column.type.length}" if column.type.length else None,
+        "range_violations": _out_of_range(value, column.type) if is_number(field) else None,
+    }
 
 
 def _out_of_range(value: str, declared: DeclaredType) -> str | None:
@@ -61,6 +65,20 @@ def check_dictionary(tables: Tables, catalog: Catalog, dictionary: Dictionary) -
     return _listed_and_stored(tables, lists)
 
 
+def count_unlisted(tables: Tables, catalog: Catalog, dictionary: Dictionary) -> DataFrame:
+    """Per table, its ``unlisted_cells``: values that are not in their column's list. Only such columns are read."""
+    counts = [local_frame(session_of(tables), ((table, 0) for table in tables), "table_name string, cells bigint")]
+    for table, rows in tables.items():
+        outside = [
+            f"count_if({quoted(column.name)} {call('NOT IN', (constant(choice, column.type) for choice in choices))})"
+            for column in catalog.value_columns(table)
+            if (choices := dictionary.choices(table, column))
+        ]
+        if outside:
+            counts.append(rows.selectExpr(f"{literal(table)} AS table_name", f"{sum_of(outside)} AS cells"))
+    return union_all(counts).groupBy("table_name").agg(F.sum("cells").alias("unlisted_cells"))
+
+
 def count_choices(tables: Tables, catalog: Catalog, dictionary: Dictionary) -> DataFrame:
     """How often each ``choice`` of the dictionary was ``drawn``, in generated columns that all have a list."""
     lists, spelled = {}, {}

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from standin.functions.sql import quoted
-from standin.model.catalog import Table
+from standin.model.catalog import Catalog, Table
+from standin.operators.admission import OUTCOME, judge_delivery
 from standin.operators.cells import Tables
 from standin.operators.key_checks import key_census
+from standin.operators.membership import maybe_among
 from standin.operators.records import accepted_rows, refused_records, screen_delivery
-from standin.session import concurrently, first_line, started, union_all
+from standin.session import concurrently, first_line, started
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import FolderDatabase, Staged, StoredTable
 
@@ -48,7 +50,7 @@ def load_tables(
     Args:
         replace: Put the rows in place of the stored ones instead of appending them. In a SQL
             database, whose keys tie its tables together, either all are replaced or none is.
-        primary_keys: Keys to enforce. A table fails if one would be null or occur twice.
+        primary_keys: Keys to enforce. A table fails if a new row's key is null, repeated or stored already.
         tags: A tag to publish each table's load under.
     """
     tables = {name: target.table(name, rows.schema) for name, rows in sources.items()}
@@ -58,8 +60,10 @@ def load_tables(
         table = tables[name]
         staged[name] = table.stage(sources[name])
         if key := (primary_keys or {}).get(name):
-            parts = [table.read_staged(staged[name]), *([] if replace else [table.read()])]
-            _enforce_primary_key(name, union_all(rows.select(*map(quoted, key)) for rows in parts), key)
+            keys = table.read_staged(staged[name]).select(*map(quoted, key))
+            if not replace:
+                keys = keys.union(maybe_among(table.read().select(*map(quoted, key)), keys).distinct())
+            _enforce_primary_key(name, keys, key)
 
     def succeeds(names: Sequence[str], action: Callable[[], object]) -> bool:
         try:
@@ -101,6 +105,50 @@ def _enforce_primary_key(name: str, rows: DataFrame, key: Sequence[str]) -> None
         raise ValueError(f"{name} would have {counts.null_rows} null and {counts.duplicate_keys} repeated primary keys")
 
 
+def with_parents(target: Target, catalog: Catalog, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The target's rows of some tables and of their declared parents. A table that it lacks has none."""
+    names = {name for table in tables for name in (table, *(key.parent for key in catalog.keys_of(table)))}
+    stored = {name: target.table(name, catalog[name].schema) for name in sorted(names) if name in catalog}
+    return dict(zip(stored, concurrently(target.spark, (table.read for table in stored.values()))))
+
+
+def load_delivery(
+    delivered: Tables,
+    target: Target,
+    catalog: Catalog,
+    quarantine: FolderDatabase,
+    name: str,
+    precedence: Mapping[str, Sequence[str]] | None = None,
+) -> dict[str, int]:
+    """Append the rows of related tables that a filled target's constraints allow, and count them by table.
+
+    ``judge_delivery`` says which those are and what ``precedence`` does. All other rows go, whole and
+    with their ``OUTCOME``, to the quarantine's table of the same name. Stored rows never change, and
+    rows that are delivered again are refused by their keys.
+
+    Tables are published parents first, under the delivery's ``name``. If that fails halfway, the same
+    call completes it: tables that have a load of that name are left out.
+    """
+    pending = {table: rows for table, rows in delivered.items() if name not in target.table(table).tags()}
+    if not pending:
+        return {}
+    stored = with_parents(target, catalog, pending)
+    judged = judge_delivery(pending, stored, catalog, precedence)
+    accepted = {
+        table: rows.where(rows[OUTCOME] == "loaded").to(stored[table].schema.toNullable())
+        for table, rows in judged.items()
+    }
+    refused = {
+        table: rows.where(rows[OUTCOME] != "loaded")
+        for table, rows in judged.items()
+        if name not in quarantine.table(table).tags()
+    }
+    raise_if_failed(load_tables(refused, quarantine, tags=dict.fromkeys(refused, name)))
+    loads = load_tables(accepted, target, tags=dict.fromkeys(accepted, name))
+    raise_if_failed(loads)
+    return {table: load.rows for table, load in loads.items()}
+
+
 def load_records(
     chunks: DataFrame, declared: Table, table: StoredTable, quarantine: StoredTable, whole_seconds: bool = False
 ) -> int:

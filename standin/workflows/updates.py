@@ -10,13 +10,15 @@ from pyspark.sql.types import IntegralType
 
 from standin.functions.sql import quoted
 from standin.model.catalog import Catalog, ForeignKey
-from standin.operators.generate import generate_more, tasks_for
+from standin.operators.generate import tasks_for
+from standin.operators.growth import Growth, generate_more
 from standin.operators.joins import broadcast_if_small
 from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
 from standin.session import checkpointed
 from standin.sources.tables import StoredTable
+from standin.workflows.loading import Target, load_tables, raise_if_failed, with_parents
 
 KEY_STRETCHES = 2**14
 """A delivery's integer keys are summed up in about so many ranges at most, to find the stored parts near them."""
@@ -65,6 +67,37 @@ def top_up(
         table.append(generate_more(stored, catalog, name, rows, parents, rules).to(stored.schema))
 
 
+def top_up_database(
+    target: Target, catalog: Catalog, rows: Mapping[str, int], rules: ValueRules | None = None, name: str | None = None
+) -> dict[str, int]:
+    """Add so many generated ``rows`` to each of some related tables, and return the counts of those that grew.
+
+    New children refer to new parents as well as stored ones, and one-to-one and junction tables take
+    only keys that are still free; ``Growth`` has the details. All tables are planned before any is
+    touched. They are then written side by side and published parents first.
+
+    Args:
+        name: A name to publish the loads under. Tables that have a load of that name are left
+            alone, so repeating a run that failed halfway completes it.
+
+    Raises:
+        ValueError: A table is not declared, has too few free keys, or has a parent without a
+            complete key. The target is then unchanged.
+    """
+    if undeclared := set(rows) - set(catalog):
+        raise ValueError(f"cannot top up undeclared tables: {', '.join(sorted(undeclared))}")
+    done = {table for table in rows if name is not None and name in target.table(table).tags()}
+    pending = {table: count for table, count in rows.items() if count and table not in done}
+    if not pending:
+        return {}
+    stored = with_parents(target, catalog, pending)
+    growth = Growth(stored, catalog, pending, rules)
+    new_rows = {table: growth.new_rows(table).to(stored[table].schema.toNullable()) for table in growth.tables}
+    loads = load_tables(new_rows, target, tags=dict.fromkeys(new_rows, name))
+    raise_if_failed(loads)
+    return {table: load.rows for table, load in loads.items()}
+
+
 def backfill_key(
     table: StoredTable, key: ForeignKey, parent: DataFrame, identity: Sequence[str], seed: int = 42
 ) -> None:
