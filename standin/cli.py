@@ -21,7 +21,7 @@ from standin.session import build_session, concurrently
 from standin.sources.extracts import Extracts
 from standin.sources.files import read_yaml
 from standin.sources.jdbc import SqlDatabase
-from standin.sources.tables import CsvTable, FolderDatabase, StoredTable
+from standin.sources.tables import FolderDatabase, GeneratedCsvTable, StoredTable
 from standin.workflows.learning import SavedProfile, learn_database
 from standin.workflows.loading import Target
 from standin.workflows.preflight import preflight
@@ -30,7 +30,7 @@ from standin.workflows.runs import Manifest, RunFailed, Workspace, largest_table
 
 log = logging.getLogger(__name__)
 
-FORMATS = {"csv": CsvTable, "parquet": StoredTable}
+FORMATS = {"csv": GeneratedCsvTable, "parquet": StoredTable}
 
 
 @dataclass(frozen=True)

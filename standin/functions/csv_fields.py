@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 from standin.functions.sql import literal, type_name
@@ -22,6 +25,9 @@ _FORMS = {
 }
 # Beyond this scale, Spark's CSV writer gives small decimals an exponent, which try_cast never does.
 _PLAINLY_WRITTEN_SCALE = 6
+# The longest that a value of each type is written, sign and exponent included.
+_WRITTEN_WIDTHS = {"byte": 4, "short": 6, "integer": 11, "long": 20, "float": 15, "double": 25, "date": 14}
+_OTHER_WIDTH = 64
 # One field and its closing comma. The possessive loops keep very long fields off the regex stack.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -63,6 +69,29 @@ def field_value(field: str, data_type: T.DataType) -> str:
     return f"try_cast({field} AS {type_name(data_type)})"
 
 
+def strict_value(field: str, column: T.StructField) -> str:
+    """Like ``field_value``, but a field that cannot be read fails the job."""
+    if isinstance(column.dataType, T.StringType):
+        return field
+    failure = f"raise_error(concat({literal(f'bad value in {column.name}: ')}, {field}))"
+    return f"IF({field} IS NULL, NULL, coalesce({field_value(field, column.dataType)}, {failure}))"
+
+
+def most_bytes(text: str, data_type: T.DataType) -> str:
+    """A close upper bound on the bytes that a ``field_text`` of this type takes in a file, quotes included."""
+    if isinstance(data_type, T.StringType):
+        quotes = f"""IF(contains({text}, '"'), octet_length({text}) - octet_length(replace({text}, '"')), 0)"""
+        return f"nvl(2L + octet_length({text}) + {quotes}, 0)"
+    if isinstance(data_type, T.DecimalType):
+        return str(len("-0.") + data_type.precision)
+    return str(_WRITTEN_WIDTHS.get(data_type.typeName(), _OTHER_WIDTH))
+
+
+def header_text(names: Iterable[str]) -> str:
+    """The header record of these columns, itself and not as SQL."""
+    return ",".join('"' + name.replace('"', '""') + '"' if re.search(r'^$|[,"\r\n]', name) else name for name in names)
+
+
 def is_well_formed(field: str, declared: DeclaredType, whole_seconds: bool = False) -> str:
     """Whether a non-null field is exactly in the form of its declared type and fits it."""
     if declared.family is Family.NUMERIC:

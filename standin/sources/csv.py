@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from standin.functions.csv_fields import field_text, field_value, raw_field, unquoted
-from standin.functions.sql import aliased, literal, quoted
-from standin.operators.joins import broadcast_if_small
-from standin.session import checkpointed
+from standin.functions.csv_fields import field_text, header_text, most_bytes, raw_field, strict_value
+from standin.functions.sql import ROWS_BEFORE, aliased, quoted, sum_of
+from standin.session import concurrently
+from standin.sources.csv_bytes import piece_label
+from standin.sources.csv_scan import CsvScan
+from standin.sources.files import Folder
 
-# A file with quoted line breaks is parsed by one task, so written files are kept to about these sizes.
 BYTES_PER_FILE = 128 * 2**20
 RECORDS_PER_FILE = 2_000_000
 
@@ -29,110 +31,116 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WIDTH_SAMPLE = 2000
-_ROWS_BEFORE = f"(monotonically_increasing_id() & {2**33 - 1})"
-"""SQL for how often it was evaluated before in its task, which the low bits of the id count."""
+_TICK_BYTES = 32
+_PIECE = "standin_piece"
 
 
-def _records_per_file(rows: DataFrame) -> int:
-    """How many records fill ``BYTES_PER_FILE``, judged by the first ones. Only stored text can be of any width."""
-    texts = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    if not texts or not rows.select(texts[0]).inputFiles():
-        return RECORDS_PER_FILE
-    widths = rows.select(*map(F.octet_length, texts)).take(_WIDTH_SAMPLE)
-    total = sum(width or 0 for row in widths for width in row)
-    return max(1, min(RECORDS_PER_FILE, BYTES_PER_FILE * len(widths) // total)) if total else RECORDS_PER_FILE
+def write_csv(rows: DataFrame, path: str, max_bytes: int | None = None) -> None:
+    """Write a new folder of files that each start with a header. Their names sort in the order of the rows.
 
+    No file exceeds ``max_bytes``, by default ``BYTES_PER_FILE``, unless it holds a single record. Each
+    task counts the bytes of its rows as they pass and moves on to a new file in time. That takes one
+    pass and no shuffle, however the widths of the rows change on the way.
 
-def _may_have_blank_lines(schema: StructType) -> bool:
-    """A null in a table's only column is a blank line, which Spark's CSV writer and reader would drop."""
-    return len(schema) == 1 and schema[0].nullable
-
-
-def write_csv(rows: DataFrame, path: str, records_per_file: int | None = None) -> None:
-    """Write a new folder of files that each start with a header. By default they are sized by their bytes."""
-    fields = {field.name: field_text(quoted(field.name), field.dataType) for field in rows.schema}
+    Raises:
+        FileExistsError: The folder is not empty.
+    """
+    folder, header = Folder(rows.sparkSession, path), f"{header_text(rows.columns)}\n"
+    if folder.names():
+        raise FileExistsError(path)
+    room = max(1, (max_bytes or BYTES_PER_FILE) - len(header.encode()))
     if _may_have_blank_lines(rows.schema):
-        [(name, text)] = fields.items()
-        [header] = rows.sparkSession.sql(f"SELECT {raw_field(literal(name))}").first()
-        write_records(rows.selectExpr(raw_field(f"string({text})")).toDF("csv_text"), header, path)
+        records = _only_fields(rows)
+        [widest] = records.selectExpr("nvl(max(octet_length(csv_text)), 0) + 1").first()
+        write_records(records, header_text(rows.columns), path, max(1, room // widest))
         return
-    # Spark quotes a first field that starts with the comment mark; one that starts with a quote is quoted anyway.
-    writer = rows.selectExpr(*aliased(fields)).write.options(**_DIALECT, comment='"')
-    limit = records_per_file or _records_per_file(rows)
-    writer.options(nullValue="", emptyValue='""', maxRecordsPerFile=limit).csv(path)
+
+    _writer(_with_pieces(_fields(rows), room // _TICK_BYTES)).partitionBy(_PIECE).csv(f"{path}/_pieces")
+    moves = [
+        partial(folder.move, f"_pieces/{piece}/{name}", f"{task}-{int(piece.partition('=')[2]):08d}{name[len(task) :]}")
+        for piece in Folder(rows.sparkSession, f"{path}/_pieces").names()
+        if piece.startswith(_PIECE)
+        for name in Folder(rows.sparkSession, f"{path}/_pieces/{piece}").names()
+        for task in ["-".join(name.split("-")[:2])]
+    ]
+    concurrently(rows.sparkSession, moves or [partial(folder.write_text, "part-00000-00000000.csv", header)])
+    if folder.has("_pieces/_SUCCESS"):
+        folder.move("_pieces/_SUCCESS", "_SUCCESS")
+
+
+def write_chunks(rows: DataFrame, path: str) -> None:
+    """Like ``write_csv``, but with one file for each task, for rows that come in tasks of the right size."""
+    if _may_have_blank_lines(rows.schema):
+        write_records(_only_fields(rows), header_text(rows.columns), path)
+    else:
+        _writer(_fields(rows)).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)
+
+
+def write_records(records: DataFrame, header: str, path: str, records_per_file: int | None = None) -> None:
+    """Write the finished records in ``csv_text`` as they are, in partition order, each file under the header."""
+    limit = records_per_file or RECORDS_PER_FILE
+    lines = records.select(F.concat(F.when(F.expr(ROWS_BEFORE) % limit == 0, f"{header}\n").otherwise(""), "csv_text"))
+    lines.write.option("maxRecordsPerFile", limit).text(path, lineSep="\n")
+
+
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The typed rows of files of any size and origin, read in many tasks. ``CsvScan`` says what is refused."""
+    return CsvScan.of(spark, paths).rows(schema)
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of files of any size, unparsed: ``file``, ``record_no`` (0 is the header) and ``csv_text``."""
+    return CsvScan.of(spark, paths).records()
+
+
+def read_written(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Like ``read_csv``, for files that this module wrote. Their size is bounded, so each is one task's, read once."""
+    if _may_have_blank_lines(schema):
+        return read_csv(spark, paths, schema)
+    values = {field.name: strict_value(quoted(field.name), field) for field in schema}
+    return read_fields(spark, paths, schema.names).selectExpr(*aliased(values))
 
 
 def read_fields(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The files' fields as text. A header with other names, or a record of another width, is an error."""
+    """The fields of written files, as text. A header with other names, or a record of another width, is an error."""
     # Spark takes "" for null as well, unless null has a spelling of its own that no file holds.
     reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
     reader = reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(StructType([StructField(name, StringType()) for name in names])).csv(list(paths))
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The inverse of ``write_csv``. A field that its type cannot hold fails the read."""
+def _may_have_blank_lines(schema: StructType) -> bool:
+    """A null in a table's only column is a blank line, which Spark's CSV writer and reader would drop."""
+    return len(schema) == 1 and schema[0].nullable
 
-    def typed(field: StructField) -> str:
-        text = quoted(field.name)
-        if isinstance(field.dataType, StringType):
-            return text
-        failure = f"raise_error(concat({literal(f'bad value in {field.name}: ')}, {text}))"
-        return f"IF({text} IS NULL, NULL, coalesce({field_value(text, field.dataType)}, {failure}))"
 
-    if _may_have_blank_lines(schema):
-        fields = read_records(spark, paths).where("record_no > 0").selectExpr(unquoted("csv_text")).toDF(*schema.names)
-    else:
-        fields = read_fields(spark, paths, schema.names)
-    return fields.selectExpr(*aliased({field.name: typed(field) for field in schema}))
+def _fields(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*aliased({own.name: field_text(quoted(own.name), own.dataType) for own in rows.schema}))
 
 
-def write_records(records: DataFrame, header: str, path: str) -> None:
-    """Write the finished records in ``csv_text`` as they are, in partition order, each file under the header."""
-    starts_file = F.expr(_ROWS_BEFORE) % RECORDS_PER_FILE == 0
-    lines = records.select(F.concat(F.when(starts_file, f"{header}\n").otherwise(""), "csv_text"))
-    lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, lineSep="\n")
+def _only_fields(rows: DataFrame) -> DataFrame:
+    """The finished records of a table of one column."""
+    return _fields(rows).selectExpr(raw_field(f"string({quoted(rows.columns[0])})")).toDF("csv_text")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' records, unparsed: ``file``, ``record_no`` (0 is the header) and ``csv_text``.
+def _writer(fields: DataFrame) -> DataFrameWriter:
+    # Spark quotes a first field that starts with the comment mark; one that starts with a quote is quoted anyway.
+    return fields.write.options(**_DIALECT, comment='"', nullValue="", emptyValue='""')
 
-    A line starts a record if an even number of quotes precede it in its file. Each task counts
-    within its own splits, and one summary row per split carries the counts across them. So files
-    of any size are read in parallel, and only the lines of records that have several are shuffled.
-    """
 
-    def lines_before(condition: str) -> str:
-        # Each branch has a counter of its own, which moves only when the branch is taken.
-        return f"IF({condition}, {_ROWS_BEFORE}, line - {_ROWS_BEFORE})"
-
-    lines, _ = checkpointed(
-        spark.read.text(list(paths), lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            f"{_ROWS_BEFORE} AS line",
-            "value",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
-        )
-        .selectExpr("*", f"{lines_before('flips = 1')} % 2 AS parity")
-        .selectExpr("*", f"{lines_before('parity = 0')} AS evens")
-    )
-    # ``own`` is the parity, as the task saw it, of the lines that start a record in the split.
-    starts_before, earlier = "IF(own = 0, evens, line - evens)", "OVER (PARTITION BY file ORDER BY split)"
-    summary = ("min(line) AS line", "min(evens) AS evens", "min_by(parity, line) AS parity", "sum(flips) AS flips")
-    splits, found = checkpointed(
-        lines.groupBy("file", "split")
-        .agg(*map(F.expr, summary), F.expr("count_if(parity = 0) AS even"), F.expr("sum(parity) AS odd"))
-        .selectExpr("*", f"(parity + sum(flips) {earlier} - flips) % 2 AS own")
-        .selectExpr("*", "IF(own = 0, even, odd) AS starts")
-        .selectExpr("file", "split", "own", f"sum(starts) {earlier} - starts - {starts_before} AS shift"),
-        rows=F.count("*"),
-    )
-    numbered = lines.join(broadcast_if_small(splits, found["rows"]), ["file", "split"]).selectExpr(
-        "*", f"shift + {starts_before} - int(parity != own) AS record_no", "parity = own AND flips = 0 AS is_whole"
+def _with_pieces(fields: DataFrame, room: int) -> DataFrame:
+    """The rows in their order, each with the ``_PIECE`` of its task's output that it falls in. Sizes are in ticks.
+
+    A running total by a window would shuffle every row. Instead a row advances its task's counter,
+    once for every ``_TICK_BYTES`` that it may take.
+    """
+    sizes = [most_bytes(quoted(field.name), field.dataType) for field in fields.schema]
+    total = sum_of([f"{len(sizes) + _TICK_BYTES - 1}L", *sizes])
+    end = f"aggregate(array_repeat(0, _ticks), 0L, (reached, tick) -> {ROWS_BEFORE} + 1)"
+    return (
+        fields.selectExpr("*", f"int(least({total} div {_TICK_BYTES}, {room + 1}L)) AS _ticks")
+        .selectExpr("*", f"{end} AS _end")
+        .selectExpr("*", f"{piece_label('_end - _ticks', '_ticks', room, room // 16)} AS {_PIECE}")
+        .sortWithinPartitions(_PIECE, "_end")
+        .drop("_ticks", "_end")
     )
-    joined = F.expr("array_join(sort_array(collect_list(struct(split, line, value))).value, char(10)) AS csv_text")
-    broken = numbered.where("NOT is_whole").groupBy("file", "record_no").agg(joined)
-    return numbered.where("is_whole").selectExpr("file", "record_no", "value AS csv_text").unionByName(broken)

@@ -25,6 +25,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each entry, by name."""
+        entries = self._system.listStatus(self._root) if self._system.exists(self._root) else ()
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._system.exists(self._as_path(self._root, name))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from standin.functions.sql import quoted
 from standin.session import concurrently, local_frame, measured
-from standin.sources.csv import read_csv, write_csv
+from standin.sources.csv import read_written, write_chunks, write_csv
 from standin.sources.files import Documents, Folder
 
 _PART = "standin_part"
@@ -208,7 +208,7 @@ def _parts(rows: DataFrame, column: str, part: Column) -> list[tuple[int, int, l
 
 
 class CsvTable(StoredTable):
-    """A table of CSV files for a database bulk load."""
+    """A table of CSV files of bounded size, for a database bulk load."""
 
     format = "csv"
 
@@ -216,7 +216,14 @@ class CsvTable(StoredTable):
         write_csv(rows, path)
 
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, paths, schema)
+        return read_written(self.spark, paths, schema)
+
+
+class GeneratedCsvTable(CsvTable):
+    """CSV files of generated rows. Their tasks are sized beforehand, so each writes one file and counts no bytes."""
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_chunks(rows, path)
 
 
 class JsonTable(StoredTable):

@@ -1,4 +1,4 @@
-"""Compact CSV chunks into a few ordered files, and generate very large tables that way."""
+"""Turn many CSV chunks into a few ordered files and one huge file into many, and generate very large tables."""
 
 from __future__ import annotations
 
@@ -10,27 +10,27 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from standin.functions.csv_fields import field_value
+from standin.functions.csv_fields import header_text
+from standin.functions.keys import counter_in, keys_rise
 from standin.functions.sql import quoted
+from standin.operators.families import Parent
 from standin.operators.generate import generate_table, tasks_for
 from standin.operators.joins import look_up
-from standin.operators.pools import KeyPool
+from standin.operators.pools import ORDINAL, KeyPool
 from standin.operators.records import PLACE, data_records
 from standin.plans.blueprint import Blueprint
-from standin.session import concurrently, local_frame, union_all
+from standin.session import concurrently, local_frame, materialize
 from standin.sources import csv
-from standin.sources.files import Folder
+from standin.sources.csv_bytes import cut_file, join_files, part_files
+from standin.sources.csv_scan import CsvScan
+from standin.sources.tables import StoredTable
 
 CHUNK_ROWS = 500_000
 FILES_PER_JOB = 256
 
 
-def _part_number(file: str) -> str:
-    """SQL for the number of the task that wrote a file."""
-    return rf"bigint(regexp_extract({file}, r'part-(\d+)-[^/]*$'))"
-
-
 def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None:
     """Write the chunks' records, unchanged and in order, to about so many files with one header each.
 
@@ -47,27 +47,58 @@ def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None
     csv.write_records(records.sortWithinPartitions(*PLACE), header or "", path)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of ordered files: ``record_position`` from 1, ``csv_text`` and ``file_no`` from 0."""
-    records = csv.read_records(spark, [path]).where("record_no > 0")
-    per_file = records.groupBy(F.expr(_part_number("file")), F.length("file"), "file").count()
-    files = {file: count for _, _, file, count in sorted(per_file.collect())}
-    offsets = zip(files, range(len(files)), accumulate(files.values(), initial=0))
-    placed = local_frame(spark, offsets, "file string, file_no int, before bigint")
-    numbered = look_up(records, placed, ["file"], len(files))
-    return numbered.selectExpr("before + record_no AS record_position", "csv_text", "file_no")
+def read_merged(spark: SparkSession, files: Mapping[str, int]) -> DataFrame:
+    """The data records of one folder's ``part_files``.
+
+    Each has its ``record_position`` from 1 and ``csv_text``, and its ``file_no`` from 0 and ``file_bytes``.
+    """
+    scan = CsvScan.of(spark, list(files))
+    counts = {file.rpartition("/")[2]: (file, count) for file, count in scan.record_counts().items()}
+    found = [(*counts.get(path.rpartition("/")[2], (path, 0)), size) for path, size in files.items()]
+    filled = [entry for entry in found if entry[1]]
+    offsets = accumulate((count for _, count, _ in filled), initial=0)
+    placed = local_frame(
+        spark,
+        ((file, number, size, before) for number, ((file, _, size), before) in enumerate(zip(filled, offsets))),
+        "file string, file_no int, file_bytes bigint, before bigint",
+    )
+    numbered = look_up(scan.records().where("record_no > 0"), placed, ["file"], len(filled))
+    return numbered.selectExpr("before + record_no AS record_position", "csv_text", "file_no", "file_bytes")
+
+
+def load_and_cut(file: str, schema: StructType, table: StoredTable, path: str, max_bytes: int) -> dict[str, int]:
+    """Append one CSV file of any size to a table, and cut it into pieces that each load alone.
+
+    Both share one scan for the record boundaries. ``cut_file`` describes the pieces, whose paths and
+    sizes are returned. A file that ends inside a quoted field, or has a record that the schema cannot
+    hold, loads nothing and gives no pieces.
+    """
+    scan = CsvScan.of(table.spark, [file])
+    staged = table.stage(scan.rows(schema))
+    pieces = cut_file(scan, path, max_bytes)
+    table.publish(staged)
+    return pieces
 
 
 @dataclass(frozen=True)
 class BulkTable:
-    """The rows of a table's merged files."""
+    """The rows of a table's merged files.
+
+    Attributes:
+        counter: SQL for a row's number from 1, if its key shows that.
+    """
 
     rows: DataFrame
     primary_key: tuple[str, ...]
+    counter: str | None
 
     def key_pool(self) -> KeyPool:
-        """The files' primary keys, for child tables to draw from."""
-        return KeyPool.of(self.rows.select(*map(quoted, self.primary_key)))
+        """The files' primary keys, for child tables to draw from. Counters number themselves, without a shuffle."""
+        key = list(map(quoted, self.primary_key))
+        if self.counter is None:
+            return KeyPool.of(self.rows.select(*key))
+        keys, found = materialize(self.rows.selectExpr(f"{self.counter} - 1 AS {ORDINAL}", *key), rows=F.count("*"))
+        return KeyPool.indexed(keys, found["rows"])
 
 
 def generate_in_bulk(
@@ -75,38 +106,39 @@ def generate_in_bulk(
     blueprint: Blueprint,
     table: str,
     path: str,
-    pools: Mapping[str, KeyPool] | None = None,
+    pools: Mapping[str, Parent] | None = None,
     chunk_rows: int = CHUNK_ROWS,
     files: int | None = None,
 ) -> BulkTable:
     """Generate a table as independent CSV chunks, then merge these into key-ordered files.
 
-    The chunks go to ``path/chunks``, each with its own range of rows; if any fails, Spark commits none
-    of them. The merged files go to numbered folders in ``path/merged``. One task makes each from a
-    run of consecutive chunks, without a shuffle. Each is sorted, and counter keys also rise from file to file.
+    The chunks go to ``path/chunks``, each with its own range of keys, in order; if any fails, Spark
+    commits none of them. Counter keys come that way by themselves, and others are sorted as they are
+    generated. So merging only joins runs of chunks as bytes, into numbered folders in ``path/merged``.
     """
-    declared = blueprint.catalog[table]
-    key = [F.expr(field_value(quoted(name), declared.column(name).type.stored)) for name in declared.primary_key]
-    if not key:
+    declared, rows = blueprint.catalog[table], blueprint.rows(table)
+    if not declared.primary_key:
         raise ValueError(f"{table} has no primary key to order its files by")
-    cells = blueprint.rows(table) * len(declared.columns)
-    files = files or max(spark.sparkContext.defaultParallelism, tasks_for(spark, cells))
-    chunks = max(files, math.ceil(blueprint.rows(table) / chunk_rows))
-    csv.write_csv(generate_table(spark, blueprint, table, pools=pools, partitions=chunks), f"{path}/chunks")
-
-    runs: dict[int, list[str]] = {}
-    for name in Folder(spark, f"{path}/chunks").names():
-        if name.startswith("part-"):
-            runs.setdefault(int(name.split("-")[1]) * files // chunks, []).append(f"{path}/chunks/{name}")
-    in_order = [runs[number] for number in sorted(runs)]
-
-    def merge(first: int) -> str:
-        fields = (csv.read_fields(spark, run, declared.schema.names) for run in in_order[first : first + FILES_PER_JOB])
-        merged = union_all(rows.coalesce(1).sortWithinPartitions(*key) for rows in fields)
-        # Spark would fuse a union of nothing but single partitions into one task.
-        nothing = spark.range(0, 1, 1, 2).where("id < 0").select(*(F.lit(None) for _ in merged.columns))
-        csv.write_csv(merged.union(nothing), folder := f"{path}/merged/{first:08d}", csv.RECORDS_PER_FILE)
-        return folder
-
-    folders = concurrently(spark, (partial(merge, first) for first in range(0, len(in_order), FILES_PER_JOB)))
-    return BulkTable(csv.read_csv(spark, folders, declared.schema), declared.primary_key)
+    files = files or max(spark.sparkContext.defaultParallelism, tasks_for(spark, rows * len(declared.columns)))
+    tasks = max(files, math.ceil(rows / chunk_rows))
+    generated = generate_table(spark, blueprint, table, pools=pools, partitions=tasks)
+    if not (counter := _rising_counter(blueprint, table)):
+        key = list(map(quoted, declared.primary_key))
+        generated = generated.repartitionByRange(tasks, *key).sortWithinPartitions(*key)
+    csv.write_chunks(generated, f"{path}/chunks")
+
+    chunks = list(part_files(spark, f"{path}/chunks"))
+    edges = sorted({len(chunks) * number // files for number in range(files + 1)})
+    runs = [chunks[start:stop] for start, stop in zip(edges, edges[1:])]
+    jobs = {f"{path}/merged/{n:08d}": runs[n : n + FILES_PER_JOB] for n in range(0, len(runs), FILES_PER_JOB)}
+    header_lines = header_text(declared.schema.names).count("\n") + 1
+    concurrently(spark, (partial(join_files, spark, some, folder, header_lines) for folder, some in jobs.items()))
+    return BulkTable(csv.read_written(spark, list(jobs), declared.schema), declared.primary_key, counter)
+
+
+def _rising_counter(blueprint: Blueprint, table: str) -> str | None:
+    """SQL for the counter in the first key column, if that column rises with every row."""
+    first, plain = blueprint.catalog[table].column(blueprint.catalog[table].primary_key[0]), blueprint.rules.plain
+    is_counter = first in blueprint.counters(table) and not blueprint.counts_combinations(table)
+    rises = is_counter and keys_rise(table, first.type, blueprint.rows(table), plain)
+    return counter_in(quoted(first.name), table, first.type, plain) if rises else None

@@ -5,16 +5,17 @@ from decimal import Decimal
 
 import pytest
 
-from standin import Blueprint, StoredTable, Table, ValueRules
+from standin import Blueprint, Catalog, StoredTable, Table, ValueRules
 from standin.operators import pools
 from standin.operators.records import screen_delivery
 from standin.session import local_frame, materialize
 from standin.sources import csv
+from standin.sources.csv_bytes import part_files
 from standin.workflows import chunks
 from standin.workflows.chunks import generate_in_bulk, merge_chunks, read_merged
 from standin.workflows.loading import load_records
 from tests.schemas import linked_tables
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, shuffled_rows
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = [None, "", " ", " a ", "NULL", "#a", '"', '""', 'a"b,c', "a\\", '\\"', "\t", "\r", "a\n\nb", "a\r\nb"]
@@ -66,16 +67,20 @@ def test_fields_are_written_in_bulk_load_form(spark, tmp_path):
 def test_values_come_back_unchanged(spark, tmp_path, declared, values):
     rows = local_frame(spark, zip(values, range(len(values)), values), f"a {declared}, n int, z {declared}")
     csv.write_csv(rows.repartition(3), str(tmp_path / "out"))
-    restored = csv.read_csv(spark, [str(tmp_path / "out")], rows.schema)
-    assert restored.dtypes == rows.dtypes
-    assert repr(rows_of(restored.select("n", "a", "z"))) == repr(rows_of(rows.select("n", "a", "z")))
+    for read in (csv.read_csv, csv.read_written):
+        restored = read(spark, [str(tmp_path / "out")], rows.schema)
+        assert restored.dtypes == rows.dtypes
+        assert repr(rows_of(restored.select("n", "a", "z"))) == repr(rows_of(rows.select("n", "a", "z")))
 
 
 @pytest.mark.parametrize("text", ["a,b\n1,oops\n", "a,b\n1,2,3\n", "a,b\n1\n", "b,a\n1,2\n"])
 def test_a_damaged_file_fails_the_read(spark, tmp_path, text):
     (tmp_path / "file.csv").write_text(text)
+    schema = local_frame(spark, [], "a int, b int").schema
     with pytest.raises(Exception, match="bad value|MALFORMED|FAILED_READ_FILE"):
-        csv.read_csv(spark, [str(tmp_path)], local_frame(spark, [], "a int, b int").schema).collect()
+        csv.read_written(spark, [str(tmp_path)], schema).collect()
+    with pytest.raises(Exception, match="bad value|wrong number of fields in record 1|wrong header"):
+        csv.read_csv(spark, [str(tmp_path)], schema).collect()
 
 
 def test_nulls_in_the_only_column_are_not_lost(spark, tmp_path):
@@ -103,9 +108,9 @@ def test_merged_files_each_have_one_header_and_a_stretch_of_the_order(spark, tmp
     files = contents(tmp_path / "out")
     assert len(files) > 3 and all(text.startswith("a,b\n") for text in files)
     assert "".join(text.removeprefix("a,b\n") for text in files) == "".join(f"{text}\n" for _, _, text in records)
-    merged = rows_of(read_merged(spark, str(tmp_path / "out")))
+    merged = rows_of(read_merged(spark, part_files(spark, str(tmp_path / "out"))))
     assert [row[:2] for row in merged] == [(n, text) for n, (_, _, text) in enumerate(records, 1)]
-    assert all(text in files[file_no] for _, text, file_no in merged)
+    assert all(text in files[file_no] and size == len(files[file_no]) for _, text, file_no, size in merged)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, pools.BROADCAST_BYTES])
@@ -137,17 +142,30 @@ def test_a_chunk_merge_shuffles_once_and_sizes_its_files_by_bytes(spark, tmp_pat
     assert max(map(len, contents(tmp_path / "out"))) < 1500
 
 
-def test_a_bulk_merge_does_not_shuffle(spark, tmp_path, monkeypatch):
-    plans = planned_writes(monkeypatch, "write_csv")
-    generate_in_bulk(spark, Blueprint(linked_tables(entry={}), {"entry": 50}), "entry", str(tmp_path), chunk_rows=5)
-    assert [plan.count("Exchange") for plan in plans] == [0, 0]
+def test_the_bulk_path_with_its_key_pool_does_not_shuffle(spark, tmp_path):
+    def whole_path():
+        blueprint = Blueprint(linked_tables(entry={"up": "entry?"}), {"entry": 50})
+        pool = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), chunk_rows=5).key_pool()
+        assert rows_of(pool.keys) == [(ordinal, ordinal + 1) for ordinal in range(50)]
+
+    assert shuffled_rows(spark, whole_path) == 0
+
+
+@pytest.mark.parametrize(("declared", "rows"), [("uuid", 300), ("varchar(6)", 300), ("varchar(20)", 300), ("int8", 0)])
+def test_bulk_files_are_in_key_order_whatever_the_key(spark, tmp_path, declared, rows):
+    blueprint = Blueprint(Catalog([Table.declare("entry", {"key": declared, "n": "int4"}, ["key"])]), {"entry": rows})
+    table = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), chunk_rows=40, files=3)
+    keys = [line.split(",")[0] for text in contents(tmp_path / "merged") for line in text.splitlines()[1:]]
+    assert keys == sorted(set(keys)) and len(keys) == rows
+    assert rows_of(table.key_pool().keys) == list(enumerate(keys))
 
 
 def test_wide_stored_rows_make_more_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv, "BYTES_PER_FILE", 10_000)
     rows, _ = materialize(spark.range(0, 50, 1, 1).selectExpr("id", "repeat('x', 1000) AS note"))
     csv.write_csv(rows, str(tmp_path / "out"))
-    assert len(contents(tmp_path / "out")) == 5
+    sizes = list(map(len, contents(tmp_path / "out")))
+    assert max(sizes) <= 10_000 < sum(sizes) / 5 and len(sizes) <= 9
 
 
 ENTRY = Table.declare(
