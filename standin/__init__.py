@@ -2,7 +2,8 @@
 
 from standin.model.catalog import Catalog, ForeignKey, Table
 from standin.model.dictionary import Dictionary
-from standin.operators.generate import generate_like, generate_table, generate_tables
+from standin.operators.generate import Generation, generate_like, generate_table, generate_tables
+from standin.operators.growth import Growth, count_free_keys
 from standin.operators.pools import KeyPool
 from standin.operators.profiling import learn_profile
 from standin.plans.autoconfig import built_in_dictionary, guess_settings
@@ -12,14 +13,19 @@ from standin.plans.scenario import Scenario
 from standin.plans.settings import Settings
 from standin.plans.sizing import Ratio
 from standin.session import build_session
+from standin.sources.csv import read_csv, write_csv
 from standin.sources.extracts import Extracts
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import CsvTable, FolderDatabase, StoredTable
+from standin.workflows.automatic import configure_and_generate
+from standin.workflows.chunks import generate_in_bulk, load_and_cut
 from standin.workflows.learning import SavedProfile, learn_database
-from standin.workflows.loading import load_tables
+from standin.workflows.loading import load_delivery, load_tables
 from standin.workflows.preflight import preflight
 from standin.workflows.recorded import record_run, reproduce_run
 from standin.workflows.runs import RunFailed, Workspace, generate_database, refresh_database
+from standin.workflows.stored_pools import StoredPool
+from standin.workflows.updates import top_up_database
 
 __all__ = [
     "Blueprint",
@@ -29,6 +35,8 @@ __all__ = [
     "Extracts",
     "FolderDatabase",
     "ForeignKey",
+    "Generation",
+    "Growth",
     "KeyPool",
     "Ratio",
     "RunFailed",
@@ -36,22 +44,31 @@ __all__ = [
     "Scenario",
     "Settings",
     "SqlDatabase",
+    "StoredPool",
     "StoredTable",
     "Table",
     "ValueRules",
     "Workspace",
     "build_session",
     "built_in_dictionary",
+    "configure_and_generate",
+    "count_free_keys",
     "generate_database",
+    "generate_in_bulk",
     "generate_like",
     "generate_table",
     "generate_tables",
     "guess_settings",
     "learn_database",
     "learn_profile",
+    "load_and_cut",
+    "load_delivery",
     "load_tables",
     "preflight",
+    "read_csv",
     "record_run",
     "refresh_database",
     "reproduce_run",
+    "top_up_database",
+    "write_csv",
 ]

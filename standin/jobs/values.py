@@ -102,4 +102,4 @@ def generate_dictionary_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_banking_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the bundled banking dictionary gives the payments schema, for teams that have no dictionary yet."""
     inputs = Inputs.read(spark, data_dir, "payments", "bank_customer", lists=False)
-    return _drawn_choices(spark, inputs.catalog, built_in_dictionary("banking"), inputs.rows["bank_customer"])
+    return _drawn_choices(spark, inputs.catalog, built_in_dictionary("core_banking"), inputs.rows["bank_customer"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from datetime import date
 from importlib import resources
@@ -9,9 +10,9 @@ from importlib import resources
 import yaml
 
 from standin.model.catalog import Catalog
-from standin.model.dependencies import Dependencies
 from standin.model.dictionary import SECTIONS, Dictionary
-from standin.plans.sizing import DEFAULT_ROOT_ROWS, inferred_sizes
+from standin.plans.blueprint import Blueprint
+from standin.plans.sizing import DEFAULT_ROOT_ROWS, ratio_by_name
 
 GENERAL_DOMAIN = "general"
 PEAK_TABLES, PEAK_FACTOR, GROWTH_FACTOR = 3, 3.0, 2.0
@@ -22,7 +23,7 @@ def _built_in() -> dict:
 
 
 def built_in_dictionary(domain: str) -> Dictionary:
-    """The bundled value lists: ``banking``, ``commerce``, ``insurance``, ``healthcare`` or ``general``."""
+    """The bundled value lists: ``core_banking``, ``commerce``, ``insurance``, ``healthcare`` or ``general``."""
     return Dictionary.from_document(_built_in()).using(domain)
 
 
@@ -43,25 +44,36 @@ def guess_settings(catalog: Catalog, root_rows: int = DEFAULT_ROOT_ROWS, as_of:
 
     Every guess is written out for its own table or column, so that each can be changed alone.
     """
-    domain, dependencies = guess_domain(catalog), Dependencies(catalog)
-    anchors = {table: root_rows for table in dependencies.order if not dependencies.parents(table)}
-    sizes = inferred_sizes(catalog, {}, anchors, {})
-    parents = {table: dependencies.first_parent(table) for table in sizes if table not in anchors}
-    ratios = {
-        table: {"parent": parent, "ratio": sizes[table].rows // max(sizes[parent].rows, 1)}
-        for table, parent in parents.items()
-    }
+    domain, (rows, ratios) = guess_domain(catalog), _guess_sizes(catalog, root_rows)
     lists = _guess_lists(catalog, built_in_dictionary(domain))
     return {
         "generation": {"seed": 42, "as_of": as_of or "today"},
-        "anchor_entities": anchors,
+        "anchor_entities": {table: root_rows for table in rows if table not in ratios},
         "ratios": ratios,
         "domain_profile": domain,
         "domains": {domain: {SECTIONS["table"]: lists}},
-        "scenarios": _guess_scenarios(catalog, {table: size.rows for table, size in sizes.items()}, lists),
+        "scenarios": _guess_scenarios(catalog, rows, lists),
     }
 
 
+def _guess_sizes(catalog: Catalog, root_rows: int) -> tuple[dict[str, int], dict[str, dict]]:
+    """Every table's rows, and each child's parent and ratio.
+
+    The ratio goes by the child's name. A one-to-one or junction table is sized by a parent within its
+    key, and gets no more rows for each than the others allow.
+    """
+    plan, rows, ratios = Blueprint(catalog, {}), {}, {}
+    for table in plan.dependencies.order:
+        parent, ratio = plan.dependencies.first_parent(table), ratio_by_name(table)
+        if identifying := [key.parent for key in plan.identifying_keys(table) if key.parent in rows]:
+            parent, *others = identifying
+            ratio = max(1, min(ratio, math.prod(rows[other] for other in others)))
+        if parent:
+            ratios[table] = {"parent": parent, "ratio": ratio}
+        rows[table] = rows[parent] * ratio if parent else root_rows
+    return rows, ratios
+
+
 def _guess_lists(catalog: Catalog, dictionary: Dictionary) -> dict[str, dict[str, list[str]]]:
     """Value lists by table and column. Tables match by prefix, so ``x_details`` must come before ``x``."""
     lists: dict[str, dict[str, list[str]]] = {}

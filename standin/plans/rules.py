@@ -51,6 +51,10 @@ class ValueRules:
         """The table's random stream. Its name is in the scope, so other tables never affect it."""
         return Draws(f"{self.table_seeds.get(table, self.seed)}:{table}", row)
 
+    def choices(self, table: str, column: Column) -> list[str]:
+        """The column's value list, from the scenario or else from the dictionary; empty if it has none."""
+        return self.scenario.lists.choices(table, column) or self.dictionary.using(self.domain).choices(table, column)
+
     def cell(self, table: str, column: Column, draws: Draws) -> str:
         """SQL for a column that is not a key, nulls included.
 
@@ -63,7 +67,7 @@ class ValueRules:
         if value is None and learned:
             value = learned_value(draws, learned, column.type)
         if value is None:
-            choices = self.dictionary.using(self.domain).choices(table, column)
+            choices = self.choices(table, column)
             value = listed_value(draws, choices, column.type) if choices else self._ruled_value(column, draws)
         if column.nullable:
             value = draws.or_null(value, learned.missing_rate if learned else self.null_probability)

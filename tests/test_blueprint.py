@@ -17,7 +17,7 @@ def test_negative_sizes_and_undeclared_tables_are_refused(sizes):
         Blueprint(SMALL_BANK, sizes)
 
 
-def test_a_column_in_two_foreign_keys_is_refused():
+def test_a_column_in_two_foreign_keys_has_no_formula():
     tables = linked_tables(a={}, b={}, child={"up": "a"})
     catalog = Catalog(tables.values(), [*tables.foreign_keys, ForeignKey("second", "child", ["up"], "b", ["id"])])
     with pytest.raises(ValueError, match="several foreign keys"):
@@ -35,7 +35,7 @@ def test_primary_keys_that_only_copy_each_other_are_refused():
     [
         ({}, set()),
         ({"as_of": date(2020, 1, 1)}, {"customer", "account", "atm_transaction"}),
-        ({"dictionary": built_in_dictionary("banking")}, {"company"}),
+        ({"dictionary": built_in_dictionary("core_banking")}, {"company"}),
         ({"table_seeds": {"account": 7}}, {"account"}),
         ({"seed": 7}, set(SMALL_BANK)),
     ],

@@ -26,7 +26,7 @@ def test_configure_generate_and_reproduce(spark, tmp_path, capsys):
     assert "TOTAL" in capsys.readouterr().out
     assert run(f"reproduce v1 {output}/two") == 0
     manifest = Workspace(spark, tmp_path / "work").manifests.latest()
-    assert (manifest["scenario"], manifest["domain"], manifest["seed"]) == ("wind_down", "banking", 7)
+    assert (manifest["scenario"], manifest["domain"], manifest["seed"]) == ("wind_down", "core_banking", 7)
     first, second = (FolderDatabase(spark, tmp_path / name).table("account").read() for name in ("one", "two"))
     assert len(rows_of(first)) == 300 and rows_of(first) == rows_of(second)
 

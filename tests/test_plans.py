@@ -115,7 +115,7 @@ def test_domain_is_guessed_from_names(names, domain):
 
 def test_guessed_settings_can_be_saved_and_work_under_every_scenario():
     settings = Settings.from_document(yaml.safe_load(yaml.safe_dump(guess_settings(SMALL_BANK, 2), sort_keys=False)))
-    assert settings.rules.dictionary.domain == "banking"
+    assert settings.rules.dictionary.domain == "core_banking"
     assert "ACTIVE" in settings.rules.dictionary.listed("company", "record_status")
     assert sizes(settings) == [2, 20, 40, 100, 300, 300, 4500]
     plain = settings.blueprint(SMALL_BANK)
