@@ -2,12 +2,13 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. What a job writes goes to a new folder
 under ``spark.checkpoint.dir``. Where plain SQL can state a job's result, a ``.sql`` file of the
-job's name holds it in DuckDB's dialect, and the tests compare the two.
+job's name holds it in DuckDB's dialect, and the tests compare the two. Where a job also draws at
+random, a file in ``parts`` states what is fixed about its result.
 """
 
 from importlib import resources
 
 
-def equivalent_sql(job: str) -> str:
-    """SQL that gives the job's result from views named after the tables."""
-    return resources.files(__package__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
+def equivalent_sql(name: str) -> str:
+    """The SQL of a job, or of one of the ``parts``, over views named after the tables."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

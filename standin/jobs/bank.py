@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from importlib import resources
 
 import yaml
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from standin.functions.sql import aliased, literal, quoted
 from standin.model.catalog import Catalog
 from standin.model.dictionary import Dictionary
 from standin.plans.blueprint import Blueprint
 from standin.plans.settings import Settings
-from standin.session import concurrently
+from standin.session import concurrently, union_all
 from standin.sources.extracts import Extracts
+from standin.sources.tables import FolderDatabase
 
 DOMAIN = "retail_bank"
 STORED_TABLES = (
@@ -60,3 +62,15 @@ class Inputs:
 def divided_up(rows: int, divisor: int) -> int:
     """The quotient, rounded up."""
     return -(-rows // divisor)
+
+
+def old_and_new(target: FolderDatabase, tables: Iterable[str], tag: str, columns: Sequence[str]) -> DataFrame:
+    """Each row's ``table_name``, whether it ``is_new``, having come under the tag, and the columns that it has."""
+
+    def listed(name: str, is_new: bool) -> DataFrame:
+        table = target.table(name)
+        rows = table.read([path for path in table.paths() if (path in table.paths(tag)) == is_new])
+        own = {column: quoted(column) if column in rows.columns else "NULL" for column in columns}
+        return rows.selectExpr(*aliased({"table_name": literal(name), "is_new": literal(is_new), **own}))
+
+    return union_all(listed(name, is_new) for name in tables for is_new in (False, True))

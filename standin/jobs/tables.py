@@ -13,7 +13,7 @@ from standin.operators.comparison import row_digest
 from standin.operators.pools import KeyPool
 from standin.plans.blueprint import Blueprint
 from standin.session import scratch_path, union_all
-from standin.sources.csv import read_fields, write_csv
+from standin.sources.csv import read_fields, write_chunks
 from standin.sources.extracts import Extracts
 from standin.sources.tables import StoredTable
 from standin.workflows.chunks import generate_in_bulk
@@ -63,7 +63,7 @@ def generate_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of 300 mixed columns as CSV, and count the nulls and misfits of each column in the files."""
     inputs = Inputs.read(spark, data_dir, "lab", "bank_customer", keys=False)
     blueprint, path = inputs.blueprint(inputs.rows["bank_customer"]), scratch_path(spark, "wide")
-    write_csv(generate.generate_table(spark, blueprint, "wide_order_entry"), path)
+    write_chunks(generate.generate_table(spark, blueprint, "wide_order_entry"), path)
     fields = read_fields(spark, [path], spark.read.csv(path, header=True).columns)
     return check_fields(fields, inputs.catalog["wide_order_entry"], blueprint.rules.dictionary)
 

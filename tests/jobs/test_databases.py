@@ -6,7 +6,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from standin import generate_tables
+from standin import Extracts
 from standin.jobs import databases
+from standin.model.dependencies import Dependencies
 from standin.jobs.bank import Inputs
 from standin.operators.column_checks import check_columns
 from tests.support import AS_OF, assert_shares, assert_uniform, columns_of, rows_of, without_nulls
@@ -153,8 +155,21 @@ def test_summary_ranks_ten_tables_and_totals_all(spark, data_dir):
     assert rows_of(databases.run_summary(spark, data_dir)) == expected
 
 
-def test_guessed_settings_give_a_sound_database(spark, data_dir):
-    found = by_table(databases.auto_configure_and_generate(spark, data_dir))
-    assert set(found) == set(DEFAULT_SIZES)
-    assert {(row[0], row[-1]) for row in found.values()} == {("banking", 0)}
-    assert found["bank_atm_transaction"][1:6] == ("bank_account", 15, 2, "peak_activity", UNITS * 50 * 3 * 15)
+def test_guessed_settings_keep_their_laws_and_give_a_sound_database(spark, data_dir):
+    catalog = Extracts(spark, data_dir).catalog("payments")
+    found = {row.table_name: row for row in databases.auto_configure_and_generate(spark, data_dir).collect()}
+    assert set(found) == set(catalog)
+    for table, row in found.items():
+        assert (row.domain_name, row.bad_key_rows, row.unlisted_cells) == ("core_banking", 0, 0)
+        if parents := Dependencies(catalog).parents(table):
+            assert row.parent_table in parents and row.ratio > 0
+            assert row.rows_loaded == found[row.parent_table].rows_loaded * row.ratio
+        else:
+            assert (row.parent_table, row.ratio, row.rows_loaded) == (None, None, UNITS)
+        listed, scenarios = (text.split(",") if text else [] for text in (row.listed_columns, row.scenarios))
+        values = {column.name for column in catalog.value_columns(table)}
+        coded = {name for name in values if name.endswith(("_status", "_ccy", "_country", "_channel"))}
+        assert coded <= set(listed) <= values and (listed, scenarios) == (sorted(listed), sorted(scenarios))
+    assert found["customer_details"].ratio == 1 < found["stmt_entry"].ratio
+    changed = {table: found[table].scenarios for table in ("stmt_entry", "customer", "product", "sector")}
+    assert changed == {"stmt_entry": "peak_activity", "customer": "rapid_growth", "product": "wind_down", "sector": ""}
