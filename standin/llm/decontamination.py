@@ -1,226 +1,98 @@
-"""Find benchmark items in a corpus, up to a number of edits, by the pigeonhole principle.
+"""Find benchmark items in a corpus, up to a number of edits, by the pigeonhole principle (see ``item_index``).
 
-An item that may have ``k`` edits is split into ``k + 1`` pieces, so any occurrence holds one piece
-intact. One Aho-Corasick pass finds the pieces of all items. Myers' bit-parallel distance (1999)
-then verifies each hit in two steps: first the few pieces around it, which must also hold an intact
-one and fit a machine word, and then the whole item (Navarro and Baeza-Yates, 1999).
+One scan searches the corpus, whatever the size of the benchmark, and a second hands each row its
+verdict. Items are indexed in shards of bounded size, which executors keep on their disks. A task
+normalises a block of texts once and holds it against one shard after another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice, pairwise
-from typing import NamedTuple
+import pickle
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from pathlib import Path
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from standin.llm.arrays import as_binaries, flat_bytes, offsets_of, ranges
-from standin.llm.execution import LARGE_BLOCK_BYTES, Columns, free_name, map_blocks, text_digest, texts_of, whole_text
-from standin.llm.words import NOT_ALPHANUMERIC
+from standin.llm.execution import (
+    LARGE_BLOCK_BYTES,
+    Columns,
+    blocks,
+    free_name,
+    map_batches,
+    shared_file,
+    text_digest,
+    texts_of,
+    whole_text,
+)
+from standin.llm.item_index import ItemIndex, Joined
 from standin.operators.joins import look_up
-from standin.session import checkpointed, union_all
+from standin.session import checkpointed
 
-ITEM_BYTES_PER_PASS = 2**20
+SHARD_BYTES = 8 * 2**20
+"""About how many bytes of items are indexed together. This bounds the memory of the driver and of each task."""
 
-_HITS_AT_ONCE = 2**15
-_GROUP_PIECES = 4
-_WORD_BITS = 64
-_LETTER_CODES = 64
-_GAPS_AS_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 
-
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, max_edit_percent: int = 10, min_length: int = 16
-) -> DataFrame:
-    """``doc_id`` and the ``leaks`` of every whole text: the edit ``distance`` and ``item_id`` of each item in it.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, max_edit_percent: int = 10) -> DataFrame:
+    """``doc_id`` and the ``leaks`` of every whole text: ``distance``, ``item_id`` and ``length`` of each item in it.
 
     Texts and items are compared in lower case, with one space for each run of ASCII punctuation
-    and white space. Leaks are ordered by distance, then id; items that share an id count as one.
-    Each input row gives one output row, repeated rows and null ids included; other columns are
-    ignored. A null text is empty and has no leaks.
-
-    Items are broadcast about ``ITEM_BYTES_PER_PASS`` at a time, so a larger benchmark takes more
-    passes over the corpus and not more memory.
+    and white space. Every item that has anything else is looked for, however short; its length in
+    that form tells which leaks may be chance. Leaks are ordered by edit distance, then id; of items
+    that share an id the closest counts. Each input row gives one output row, repeated rows and null
+    ids included; other columns are ignored. A null text is empty and has no leaks.
 
     Args:
         benchmark: ``item_id`` and ``text``.
         max_edit_percent: The edits allowed, as a share of the item's characters, rounded down.
-        min_length: Shorter items, null ones among them, occur by chance and are not looked for.
     """
-    rows, leaks = _with_leaks(texts_of(docs), benchmark, max_edit_percent, min_length)
+    rows, leaks = _with_leaks(texts_of(docs), benchmark, max_edit_percent)
     return rows.select("doc_id", F.coalesce(leaks, F.array()).alias("leaks"))
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, max_edit_percent: int = 10, min_length: int = 16
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edit_percent: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    rows, leaks = _with_leaks(docs, benchmark, max_edit_percent, min_length)
+    rows, leaks = _with_leaks(docs, benchmark, max_edit_percent)
     return rows.where(F.col(leaks).isNull()).drop(leaks)
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_percent: int, min_length: int) -> tuple[DataFrame, str]:
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_percent: int) -> tuple[DataFrame, str]:
     """The rows with one more column that holds their leaks or null, and that column's name."""
-    if not 0 <= max_edit_percent < 100 or min_length < 1:
-        raise ValueError("max_edit_percent must be from 0 to 99, and min_length positive")
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    items, size = checkpointed(items, bytes=F.sum(F.octet_length("text")))
-    passes = max(1, -(-(size["bytes"] or 0) // ITEM_BYTES_PER_PASS))
-    corpus = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
-    schema = f"digest binary, item_id {items.schema[0].dataType.simpleString()}, distance int"
-
-    def one_pass(number: int) -> DataFrame:
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        matcher = ItemMatcher(some["text"].combine_chunks(), max_edit_percent, min_length)
-        shared = docs.sparkSession.sparkContext.broadcast((matcher, some[0].combine_chunks()))
-
-        def search(block: pa.RecordBatch) -> Columns:
-            finder, item_ids = shared.value
-            texts, found, distances = finder.find(block["text"]).T
-            return {"digest": block["digest"].take(texts), "item_id": item_ids.take(found), "distance": distances}
-
-        stored, _ = checkpointed(map_blocks(corpus, search, schema, LARGE_BLOCK_BYTES))
-        shared.unpersist()
-        return stored
-
-    matches = union_all(map(one_pass, range(passes)))
-    closest = matches.groupBy("digest", "item_id").agg(F.min("distance").alias("distance"))
-    by_text = closest.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("distance", "item_id"))))
-    by_text, found = checkpointed(by_text, rows=F.count("*"))
+    if not 0 <= max_edit_percent < 100:
+        raise ValueError("max_edit_percent must be from 0 to 99")
+    search = partial(_search, list(_shipped_shards(benchmark, max_edit_percent)))
+    schema = f"digest binary, item_id {benchmark.schema['item_id'].dataType.simpleString()}, distance int, length long"
+    matches = map_batches(docs.select(text_digest().alias("digest"), whole_text().alias("text")), search, schema)
+    closest = matches.groupBy("digest", "item_id").agg(F.min(F.struct("distance", "item_id", "length")).alias("leak"))
+    by_text, found = checkpointed(closest.groupBy("digest").agg(F.sort_array(F.collect_list("leak"))), n=F.count("*"))
     key, leaks = free_name(docs, "digest"), free_name(docs, "leaks")
-    return look_up(docs.withColumn(key, text_digest()), by_text.toDF(key, leaks), [key], found["rows"]).drop(key), leaks
-
-
-def normalised(texts: pa.Array) -> list[str]:
-    """The texts in lower case, with one space for each inner run of ASCII characters other than letters and digits."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
-    data = np.frombuffer(data.tobytes().translate(_GAPS_AS_SPACES), np.uint8)
-    is_space = data == ord(" ")
-    is_spare = is_space & np.append(True, is_space)[:-1]
-    squeezed = as_binaries(data[~is_spare], bounds - np.searchsorted(np.flatnonzero(is_spare), bounds))
-    return [text.strip(" ") for text in squeezed.view(pa.large_string()).to_pylist()]
+    return look_up(docs.withColumn(key, text_digest()), by_text.toDF(key, leaks), [key], found["n"]).drop(key), leaks
 
 
-def myers_distances(match_masks: Iterable, length):
-    """For each place in a text, the least edit distance between a pattern and a substring that ends there.
-
-    Works on Python integers, for a pattern of any length, and on unsigned 64-bit arrays, for many
-    short patterns at once.
-
-    Args:
-        match_masks: For each character of the text, the bits of the pattern's places that hold it.
-        length: The length of the pattern.
-    """
-    top = length - 1
-    full = (1 << top) - 1 | 1 << top
-    up, down, distance = full, 0, length
-    for equal in match_masks:
-        diagonal = ((equal & up) + up ^ up) | equal | down
-        rising, falling = down | ~(diagonal | up), up & diagonal
-        distance = distance + (rising >> top & 1) - (falling >> top & 1)
-        rising <<= 1
-        up, down = (falling << 1 | ~(diagonal | rising)) & full, diagonal & rising & full
-        yield distance
-
-
-class _Piece(NamedTuple):
-    """A piece that ends at ``end`` of its item, and the group of neighbouring pieces that it is first verified with."""
-
-    item: int
-    end: int
-    group: int
-    group_start: int
-    group_length: int
-    group_edits: int
-
-
-class ItemMatcher:
-    """The pieces of some items in an automaton, and the bit masks that verify their hits."""
-
-    def __init__(self, items: pa.Array, max_edit_percent: int, min_length: int):
-        self._items = normalised(items)
-        self._budgets = [len(item) * max_edit_percent // 100 for item in self._items]
-        by_spelling: dict[str, list[_Piece]] = {}
-        groups = []
-        for number, (item, budget) in enumerate(zip(self._items, self._budgets)):
-            if len(item) < min_length:
-                continue
-            cuts = [len(item) * place // (budget + 1) for place in range(budget + 2)]
-            for members in np.array_split(np.arange(budget + 1), max(1, (budget + 1) // _GROUP_PIECES)):
-                edges = cuts[members[0] : members[-1] + 2]
-                # The start of a group is within the group's edits too, so a long one can be cut to a machine word.
-                groups.append(item[edges[0] : edges[-1]][:_WORD_BITS])
-                for start, end in pairwise(edges):
-                    piece = _Piece(number, end, len(groups) - 1, edges[0], len(groups[-1]), len(members) - 1)
-                    by_spelling.setdefault(item[start:end], []).append(piece)
-
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelling in enumerate(by_spelling):
-            self._automaton.add_word(spelling, number)
-        self._automaton.make_automaton()
-        self._offsets = offsets_of(np.array([len(pieces) for pieces in by_spelling.values()]))
-        self._pieces = np.array(list(chain.from_iterable(by_spelling.values())), np.int64)
-        # Characters are folded into a few codes here. That can only lower a distance, and so loses no match.
-        self._group_masks = np.zeros((len(groups), _LETTER_CODES), np.uint64)
-        for masks, group in zip(self._group_masks, groups):
-            by_code = _match_masks([ord(character) % _LETTER_CODES for character in group])
-            masks[list(by_code)] = np.array(list(by_code.values()), np.uint64)
-
-    def find(self, texts: pa.Array) -> np.ndarray:
-        """Rows of (text, item, edit distance) for the occurrences of items in texts, both by their place."""
-        plain = normalised(texts)
-        joined, bounds = "\n".join(plain), offsets_of(np.array([len(text) + 1 for text in plain]))
-        found = []
-        for owner, item, start, end in self._windows(joined, bounds):
-            masks = _match_masks(self._items[item])
-            window = plain[owner][max(0, start) : end]
-            distance = min(myers_distances((masks.get(character, 0) for character in window), len(self._items[item])))
-            if distance <= self._budgets[item]:
-                found.append((owner, item, distance))
-        return np.array(found, np.int32).reshape(-1, 3)
-
-    def _windows(self, joined: str, bounds: np.ndarray) -> Iterator[list[int]]:
-        """(text, item, start, end) of the stretches where an item may be. Overlapping ones are merged."""
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        codes = (points % _LETTER_CODES).astype(np.uint8)
-        hits = self._automaton.iter(joined) if len(self._pieces) else iter(())
-        while len(some := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
-            last_places, spellings = some[0::2], some[1::2]
-            counts = self._offsets[spellings + 1] - self._offsets[spellings]
-            piece = _Piece(*self._pieces[ranges(self._offsets[spellings], counts)].T)
-            last_places = np.repeat(last_places, counts)
-            origins = last_places + 1 - piece.end
-            passed = self._group_distances(codes, piece, origins) <= piece.group_edits
-
-            owners = np.searchsorted(bounds, last_places[passed], "right") - 1
-            places = np.unique([owners, piece.item[passed], origins[passed] - bounds[owners]], axis=1)
-            windows = []
-            for owner, item, origin in places.T.tolist():
-                start, end = origin - self._budgets[item], origin + len(self._items[item]) + self._budgets[item]
-                if windows and windows[-1][:2] == [owner, item] and start <= windows[-1][3]:
-                    windows[-1][3] = end
-                else:
-                    windows.append([owner, item, start, end])
-            yield from windows
-
-    def _group_distances(self, codes: np.ndarray, piece: _Piece, origins: np.ndarray) -> np.ndarray:
-        """For all hits at once, a lower bound on the distance between the piece's group and the text around it."""
-        starts, rows = origins + piece.group_start - piece.group_edits, piece.group * _LETTER_CODES
-        steps = range((piece.group_length + 2 * piece.group_edits).max())
-        masks = (self._group_masks.take(rows + codes.take(starts + step, mode="clip")) for step in steps)
-        least = piece.group_length.astype(np.uint64)
-        for distances in myers_distances(masks, least.copy()):
-            np.minimum(least, distances, out=least)
-        return least
-
-
-def _match_masks(pattern: Sequence) -> dict:
-    masks = dict.fromkeys(pattern, 0)
-    for place, character in enumerate(pattern):
-        masks[character] |= 1 << place
-    return masks
+def _shipped_shards(benchmark: DataFrame, max_edit_percent: int) -> Iterator[str]:
+    """Index the items shard by shard, and send each index with its ids to the executors. Yields the files' names."""
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items, size = checkpointed(items, bytes=F.sum(F.octet_length("text")))
+    shards = -(-(size["bytes"] or 0) // SHARD_BYTES)
+    for number in range(shards):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == number).toArrow()
+        ids, texts = (column.combine_chunks() for column in some.columns)
+        path = shared_file(items.sparkSession, "items.pickle", pickle.dumps((ItemIndex(texts, max_edit_percent), ids)))
+        items.sparkSession.sparkContext.addFile(path)
+        yield path.rpartition("/")[2]
+
+
+def _search(shards: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    @lru_cache(maxsize=1)
+    def load(name: str) -> tuple[ItemIndex, pa.Array]:
+        return pickle.loads(Path(SparkFiles.get(name)).read_bytes())
+
+    for block in blocks(batches, LARGE_BLOCK_BYTES):
+        joined = Joined.of(block["text"])
+        for index, ids in map(load, shards):
+            texts, items, distances = index.find(joined).T
+            found = {"item_id": ids.take(items), "distance": distances, "length": index.lengths[items]}
+            yield {"digest": block["digest"].take(texts), **found}

@@ -73,9 +73,15 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as bundle:
         for path in sorted([*package.rglob("*.py"), *package.rglob("*.yaml")]):
             bundle.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    folder, _, name = f"{scratch_path(spark, package.name)}.zip".rpartition("/")
-    Folder(spark, folder).write_bytes(name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    spark.sparkContext.addPyFile(shared_file(spark, f"{package.name}.zip", archive.getvalue()))
+
+
+def shared_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a new file, whose name is like the given one, to the shared folder, and return its path."""
+    label, _, suffix = name.partition(".")
+    folder, _, unique_name = f"{scratch_path(spark, label)}.{suffix}".rpartition("/")
+    Folder(spark, folder).write_bytes(unique_name, content)
+    return f"{folder}/{unique_name}"
 
 
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -124,6 +124,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(leaks)) AS n_items",
         "get(leaks, 0).item_id AS closest_item",
         "get(leaks, 0).distance AS edit_distance",
+        "get(leaks, 0).length AS item_length",
     )
 
 

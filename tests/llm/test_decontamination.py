@@ -2,15 +2,17 @@
 
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from standin.llm import decontamination, jobs
-from standin.llm.decontamination import ItemMatcher, drop_contaminated, find_contamination, myers_distances, normalised
+from standin.llm import decontamination, item_index, jobs
+from standin.llm.decontamination import drop_contaminated, find_contamination
+from standin.llm.item_index import ItemIndex, Joined, myers_distances, normalised
 from standin.session import local_frame
 from tests.llm.corpus import assert_rows, frame, odd_rows, prose, stored_rows
 
@@ -70,27 +72,63 @@ def test_exactly_the_items_within_their_budget_are_found(percent):
         for number, item in enumerate(items)
     }
     expected = {pair: least for pair, least in distances.items() if least <= len(items[pair[1]]) * percent // 100}
-    found = sorted(ItemMatcher(pa.array(items), percent, 1).find(pa.array(texts)).tolist(), reverse=True)
+    found = sorted(ItemIndex(pa.array(items), percent).find(Joined.of(pa.array(texts))).tolist(), reverse=True)
     assert {(text, item): distance for text, item, distance in found} == expected
     assert 10 < len(expected) < len(copies)
 
 
-def test_odd_rows_and_odd_items_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", 200)
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab漢 ", max_size=45)), st.lists(st.text("ab漢 ", max_size=90)), st.integers(0, 60))
+def test_items_of_any_length_are_found_across_slabs_and_batches(items, texts, percent):
+    with mock.patch.multiple(item_index, CHARACTERS_AT_ONCE=23, HITS_AT_ONCE=200):
+        found = ItemIndex(pa.array(items, pa.string()), percent).find(Joined.of(pa.array(texts, pa.string())))
+    expected = [
+        [n, number, least]
+        for n, text in enumerate(map(plain, texts))
+        for number, item in enumerate(map(plain, items))
+        if item and (least := distances_by_table(item, text).min()) <= len(item) * percent // 100
+    ]
+    assert sorted(found.tolist()) == expected
+
+
+def test_odd_rows_and_odd_items_in_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 100)
     items = [(1, QUESTION), (1, QUESTION), (2, f"{QUESTION}!"), (None, prose("item", 30))]
-    items += [(3, None), (4, ""), (5, "one")]
+    items += [(3, None), (4, ""), (5, " ?! "), (6, "What is 17*23+5?"), (7, "哪条河最长？"), (8, "qj")]
     shouted = QUESTION.upper().replace(" ", " -\n")
-    leaky = [(7, f"{prose(1, 30_000)} {shouted}"), (None, QUESTION.replace("old", "new")), (9, prose("item", 30))]
-    leaks = [[(0, 1), (0, 2)], [(3, 1), (3, 2)], [(0, None)]]
+    leaks = {
+        (7, f"{prose(1, 30_000)} {shouted}"): [(0, 1), (0, 2)],
+        (None, QUESTION.replace("old", "new")): [(3, 1), (3, 2)],
+        (9, prose("item", 30)): [(0, None)],
+        (10, "So what is 17*23+6? 请问哪条河最长？"): [(0, 7), (1, 6)],
+        (11, f"{'z' * 3_000_000}QJ"): [(0, 8)],
+    }
+    lengths = {item: len(plain(text)) for item, text in items}
     expected = [
-        (doc_id, [{"distance": distance, "item_id": item} for distance, item in found])
-        for (doc_id, _), found in zip(leaky + odd_rows(), leaks + [[]] * len(odd_rows()))
+        (row[0], [{"distance": edits, "item_id": item, "length": lengths[item]} for edits, item in leaks.get(row, ())])
+        for row in [*leaks, *odd_rows()]
     ]
-    docs = frame(spark, leaky + odd_rows())
+    docs = frame(spark, [*leaks, *odd_rows()])
     assert_rows(find_contamination(docs, items_of(spark, items)), expected)
     assert_rows(drop_contaminated(docs, items_of(spark, items)), frame(spark, odd_rows()).collect())
 
 
+def test_a_benchmark_of_many_shards_is_searched_for_in_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 500)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = [(n, prose(n, 20)) for n in range(30)]
+    docs = frame(spark, rows).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = find_contamination(docs, items_of(spark, rows))
+    assert rows_read.value == 30
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(n, [n]) for n in range(30)])
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(frame(spark, []), items_of(spark, [(1, QUESTION)])).count() == 0
     assert_rows(find_contamination(frame(spark, [(1, QUESTION)]), items_of(spark, [])), [(1, [])])
