@@ -1,12 +1,12 @@
 """Best-fit packing of pieces into training sequences, in bulk-synchronous steps (after Ding et al., 2024).
 
-Each step does for all waiting pieces at once what best-fit-decreasing does for one:
+Each step does for a band of the longest waiting pieces what best-fit-decreasing does for one:
 
-1. Open the new sequences that are sure to be needed by the pieces over half as long as the longest.
+1. Open the new sequences that these pieces are sure to need.
 2. Range-sort the pieces and the gaps of open sequences together, longest first.
 3. Sweep along that order. Each piece takes its successor, the shortest free gap that holds it.
    Where pieces want the same gap, the one of higher rank wins and the others take the next.
-4. Shorten the gaps, and repeat with the pieces that got none.
+4. Shorten the gaps, and repeat with the pieces that got none and the next band.
 
 The sweep is bracket matching, with gaps opening and pieces closing. So it needs only the running
 depth at the start of each range, and all ranges are swept in parallel.
@@ -24,6 +24,8 @@ from standin.session import checkpointed, local_frame, union_all
 
 ROWS_PER_TASK = 100_000
 
+_FEW_PIECES, _MANY_PIECES = 5, 32
+
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows that have a ``length`` from 1 to ``max_tokens``.
@@ -46,20 +48,21 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
         raise ValueError(f"{found['unfit']} pieces have no length from 1 to {max_tokens}")
 
     # A row of the state is a waiting piece or the gap of an open sequence, under the id of either.
-    state = pieces.selectExpr("false AS is_gap", f"{key} AS id", "int(length) AS size")
-    placed = [state.where(F.col("size") == max_tokens).selectExpr("id", "id AS sequence_id", "0L AS offset")]
-    state, next_sequence = state.where(F.col("size") < max_tokens), (found["last_key"] or 0) + 1
+    queue = pieces.selectExpr("false AS is_gap", f"{key} AS id", "int(length) AS size")
+    placed = [queue.where(F.col("size") == max_tokens).selectExpr("id", "id AS sequence_id", "0L AS offset")]
+    state, (queued, _), ceiling = queue.limit(0), _counts(queue, max_tokens), max_tokens - 1
+    next_sequence = (found["last_key"] or 0) + 1
     while True:
-        waiting, gaps = counts = np.zeros((2, max_tokens + 1), np.int64)
-        for is_gap, size, count in state.groupBy("is_gap", "size").count().collect():
-            counts[int(is_gap), size] = count
+        waiting, gaps = _counts(state, max_tokens)
+        waiting[: ceiling + 1] = queued[: ceiling + 1]
         if not waiting.any():
             break
         shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
-        longer_half = np.where(np.arange(max_tokens + 1) > longest // 2, waiting, 0)
-        first_new, next_sequence = next_sequence, next_sequence + sequences_needed(longer_half, gaps)
+        floor = band_floor(longest, max_tokens)
+        admitted, ceiling, waiting[: floor + 1] = queue.where(F.col("size").between(floor + 1, ceiling)), floor, 0
+        first_new, next_sequence = next_sequence, next_sequence + sequences_needed(waiting, gaps)
         opened = pieces.sparkSession.range(first_new, next_sequence).selectExpr("true", "id", f"{max_tokens}")
-        line = _line_up(state.where(F.col("size") >= shortest).union(opened), longest)
+        line = _line_up(state.where(F.col("size") >= shortest).union(admitted).union(opened), longest)
         step = _stored(_settled(_swept(line), max_tokens))
         placed.append(step.where("sequence_id IS NOT NULL").select("id", "sequence_id", "offset"))
         state = step.where("sequence_id IS NULL").select("is_gap", "id", "size")
@@ -74,6 +77,19 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "length", F.col("parts.doc_id").alias("doc_ids"), ids.alias("ids"))
 
 
+def band_floor(longest: int, max_tokens: int) -> int:
+    """The length above which pieces are placed in one step with the longest.
+
+    Long pieces go together only if equally many of each fill a sequence. Otherwise the shorter ones
+    would take the new sequences' seats before they had tried the gaps that the longer ones leave.
+    Short pieces waste little either way, so their bands are wider and save steps.
+    """
+    per_sequence = max_tokens // longest
+    if per_sequence <= _FEW_PIECES:
+        return max_tokens // (per_sequence + 1)
+    return longest // 2 if per_sequence < _MANY_PIECES else 0
+
+
 def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     """A lower bound on the new sequences that pieces need, from the counts of pieces and of gaps by size.
 
@@ -86,6 +102,14 @@ def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(0, by_tokens, *by_number))
 
 
+def _counts(state: DataFrame, max_tokens: int) -> np.ndarray:
+    """How many pieces, and how many gaps, there are of each size."""
+    counts = np.zeros((2, max_tokens + 1), np.int64)
+    for is_gap, size, count in state.groupBy("is_gap", "size").count().collect():
+        counts[int(is_gap), size] = count
+    return counts
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """A checkpoint of the rows, to be read by no more tasks than they are worth. Late steps have few."""
     rows, found = checkpointed(rows, rows=F.count("*"))
@@ -95,13 +119,11 @@ def _stored(rows: DataFrame) -> DataFrame:
 def _line_up(state: DataFrame, longest: int) -> DataFrame:
     """Pieces and gaps in falling order of size, each with its ``place``, which is consecutive within a ``range``.
 
-    A gap with room for several of the longest pieces enters as that many seats, so that short
-    pieces do not need a step each. ``room`` is the whole gap.
+    A gap with ``room`` for several of the longest pieces enters as that many seats, so that short
+    pieces do not need a step each. Its seats stand together, and so take pieces of like length.
     """
-    seats = f"IF(is_gap, greatest(1, size div {longest}), 1)"
-    line = state.selectExpr("*", f"explode(sequence(1, {seats})) AS seat").selectExpr(
-        "is_gap", "id", "size AS room", f"int(IF(seat = 1, size - ({seats} - 1) * {longest}, {longest})) AS size"
-    )
+    seats = f"explode(sequence(1, IF(is_gap, greatest(1, size div {longest}), 1))) AS seat"
+    line = state.selectExpr("*", "size AS room", seats).drop("seat")
     order = [F.desc("size"), F.desc("is_gap"), F.asc("id")]
     ranked = line.repartitionByRange(*order).sortWithinPartitions(*order)
     return _stored(ranked.withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))

@@ -94,6 +94,14 @@ def test_packing_is_gapless_and_as_tight_as_sequential_best_fit(spark, lengths):
     assert_well_packed(rows, 100)
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(600, 1100), (500, 1000), (200, 400), (300, 700)])
+def test_pieces_of_middling_length_are_packed_as_tightly(spark, shortest, longest):
+    lengths = random.Random(1).choices(range(shortest, longest + 1), k=5000)
+    rows = pack_pieces(pieces_of(spark, lengths), 2048).collect()
+    assert_well_packed(rows, 2048)
+    assert len(rows) == 5000 and len({row.sequence_id for row in rows}) <= 1.005 * best_fit_decreasing(lengths, 2048)
+
+
 def test_no_sequence_is_opened_that_is_not_needed():
     def needed(lengths, gaps=()):
         return sequences_needed(*(np.bincount(np.array(sizes, int), minlength=101) for sizes in (lengths, gaps)))
