@@ -22,7 +22,9 @@ from standin.llm.execution import LARGE_BLOCK_BYTES, blocks, prepare_workers, re
 from standin.llm.training import Adam, SampleBound, SparseRows, labelled_sample
 from standin.llm.words import Words
 
-_WORDS_AT_ONCE = 2**11
+SLAB_CHARACTERS = 2**15
+"""How many characters are hashed at once, which takes about 160 bytes for each."""
+
 _PRIOR_USES = 2
 
 
@@ -124,8 +126,8 @@ def _bags(texts: pa.Array, settings: SubwordSettings, buckets: pd.Index | None =
     words = Words.of(texts)
     plain = pc.dictionary_encode(pc.ascii_trim(pc.utf8_lower(words.spellings), string.punctuation))
     ids, spellings = plain.indices.to_numpy()[words.ids], plain.dictionary
-    starts = range(0, max(1, len(spellings)), _WORDS_AT_ONCE)
-    parts = (_subwords(spellings.slice(start, _WORDS_AT_ONCE), settings) for start in starts)
+    slabs = [block["text"] for block in blocks([pa.record_batch({"text": spellings})], SLAB_CHARACTERS)]
+    parts = (_subwords(slab, settings) for slab in slabs or [spellings])
     subwords = SparseRows.stacked([part if buckets is None else part.restricted(buckets) for part in parts])
 
     totals = np.bincount(words.owners, _subword_counts(spellings, settings)[ids], len(texts))
@@ -133,10 +135,11 @@ def _bags(texts: pa.Array, settings: SubwordSettings, buckets: pd.Index | None =
     firsts = first_places(uses)
     owners, ids = words.owners[firsts], ids[firsts]
     sizes = np.diff(subwords.offsets)[ids]
+    entries, shares = ranges(subwords.offsets[ids], sizes), (np.bincount(uses) / totals[owners]).astype(np.float32)
     return SparseRows(
         offsets=offsets_of(sizes)[np.searchsorted(firsts, words.offsets)],
-        columns=subwords.columns[ranges(subwords.offsets[ids], sizes)],
-        values=np.repeat((np.bincount(uses) / totals[owners]).astype(np.float32), sizes),
+        columns=subwords.columns[entries],
+        values=np.repeat(shares, sizes) * subwords.values[entries],
     )
 
 
@@ -146,26 +149,51 @@ def _subword_counts(spellings: pa.Array, settings: SubwordSettings) -> np.ndarra
 
 
 def _subwords(spellings: pa.Array, settings: SubwordSettings) -> SparseRows:
-    """A row per word with the buckets of its n-grams and of the whole word, between marks for its two ends."""
+    """A row per word with the counts of its n-grams and of the whole word, between marks for its two ends."""
     marked = "".join(f"<{word}>" for word in spellings.to_numpy(zero_copy_only=False))
-    longest = max(settings.ngram_lengths)
-    points = np.frombuffer((marked + " " * longest).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    if len(spellings) == 1 and len(marked) > SLAB_CHARACTERS:
+        return _long_word_subwords(marked, settings)
     lengths = pc.utf8_length(spellings).to_numpy() + 2
     starts, places = offsets_of(lengths), ranges(0, lengths)
-    remaining = np.repeat(lengths, lengths) - places
-
-    hashes = np.zeros((len(marked), len(settings.ngram_lengths) + 1), np.uint64)
-    rolling = np.zeros(len(marked), np.uint64)
-    for length in range(1, longest + 1):
-        rolling = (rolling + points[length - 1 :][: len(marked)]) * GOLDEN
-        if length in settings.ngram_lengths:
-            hashes[:, settings.ngram_lengths.index(length)] = rolling
-    powers = np.cumprod(np.full(lengths.max(initial=0), GOLDEN))
-    hashes[starts[:-1], -1] = np.add.reduceat(points[: len(marked)] * powers[places], starts[:-1])
-
-    is_subword = np.column_stack([*(remaining >= length for length in settings.ngram_lengths), places == 0])
-    buckets = (hashes[is_subword] >> np.uint64(64 - settings.bucket_bits)).astype(np.int32)
-    return SparseRows(offsets_of(_subword_counts(spellings, settings)), buckets, np.ones(len(buckets), np.int8))
+    points, hashes = _ngram_hashes(marked, len(marked), settings)
+    whole = np.zeros(len(marked), np.uint64)
+    whole[starts[:-1]] = np.add.reduceat(points * _powers(lengths.max(initial=0))[places], starts[:-1])
+
+    fits = (np.repeat(lengths, lengths) - places)[:, None] >= settings.ngram_lengths
+    buckets = _buckets(np.column_stack([*hashes, whole])[np.column_stack([fits, places == 0])], settings)
+    return SparseRows(offsets_of(_subword_counts(spellings, settings)), buckets, np.ones(len(buckets), np.float32))
+
+
+def _long_word_subwords(marked: str, settings: SubwordSettings) -> SparseRows:
+    """The row of one word of any length. Overlapping slabs of it are added up in a count for each bucket."""
+    counts, whole = np.zeros(1 << settings.bucket_bits, np.int32), 0
+    for start in range(0, len(marked), SLAB_CHARACTERS):
+        size = min(SLAB_CHARACTERS, len(marked) - start)
+        points, hashes = _ngram_hashes(marked[start : start + size + max(settings.ngram_lengths)], size, settings)
+        for length, of_length in zip(settings.ngram_lengths, hashes):
+            np.add.at(counts, _buckets(of_length[: max(0, len(marked) - start - length + 1)], settings), np.int32(1))
+        whole += int((points * _powers(size)).sum()) * pow(int(GOLDEN), start, 2**64)
+    counts[_buckets(np.array([whole % 2**64], np.uint64), settings)] += 1
+    buckets = np.flatnonzero(counts).astype(np.int32)
+    return SparseRows(np.array([0, len(buckets)]), buckets, counts[buckets].astype(np.float32))
+
+
+def _ngram_hashes(text: str, size: int, settings: SubwordSettings) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A text's first ``size`` code points, and for each n-gram length the hashes of those that start there."""
+    longest = max(settings.ngram_lengths)
+    points = np.frombuffer(text.ljust(size + longest).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    by_length = [np.zeros(size, np.uint64)]
+    for place in range(longest):
+        by_length.append((by_length[-1] + points[place:][:size]) * GOLDEN)
+    return points[:size], [by_length[length] for length in settings.ngram_lengths]
+
+
+def _powers(count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, GOLDEN))
+
+
+def _buckets(hashes: np.ndarray, settings: SubwordSettings) -> np.ndarray:
+    return (hashes >> np.uint64(64 - settings.bucket_bits)).astype(np.int32)
 
 
 def _log_ratios(sample: pa.Table, settings: SubwordSettings) -> np.ndarray:
