@@ -1,8 +1,9 @@
 """Licence scans as an exact set-containment join of text blocks with templates (Xiao et al., 2008).
 
-A token is a pair of consecutive words. A block is a window of a text; windows overlap by half and are
-sized for each template so that any passage up to a quarter longer than it lies wholly in one. A
-block matches if it has a given share of the template's tokens.
+A template's tokens are its runs of three words. A template as short as a name is one token, and so
+counts only word for word. A block is a window of a text; windows overlap by half and are sized for each
+template so that any passage up to a quarter longer than it lies wholly in one. A block matches if a
+given share of the template's tokens start in it.
 
 Tokens are ordered by their frequency in the whole corpus, rarest first. The join then needs only
 the first few tokens of either side (prefix filter), and drops pairs that have too few tokens in all
@@ -29,6 +30,7 @@ from standin.operators.joins import broadcast_if_small
 from standin.session import checkpointed, local_frame
 
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+TOKEN_WORDS, NAME_WORDS = 3, 6
 
 _SCANNED = (
     "doc_id long, n_words long, phrase_starts array<long>, phrase_labels array<string>, "
@@ -37,7 +39,7 @@ _SCANNED = (
 
 
 def built_in_templates() -> dict[str, list[str]]:
-    """Notices of common open licences, by label."""
+    """The names, texts and notices of common open licences, by label."""
     return yaml.safe_load(resources.files(__package__).joinpath("license_notices.yaml").read_text(encoding="utf-8"))
 
 
@@ -132,7 +134,7 @@ def _matching_blocks(uses: DataFrame, templates: list[tuple[str, list[int]]], mi
         .selectExpr(
             "row",
             "block * stride AS start_word",
-            "least((block + 2) * stride + 1, n_words) AS end_word",
+            f"least((block + 2) * stride + {NAME_WORDS - 1}, n_words) AS end_word",
             "label",
             "size(common) / size(wanted) AS containment",
         )
@@ -148,6 +150,34 @@ def _words_of(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
 
 
+class _Trie:
+    """Finds sequences of word ids, by following all places of a block down the trie at once."""
+
+    def __init__(self, sequences: Sequence[tuple[int, ...]], alphabet: int):
+        edges: dict[int, int] = {}
+        ends = []
+        for sequence in sequences:
+            node = 0
+            for word in sequence:
+                node = edges.setdefault(node * alphabet + word, len(edges) + 1)
+            ends.append(node)
+        self._alphabet, self._edges = alphabet, pd.Index(list(edges), np.int64)
+        self._numbers = np.full(len(edges) + 1, -1)
+        self._numbers[ends] = np.arange(len(ends))
+
+    def find(self, ids: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and number of each sequence that begins at one of ``starts`` and ends by its limit, in order."""
+        found, nodes, depth = [np.zeros((2, 0), np.int64)], np.zeros_like(starts), 0
+        while len(starts):
+            nodes, depth = self._edges.get_indexer(nodes * self._alphabet + ids[starts + depth]) + 1, depth + 1
+            found.append(np.array([starts, self._numbers[nodes]])[:, self._numbers[nodes] >= 0])
+            goes_on = (nodes > 0) & (starts + depth < limits)
+            starts, nodes, limits = starts[goes_on], nodes[goes_on], limits[goes_on]
+        starts, numbers = np.concatenate(found, axis=1)
+        order = np.argsort(starts, kind="stable")
+        return starts[order], numbers[order]
+
+
 class _Scanner:
     """Finds the phrases, and the tokens that some template has. Other tokens cannot add to a containment."""
 
@@ -155,45 +185,30 @@ class _Scanner:
         known = _words_of(pa.array([*passages, *phrases], pa.string()))
         if (known.counts[: len(passages)] < 2).any() or not known.counts.all():
             raise ValueError("a template needs two words, and a phrase one")
-        sequences = np.split(known.ids.astype(np.int64), known.offsets[1:])[:-1]
-        self._vocabulary = known.vocabulary
-        self._phrases, self._labels = sequences[len(passages) :], pa.array(list(phrases.values()), pa.string())
-        pairs = [self._pairs(ids) for ids in sequences[: len(passages)]]
-        self._tokens = pd.Index(np.unique(np.concatenate([np.zeros(0, np.int64), *pairs])))
-        self.template_tokens = [self._tokens.get_indexer(codes).tolist() for codes in pairs]
-
-    def _pairs(self, ids: np.ndarray) -> np.ndarray:
-        return ids[:-1] * (len(self._vocabulary) + 1) + ids[1:]
+        sequences = [tuple(ids.tolist()) for ids in np.split(known.ids, known.offsets[1:])[:-1]]
+        numbers: dict[tuple[int, ...], int] = {}
+        self.template_tokens = [
+            [numbers.setdefault(token, len(numbers)) for token in _tokens_of(ids)] for ids in sequences[: len(passages)]
+        ]
+        self._vocabulary, self._labels = known.vocabulary, pa.array(list(phrases.values()), pa.string())
+        self._tokens = _Trie(list(numbers), len(known.vocabulary) + 1)
+        self._phrases = _Trie(sequences[len(passages) :], len(known.vocabulary) + 1)
 
     def scan(self, texts: pa.Array) -> Columns:
         """For each text its number of words, its phrases and its tokens, with their places in words."""
-        words = _words_of(texts)
-        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(len(self._vocabulary))
-        ids = known.to_numpy().astype(np.int64)[words.ids]
+        words, unknown = _words_of(texts), len(self._vocabulary)
+        ids = pc.index_in(words.vocabulary, self._vocabulary).fill_null(unknown).to_numpy()[words.ids]
+        candidates = np.flatnonzero(ids != unknown)
 
-        def within_one_text(starts: np.ndarray, length: int) -> np.ndarray:
-            return starts[starts + length <= words.offsets[words.owners[starts] + 1]]
-
-        def by_text(starts: np.ndarray, values: pa.Array | np.ndarray) -> tuple[pa.Array, pa.Array]:
-            offsets = np.searchsorted(starts, words.offsets)
+        def by_text(trie: _Trie, names: pa.Array | None = None) -> tuple[pa.Array, pa.Array]:
+            starts, numbers = trie.find(ids, candidates, words.offsets[words.owners[candidates] + 1])
+            offsets, values = np.searchsorted(starts, words.offsets), numbers if names is None else names.take(numbers)
             return as_lists(starts - words.offsets[words.owners[starts]], offsets), as_lists(values, offsets)
 
-        found = [np.zeros((2, 0), np.int64)]
-        for number, phrase in enumerate(self._phrases):
-            starts = within_one_text(np.flatnonzero(ids == phrase[0]), len(phrase))
-            starts = starts[(ids[starts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)]
-            found.append(np.array([starts, np.full(len(starts), number)]))
-        starts, numbers = np.concatenate(found, axis=1)
-        order = np.argsort(starts)
-        phrase_starts, phrase_labels = by_text(starts[order], self._labels.take(numbers[order]))
-
-        tokens = self._tokens.get_indexer(self._pairs(ids))
-        starts = within_one_text(np.flatnonzero(tokens >= 0), 2)
-        places, tokens = by_text(starts, tokens[starts])
-        return {
-            "n_words": words.counts,
-            "phrase_starts": phrase_starts,
-            "phrase_labels": phrase_labels,
-            "places": places,
-            "tokens": tokens,
-        }
+        found = (*by_text(self._phrases, self._labels), *by_text(self._tokens))
+        return {"n_words": words.counts, **dict(zip(("phrase_starts", "phrase_labels", "places", "tokens"), found))}
+
+
+def _tokens_of(words: tuple[int, ...]) -> list[tuple[int, ...]]:
+    width = len(words) if len(words) <= NAME_WORDS else TOKEN_WORDS
+    return [words[start : start + width] for start in range(len(words) - width + 1)]

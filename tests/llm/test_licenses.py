@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import lru_cache
 
 import pytest
 
@@ -14,15 +15,21 @@ def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
+@lru_cache
+def runs_of(words, width):
+    return list(zip(*(words[start:] for start in range(width))))
+
+
 def scanned_by_brute_force(doc_id, text, templates, percent=80):
     words, matches = words_of(text), set()
-    pairs = list(zip(words, words[1:]))
     for label, template in ((label, words_of(one)) for label, passages in templates.items() for one in passages):
-        wanted, stride = set(zip(template, template[1:])), block_stride(len(template) - 1)
-        for start in range(0, len(pairs), stride):
-            common = len(wanted.intersection(pairs[start : start + 2 * stride]))
+        width = len(template) if len(template) <= 6 else 3
+        wanted, stride = set(runs_of(tuple(template), width)), block_stride(len(template) - width + 1)
+        tokens = runs_of(tuple(words), width)
+        for start in range(0, len(tokens), stride):
+            common = len(wanted.intersection(tokens[start : start + 2 * stride]))
             if 100 * common >= percent * len(wanted):
-                matches.add((start, min(start + 2 * stride + 1, len(words)), label, common / len(wanted)))
+                matches.add((start, min(start + 2 * stride + 5, len(words)), label, common / len(wanted)))
 
     phrases = [(words_of(phrase), label) for phrase, label in BASE_PHRASES.items()]
     base = [(n, label) for phrase, label in phrases for n in range(len(words)) if words[n : n + len(phrase)] == phrase]
@@ -63,6 +70,27 @@ def test_an_edited_clause_is_found_at_any_offset_without_its_name(spark):
     assert_rows(scan_licenses(frame(spark, rows)).select("base_labels", "labels").distinct(), [("", "bsd")])
 
 
+def test_names_count_only_word_for_word_and_paragraphs_count_alone(spark):
+    labels = {
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "The general public must renew a public license for fishing": "",
+        built_in_templates()["mit"][2].rpartition("\n")[2]: "mit",
+    }
+    found = scan_licenses(frame(spark, list(enumerate(labels)))).select("doc_id", "labels")
+    assert_rows(found, enumerate(labels.values()))
+
+
+def test_edited_whole_licences_are_found_without_their_names(spark):
+    labels, rows = ["apache", "bsd", "gpl", "isc", "mit", "unlicense", "zlib"], []
+    for number, label in enumerate(labels):
+        words = re.sub("Apache|General", "Ordinary", max(built_in_templates()[label], key=len)).split()
+        reworded = ("otherwise" if place % 40 == 15 or "://" in word else word for place, word in enumerate(words))
+        rows.append((number, f"{prose(number, 500)} {' # '.join(reworded)} {prose(label)}"))
+    found = scan_licenses(frame(spark, rows), min_percent=75).selectExpr("doc_id", "base_labels", "labels", "score < 1")
+    assert_rows(found, [(number, "", label, True) for number, label in enumerate(labels)])
+
+
 def test_unusable_templates_are_refused(spark):
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(frame(spark, []), {"short": ["word"]})
