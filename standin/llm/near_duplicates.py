@@ -9,11 +9,16 @@
    met, so the candidate pairs of a large family of near copies never become rows.
 5. Each tile verifies its candidates on their words, and passes on only a spanning forest and counts.
 
+A family of ``n`` near copies has about ``n * n`` links, and its group needs only ``n``. So where there is a
+large family, all sets are first verified against a few of its members. Step 4 then leaves out just those
+candidates that are known to be connected already.
+
 Hashes decide only what is compared, apart from the 128 bits by which equal sets are recognised.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,11 +37,16 @@ from standin.session import checkpointed
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 2**17
+LARGE_FAMILY_BLOCKS = 3
+DELEGATES_PER_BLOCK = 1 / 16
+"""The share of one block that stands for a large family."""
 
 _SET_KEY = ["set_key", "set_check"]
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Link documents whose whole texts are similar, and group those that links connect.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer
@@ -45,13 +55,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     document and gives one output row, so repeated rows link with each other, while rows that
     merely share an id do not. Other columns are ignored.
 
+    Args:
+        count_links: Also give ``n_links``, the other rows that a row links with directly. Every link
+            is then verified, which takes quadratic work in a family of near copies.
+
     Returns:
-        ``doc_id``; ``n_shingles``; ``component_id``, the least id in its group, null only if all
-        are; and ``n_links``, the other rows that it links with directly.
+        ``doc_id``, ``n_shingles`` and ``component_id``, the least id in its group, null only if all are.
     """
-    rows, groups, count = _grouped(docs, similarity)
+    rows, groups, count = _grouped(docs, similarity, count_links)
+    counted = ["coalesce(n_links, 0L) AS n_links"] if count_links else []
     return look_up(rows, groups.drop("first_digest"), _SET_KEY, count).selectExpr(
-        "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id", "coalesce(n_links, 0L) AS n_links"
+        "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id", *counted
     )
 
 
@@ -74,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return marked.where(F.col(is_first).isNull()).select(*columns).union(firsts.select("row.*"))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, int]:
+def _grouped(docs: DataFrame, similarity: Similarity, all_links: bool = False) -> tuple[DataFrame, DataFrame, int]:
     """The rows with their sets' keys; the linked sets, with their groups' first rows; and how many those are."""
     texts = texts_of(docs).withColumn("digest", text_digest())
 
@@ -99,8 +113,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     wanted = sets.where("is_suspect").select("first.digest", "id", "set_key", "n_shingles", "copies")
     suspects = look_up(texts, wanted, ["digest"], counts["suspects"]).where("id IS NOT NULL").drop("doc_id", "digest")
     suspects, totals = checkpointed(suspects.distinct(), shingles=F.sum("n_shingles"))
-    tiles = _tiles(_indexed(suspects, similarity, totals["shingles"] or 0))
-    links, _ = checkpointed(_verified(tiles, suspects, similarity))
+    indexed = _indexed(suspects, similarity, totals["shingles"] or 0)
+    links = _links(indexed, counts["suspects"], partial(_verified, suspects, similarity), all_links)
 
     linked, _ = checkpointed(
         sets.join(links.groupBy("id").agg(F.sum("linked_rows").alias("linked_rows")), "id", "left")
@@ -133,7 +147,7 @@ def _suspects(texts: DataFrame, similarity: Similarity, shingle_count: int) -> D
 
 
 def _indexed(suspects: DataFrame, similarity: Similarity, shingle_count: int) -> DataFrame:
-    """Each set's ``id``, ``block``, and the keys of its ``postings`` and ``probes``."""
+    """Each set's ``id``, ``family``, and the keys of its ``postings`` and ``probes``."""
 
     def neighbourhoods_of(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         segments = Segments(ShingleSets.of(similarity.shingles(block["text"])), similarity)
@@ -159,36 +173,86 @@ def _indexed(suspects: DataFrame, similarity: Similarity, shingle_count: int) ->
     owned = suspects.select("id", "n_shingles", "text", F.xxhash64("id").alias("owner"))
     costed = owned.join(repeated_keys(owned, neighbourhoods_of, 2 * shingle_count), "owner")
     schema = "id long, n_shingles long, family long, postings array<long>, probes array<long>"
+    return checkpointed(map_blocks(costed, allocate, schema))[0]
+
+
+def _links(indexed: DataFrame, count: int, verified: Callable[[DataFrame], DataFrame], all_links: bool) -> DataFrame:
+    """Rows of ``_verified`` for so many indexed sets: for all their links, or for enough to connect the same sets."""
+    blocked, most_parts = _in_blocks(indexed.withColumn("component", F.lit(None).cast("long")))
+    if all_links or most_parts < LARGE_FAMILY_BLOCKS:
+        return verified(_tiles(*_lists(blocked)))
+
+    first_links = verified(_delegate_tiles(blocked))
+    members = connected_components(first_links.select("id", "root"))
+    members = members.union(members.select("component", "component").distinct())
+    known = look_up(indexed, members, ["id"], count)
+    known, _ = checkpointed(known.withColumn("family", F.coalesce("component", "family")))
+    return first_links.union(verified(_tiles(*_lists_apart(*_lists(_in_blocks(known)[0])))))
+
+
+def _in_blocks(indexed: DataFrame) -> tuple[DataFrame, int]:
+    """The sets, each with a ``block`` that is one of its family's ``parts``, and the most parts of any family."""
     load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
-    indexed, found = checkpointed(map_blocks(costed, allocate, schema), load=F.sum(load))
     large = indexed.groupBy("family").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
+    large, found = checkpointed(large, rows=F.count("*"), most=F.max("parts"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
-    return look_up(indexed, large, ["family"], int(found["load"] or 0)).withColumn("block", block)
+    return look_up(indexed, large, ["family"], found["rows"]).withColumn("block", block), found["most"] or 1
+
+
+def _delegate_tiles(blocked: DataFrame) -> DataFrame:
+    """A tile for each block and large family, where the sets that probe any of its few delegates meet them all."""
+    is_drawn = f"pmod(xxhash64(id, family), parts * {round(1 / DELEGATES_PER_BLOCK)}) = 0"
+    delegates = blocked.where(f"parts >= {LARGE_FAMILY_BLOCKS} AND {is_drawn}").select("id", "family", "postings")
+    delegates, _ = checkpointed(delegates)
+    # Where families share a list, one of them answers for it. The others' sets are then tied to that one.
+    hosts = delegates.selectExpr("explode(postings) AS key", "family").groupBy("key")
+    hosts, found = checkpointed(hosts.agg(F.min("family").alias("family")), rows=F.count("*"))
+    visits = look_up(blocked.selectExpr("explode(probes) AS key", "block", "id"), hosts, ["key"], found["rows"])
+    visits = visits.where("family IS NOT NULL").groupBy("family", "block").agg(F.collect_set("id").alias("probers"))
+    holders = delegates.groupBy("family").agg(F.collect_list("id").alias("holders"))
+    return visits.join(holders, "family").selectExpr("array(struct(probers, holders)) AS meetings")
+
+
+def _lists(blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes and the postings, as the ``members`` of each block that have a ``key``."""
+
+    def of(column: str) -> DataFrame:
+        entries = blocked.select(F.explode(column).alias("key"), "block", "component", "id")
+        return entries.groupBy("key", "block", "component").agg(F.sort_array(F.collect_list("id")).alias("members"))
+
+    return of("probes"), of("postings")
 
 
-def _tiles(indexed: DataFrame) -> DataFrame:
-    """Each unordered pair of blocks that has candidates, as ``tile``, with its ``meetings`` of probers and holders."""
+def _lists_apart(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each list's main component a list of its own, which only other sets probe. Its blocks then never meet."""
+    sizes = postings.where("component IS NOT NULL").groupBy("key", "component").count()
+    mains = sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    mains, found = checkpointed(mains, rows=F.count("*"))
+    probes, postings = (look_up(side, mains, ["key"], found["rows"]) for side in (probes, postings))
+    read = F.expr("explode(IF(main IS NULL OR component <=> main, array(key), array(key, xxhash64(key))))")
+    held = F.expr("IF(component = main, xxhash64(key), key)")
+    return probes.withColumn("key", read).drop("main"), postings.withColumn("key", held).drop("main")
 
-    def lists(column: str, block: str, members: str) -> DataFrame:
-        entries = indexed.select(F.explode(column).alias("key"), F.col("block").alias(block), "id")
-        return entries.groupBy("key", block).agg(F.sort_array(F.collect_list("id")).alias(members))
 
+def _tiles(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``meetings`` of probers and holders in each pair of blocks that are not known to be connected."""
     return (
-        lists("probes", "one", "probers")
-        .join(lists("postings", "other", "holders"), "key")
-        .where("size(probers) > 1 OR probers != holders")
+        probes.toDF("key", "one", "component", "probers")
+        .join(postings.toDF("key", "other", "other_component", "holders"), "key")
+        .where("(size(probers) > 1 OR probers != holders) AND (component = other_component) IS NOT TRUE")
         .groupBy(F.array(F.least("one", "other"), F.greatest("one", "other")).alias("tile"))
         .agg(F.collect_set(F.struct("probers", "holders")).alias("meetings"))
     )
 
 
-def _verified(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(suspects: DataFrame, similarity: Similarity, tiles: DataFrame) -> DataFrame:
     """For each tile and each ``id`` with links in it, the ``root`` of its part of the tile and its ``linked_rows``."""
     tiles, _ = checkpointed(tiles.withColumn("tile", F.monotonically_increasing_id()))
     ids = F.array_union(F.flatten("meetings.probers"), F.flatten("meetings.holders"))
     members = tiles.select("tile", F.explode(ids).alias("id"))
     contents = members.join(suspects.select("id", "copies", "text"), "id").unionByName(tiles, allowMissingColumns=True)
-    return map_groups(contents, "tile", partial(_verify_tile, similarity), "id long, root long, linked_rows long")
+    links = map_groups(contents, "tile", partial(_verify_tile, similarity), "id long, root long, linked_rows long")
+    return checkpointed(links)[0]
 
 
 def _verify_tile(similarity: Similarity, contents: pa.Table) -> Columns:
