@@ -46,7 +46,16 @@ def losing_shuffle_output(spark):
         thread.join()
 
 
-@pytest.mark.parametrize("job", [jobs.duplicate_groups, jobs.repeated_passages, jobs.benchmark_leaks])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.duplicate_groups,
+        jobs.repeated_passages,
+        jobs.benchmark_leaks,
+        jobs.source_mix,
+        jobs.source_divergences,
+    ],
+)
 def test_lost_shuffle_output_changes_no_row(spark, data_dir, job):
     with losing_shuffle_output(spark) as lost:
         rows = job(spark, data_dir).collect()
