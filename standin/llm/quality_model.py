@@ -3,6 +3,9 @@
 A document is a sparse vector ``x`` of hashed words, structure statistics and metadata. Each feature
 has a weight ``w`` and a short factor vector ``v``, and each pair of features adds ``<v, v'> x x'``.
 The sum over all pairs is ``((sum v x)**2 - sum (v x)**2) / 2``, so scoring takes linear time.
+
+A statistic enters by its bin. A bin that training never saw is rated like the nearest one that it did
+see, less a penalty for each step between them, so a text far from all known ones does not pass as good.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from standin.functions.sql import quoted
-from standin.llm.arrays import first_places, flat_bytes, mixed, pair_ids, run_sums
+from standin.llm.arrays import first_places, flat_bytes, pair_ids, run_sums
 from standin.llm.execution import blocks, map_blocks, whole_text
 from standin.llm.training import Adam, SampleBound, SparseRows, labelled_sample
 from standin.llm.words import Words, is_among
@@ -27,6 +30,8 @@ from standin.llm.words import Words, is_among
 CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&<>", "|", "\n")
 
 _SHARE_BINS = 12
+# Each statistic has a column for each of its bins, after those of the hash buckets.
+_STATISTICS, _BINS = len(CHARACTER_CLASSES) + 4, 96
 
 
 @dataclass(frozen=True)
@@ -36,10 +41,11 @@ class MachineSettings:
     Attributes:
         metadata: Columns that are features besides the text. A number counts by its order of
             magnitude, any other value, null included, as a category.
-        bucket_bits: Features are hashed into ``2 ** bucket_bits`` buckets.
+        bucket_bits: Words and metadata are hashed into ``2 ** bucket_bits`` buckets.
         factors: The length of a factor vector.
         epochs: Passes over the sample, each one step of Adam.
         l2: The strength of the penalty on weights and factors.
+        novelty_penalty: The log-odds that a statistic loses for each bin by which it is off those of the sample.
         sample: The bound on the labelled rows that are fitted.
     """
 
@@ -49,13 +55,14 @@ class MachineSettings:
     epochs: int = 60
     rate: float = 0.1
     l2: float = 1e-4
+    novelty_penalty: float = 2.0
     seed: int = 42
     sample: SampleBound = SampleBound()
 
 
 @dataclass(frozen=True)
 class FactorisationMachine:
-    """A ``bias``, a weight per bucket, and ``factors`` with a row per dimension and a column per bucket."""
+    """A ``bias``, a weight per feature, and ``factors`` with a row per dimension and a column per feature."""
 
     settings: MachineSettings
     bias: np.ndarray
@@ -89,8 +96,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, for every whole text. One pass, without a shuffle.
 
     Each input row gives one output row, repeated rows and null ids included; columns that are not
-    metadata are ignored. A null text is empty, and is scored by its structure and metadata alone.
-    The model is broadcast; its settings bound its size.
+    metadata are ignored. A null text is empty, and is scored by its structure and metadata alone: as
+    the labels of such texts say, or low if the sample had nothing like it. The model is broadcast; its settings bound its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = [F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")]
@@ -116,13 +123,14 @@ def _features(block: pa.RecordBatch, settings: MachineSettings) -> SparseRows:
     owners = words.owners[firsts]
 
     bins = _structure_bins(block["text"], words, np.bincount(owners, minlength=len(block)))
-    fields = [mixed(values.astype(np.int64) * len(bins) + place) for place, values in enumerate(bins)]
-    fields += [block[f"metadata_{place}"].to_numpy().view(np.uint64) for place in range(len(settings.metadata))]
-    hashes = np.concatenate([words.hashes[words.ids[firsts]], *fields])
+    fields = [(1 << settings.bucket_bits) + place * _BINS + values for place, values in enumerate(bins)]
+    hashes = [block[f"metadata_{place}"].to_numpy().view(np.uint64) for place in range(len(settings.metadata))]
+    shift = np.uint64(64 - settings.bucket_bits)
+    fields += [values >> shift for values in hashes]
     return SparseRows.of_entries(
         len(block),
         rows=np.append(owners, np.tile(np.arange(len(block)), len(fields))),
-        columns=(hashes >> np.uint64(64 - settings.bucket_bits)).astype(np.int32),
+        columns=np.concatenate([words.hashes[words.ids[firsts]] >> shift, *fields]).astype(np.int32),
         values=np.append(np.bincount(uses) / words.counts[owners], np.ones(len(block) * len(fields))),
     )
 
@@ -147,7 +155,8 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _train(sample: pa.Table, settings: MachineSettings) -> FactorisationMachine:
-    labels, weights, width = sample["label"].to_numpy(), sample["weight"].to_numpy(), 1 << settings.bucket_bits
+    labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    width = (1 << settings.bucket_bits) + _STATISTICS * _BINS
     zeros, ones = np.bincount(labels, weights, 2)
     bias = np.log([(ones + 0.5) / (zeros + 0.1)])
     factors = np.zeros((settings.factors, width), np.float32)
@@ -167,4 +176,14 @@ def _train(sample: pa.Table, settings: MachineSettings) -> FactorisationMachine:
         tune_factors.step(by_factor + factors * (settings.l2 - squared.transposed_times(errors, width)))
         tune_weights.step(rows.transposed_times(errors, width) + settings.l2 * model.weights)
         tune_bias.step(errors.sum(keepdims=True))
+    _extrapolate(model, seen)
     return model
+
+
+def _extrapolate(model: FactorisationMachine, seen: np.ndarray) -> None:
+    """Give each bin that is not among the ``seen`` columns the nearest seen one's parameters, less the penalty."""
+    for bins in np.arange(1 << model.settings.bucket_bits, len(model.weights)).reshape(_STATISTICS, _BINS):
+        known = np.intersect1d(bins, seen)
+        nearest = known[np.abs(bins[:, None] - known).argmin(axis=1)]
+        model.weights[bins] = model.weights[nearest] - model.settings.novelty_penalty * np.abs(bins - nearest)
+        model.factors[:, bins] = model.factors[:, nearest]

@@ -1,16 +1,28 @@
 """The toxicity and quality models: held-out accuracy, what their structure buys, and odd rows and labels."""
 
+import math
 import random
+import re
+import string
+import tracemalloc
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from standin.llm import jobs
-from standin.llm.quality_model import FactorisationMachine, MachineSettings, fit_quality, score_quality
+from standin.llm import jobs, toxicity
+from standin.llm.quality_model import (
+    CHARACTER_CLASSES,
+    FactorisationMachine,
+    MachineSettings,
+    fit_quality,
+    score_quality,
+)
 from standin.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from standin.llm.training import SampleBound, SparseRows, labelled_sample
 from standin.session import local_frame
@@ -32,6 +44,85 @@ def insult_model(spark):
     return fit_toxicity(frame(spark, rows), marks(spark, [(n, int(n % 4 == 0)) for n in range(400)]), "mark")
 
 
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def toxicity_by_hand(model, text):
+    """Hash each subword alone, average the embeddings and apply the softmax."""
+    factor, hashes = 0x9E3779B97F4A7C15, []
+    for word in words_of(text):
+        points = [ord(letter.lower()[0]) for letter in f"<{word.strip(string.punctuation)}>"]
+        grams = [points[start : start + n][::-1] for n in range(3, 8) for start in range(len(points) - n + 1)]
+        for subword in (points, *grams):
+            hashes.append(sum(point * pow(factor, place, 2**64) for place, point in enumerate(subword, 1)) % 2**64)
+    embeddings = dict(zip(model.buckets.tolist(), model.embeddings.T))
+    total = sum((embeddings.get(value >> 64 - model.settings.bucket_bits, 0) for value in hashes), np.zeros(8))
+    clean, toxic = model.output @ total / max(len(hashes), 1) + model.bias[:, 0]
+    return (1 + math.tanh((toxic - clean) / 2)) / 2
+
+
+def quality_by_hand(model, text):
+    """Build the features one by one, and add up the interaction of every pair."""
+    words, size, bits = words_of(text), max(len((text or "").encode()), 1), model.settings.bucket_bits
+    count, features = max(len(words), 1), Counter()
+    for word in words:
+        features[xxhash.xxh3_64_intdigest(word.encode()) >> 64 - bits] += 1 / count
+    shares = [sum(map((text or "").count, members)) / size for members in CHARACTER_CLASSES]
+    shares += [len(set(words)) / count, sum(a == b for a, b in zip(words, words[1:])) / count]
+    bins = [12 * math.sqrt(share) for share in shares]
+    bins += [4 * math.log1p(len("".join(words).encode()) / count), math.log1p(len(words))]
+    features.update(2**bits + 96 * place + round(value) for place, value in enumerate(bins))
+    margin = model.bias[0] + sum(model.weights[a] * x for a, x in features.items())
+    for (a, x), (b, y) in combinations(features.items(), 2):
+        margin += model.factors[:, a] @ model.factors[:, b] * x * y
+    return (1 + math.tanh(margin / 2)) / 2
+
+
+def assert_scores(spark, score, model, by_hand, texts):
+    found = score(frame(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([by_hand(model, text) for text in texts], rel=1e-3)
+
+
+@pytest.fixture(scope="module")
+def shouting_model(spark):
+    rows = [(n, prose(n, 20 + n) if n % 5 else prose(n, 20 + n).upper().replace(" ", "!! ")) for n in range(200)]
+    return fit_quality(frame(spark, rows), marks(spark, [(n, int(n % 5 > 0)) for n in range(200)]), "mark")
+
+
+def test_toxicity_scores_equal_a_plain_scorer(spark, insult_model):
+    texts = [text for _, text in odd_rows(300)] + [f"{prose(n, 40 * n)} (Scoundrel!) ?!" for n in range(12)]
+    one_long_word = (prose(1, 150).replace(" ", "") + "numbskull") * 50
+    assert_scores(spark, score_toxicity, insult_model, toxicity_by_hand, [*texts, f"a {one_long_word} b"])
+
+
+def test_slabs_of_any_size_give_the_same_toxicity(insult_model, monkeypatch):
+    texts = pa.array([f"{prose(n, 30 * n)} nincompoop" for n in range(12)])
+    expected = insult_model.scores(texts)
+    monkeypatch.setattr(toxicity, "SLAB_CHARACTERS", 11)
+    assert insult_model.scores(texts) == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_word_of_eight_megabytes_is_scored_whole_in_bounded_memory(insult_model):
+    word = random.Random(1).randbytes(2**22).hex()
+    tracemalloc.start()
+    [score] = insult_model.scores(pa.array([word + "numbskull" * 200_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score > 0.5 and peak < 160 * 2**20
+
+
+def test_quality_scores_equal_a_sum_over_all_pairs_of_features(spark, shouting_model):
+    mixed = [f"{prose(n, 40)} {prose(n, 7 * n).upper().replace(' ', '!! ')}" for n in range(9)]
+    texts = [text for _, text in odd_rows(300)] + mixed + ["a a a 12|3\n#"]
+    assert_scores(spark, score_quality, shouting_model, quality_by_hand, texts)
+
+
+def test_texts_unlike_any_labelled_one_score_low(shouting_model):
+    texts = [prose("new"), "", "x", "a" * 30_000, "1 2 3 4 5 6 7 8 9 " * 20, "word " * 300]
+    assert (shouting_model.scores(pa.record_batch({"text": texts})) >= 0.5).tolist() == [True] + [False] * 5
+
+
 def test_unseen_misspellings_score_as_toxic(insult_model):
     clean = [prose(f"new {n}", 60) for n in range(20)]
     assert insult_model.scores(pa.array(clean)).max() < 0.5
