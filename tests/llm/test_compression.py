@@ -25,6 +25,18 @@ def counted(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def is_kept(text, rules=QualityRules()):
+    def fits(data):
+        band = [band for band in rules.bands if band.min_bytes <= len(data)][-1]
+        packed = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress(data)
+        return band.low <= len(packed) / len(data) <= band.high
+
+    data = (text or "").encode()
+    chunks = [data[start : start + rules.chunk_bytes] for start in range(0, len(data), rules.chunk_bytes)]
+    odd_bytes = sum(len(chunk) for chunk in chunks if not fits(chunk))
+    return not counted(None, text)[-1] and fits(data) and odd_bytes <= rules.max_odd_chunk_share * len(data)
+
+
 def noise(size):
     """Random bytes in lines of base64, made up for the test."""
     return base64.encodebytes(random.Random(size).randbytes(size)).decode()
@@ -67,6 +79,16 @@ def test_the_ratio_is_that_of_the_whole_text_and_its_limit_depends_on_length(spa
     assert_rows(verdicts.select("doc_id", "compression_ratio", "kept"), expected)
 
 
+def test_verdicts_equal_plain_compression_on_prose_with_any_share_of_junk(spark):
+    ruled = [" ".join(f"{'-' * 30}{number}" for number in range(count)) for count in range(0, 300, 20)]
+    junk = ruled + [noise(size) for size in range(1, 9000, 600)]
+    texts = [f"{prose(words, words)} {part}" for words in (0, 60, 400, 1500) for part in junk]
+    texts += [prose("several megabytes", 600_000), noise(3_000_000)]
+    verdicts = apply_quality_rules(frame(spark, list(enumerate(texts))))
+    assert_rows(verdicts.select("doc_id", "kept"), enumerate(map(is_kept, texts)))
+    assert min(verdicts.where(verdict).count() for verdict in ("kept", "NOT kept AND NOT base_failed")) > 20
+
+
 def test_no_rows_and_unusable_bands(spark):
     assert apply_quality_rules(frame(spark, [])).count() == 0
     with pytest.raises(ValueError, match="bands"):
