@@ -46,6 +46,13 @@ def long_array(numbers: Iterable[int]) -> str:
     return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<BIGINT>)"
 
 
+def last_at_most(rising: Sequence[int], value: str) -> str:
+    """The place of the last of some rising numbers that does not exceed the value, by bisection; else 0."""
+    steps = call("array", (str(2**bit) for bit in reversed(range(len(rising).bit_length()))))
+    further = f"(found, step) -> IF(get({long_array(rising)}, found + step) <= {value}, found + step, found)"
+    return f"coalesce(aggregate({steps}, 0, {further}), 0)"
+
+
 def type_name(data_type: T.DataType) -> str:
     """The type's name, spelled so that ``spark.sql.timestampType`` cannot change its meaning."""
     return "timestamp_ltz" if isinstance(data_type, T.TimestampType) else data_type.simpleString()

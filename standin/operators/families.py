@@ -7,72 +7,128 @@ that some later key could not agree with are taken out beforehand, so no draw is
 A follower's pool is sorted by the shared columns, which makes the keys that agree a run of ordinals.
 The earlier key's pool carries that run's start and length. So each draw is one lookup by ordinal,
 and no step gathers a company's keys in one place.
+
+Where followers are part of the primary key, as in a junction table, the family numbers the
+combinations that agree, without ever listing them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.draws import Draws
-from standin.functions.sql import quoted
+from standin.functions.sql import last_at_most, long_array, quoted
 from standin.model.catalog import ForeignKey
 from standin.model.families import followers_in
 from standin.operators.joins import look_up
 from standin.operators.pools import ORDINAL, KeyPool, complete_keys
+from standin.plans.blueprint import Blueprint
 from standin.session import checkpointed
 
 Parent = KeyPool | DataFrame
 """The keys that a parent offers: a pool, or a frame of just its key columns, which is pooled when needed."""
 
+_WEIGHT = "_combinations"
+
+
+class NoUsableKey(ValueError):
+    """A parent has no key that a child could take."""
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class KeyFamily:
     """A foreign key, the pool of its usable values, and the keys that are drawn on condition of it.
 
     Attributes:
-        columns: What the pool holds: the key's columns, and then the run of each follower.
+        columns: What the pool holds: the key's columns, and the run of each follower.
+        weights: If some followers are counted through instead of drawn, the pool starts with each key's
+            number of combinations with them. These are those numbers, rising, and how many keys have each.
     """
 
     key: ForeignKey
     pool: KeyPool
     columns: tuple[str, ...]
-    followers: tuple[KeyFamily, ...] = ()
+    drawn: tuple[KeyFamily, ...] = ()
+    counted: tuple[KeyFamily, ...] = ()
+    weights: tuple[tuple[int, int], ...] = ()
 
     @classmethod
-    def of(cls, parents: Mapping[ForeignKey, Parent]) -> KeyFamily:
+    def of(cls, parents: Mapping[ForeignKey, Parent], identifying: Collection[ForeignKey] = ()) -> KeyFamily:
         """Prepare the draws of a family, or of a lone key. The first key leads.
 
+        Args:
+            identifying: The keys that together tell the table's rows apart.
+
         Raises:
-            ValueError: A parent has no complete key, the parents agree on no value of their shared
-                columns, or the keys share columns in a ring.
+            NoUsableKey: A parent has no complete key, or the parents agree on no value of their shared columns.
+            ValueError: The keys share columns in a ring, or identifying keys do so in a chain.
         """
-        return _prepared(next(iter(parents)), (), followers_in(list(parents)), parents)
+        leader, followers = next(iter(parents)), followers_in(list(parents))
+        counted = [key for key in parents if key in identifying and key != leader]
+        if not set(followers[leader]).issuperset(counted):
+            raise ValueError(f"the foreign keys within the primary key of {leader.table} must all follow {leader.name}")
+        return _prepared(leader, (), followers, parents, counted)
+
+    @property
+    def size(self) -> int:
+        """How many different choices there are: usable leading keys, or their combinations with the counted ones."""
+        return sum(weight * keys for weight, keys in self.weights) if self.counted else self.pool.size
 
     @property
     def is_small(self) -> bool:
         """Whether all its pools are broadcast, so that rows stay in place."""
-        return self.pool.is_small and all(follower.is_small for follower in self.followers)
-
-    def at(self, rows: DataFrame, ordinal: str, draws: Callable[[ForeignKey], Draws], leads: bool = True) -> DataFrame:
-        """Give each row the leading key at an ordinal, which is SQL, and a draw of each other key that agrees."""
-        rows = self.pool.at(rows, ordinal, self.columns, skewed=not leads)
-        for follower in self.followers:
-            start, length = _run_columns(follower.key)
-            within_run = f"{quoted(start)} + {draws(follower.key).below(quoted(length))}"
-            rows = follower.at(rows, within_run, draws, leads=False).drop(start, length)
+        return self.pool.is_small and all(follower.is_small for follower in self.drawn + self.counted)
+
+    def at(self, rows: DataFrame, choice: str, draws: Callable[[ForeignKey], Draws], leads: bool = True) -> DataFrame:
+        """Give each row the keys of a choice below ``size``, which is SQL, and draws of the other keys that agree."""
+        if self.counted:
+            rows, choice = self._unfolded(rows, choice), "_leader"
+        # A key whose columns are all filled has only narrowed the choice.
+        if not set(rows.columns).issuperset(self.columns):
+            rows = self.pool.at(rows, choice, self.columns, skewed=bool(self.counted) or not leads)
+        rest = "_combination"
+        for follower in self.counted + self.drawn:
+            start, length = map(quoted, _run_columns(follower.key))
+            within_run = f"{rest} % {length}" if follower in self.counted else draws(follower.key).below(length)
+            rows, rest = follower.at(rows, f"{start} + {within_run}", draws, leads=False), f"{rest} div {length}"
+        working = [name for name in self.columns if name not in self.key.columns]
+        return rows.drop(*working, *(("_leader", "_combination") if self.counted else ()))
+
+    def usable(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows whose leading and counted keys are one of the choices."""
+        for family in (self, *self.counted):
+            keys = family.pool.keys.toDF(ORDINAL, *family.columns).select(ORDINAL, *map(quoted, family.key.columns))
+            rows = look_up(rows, keys, family.key.columns, family.pool.size).dropna(subset=ORDINAL).drop(ORDINAL)
         return rows
 
+    def _unfolded(self, rows: DataFrame, choice: str) -> DataFrame:
+        """Split a choice into its ``_leader``'s ordinal and its ``_combination``. Keys of one weight lie together."""
+        choices = list(accumulate((weight * keys for weight, keys in self.weights[:-1]), initial=0))
+        ordinals = long_array(accumulate((keys for _, keys in self.weights), initial=0))
+        weight = f"{long_array(weight for weight, _ in self.weights)}[_class]"
+        within = f"({choice} - {long_array(choices)}[_class])"
+        classed = rows.selectExpr("*", f"{last_at_most(choices, choice)} AS _class")
+        parts = f"{ordinals}[_class] + {within} div {weight} AS _leader", f"{within} % {weight} AS _combination"
+        return classed.selectExpr("*", *parts).drop("_class")
+
+
+def sizes_of(families: Collection[KeyFamily]) -> dict[ForeignKey, int]:
+    """What ``Blueprint.offering`` takes. A counted follower has no choice of its own, as its leader's covers it."""
+    followers = {follower.key: 1 for family in families for follower in family.counted}
+    return followers | {family.key: family.size for family in families}
+
 
 class Families:
     """Prepares each family once, however many tables and threads ask for it."""
 
-    def __init__(self, parent_of: Callable[[ForeignKey], Parent]):
-        self._parent_of, self._lock = parent_of, RLock()
+    def __init__(self, blueprint: Blueprint, parent_of: Callable[[ForeignKey], Parent]):
+        self._blueprint, self._parent_of, self._lock = blueprint, parent_of, RLock()
         self._ready: dict[tuple[ForeignKey, ...], KeyFamily] = {}
         self._begun: set[tuple[ForeignKey, ...]] = set()
 
@@ -83,7 +139,8 @@ class Families:
             if keys not in self._ready:
                 self._begun.add(keys)
                 try:
-                    self._ready[keys] = KeyFamily.of({key: self._parent_of(key) for key in keys})
+                    parents = {key: self._parent_of(key) for key in keys}
+                    self._ready[keys] = KeyFamily.of(parents, self._blueprint.identifying_keys(keys[0].table))
                 finally:
                     self._begun.remove(keys)
             return self._ready[keys]
@@ -98,9 +155,10 @@ def _prepared(
     filled: Sequence[str],
     followers: Mapping[ForeignKey, Sequence[ForeignKey]],
     parents: Mapping[ForeignKey, Parent],
+    counted: Collection[ForeignKey] = (),
 ) -> KeyFamily:
     """The part of a family from this key down, for rows in which its columns in ``filled`` have their values."""
-    parent, drawn = parents[key], []
+    parent, below = parents[key], []
     if isinstance(parent, KeyPool) and parent.size and not filled and not followers[key]:
         return KeyFamily(key, parent, key.columns)
 
@@ -112,13 +170,17 @@ def _prepared(
         runs = family.pool.keys.toDF(ORDINAL, *family.columns).groupBy(*map(quoted, shared))
         runs, found = checkpointed(runs.agg(F.min(ORDINAL).alias(start), F.count("*").alias(length)), rows=F.count("*"))
         usable = look_up(usable, runs, shared, found["rows"]).where(f"{quoted(start)} IS NOT NULL")
-        # A key that has no column of its own only narrows the choice.
-        if len(shared) < len(follower.columns):
-            drawn.append(family)
-            columns += [start, length]
+        below.append(family)
+        columns += [start, length]
+    if counted:
+        usable = usable.withColumn(_WEIGHT, F.expr(" * ".join(quoted(_run_columns(other)[1]) for other in counted)))
+        columns.insert(0, _WEIGHT)
 
     pool = KeyPool.ranking(usable.select(*map(quoted, columns)))
     if not pool.size:
         others = " and ".join(follower.parent for follower in followers[key])
-        raise ValueError(f"{key.name}: {key.parent} has no complete key{others and f' that agrees with {others}'}")
-    return KeyFamily(key, pool, tuple(columns), tuple(drawn))
+        raise NoUsableKey(f"{key.name}: {key.parent} has no complete key{others and f' that agrees with {others}'}")
+    # Runs of n keys in all have at most sqrt(2 n) different lengths, so the weights are few.
+    weights = pool.keys.toDF(ORDINAL, *columns).groupBy(_WEIGHT).count().collect() if counted else []
+    drawn, in_key = (tuple(family for family in below if (family.key in counted) == is_in) for is_in in (False, True))
+    return KeyFamily(key, pool, tuple(columns), drawn, in_key, tuple(sorted(map(tuple, weights))))

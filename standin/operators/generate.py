@@ -16,7 +16,7 @@ from standin.functions.sql import aliased, cast, column_list, literal, quoted
 from standin.model.catalog import Catalog, ForeignKey, Table
 from standin.model.profile import Profile
 from standin.model.types import DeclaredType
-from standin.operators.families import Families, KeyFamily, Parent
+from standin.operators.families import Families, KeyFamily, Parent, sizes_of
 from standin.operators.pools import ORDINAL, KeyPool
 from standin.plans.blueprint import POSITION, Blueprint, Formulas
 from standin.plans.rules import ValueRules
@@ -59,7 +59,7 @@ def with_keys(rows: DataFrame, blueprint: Blueprint, table: str, families: Seque
     counted = [name for name, family in named.items() if family.key in blueprint.identifying_keys(table)]
     for step, name in enumerate(counted * min(_SHUFFLE_PASSES, len(counted))):
         others = ", ".join([str(step), *(other for other in counted if other != name)])
-        shuffled = blueprint.key_draws(named[name].key, others).permuted(name, named[name].pool.size)
+        shuffled = blueprint.key_draws(named[name].key, others).permuted(name, named[name].size)
         rows = rows.withColumn(name, F.expr(shuffled))
     for name, family in named.items():
         rows = family.at(rows, name, lambda key: blueprint.key_draws(key, POSITION))
@@ -84,7 +84,7 @@ class Generation:
     def __init__(self, spark: SparkSession, blueprint: Blueprint, pools: Mapping[ForeignKey, Parent] | None = None):
         self.spark, self.blueprint, self._pools = spark, blueprint, pools or {}
         self._generated_pool = cache(self._pool_of_formulas)
-        self._families = Families(self._parent_of)
+        self._families = Families(blueprint, self._parent_of)
 
     def table(
         self,
@@ -103,7 +103,7 @@ class Generation:
             raise ValueError(f"rows {start} to {stop} are not within the {size} rows of {table}")
         pooled = [keys for keys in self.blueprint.families(table, columns) if any(map(self._is_pooled, keys))]
         families = [self._families[keys] for keys in pooled if size]
-        blueprint = self.blueprint.offering({family.key: family.pool.size for family in families})
+        blueprint = self.blueprint.offering(sizes_of(families))
 
         width = len(blueprint.catalog[table].columns if columns is None else columns)
         partitions = partitions or tasks_for(self.spark, (stop - start) * width)

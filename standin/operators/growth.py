@@ -26,9 +26,8 @@ from standin.functions.keys import counter_in
 from standin.functions.sql import literal, quoted
 from standin.model.catalog import Catalog
 from standin.operators.cells import Tables, session_of
-from standin.operators.families import Families
+from standin.operators.families import Families, NoUsableKey, sizes_of
 from standin.operators.generate import positions, tasks_for, with_cells, with_keys
-from standin.operators.joins import look_up
 from standin.operators.membership import flag_stored
 from standin.operators.numbering import numbered
 from standin.operators.pools import KeyPool, complete_keys
@@ -68,7 +67,7 @@ class Growth:
         self._spark, self._stored = session_of(stored), stored
         self._added = Blueprint(catalog, {table: count for table, count in rows.items() if count}, rules)
         self._places, pool = cache(self._find_places), cache(self._whole_pool)
-        self._families = Families(lambda key: pool(key.parent, key.parent_columns))
+        self._families = Families(self._added, lambda key: pool(key.parent, key.parent_columns))
 
         parents = {(key.parent, key.parent_columns) for table in self.tables for key in self._added.filled_keys(table)}
         if missing := {*self.tables, *(table for table, _ in parents)} - set(stored):
@@ -116,13 +115,13 @@ class Growth:
     def _reaching(self, table: str, stop: int) -> Blueprint:
         """A blueprint with the table's positions up to ``stop``."""
         identifying = self._added.identifying_keys(table)
-        families = (self._families[keys] for keys in self._added.families(table) if keys[0] in identifying)
+        families = [self._families[keys] for keys in self._added.families(table) if keys[0] in identifying]
         blueprint = Blueprint(self._added.catalog, {table: stop}, self._added.rules)
-        return blueprint.offering({family.key: family.pool.size for family in families})
+        return blueprint.offering(sizes_of(families))
 
     def _cells(self, places: _Places, table: str, columns: Sequence[str] | None = None, *kept: str) -> DataFrame:
         families = [self._families[keys] for keys in self._added.families(table, columns)]
-        blueprint = places.blueprint.offering({family.key: family.pool.size for family in families})
+        blueprint = places.blueprint.offering(sizes_of(families))
         keyed = with_keys(places.rows, blueprint, table, families)
         return with_cells(keyed, blueprint, table, columns, dict(zip(kept, kept)))
 
@@ -178,13 +177,15 @@ def count_free_keys(stored: Tables, catalog: Catalog, table: str) -> int:
     Raises:
         ValueError: The table's primary key is not made of foreign keys alone.
     """
-    keys = Blueprint(catalog, {}).identifying_keys(table)
-    if not keys:
+    blueprint = Blueprint(catalog, {})
+    if not (identifying := blueprint.identifying_keys(table)):
         raise ValueError(f"the primary key of {table} is not made of foreign keys alone")
-    taken, possible = stored[table].select(*(quoted(name) for key in keys for name in key.columns)).distinct(), 1
-    for key in keys:
-        offered = complete_keys(stored[key.parent].select(*map(quoted, key.parent_columns))).toDF(*key.columns)
-        count = offered.count()
-        taken = look_up(taken, offered.selectExpr("*", "true AS _resolves"), key.columns, count)
-        taken, possible = taken.where("_resolves").drop("_resolves"), possible * count
-    return possible - taken.count()
+    prepared = Families(blueprint, lambda key: stored[key.parent].select(*map(quoted, key.parent_columns)))
+    try:
+        families = [prepared[keys] for keys in blueprint.families(table) if keys[0] in identifying]
+    except NoUsableKey:
+        return 0
+    taken = stored[table].select(*map(quoted, catalog[table].primary_key)).distinct()
+    for family in families:
+        taken = family.usable(taken)
+    return math.prod(family.size for family in families) - taken.count()

@@ -65,7 +65,8 @@ def _guess_sizes(catalog: Catalog, root_rows: int) -> tuple[dict[str, int], dict
     plan, rows, ratios = Blueprint(catalog, {}), {}, {}
     for table in plan.dependencies.order:
         parent, ratio = plan.dependencies.first_parent(table), ratio_by_name(table)
-        if identifying := [key.parent for key in plan.identifying_keys(table) if key.parent in rows]:
+        leaders = [keys[0] for keys in plan.families(table) if keys[0] in plan.identifying_keys(table)]
+        if identifying := [key.parent for key in leaders if key.parent in rows]:
             parent, *others = identifying
             ratio = max(1, min(ratio, math.prod(rows[other] for other in others)))
         if parent:

@@ -135,15 +135,10 @@ class Blueprint:
         """The filled keys in groups that share columns: all groups, or those that some ``columns`` depend on.
 
         An identifying key comes first in its group, or else the key with the most columns, by name among equals.
-
-        Raises:
-            ValueError: Two identifying keys share a column.
         """
         identifying = self.identifying_keys(table)
         keys = sorted(self.filled_keys(table), key=lambda key: (key not in identifying, -len(key.columns)))
         families = families_of(keys)
-        if any(key in identifying for family in families for key in family[1:]):
-            raise ValueError(f"the primary key of {table} is made of foreign keys that share a column")
         wanted = set(self.catalog[table].schema.names if columns is None else columns)
         leaders = {family[0] for family in families if any(wanted.intersection(key.columns) for key in family)}
         if leaders.intersection(identifying) or wanted.intersection(self.catalog[table].primary_key):
@@ -181,12 +176,11 @@ class Blueprint:
         """All that some columns' values depend on: their formulas, and for pooled keys the parents' recipes."""
         pooled = [key for family in self.families(table, names) for key in family if self.needs_pool(key)]
         formulas = self.formulas(table, names, {name for key in pooled for name in key.columns})
-        parents = [
-            (key, self.key_draws(key, POSITION), self.rows(key.parent), parent)
-            for key in pooled
-            if key not in trail and self.rows(key.parent)
-            for parent in [self._recipe(key.parent, key.parent_columns, (*trail, key))]
-        ]
+        parents = {}
+        for key in pooled:
+            if key not in trail and self.rows(key.parent):
+                offered = self._recipe(key.parent, key.parent_columns, (*trail, key))
+                parents[key] = self.key_draws(key, POSITION), self.rows(key.parent), offered
         return (formulas, parents) if pooled else formulas
 
     def _key(self, table: str, name: str, position: str, trail: tuple[ForeignKey, ...] = ()) -> str:

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.functions.sql import ROWS_BEFORE, long_array
+from standin.functions.sql import ROWS_BEFORE, last_at_most, long_array
 from standin.session import materialize, union_all
 from standin.sources.csv_scan import CsvScan
 from standin.sources.files import Folder
@@ -55,10 +55,8 @@ def cut_file(scan: CsvScan, path: str, max_bytes: int) -> dict[str, int]:
     header = (one_line or scan.records(keep_cr=True).where("record_no = 0").first())[-1] + "\n"
     firsts = _first_records(scan, max(1, max_bytes - len(header.encode())))
 
-    steps = ", ".join(str(2**bit) for bit in reversed(range(len(firsts).bit_length())))
-    bisection = f"(found, step) -> IF(get({long_array(firsts)}, found + step) <= record_no, found + step, found)"
-    piece = F.expr(f"aggregate(array({steps}), 0, {bisection})")
-    lines = scan.lines.where("record_no > 0").select(piece.alias("piece"), "split", "line", "value")
+    piece = f"{last_at_most(firsts, 'record_no')} AS piece"
+    lines = scan.lines.where("record_no > 0").selectExpr(piece, "split", "line", "value")
     ordered = lines.repartitionById(len(firsts), "piece").sortWithinPartitions("split", "line")
     text = F.concat(F.when(F.expr(ROWS_BEFORE) == 0, header).otherwise(""), "value")
     ordered.select(text).write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from standin import Catalog, Dictionary, ForeignKey, Ratio, Settings, Table, preflight
-from standin.operators.column_checks import check_columns, check_fields
+from standin.operators.column_checks import check_columns, check_fields, count_unlisted
 from standin.operators.comparison import differing_rows
 from standin.operators.key_checks import audit_keys, check_foreign_keys, check_primary_keys, key_census
 from standin.session import local_frame
@@ -106,3 +106,11 @@ def test_builds_differ_by_repeats_nulls_and_microseconds(spark):
         blank=build(("x", "", noon), ("x", None, later)),
     )
     assert rows_of(found) == [("empty", 0, 0, 0, 0), ("t", 0, 1, 2, 4)]
+
+
+def test_values_outside_their_lists_are_counted_by_table(spark):
+    catalog = Catalog(Table.declare(name, {"kind": "varchar(2)", "n": "int4"}) for name in ("listed", "free"))
+    lists = {"table_prefix_overrides": {"listed": {"kind": ["a", "too long"], "n": [1, 2]}}}
+    rows = local_frame(spark, [("a", 1), ("A", 3), ("too long", None), (None, 2)], catalog["free"].schema)
+    dictionary = Dictionary.from_document({"domain_profile": "own", "domains": {"own": lists}})
+    assert rows_of(count_unlisted(dict.fromkeys(catalog, rows), catalog, dictionary)) == [("free", 0), ("listed", 3)]

@@ -57,3 +57,12 @@ def test_bounded_normal_inverts_the_distribution(spark):
 def test_any_text_survives_as_a_literal(spark):
     texts = ["", "it's", "back\\slash", "${env:HOME}", "line\r\nbreak", "é😀", '"', "\0", "-- /* */"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 10, 17, 1000])
+def test_a_keyed_permutation_is_one_to_one_and_sends_a_number_anywhere(spark, count):
+    keys = 20_000 // count
+    places = spark.range(keys * count).selectExpr(f"id div {count} AS key", f"id % {count} AS place")
+    moved = rows_of(places.selectExpr("*", Draws("d", "key").permuted("place", count)))
+    assert sorted((key, target) for key, _, target in moved) == [row[:2] for row in moved]
+    assert_shares([(target - place) % count for _, place, target in moved], range(count))

@@ -122,3 +122,10 @@ def test_guessed_settings_can_be_saved_and_work_under_every_scenario():
     for name in settings.scenarios:
         varied = settings.blueprint(SMALL_BANK, name)
         assert any(varied.fingerprint(table) != plain.fingerprint(table) for table in TABLES)
+
+
+def test_a_guessed_ratio_fits_the_keys_of_a_junction_table():
+    link = Table.declare("client_link", {"a": "int8", "b": "int8"}, ["a", "b"])
+    keys = [ForeignKey(name, "client_link", [name], name, ["id"]) for name in "ab"]
+    catalog = Catalog([link, *(Table.declare(name, {"id": "int8"}, ["id"]) for name in "ab")], keys)
+    assert [guess_settings(catalog, rows)["ratios"]["client_link"]["ratio"] for rows in (0, 3, 99)] == [1, 3, 50]

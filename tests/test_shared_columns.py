@@ -1,13 +1,14 @@
 """Foreign keys that share columns, against stored parents and in wholly generated databases."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from standin import Blueprint, Catalog, ForeignKey, KeyPool, Table, ValueRules, generate_table, generate_tables
 from standin.model.families import families_of, followers_in
 from standin.operators import joins, pools
-from standin.operators.growth import Growth
+from standin.operators.growth import Growth, count_free_keys
 from standin.operators.key_checks import audit_keys
 from standin.session import local_frame, materialize
 from tests.support import AS_OF, assert_shares, plan_of, rows_of
@@ -19,15 +20,18 @@ def keys_on(*column_sets):
     return [ForeignKey(columns, "child", list(columns), f"parent_{columns}", list(columns)) for columns in column_sets]
 
 
-def drawn(spark, rows, partitions=None, **parents):
+def frames(spark, parents, partitions=1):
+    return {
+        name: local_frame(spark, keys, ", ".join(f"{column} string" for column in name)).repartition(partitions)
+        for name, keys in parents.items()
+    }
+
+
+def drawn(spark, rows, partitions=1, **parents):
     """A child with one key for each parent, whose name spells the key's one-letter columns."""
     columns = dict.fromkeys(sorted("".join(parents)), "text")
     blueprint = Blueprint(Catalog([Table.declare("child", columns)], keys_on(*parents)), {"child": rows}, RULES)
-    frames = {
-        name: local_frame(spark, keys, ", ".join(f"{column} string" for column in name)).repartition(partitions or 1)
-        for name, keys in parents.items()
-    }
-    return generate_table(spark, blueprint, "child", pools=frames, partitions=partitions)
+    return generate_table(spark, blueprint, "child", pools=frames(spark, parents, partitions), partitions=partitions)
 
 
 def _company_table(name, primary_key, *others):
@@ -51,7 +55,7 @@ COMPANIES = Catalog(
         _company_table("entry", ["entry"], "co", "account"),
     ],
     [
-        *(_company_key(table, "company") for table in ("currency", "customer", "account")),
+        *(_company_key(table, "company") for table in ("currency", "customer", "account", "terms")),
         *(_company_key("account", parent) for parent in ("currency", "customer")),
         *(_company_key("terms", parent) for parent in ("account", "currency")),
         _company_key("account", "account", "main"),
@@ -121,7 +125,21 @@ def test_a_fingerprint_follows_the_parents_that_pooled_keys_depend_on():
     assert changed == {"customer", "account", "terms", "entry"}
 
 
-def test_a_primary_key_of_foreign_keys_that_share_a_column_is_refused():
-    catalog = Catalog([Table.declare("child", dict.fromkeys("abc", "text"), list("abc"))], keys_on("ab", "ac"))
-    with pytest.raises(ValueError, match="made of foreign keys that share a column"):
-        Blueprint(catalog, {"child": 1}).families("child")
+def test_a_junction_within_companies_counts_through_just_the_combinations_that_agree(spark):
+    parents = {
+        "cm": [("a", "1"), ("a", "2"), ("a", "3"), ("b", "1"), ("b", "2"), ("c", "1"), ("alone", "1")],
+        "cn": [("a", "x"), ("a", "y"), ("b", "x"), ("b", "y"), ("b", "z"), ("c", "x")],
+        "co": [("a", "p"), ("b", "p"), ("b", "q"), ("c", "p")],
+        "c": "abc",
+    }
+    agreeing = {(c, m, n, o) for (c, m), (d, n), (e, o), f in product(*parents.values()) if c == d == e == f}
+    child = Table.declare("child", dict.fromkeys("cmno", "text"), list("cmno"))
+    catalog, old = Catalog([child], keys_on(*parents)), [tuple("a1xp"), tuple("a1zp")]
+    stored = {f"parent_{name}": rows for name, rows in frames(spark, parents).items()}
+    stored["child"] = local_frame(spark, old, child.schema)
+
+    assert count_free_keys(stored, catalog, "child") == len(agreeing) - 1 == 18
+    assert rows_of(Growth(stored, catalog, {"child": 18}).new_rows("child")) == sorted(agreeing - set(old))
+    with pytest.raises(ValueError, match="it has 19 possible keys"):
+        generate_table(spark, Blueprint(catalog, {"child": 20}), "child", pools=frames(spark, parents))
+    assert count_free_keys(stored | {"parent_c": stored["parent_c"].limit(0)}, catalog, "child") == 0
