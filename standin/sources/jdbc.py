@@ -27,6 +27,18 @@ LOADS_TABLE = "standin_loads"
 
 _HISTOGRAM_BINS = 1024
 
+# How each kind of database, as its JDBC URL names it, draws a number from 0 to 1 anew for every row.
+RANDOM_NUMBERS = {
+    "db2": "RAND()",
+    "derby": "RANDOM()",
+    "h2": "RAND()",
+    "mariadb": "RAND()",
+    "mysql": "RAND()",
+    "oracle": "DBMS_RANDOM.VALUE",
+    "postgresql": "RANDOM()",
+    "sqlserver": "RAND(CHECKSUM(NEWID()))",
+}
+
 
 class SqlDatabase:
     """One schema of a SQL database.
@@ -143,19 +155,26 @@ class SqlDatabase:
         return int(self.query(f"SELECT COUNT(*) AS n FROM {self.qualified(table)}").first()[0])
 
     def sample(self, table: str, percent: float) -> DataFrame:
-        """About that percentage of the table, drawn by the database's ``RANDOM()`` and so anew at each use."""
-        select = f"SELECT * FROM {self.qualified(table)} WHERE RANDOM() < {percent / 100}"
-        return self._reader().jdbc(self.url, f"({select}) sampled", properties=self.properties)
+        """About that percentage of a ``scan`` of the table. The database draws the rows, and so anew at each use.
+
+        Raises:
+            ValueError: This kind of database is not among the ``RANDOM_NUMBERS``.
+        """
+        kind = self.url.split(":")[1]
+        if kind not in RANDOM_NUMBERS:
+            raise ValueError(f"cannot sample within a {kind} database; learn from a scan of it instead")
+        return self.scan(table, where=f"{RANDOM_NUMBERS[kind]} <= {percent / 100}")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(fetchsize=ROWS_PER_BATCH, preferTimestampNTZ=True)
 
-    def scan(self, table: str, split_by: str | None = None) -> DataFrame:
+    def scan(self, table: str, split_by: str | None = None, where: str = "1 = 1") -> DataFrame:
         """The table as a source, read over parallel connections by ranges of an integer or text column.
 
         Unless ``split_by`` names it, that is the first column whose values spread over most of the
         connections, trying the primary key first. The ranges hold similar numbers of rows. They are
-        open at both ends and take nulls, so every row comes exactly once.
+        open at both ends and take nulls, so every row comes exactly once. ``where`` is a condition in
+        the database's own dialect.
         """
         name, column, cuts = self.qualified(table), None, []
         cutters = {Family.INTEGER: self._even_cuts, Family.CHAR: self._text_cuts, Family.UUID: self._text_cuts}
@@ -166,11 +185,10 @@ class SqlDatabase:
             if cutter and split_by in (None, declared.column_name) and len(cuts) < self.connections // 2:
                 if len(found := cutter(name, self.quoted(declared.column_name))) > len(cuts):
                     column, cuts = self.quoted(declared.column_name), found
-        if not cuts:
-            return self._reader().jdbc(self.url, name, properties=self.properties)
         between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
-        ranges = [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
-        return self._reader().jdbc(self.url, name, predicates=ranges, properties=self.properties)
+        ranges = [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"] if cuts else []
+        predicates = [f"{own} AND ({where})" for own in ranges] or [where]
+        return self._reader().jdbc(self.url, name, predicates=predicates, properties=self.properties)
 
     def _text_cuts(self, table: str, column: str) -> list[str]:
         """Constants that split a text column into ranges of similar row counts, in the database's own order."""

@@ -129,3 +129,14 @@ def test_the_database_can_count_and_sample_for_a_profile_with_declared_lengths(s
     profile = saved.load()
     assert_near(profile["T", "ID"].row_count, 200)
     assert (profile["T", "CODE"].null_rate, profile["T", "CODE"].max_length, *saved.skipped()) == (0, 7, "MISSING")
+
+
+def test_a_sample_comes_over_several_connections_and_needs_a_known_database(spark, database, tmp_path, monkeypatch):
+    load_tables({"t": spark.range(4000)}, database)
+    sample = database.sample("t", 25)
+    assert sample.rdd.getNumPartitions() > 4
+    assert_near(sample.count(), 1000)
+    monkeypatch.setattr("standin.sources.jdbc.RANDOM_NUMBERS", {})
+    saved = SavedProfile(spark, tmp_path)
+    with pytest.raises(ValueError, match="cannot sample within a derby database"):
+        learn_database(database.scan, ["t"], saved, sample_size=200, sample_at_source=database.sample)
