@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,15 +18,19 @@ from standin.plans.autoconfig import built_in_dictionary, guess_settings
 from standin.plans.settings import Settings
 from standin.plans.sizing import DEFAULT_ROOT_ROWS
 from standin.session import build_session, concurrently
+from standin.sources.csv import BYTES_PER_FILE, read_csv
 from standin.sources.extracts import Extracts
-from standin.sources.files import read_yaml
+from standin.sources.files import Folder, read_yaml
 from standin.sources.jdbc import SqlDatabase
 from standin.sources.tables import FolderDatabase, GeneratedCsvTable, StoredTable
+from standin.workflows.automatic import configure_and_generate
+from standin.workflows.chunks import load_and_cut
 from standin.workflows.learning import SavedProfile, learn_database
-from standin.workflows.loading import Target
+from standin.workflows.loading import Target, load_delivery
 from standin.workflows.preflight import preflight
 from standin.workflows.recorded import record_run, reproduce_run
 from standin.workflows.runs import Manifest, RunFailed, Workspace, largest_tables, refresh_database, run_blueprint
+from standin.workflows.updates import top_up_database
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +74,39 @@ class Commands:
         """Rebuild a recorded run."""
         return self._report(reproduce_run(self._workspace(), self.options.record, target=self._target()))
 
+    def auto(self) -> int:
+        """Guess settings, save them in the workspace, and generate and load from them."""
+        workspace = self._workspace()
+        configure_and_generate(workspace, self._source().catalog, self.options.root_rows, self._target())
+        return self._report(workspace.manifests.latest())
+
+    def top_up(self) -> int:
+        """Add generated rows to the tables of a filled target."""
+        source, options = self._source(), self.options
+        rules = self._settings(source).rules
+        return _print_counts(top_up_database(self._target(), source.catalog, dict(options.rows), rules, options.name))
+
+    def deliver(self) -> int:
+        """Append a folder of TABLE.parquet and TABLE.csv to a filled target, and quarantine what it must refuse."""
+        catalog, options, delivered = self._source().catalog, self.options, {}
+        for name in Folder(self.spark, options.delivery).names():
+            (table, _, kind), path = name.rpartition("."), f"{options.delivery}/{name}"
+            if kind == "csv":
+                delivered[table] = read_csv(self.spark, [path], catalog[table].schema)
+            elif kind == "parquet":
+                delivered[table] = self.spark.read.parquet(path)
+        quarantine, precedence = FolderDatabase(self.spark, options.quarantine), _by_table(options.precedence)
+        return _print_counts(load_delivery(delivered, self._target(), catalog, quarantine, options.name, precedence))
+
+    def import_csv(self) -> int:
+        """Load one large CSV file into a table, and cut it into pieces that each load alone."""
+        options, schema = self.options, self._source().catalog[self.options.table].schema
+        table = FolderDatabase(self.spark, options.target).table(options.table)
+        return _print_counts(load_and_cut(options.file, schema, table, options.pieces, options.max_bytes))
+
     def learn(self) -> int:
         """Profile the source's tables and save the profile."""
-        source, options, exclude = self._source(), self.options, {}
-        for name in options.exclude:
-            table, _, column = name.partition(".")
-            exclude.setdefault(table, []).append(column)
+        source, options = self._source(), self.options
         if options.sample_at_source and source.sample is None:
             raise ValueError("only a SQL database can sample its own rows")
         learning = learn_database(
@@ -83,7 +114,7 @@ class Commands:
             options.tables or source.stored,
             SavedProfile(self.spark, options.profile),
             sample_size=options.sample_size or None,
-            exclude=exclude,
+            exclude=_by_table(options.exclude),
             count=source.count,
             sample_at_source=source.sample if options.sample_at_source else None,
             catalog=source.catalog,
@@ -152,13 +183,32 @@ class Commands:
         return 0
 
 
+def _by_table(names: Sequence[str]) -> dict[str, list[str]]:
+    """The columns of each table, from names like ``TABLE.COLUMN``."""
+    columns: dict[str, list[str]] = {}
+    for name in names:
+        table, _, column = name.partition(".")
+        columns.setdefault(table, []).append(column)
+    return columns
+
+
+def _table_and_rows(text: str) -> tuple[str, int]:
+    table, rows = text.split("=")
+    return table, int(rows)
+
+
+def _print_counts(counts: Mapping[str, int]) -> int:
+    for name, count in counts.items():
+        print(f"{name}\t{count}")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
-    connection, source, settings, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    connection, source, settings, rules, output, filled = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     connection.add_argument("--connection", metavar="FILE", help="YAML file of JDBC properties, such as user")
     source.add_argument("source", help="a JDBC URL, a folder of extracts, or a catalog in a YAML or JSON file")
     source.add_argument("--schema", help="the schema to take from the source")
     settings.add_argument("--settings", nargs="+", default=[], metavar="FILE", help="sizes, dictionary and scenarios")
-    rules.add_argument("--scenario", help="one of the settings' scenarios")
     rules.add_argument("--domain", help="a domain of the settings, of the extracts, or else a bundled one")
     rules.add_argument("--profile", metavar="FOLDER", help="take values from this saved profile")
     rules.add_argument("--seed", type=int)
@@ -167,12 +217,16 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--target", help="a JDBC URL or a folder to load")
     output.add_argument("--target-schema", help="the schema to load in a JDBC target")
     output.add_argument("--dry-run", action="store_true", help="write the files and leave the target alone")
+    filled.add_argument("--target", required=True, help="the JDBC URL or the folder of the filled database")
+    filled.add_argument("--target-schema", help="the schema to load in a JDBC target")
+    filled.set_defaults(dry_run=False)
 
     parser = argparse.ArgumentParser(prog="standin", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     def command(method: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(method.__name__, help=method.__doc__, parents=[*groups, connection])
+        name = method.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=method.__doc__, parents=[*groups, connection])
         added.set_defaults(run=method)
         return added
 
@@ -180,8 +234,23 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--auto-size", action="store_true", help="size tables by live counts and by their names")
     generate.add_argument("--replace", action="store_true", help="replace the target's rows instead of appending")
     generate.add_argument("--record", metavar="NAME", help="record the run under this name")
-    command(Commands.refresh, source, settings, rules, output)
+    for varied in (generate, command(Commands.refresh, source, settings, rules, output)):
+        varied.add_argument("--scenario", help="one of the settings' scenarios")
     command(Commands.reproduce, output).add_argument("record", help="the name that the run was recorded under")
+    top_up = command(Commands.top_up, source, settings, rules, filled)
+    top_up.add_argument("--rows", nargs="+", type=_table_and_rows, required=True, metavar="TABLE=N", help="rows to add")
+    top_up.add_argument("--name", help="a name under which the run can be repeated without adding its rows twice")
+    deliver = command(Commands.deliver, source, filled)
+    deliver.add_argument("--delivery", required=True, metavar="FOLDER", help="the delivered tables")
+    deliver.add_argument("--name", required=True, help="the delivery's name")
+    deliver.add_argument("--quarantine", required=True, metavar="FOLDER", help="where refused rows go")
+    deliver.add_argument("--precedence", nargs="+", default=[], metavar="TABLE.COLUMN", help="the least wins a key")
+    import_csv = command(Commands.import_csv, source)
+    import_csv.add_argument("--file", required=True, help="the CSV file")
+    import_csv.add_argument("--table", required=True, help="the declared table that it holds")
+    import_csv.add_argument("--target", required=True, metavar="FOLDER", help="the database to load")
+    import_csv.add_argument("--pieces", required=True, metavar="FOLDER", help="a new folder for the pieces")
+    import_csv.add_argument("--max-bytes", type=int, default=BYTES_PER_FILE, help="the limit on a piece's size")
     learn = command(Commands.learn, source)
     learn.add_argument("--profile", required=True, metavar="FOLDER", help="where to save the profile")
     learn.add_argument("--tables", nargs="+", help="learn only these tables")
@@ -189,7 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     learn.add_argument("--sample-at-source", action="store_true", help="let the database draw; not repeatable")
     learn.add_argument("--exclude", nargs="+", default=[], metavar="TABLE.COLUMN", help="sensitive columns")
     command(Commands.preflight, source, settings)
-    command(Commands.configure, source).add_argument("--root-rows", type=int, default=DEFAULT_ROOT_ROWS)
+    for guessing in (command(Commands.configure, source), command(Commands.auto, source, output)):
+        guessing.add_argument("--root-rows", type=int, default=DEFAULT_ROOT_ROWS, help="rows of each root table")
     return parser
 
 

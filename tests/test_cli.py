@@ -6,7 +6,7 @@ import yaml
 from standin import FolderDatabase, Workspace
 from standin.cli import main
 from standin.sources.jdbc import embedded_database
-from tests.schemas import SMALL_BANK
+from tests.schemas import SMALL_BANK, linked_tables
 from tests.support import rows_of
 
 
@@ -31,6 +31,27 @@ def test_configure_generate_and_reproduce(spark, tmp_path, capsys):
     assert len(rows_of(first)) == 300 and rows_of(first) == rows_of(second)
 
 
+def test_fill_top_up_deliver_and_import(spark, tmp_path, capsys):
+    catalog, delivery = tmp_path / "catalog.yaml", tmp_path / "delivery"
+    catalog.write_text(yaml.safe_dump(linked_tables(shop={}, sale={"up": "shop"}).to_document(), sort_keys=False))
+    delivery.mkdir()
+    (delivery / "sale.csv").write_text("id,up\n1,1\n50,3\n50,2\n51,404\n")
+    (tmp_path / "shops.csv").write_text("id\n70\n71\n")
+
+    common = f"{catalog} --target {tmp_path}/target"
+    assert run(f"auto {common} --root-rows 2 --workspace {tmp_path}/work") == 0
+    assert run(f"top-up {common} --settings {tmp_path}/work/settings.yaml --rows sale=4 shop=1") == 0
+    refusals = f"--quarantine {tmp_path}/refused --precedence sale.up"
+    assert run(f"deliver {common} --delivery {delivery} --name monday {refusals}") == 0
+    assert capsys.readouterr().out.endswith("shop\t1\nsale\t4\nsale\t1\n")
+    assert run(f"import-csv {common} --file {tmp_path}/shops.csv --table shop --pieces {tmp_path}/pieces") == 0
+
+    shops, sales = map(rows_of, FolderDatabase(spark, tmp_path / "target").read(["shop", "sale"]).values())
+    assert shops == [(1,), (2,), (3,), (70,), (71,)] and (len(sales), sales[-1]) == (15, (50, 2))
+    refused = rows_of(FolderDatabase(spark, tmp_path / "refused").table("sale").read())
+    assert refused == [(1, 1, "stored_key"), (50, 3, "repeated_key"), (51, 404, "orphan")]
+
+
 def test_learn_from_a_database_and_refresh_a_twin(spark, tmp_path):
     live = embedded_database(spark)
     live.execute("CREATE TABLE t (id INT PRIMARY KEY, a VARCHAR(9), b VARCHAR(9))")
