@@ -154,9 +154,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     model = fit_whitening(embeddings, components=WHITENED_COMPONENTS)
-    # Were the column exploded as it is, Spark would first filter on it, and so whiten each vector twice.
-    entries = F.posexplode(F.slice("whitened", 1, WHITENED_COMPONENTS)).alias("place", "whitened")
-    return whiten(embeddings, model).select("vec_id", "deviation", entries).select(
+    entries = whiten(embeddings, model).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    return entries.select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.centre.count).cast("long").alias("n"),

@@ -14,11 +14,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.sql import quoted
-from standin.llm.arrays import as_lists, flat_lists
+from standin.llm.arrays import as_binaries, as_lists, flat_bytes, offsets_of, ranges, run_sums
 from standin.llm.execution import Columns, free_name, map_batches, prepare_workers
 from standin.session import materialize
 
@@ -44,16 +44,17 @@ class Centre:
         return cls(count, sums // max(count, 1), sums % max(count, 1))
 
     def offsets(self, vectors: pa.Array) -> Iterator[np.ndarray]:
-        """The vectors less ``floor``, in blocks of rows.
+        """Vectors ``on_grid``, less ``floor``, in blocks of rows.
 
         A block has 64-bit integers if no sum of products over it can overflow, and else Python integers.
         """
         for start in range(0, len(vectors), BLOCK_VECTORS):
-            values, bounds = flat_lists(vectors.slice(start, BLOCK_VECTORS))
-            if np.diff(bounds).max() > len(self.floor):
+            data, bounds = flat_bytes(vectors.slice(start, BLOCK_VECTORS))
+            values, lengths = data.view(np.int64), np.diff(bounds) // 8
+            if lengths.max() > len(self.floor):
                 raise ValueError(f"a vector has more than the {len(self.floor)} dimensions that were fitted")
-            matrix = np.zeros((len(bounds) - 1, len(self.floor)), np.int64)
-            matrix[np.arange(len(self.floor)) < np.diff(bounds)[:, None]] = values
+            matrix = np.zeros((len(lengths), len(self.floor)), np.int64)
+            matrix[np.arange(len(self.floor)) < lengths[:, None]] = values
             reach = int(np.abs(values).max(initial=0)) + np.abs(self.floor).max(initial=0)
             kind = np.int64 if reach * max(4 * reach, self.count) * max(matrix.shape) < 2**63 else object
             yield matrix.astype(kind, copy=False) - self.floor.astype(kind)
@@ -113,15 +114,18 @@ def fit_whitening(
     Raises:
         ValueError: A vector has more than ``MAX_DIMENSIONS`` entries, which bounds the driver's matrix.
     """
-    usable = rows.where(_is_usable(column, scale)).select(_on_grid(column, scale).alias("x"))
-    measures = {"rows": F.count("*"), "shortest": F.min(F.size("x")), "longest": F.max(F.size("x"))}
-    vectors, found = materialize(usable.distinct(), **measures)
+
+    def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            is_usable, vectors = on_grid(batch[0], scale)
+            yield {"x": vectors.filter(is_usable), "length": batch[0].value_lengths().filter(is_usable)}
+
+    gridded = map_batches(rows.select(quoted(column)), usable, "x binary, length int")
+    distinct = gridded.groupBy("x").agg(F.max("length").alias("length"))
+    vectors, found = materialize(distinct, rows=F.count("*"), longest=F.max("length"))
     dimensions = found["longest"] or 0
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"cannot whiten {dimensions} dimensions; the limit is {MAX_DIMENSIONS}")
-    if found["shortest"] != found["longest"]:
-        padded = vectors.selectExpr(f"concat(x, array_repeat(0L, {dimensions} - size(x))) AS x")
-        vectors, found = materialize(padded.distinct(), **measures)
 
     origin = Centre.of(np.zeros(dimensions, object), 0)
     centre = Centre.of(_exact_sums(vectors, origin, lambda block: block.sum(axis=0), dimensions), found["rows"])
@@ -136,26 +140,40 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
 
     Rows whose vectors ``fit_whitening`` leaves out are dropped. All others stay, repeated ones too, with
     their columns, except for any of the two new names. A deviation of more than 38 digits is null. A
-    vector longer than the fitted ones fails the job. The model is broadcast; ``MAX_DIMENSIONS`` bounds it.
+    non-zero entry beyond the fitted ones fails the job. The model is broadcast; ``MAX_DIMENSIONS`` bounds it.
     """
     prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("whitened array<double>, deviation decimal(38, 0)")
-    def transform(vectors: pa.Array) -> pa.Array:
+    def transform(embeddings: pa.Array) -> pa.Array:
         fitted, whitened, deviations = shared.value, [np.empty(0)], []
+        is_usable, vectors = on_grid(embeddings, fitted.scale)
         for block in fitted.centre.offsets(vectors):
             whitened.append(fitted.project(block).ravel())
             deviations.extend(fitted.centre.deviations(block))
         lists = as_lists(np.concatenate(whitened), np.arange(len(vectors) + 1) * len(fitted.variances))
         decimals = pa.array([value if value < 10**_DEVIATION.precision else None for value in deviations], _DEVIATION)
-        return pa.StructArray.from_arrays([lists, decimals], ["whitened", "deviation"])
+        return pa.StructArray.from_arrays([lists, decimals], ["whitened", "deviation"], mask=pa.array(~is_usable))
 
     both = free_name(rows, "both")
-    usable = rows.where(_is_usable(column, model.scale)).withColumn(both, transform(_on_grid(column, model.scale)))
+    # Unless told otherwise, Spark would copy the call into the filter, and so whiten each vector twice.
+    usable = rows.withColumn(both, transform.asNondeterministic()(quoted(column))).where(F.col(both).isNotNull())
     return usable.withColumns({name: F.col(both)[name] for name in ("whitened", "deviation")}).drop(both)
 
 
+def on_grid(embeddings: pa.Array, scale: int) -> tuple[np.ndarray, pa.Array]:
+    """Whether each vector is usable, and the bytes of its 64-bit entries without any zeros at the end."""
+    bounds = offsets_of(embeddings.value_lengths().fill_null(0).to_numpy())
+    entries = embeddings.flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+    fits = np.abs(entries) < 2.0**63 / scale
+    is_usable = embeddings.is_valid().to_numpy(zero_copy_only=False) & (run_sums(~fits, bounds) == 0)
+    values = np.floor(np.where(np.repeat(is_usable, np.diff(bounds)), entries, 0) * scale).astype(np.int64)
+    ends = np.append(0, np.flatnonzero(values) + 1)
+    lengths = np.maximum(ends[np.searchsorted(ends, bounds[1:], "right") - 1] - bounds[:-1], 0)
+    return is_usable, as_binaries(values[ranges(bounds[:-1], lengths)], offsets_of(lengths))
+
+
 def squared_sums(offsets: np.ndarray) -> np.ndarray:
     """The upper triangle, row by row, of the sums of ``(a + b) ** 2``, with those of ``a ** 2`` on the diagonal."""
     columns, parts = np.ascontiguousarray(offsets.T), [np.empty(0, offsets.dtype)]
@@ -179,14 +197,6 @@ def polarised(squares: np.ndarray, centre: Centre) -> np.ndarray:
     return (doubled / max(2 * centre.count**2, 1)).astype(float)
 
 
-def _is_usable(column: str, scale: int) -> Column:
-    return F.forall(quoted(column), lambda entry: F.abs(entry.cast("double") * scale) < 2.0**63)
-
-
-def _on_grid(column: str, scale: int) -> Column:
-    return F.transform(quoted(column), lambda entry: F.floor(entry.cast("double") * scale))
-
-
 def _principal(covariance: np.ndarray, limit: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The leading eigenvectors, as rows, and their eigenvalues, without those that rounding alone explains."""
     values, vectors = np.linalg.eigh(covariance)

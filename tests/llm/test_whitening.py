@@ -59,7 +59,7 @@ def correlated(count, dimensions, shift=0.0):
 def test_polarisation_gives_the_covariance_to_the_last_bit(reach, data):
     points = data.draw(st.lists(st.tuples(*[st.integers(-reach, reach)] * 3), min_size=1, max_size=12))
     centre = Centre.of(np.array(points, object).sum(axis=0), len(points))
-    [offsets] = centre.offsets(pa.array(points, pa.list_(pa.int64())))
+    [offsets] = centre.offsets(pa.array([np.array(point, np.int64).tobytes() for point in points]))
     assert np.array_equal(polarised(squared_sums(offsets).astype(object), centre), covariance_by_products(points))
     centred = len(points) * np.array(points, object) - np.array(points, object).sum(axis=0)
     assert centre.deviations(offsets).tolist() == (centred**2).sum(axis=1).tolist()
