@@ -5,13 +5,13 @@
    segments in common with the rest of the corpus to link with anything. Most sets end here.
 3. The others index their segments and one-deletion variants. A second census gives the length of
    each inverted list, and each set picks the cheapest probes that still find all its partners.
-4. Probes meet postings in blocks of sets. A *tile* is a pair of blocks with the lists in which they
-   met, so the candidate pairs of a large family of near copies never become rows.
+4. Probes meet postings in blocks of sets. A *tile* is a pair of blocks, and a set has one row in it,
+   with a bit for each list in which it met the other block. So candidate pairs never become rows.
 5. Each tile verifies its candidates on their words, and passes on only a spanning forest and counts.
 
 A family of ``n`` near copies has about ``n * n`` links, and its group needs only ``n``. So where there is a
-large family, all sets are first verified against a few of its members. Step 4 then leaves out just those
-candidates that are known to be connected already.
+large family, all sets are first verified against its most typical members. Step 4 then leaves out just
+those candidates that are known to be connected already.
 
 Hashes decide only what is compared, apart from the 128 bits by which equal sets are recognised.
 """
@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.sql import quoted
@@ -33,13 +33,12 @@ from standin.llm.execution import Columns, free_name, map_blocks, map_groups, te
 from standin.llm.parcels import repeated_keys
 from standin.llm.segments import Segments, ShingleSets, Similarity
 from standin.operators.joins import look_up
-from standin.session import checkpointed
+from standin.session import checkpointed, union_all
 
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 2**17
-LARGE_FAMILY_BLOCKS = 3
-DELEGATES_PER_BLOCK = 1 / 16
-"""The share of one block that stands for a large family."""
+DELEGATE_DIVISOR = 16
+"""A family of several blocks has about one block's sets, divided by this, as its delegates."""
 
 _SET_KEY = ["set_key", "set_check"]
 
@@ -147,7 +146,7 @@ def _suspects(texts: DataFrame, similarity: Similarity, shingle_count: int) -> D
 
 
 def _indexed(suspects: DataFrame, similarity: Similarity, shingle_count: int) -> DataFrame:
-    """Each set's ``id``, ``family``, and the keys of its ``postings`` and ``probes``."""
+    """Each set's ``id``, ``family``, ``typicality``, and the keys of its ``postings`` and ``probes``."""
 
     def neighbourhoods_of(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         segments = Segments(ShingleSets.of(similarity.shingles(block["text"])), similarity)
@@ -164,6 +163,7 @@ def _indexed(suspects: DataFrame, similarity: Similarity, shingle_count: int) ->
         as_segment, as_variant = costs[:, starts[sets] + numbers]
 
         columns = {"family": segments.families(as_segment, len(block))}
+        columns["typicality"] = segments.typicality(as_segment, len(block))
         for name, (keys, holders) in segments.lists(as_segment, as_variant).items():
             by_set = keys[np.argsort(holders, kind="stable")].view(np.int64)
             columns[name] = as_lists(by_set, offsets_of(np.bincount(holders, minlength=len(block))))
@@ -172,14 +172,14 @@ def _indexed(suspects: DataFrame, similarity: Similarity, shingle_count: int) ->
     # This hash is a bijection on longs, so owners are as distinct as ids.
     owned = suspects.select("id", "n_shingles", "text", F.xxhash64("id").alias("owner"))
     costed = owned.join(repeated_keys(owned, neighbourhoods_of, 2 * shingle_count), "owner")
-    schema = "id long, n_shingles long, family long, postings array<long>, probes array<long>"
+    schema = "id long, n_shingles long, family long, typicality double, postings array<long>, probes array<long>"
     return checkpointed(map_blocks(costed, allocate, schema))[0]
 
 
 def _links(indexed: DataFrame, count: int, verified: Callable[[DataFrame], DataFrame], all_links: bool) -> DataFrame:
     """Rows of ``_verified`` for so many indexed sets: for all their links, or for enough to connect the same sets."""
-    blocked, most_parts = _in_blocks(indexed.withColumn("component", F.lit(None).cast("long")))
-    if all_links or most_parts < LARGE_FAMILY_BLOCKS:
+    blocked, has_large_family = _in_blocks(indexed.withColumn("component", F.lit(None).cast("long")))
+    if all_links or not has_large_family:
         return verified(_tiles(*_lists(blocked)))
 
     first_links = verified(_delegate_tiles(blocked))
@@ -190,27 +190,37 @@ def _links(indexed: DataFrame, count: int, verified: Callable[[DataFrame], DataF
     return first_links.union(verified(_tiles(*_lists_apart(*_lists(_in_blocks(known)[0])))))
 
 
-def _in_blocks(indexed: DataFrame) -> tuple[DataFrame, int]:
-    """The sets, each with a ``block`` that is one of its family's ``parts``, and the most parts of any family."""
-    load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
-    large = indexed.groupBy("family").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
-    large, found = checkpointed(large, rows=F.count("*"), most=F.max("parts"))
+def _load() -> Column:
+    """The share of a block that a set takes."""
+    return F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
+
+
+def _in_blocks(indexed: DataFrame) -> tuple[DataFrame, bool]:
+    """The sets with their ``block``, one of so many ``parts`` if their family is large; and whether any is."""
+    large = indexed.groupBy("family").agg(F.ceil(F.sum(_load())).alias("parts")).where("parts > 1")
+    large, found = checkpointed(large, rows=F.count("*"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
-    return look_up(indexed, large, ["family"], found["rows"]).withColumn("block", block), found["most"] or 1
+    return look_up(indexed, large, ["family"], found["rows"]).withColumn("block", block), found["rows"] > 0
 
 
 def _delegate_tiles(blocked: DataFrame) -> DataFrame:
-    """A tile for each block and large family, where the sets that probe any of its few delegates meet them all."""
-    is_drawn = f"pmod(xxhash64(id, family), parts * {round(1 / DELEGATES_PER_BLOCK)}) = 0"
-    delegates = blocked.where(f"parts >= {LARGE_FAMILY_BLOCKS} AND {is_drawn}").select("id", "family", "postings")
-    delegates, _ = checkpointed(delegates)
-    # Where families share a list, one of them answers for it. The others' sets are then tied to that one.
-    hosts = delegates.selectExpr("explode(postings) AS key", "family").groupBy("key")
-    hosts, found = checkpointed(hosts.agg(F.min("family").alias("family")), rows=F.count("*"))
-    visits = look_up(blocked.selectExpr("explode(probes) AS key", "block", "id"), hosts, ["key"], found["rows"])
-    visits = visits.where("family IS NOT NULL").groupBy("family", "block").agg(F.collect_set("id").alias("probers"))
-    holders = delegates.groupBy("family").agg(F.collect_list("id").alias("holders"))
-    return visits.join(holders, "family").selectExpr("array(struct(probers, holders)) AS meetings")
+    """Tiles in which the sets that probe a large family's lists meet a few of their most typical, its delegates.
+
+    Near copies can be spread over several families. So a few members of each large one name its lists,
+    and where families name the same list, one of them answers for it.
+    """
+    scouts = blocked.where(f"pmod(xxhash64(id, family), parts * {DELEGATE_DIVISOR}) = 0")
+    hosts = scouts.selectExpr("explode(postings) AS key", "family").groupBy("key").agg(F.min("family").alias("host"))
+    hosts, found = checkpointed(hosts, rows=F.count("*"))
+    seat = F.pmod(F.xxhash64("id", "n_shingles"), F.ceil(1 / (DELEGATE_DIVISOR * _load()))).alias("seat")
+    probes = blocked.select(F.explode("probes").alias("key"), "block", "id", "typicality", seat)
+    visits, _ = checkpointed(look_up(probes, hosts, ["key"], found["rows"]).dropna().drop("key").distinct())
+
+    delegates = visits.groupBy("host", "seat").agg(F.max(F.struct("typicality", "id"))["id"].alias("id"))
+    holders = visits.select("host", "block").distinct().join(delegates, "host")
+    roles = [(visits, "1L AS probed", "0L AS held"), (holders, "0L AS probed", "1L AS held")]
+    member = ("array(host, block) AS tile", "id", "0L AS own", "0L AS other")
+    return _once_per_tile(union_all(rows.selectExpr(*member, *role) for rows, *role in roles))
 
 
 def _lists(blocked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -235,36 +245,35 @@ def _lists_apart(probes: DataFrame, postings: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _tiles(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``meetings`` of probers and holders in each pair of blocks that are not known to be connected."""
-    return (
+    """The members of a tile for each pair of blocks that meet in a list and are not known to be connected."""
+    bit = "shiftleft(1L, int(key & 63))"
+    sides = f"stack(2, probers, one, two, {bit}, 0L, holders, two, one, 0L, {bit}) AS (ids, own, other, probed, held)"
+    return _once_per_tile(
         probes.toDF("key", "one", "component", "probers")
-        .join(postings.toDF("key", "other", "other_component", "holders"), "key")
+        .join(postings.toDF("key", "two", "other_component", "holders"), "key")
         .where("(size(probers) > 1 OR probers != holders) AND (component = other_component) IS NOT TRUE")
-        .groupBy(F.array(F.least("one", "other"), F.greatest("one", "other")).alias("tile"))
-        .agg(F.collect_set(F.struct("probers", "holders")).alias("meetings"))
+        .selectExpr("array(least(one, two), greatest(one, two)) AS tile", sides)
+        .selectExpr("tile", "explode(ids) AS id", "own", "other", "probed", "held")
     )
 
 
-def _verified(suspects: DataFrame, similarity: Similarity, tiles: DataFrame) -> DataFrame:
+def _once_per_tile(members: DataFrame) -> DataFrame:
+    """By ``tile`` and ``id``: its ``own`` block, the ``other``, and bits for the lists ``probed`` and ``held``."""
+    lists = (F.bit_or(bits).alias(bits) for bits in ("probed", "held"))
+    return members.groupBy("tile", "id", "own", "other").agg(*lists)
+
+
+def _verified(suspects: DataFrame, similarity: Similarity, members: DataFrame) -> DataFrame:
     """For each tile and each ``id`` with links in it, the ``root`` of its part of the tile and its ``linked_rows``."""
-    tiles, _ = checkpointed(tiles.withColumn("tile", F.monotonically_increasing_id()))
-    ids = F.array_union(F.flatten("meetings.probers"), F.flatten("meetings.holders"))
-    members = tiles.select("tile", F.explode(ids).alias("id"))
-    contents = members.join(suspects.select("id", "copies", "text"), "id").unionByName(tiles, allowMissingColumns=True)
+    contents = members.join(suspects.select("id", "copies", "text"), "id")
     links = map_groups(contents, "tile", partial(_verify_tile, similarity), "id long, root long, linked_rows long")
     return checkpointed(links)[0]
 
 
-def _verify_tile(similarity: Similarity, contents: pa.Table) -> Columns:
-    members = contents.select(["id", "copies", "text"]).drop_null().sort_by("id")
-    ids = members["id"].to_numpy()
-    meetings = contents["meetings"].drop_null().combine_chunks().flatten()
-    probers, holders = (
-        np.split(np.searchsorted(ids, values), offsets[1:-1]) for values, offsets in map(flat_lists, meetings.flatten())
-    )
-    is_candidate = np.zeros((len(ids), len(ids)), bool)
-    for some, others in zip(probers, holders):
-        is_candidate[some[:, None], others] = True
+def _verify_tile(similarity: Similarity, members: pa.Table) -> Columns:
+    members = members.sort_by("id")
+    ids, own, other, probed, held = (members[name].to_numpy() for name in ("id", "own", "other", "probed", "held"))
+    is_candidate = (probed[:, None] & held != 0) & (other[:, None] == own)
 
     sizes, bits = _shared_shingle_bits(similarity, members["text"].combine_chunks())
     is_link = np.zeros_like(is_candidate)

@@ -170,3 +170,9 @@ class Segments:
         ranks = magnitudes.astype(np.uint64) << np.uint64(56) | self.signatures >> np.uint64(8)
         np.maximum.at(families, self.cut_sets[self.cuts], ranks)
         return families.view(np.int64)
+
+    def typicality(self, as_segment: np.ndarray, set_count: int) -> np.ndarray:
+        """How common each set's segments are on average. Among near copies, the least edited ones rank highest."""
+        sets = self.cut_sets[self.cuts]
+        totals = np.bincount(sets, np.log1p(as_segment[: len(sets)]), set_count)
+        return totals / np.maximum(np.bincount(sets, minlength=set_count), 1)
