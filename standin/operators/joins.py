@@ -15,6 +15,7 @@ BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_FIELD = 16
 HOT_KEYS = 10_000
 HOT_KEY_ROWS = 100_000
+SALTS = 64
 
 
 def _variable_widths(frame: DataFrame) -> list[Column]:
@@ -51,18 +52,22 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str], entry_count:
     """Left-join ``rows`` to ``entries``, which has at most ``entry_count`` narrow rows and one per key.
 
     Entries that fit are broadcast. Otherwise only the entries of the commonest keys are, so the rows
-    of those keys, the null key among them, never move. A key that is left for the shuffle has at
-    most 100,000 rows, or one ten-thousandth of all.
+    of those keys, the null key among them, never move; if even those are too wide, their rows are
+    salted. A key that is left for the plain shuffle has at most 100,000 rows, or one ten-thousandth of all.
     """
     on = list(on)
     if fits_broadcast(entries, entry_count):
         return rows.join(F.broadcast(entries), on, "left")
 
-    keys = [F.col(quoted(name)) for name in on]
-    aliases = [f"hot_{uuid.uuid4().hex}" for _ in on]
-    uses = rows.groupBy(*keys).count().toDF(*aliases, "uses")
-    commonest = uses.where(F.col("uses") > HOT_KEY_ROWS).orderBy(F.desc("uses"), *aliases).limit(HOT_KEYS)
-    hot = F.broadcast(commonest.drop("uses"))
-    is_hot = [key.eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
-    in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(entries.join(hot, is_hot, "left_semi")), on, "left")
-    return in_place.unionByName(rows.join(hot, is_hot, "left_anti").join(entries, on, "left"))
+    # Hot keys are known by their hashes, which have a fixed width. Equal keys need one type to hash alike.
+    hashed = F.xxhash64(*(F.col(quoted(name)).try_cast(entries.schema[name].dataType) for name in on))
+    mark, salt = (f"{label}_{uuid.uuid4().hex}" for label in ("hot", "salt"))
+    uses = rows.groupBy(hashed.alias(mark)).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = F.broadcast(uses.orderBy(F.desc("count"), mark).limit(HOT_KEYS).drop("count"))
+    hot_rows, hot_entries = (side.join(hot, hashed == F.col(mark), "left_semi") for side in (rows, entries))
+    if fits_broadcast(entries, HOT_KEYS):
+        joined = hot_rows.join(F.broadcast(hot_entries), on, "left")
+    else:
+        copies = hot_entries.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = hot_rows.withColumn(salt, F.spark_partition_id() % SALTS).join(copies, [*on, salt], "left").drop(salt)
+    return joined.unionByName(rows.join(hot, hashed == F.col(mark), "left_anti").join(entries, on, "left"))

@@ -49,6 +49,9 @@ def test_lookup_equals_a_left_join_with_hot_null_and_missing_keys(spark, monkeyp
     expected = rows_of(rows.join(entries, ["a", "b"], "left"))
     for entry_count in (60, joins.BROADCAST_BYTES):
         assert rows_of(joins.look_up(rows, entries, ["a", "b"], entry_count)) == expected
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    salted = joins.look_up(rows.selectExpr("int(a)", "b", "id"), entries, ["a", "b"], 60)
+    assert rows_of(salted) == expected and "salt_" in plan_of(salted)
 
 
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark, monkeypatch):
