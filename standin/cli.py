@@ -83,8 +83,8 @@ class Commands:
     def top_up(self) -> int:
         """Add generated rows to the tables of a filled target."""
         source, options = self._source(), self.options
-        rules = self._settings(source).rules
-        return _print_counts(top_up_database(self._target(), source.catalog, dict(options.rows), rules, options.name))
+        rows, rules = dict(options.rows), self._settings(source).rules
+        return _print_counts(top_up_database(self._target(), source.catalog, rows, rules, options.name, options.pools))
 
     def deliver(self) -> int:
         """Append a folder of TABLE.parquet and TABLE.csv to a filled target, and quarantine what it must refuse."""
@@ -240,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     top_up = command(Commands.top_up, source, settings, rules, filled)
     top_up.add_argument("--rows", nargs="+", type=_table_and_rows, required=True, metavar="TABLE=N", help="rows to add")
     top_up.add_argument("--name", help="a name under which the run can be repeated without adding its rows twice")
+    top_up.add_argument("--pools", metavar="FOLDER", help="where to keep the parents' key pools for the next run")
     deliver = command(Commands.deliver, source, filled)
     deliver.add_argument("--delivery", required=True, metavar="FOLDER", help="the delivered tables")
     deliver.add_argument("--name", required=True, help="the delivery's name")

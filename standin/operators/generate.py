@@ -102,7 +102,7 @@ class Generation:
         if not start <= stop <= size:
             raise ValueError(f"rows {start} to {stop} are not within the {size} rows of {table}")
         pooled = [keys for keys in self.blueprint.families(table, columns) if any(map(self._is_pooled, keys))]
-        families = [self._families[keys] for keys in pooled if size]
+        families = [self._families[keys] for keys in pooled if size or self._pools.keys() >= set(keys)]
         blueprint = self.blueprint.offering(sizes_of(families))
 
         width = len(blueprint.catalog[table].columns if columns is None else columns)

@@ -15,8 +15,9 @@ given by formulas, so no table waits for another to be written.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -61,9 +62,17 @@ class Growth:
 
     Args:
         stored: The rows of the growing tables and of their parents.
+        pool_of: Gives the pool of a parent's stored keys, by table and columns. By default it is built here.
     """
 
-    def __init__(self, stored: Tables, catalog: Catalog, rows: Mapping[str, int], rules: ValueRules | None = None):
+    def __init__(
+        self,
+        stored: Tables,
+        catalog: Catalog,
+        rows: Mapping[str, int],
+        rules: ValueRules | None = None,
+        pool_of: Callable[[str, Sequence[str]], KeyPool] | None = None,
+    ):
         self._spark, self._stored = session_of(stored), stored
         self._added = Blueprint(catalog, {table: count for table, count in rows.items() if count}, rules)
         self._places, pool = cache(self._find_places), cache(self._whole_pool)
@@ -72,7 +81,7 @@ class Growth:
         parents = {(key.parent, key.parent_columns) for table in self.tables for key in self._added.filled_keys(table)}
         if missing := {*self.tables, *(table for table, _ in parents)} - set(stored):
             raise ValueError(f"the stored rows of {', '.join(sorted(missing))} are needed")
-        reads = {parent: partial(self._stored_pool, *parent) for parent in parents}
+        reads = {parent: partial(pool_of or self._stored_pool, *parent) for parent in parents}
         reads |= {table: partial(self._extent, table) for table in self.tables}
         found = dict(zip(reads, concurrently(self._spark, reads.values())))
         self._stored_pools = {parent: found[parent] for parent in parents}
@@ -91,6 +100,13 @@ class Growth:
         """
         return self._cells(self._places(table), table)
 
+    def all_new_rows(self) -> dict[str, DataFrame]:
+        """The ``new_rows`` of all ``tables``, in their order. Those of one level are planned side by side."""
+        planned = []
+        for _, tables in groupby(self.tables, self._added.dependencies.levels.get):
+            planned += concurrently(self._spark, (partial(self.new_rows, table) for table in tables))
+        return dict(zip(self.tables, planned))
+
     def _columns(self, table: str, names: Sequence[str]) -> DataFrame:
         return self._stored[table].select(*map(quoted, names))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,10 @@ class StoredPool:
         """How many keys the pool holds."""
         return self._table.row_count()
 
+    def deliveries(self) -> set[str | None]:
+        """The names of the deliveries that have added keys."""
+        return set(self._table.tags())
+
     def register(self, keys: DataFrame, delivery: str | None = None) -> int:
         """Append those ``complete_keys`` of a frame of key columns that are new, and return their number.
 
@@ -63,3 +70,18 @@ class StoredPool:
         if not paths:
             raise ValueError(f"cannot draw from the empty key pool at {self._table.path}")
         return KeyPool.indexed(self._table.read(paths), self._table.row_count(paths))
+
+
+def pool_in_step(table: StoredTable, columns: Sequence[str], path: str) -> KeyPool:
+    """The pool of a stored table's keys, possibly empty, kept under ``path``. Only its new loads are read.
+
+    Keys never leave a pool. So once the table has lost a load, as by being replaced, a new pool is begun.
+    """
+    loads = {load.removeprefix(f"{table.path}/"): load for load in table.paths()}
+    versions = (StoredPool(table.spark, f"{path}/{number}") for number in count(1))
+    stored = next(version for version in versions if version.deliveries() <= set(loads))
+    registered, key = stored.deliveries(), list(map(quoted, columns))
+    for name, load in loads.items():
+        if name not in registered:
+            stored.register(table.read([load]).select(*key), name)
+    return stored.pool() if stored.size else KeyPool.ranking(table.read([]).select(*key))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from standin.operators.merging import category_counts, latest_versions, newer_ve
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
 from standin.session import checkpointed
-from standin.sources.tables import StoredTable
+from standin.sources.tables import FolderDatabase, StoredTable
 from standin.workflows.loading import Target, load_tables, raise_if_failed, with_parents
+from standin.workflows.stored_pools import pool_in_step
 
 KEY_STRETCHES = 2**14
 """A delivery's integer keys are summed up in about so many ranges at most, to find the stored parts near them."""
@@ -68,7 +70,12 @@ def top_up(
 
 
 def top_up_database(
-    target: Target, catalog: Catalog, rows: Mapping[str, int], rules: ValueRules | None = None, name: str | None = None
+    target: Target,
+    catalog: Catalog,
+    rows: Mapping[str, int],
+    rules: ValueRules | None = None,
+    name: str | None = None,
+    pools: str | None = None,
 ) -> dict[str, int]:
     """Add so many generated ``rows`` to each of some related tables, and return the counts of those that grew.
 
@@ -79,6 +86,8 @@ def top_up_database(
     Args:
         name: A name to publish the loads under. Tables that have a load of that name are left
             alone, so repeating a run that failed halfway completes it.
+        pools: A folder in which to keep the key pools of a target that is a folder too. A later run
+            then numbers only the parents' loads that have come since, instead of all their keys.
 
     Raises:
         ValueError: A table is not declared, has too few free keys, or has a parent without a
@@ -91,13 +100,20 @@ def top_up_database(
     if not pending:
         return {}
     stored = with_parents(target, catalog, pending)
-    growth = Growth(stored, catalog, pending, rules)
-    new_rows = {table: growth.new_rows(table).to(stored[table].schema.toNullable()) for table in growth.tables}
+    growth = Growth(stored, catalog, pending, rules, partial(_kept_pool, target, catalog, pools) if pools else None)
+    new_rows = {table: new.to(stored[table].schema.toNullable()) for table, new in growth.all_new_rows().items()}
     loads = load_tables(new_rows, target, tags=dict.fromkeys(new_rows, name))
     raise_if_failed(loads)
     return {table: load.rows for table, load in loads.items()}
 
 
+def _kept_pool(target: Target, catalog: Catalog, path: str, table: str, columns: Sequence[str]) -> KeyPool:
+    if not isinstance(target, FolderDatabase):
+        raise ValueError("pools can only be kept for a folder, since a SQL table does not tell which rows are new")
+    places = "-".join(str(catalog[table].schema.names.index(name)) for name in columns)
+    return pool_in_step(target.table(table, catalog[table].schema), columns, f"{path}/{table}/columns-{places}")
+
+
 def backfill_key(
     table: StoredTable, key: ForeignKey, parent: DataFrame, identity: Sequence[str], seed: int = 42
 ) -> None:

@@ -24,7 +24,16 @@ from standin.operators import generate, pools
 from standin.session import local_frame
 from standin.sources.jdbc import embedded_database
 from tests.schemas import linked_tables
-from tests.support import AS_OF, assert_independent, assert_near, assert_shares, columns_of, plan_of, rows_of
+from tests.support import (
+    AS_OF,
+    assert_independent,
+    assert_near,
+    assert_shares,
+    columns_of,
+    plan_of,
+    rows_of,
+    shuffled_rows,
+)
 
 RULES = ValueRules(as_of=AS_OF)
 SHOP = Catalog(
@@ -133,6 +142,22 @@ def test_children_share_one_stored_pool_and_sort_nothing(spark):
     assert "Sort" not in plan_of(first) and "hashpartitioning" not in plan_of(first)
 
 
+def test_kept_pools_take_in_only_new_loads_and_forget_replaced_ones(spark, tmp_path):
+    catalog, target = linked_tables(parent={}, child={"up": "parent"}), FolderDatabase(spark, tmp_path / "target")
+
+    def grow(name, **rows):
+        top_up_database(target, catalog, rows, RULES, name, pools=str(tmp_path / "pools"))
+        return set(columns_of(target.table("child").read(target.table("child").paths(name)))["up"])
+
+    assert grow("from nothing", parent=1, child=9) == {1}
+    target.table("parent").append(spark.range(20_000))
+    assert shuffled_rows(spark, lambda: grow("first", parent=200, child=10)) > 20_000
+    assert shuffled_rows(spark, lambda: grow("second", child=10)) < 1000
+    assert max(grow("third", child=5000)) >= 20_000
+    target.table("parent").replace(spark.range(-2, 0))
+    assert grow("replaced", child=50) == {-2, -1}
+
+
 def test_a_parent_without_a_complete_key_is_refused_unless_it_grows_too(spark, tmp_path):
     tables = {"customer": [(None, None), ("", None)], "sale": [(1, "", "")], "line": []}
     target = filled(spark, tmp_path, SHOP, tables)

@@ -115,7 +115,8 @@ def test_a_record_keeps_everything_that_decides_the_rows(spark, workspace, tmp_p
     real = local_frame(spark, [(1.5, date(2020, 1, 1)), (4.0, date(2020, 2, 1))], "balance double, opening_date date")
     document = {"column_overrides": {"atm": {"kind": ["x"]}}, "date_context": {"reference_date": date(2021, 1, 1)}}
     settings = replace(SMALL_BANK_SETTINGS, scenarios={"s": Scenario.from_document("s", document)})
-    settings = settings.with_rules(dictionary=built_in_dictionary("core_banking"), profile=learn_profile({"account": real}))
+    profile = learn_profile({"account": real})
+    settings = settings.with_rules(dictionary=built_in_dictionary("core_banking"), profile=profile)
     blueprint = settings.blueprint(SMALL_BANK, "s")
     record_run(workspace, "nightly", Settings().blueprint(FAMILY))
     record_run(workspace, "nightly", blueprint)

@@ -104,9 +104,10 @@ def test_a_column_with_two_parents_takes_the_keys_they_have_in_common(spark):
     assert_shares(rows_of(generate_table(spark, blueprint, "child", pools=parents)), list(zip(range(0, 30, 6))))
 
 
-def test_parents_without_a_company_in_common_are_refused(spark):
+@pytest.mark.parametrize("rows", [0, 5])
+def test_parents_without_a_company_in_common_are_refused(spark, rows):
     with pytest.raises(ValueError, match="parent_cn has no complete key that agrees with parent_cx"):
-        drawn(spark, 5, cn=["a1"], cx=["b1"])
+        drawn(spark, rows, cn=["a1"], cx=["b1"])
 
 
 def test_a_multi_company_schema_is_generated_and_topped_up_without_a_bad_key(spark):
