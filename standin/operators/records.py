@@ -71,9 +71,12 @@ def refuse_repeated_keys(screened: DataFrame, table: Table, stored: DataFrame |
         claims = claims.unionByName(stored_keys, allowMissingColumns=True)
     winner = F.expr("IF(count(place) = count(*), min(place), NULL) AS _winner")
     contested = claims.groupBy(*names).agg(winner, F.expr("count(*) > 1 AND count(place) > 0 AS _contested"))
-    contested, found = checkpointed(contested.where("_contested"), rows=F.count("*"))
+    winning_place = (f"_winner.{name} AS _winning_{name}" for name in PLACE)
+    contested = contested.where("_contested").selectExpr(*names, "_contested", *winning_place)
+    contested, found = checkpointed(contested, rows=F.count("*"))
 
-    loses = F.col("reason").isNull() & F.col("_contested") & ~F.col("_winner").eqNullSafe(F.struct(*PLACE))
+    wins = " AND ".join(f"_winning_{name} <=> {name}" for name in PLACE)
+    loses = F.expr(f"reason IS NULL AND _contested AND NOT ({wins})")
     verdicts = {
         "reason": F.when(loses, "duplicate_key").otherwise(F.col("reason")),
         "column_name": F.when(loses, ",".join(table.primary_key)).otherwise(F.col("column_name")),

@@ -32,7 +32,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TICK_BYTES = 32
-_PIECE = "standin_piece"
+_PIECE, _PIECES_FOLDER = "standin_piece", "_pieces"
 
 
 def write_csv(rows: DataFrame, path: str, max_bytes: int | None = None) -> None:
@@ -55,17 +55,10 @@ def write_csv(rows: DataFrame, path: str, max_bytes: int | None = None) -> None:
         write_records(records, header_text(rows.columns), path, max(1, room // widest))
         return
 
-    _writer(_with_pieces(_fields(rows), room // _TICK_BYTES)).partitionBy(_PIECE).csv(f"{path}/_pieces")
-    moves = [
-        partial(folder.move, f"_pieces/{piece}/{name}", f"{task}-{int(piece.partition('=')[2]):08d}{name[len(task) :]}")
-        for piece in Folder(rows.sparkSession, f"{path}/_pieces").names()
-        if piece.startswith(_PIECE)
-        for name in Folder(rows.sparkSession, f"{path}/_pieces/{piece}").names()
-        for task in ["-".join(name.split("-")[:2])]
-    ]
-    concurrently(rows.sparkSession, moves or [partial(folder.write_text, "part-00000-00000000.csv", header)])
-    if folder.has("_pieces/_SUCCESS"):
-        folder.move("_pieces/_SUCCESS", "_SUCCESS")
+    _writer(_with_pieces(_fields(rows), room // _TICK_BYTES)).partitionBy(_PIECE).csv(f"{path}/{_PIECES_FOLDER}")
+    if not _gather_pieces(rows.sparkSession, folder):
+        folder.write_text("part-00000-00000000.csv", header)
+    folder.write_text("_SUCCESS", "")
 
 
 def write_chunks(rows: DataFrame, path: str) -> None:
@@ -144,3 +137,15 @@ def _with_pieces(fields: DataFrame, room: int) -> DataFrame:
         .sortWithinPartitions(_PIECE, "_end")
         .drop("_ticks", "_end")
     )
+
+
+def _gather_pieces(spark: SparkSession, folder: Folder) -> int:
+    """Move the files out of the subfolder that Spark gave each piece, name them by task and piece, and count them."""
+    moves = []
+    for subfolder in Folder(spark, f"{folder.path}/{_PIECES_FOLDER}").names():
+        if piece := subfolder.partition("=")[2]:
+            for name in Folder(spark, f"{folder.path}/{_PIECES_FOLDER}/{subfolder}").names():
+                _, task, rest = name.split("-", 2)
+                new_name = f"part-{task}-{int(piece):08d}-{rest}"
+                moves.append(partial(folder.move, f"{_PIECES_FOLDER}/{subfolder}/{name}", new_name))
+    return len(concurrently(spark, moves))
