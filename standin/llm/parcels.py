@@ -56,7 +56,8 @@ def repeated_keys(
     has it. Entries that are equal in all respects count as one.
 
     A key that a task holds more than ``CROWD`` times is known to repeat. One entry then speaks for
-    all, and the others are salted, so no bucket gathers a hot key. Their counts are estimates.
+    all, and the others are salted; their counts are estimates. So a key brings its bucket at most
+    ``CROWD`` entries for every ``RECORDS_PER_BUCKET`` in all.
 
     Args:
         rows: Rows with a ``text``.

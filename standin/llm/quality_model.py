@@ -97,7 +97,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
     Each input row gives one output row, repeated rows and null ids included; columns that are not
     metadata are ignored. A null text is empty, and is scored by its structure and metadata alone: as
-    the labels of such texts say, or low if the sample had nothing like it. The model is broadcast; its settings bound its size.
+    the labels of such texts say, or low if the sample had nothing like it. The model is broadcast;
+    its settings bound its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = [F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")]
