@@ -47,10 +47,11 @@ def merge_chunks(chunks: DataFrame, path: str, files: int | None = None) -> None
     csv.write_records(records.sortWithinPartitions(*PLACE), header or "", path)
 
 
-def read_merged(spark: SparkSession, files: Mapping[str, int]) -> DataFrame:
+def read_merged(spark: SparkSession, files: Mapping[str, int], keep_cr: bool = True) -> DataFrame:
     """The data records of one folder's ``part_files``.
 
     Each has its ``record_position`` from 1 and ``csv_text``, and its ``file_no`` from 0 and ``file_bytes``.
+    ``merge_chunks`` ends records in LF, so by default a CR before that is part of the text.
     """
     scan = CsvScan.of(spark, list(files))
     counts = {file.rpartition("/")[2]: (file, count) for file, count in scan.record_counts().items()}
@@ -62,7 +63,7 @@ def read_merged(spark: SparkSession, files: Mapping[str, int]) -> DataFrame:
         ((file, number, size, before) for number, ((file, _, size), before) in enumerate(zip(filled, offsets))),
         "file string, file_no int, file_bytes bigint, before bigint",
     )
-    numbered = look_up(scan.records().where("record_no > 0"), placed, ["file"], len(filled))
+    numbered = look_up(scan.records(keep_cr).where("record_no > 0"), placed, ["file"], len(filled))
     return numbered.selectExpr("before + record_no AS record_position", "csv_text", "file_no", "file_bytes")
 
 

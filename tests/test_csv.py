@@ -103,6 +103,7 @@ def test_records_are_put_together_across_splits(spark, tmp_path):
 def test_merged_files_each_have_one_header_and_a_stretch_of_the_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv, "RECORDS_PER_FILE", 7)
     records = [(chunk, n, f'{chunk},"{n}\n"') for chunk, size in ((-5, 3), (2, 40), (10, 5)) for n in range(1, size)]
+    records.append((11, 1, "unvalidated\r"))
     noise = [(-5, 0, "a,b"), (2, 0, "a,b"), (2, 77, ""), *records[5:9]]
     merge_chunks(local_frame(spark, noise + records[::-1], CHUNKS).repartition(4), str(tmp_path / "out"), files=3)
     files = contents(tmp_path / "out")
