@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.sql import column_list, quoted
-from standin.model.catalog import Catalog, Table
+from standin.model.catalog import Catalog, ForeignKey, Table
 from standin.model.dependencies import Dependencies
 from standin.operators.cells import Tables, session_of
 from standin.operators.column_checks import violations
 from standin.operators.joins import look_up
+from standin.operators.links import cascade_rejections
 from standin.operators.membership import flag_stored, is_complete
 from standin.session import checkpointed, concurrently, materialize
 
@@ -89,10 +90,9 @@ def _with_orphans(screened: dict[str, _Screened], catalog: Catalog) -> dict[str,
     """Refuse the rows whose lacking parents are not among the delivery's sound rows either.
 
     One sweep, parents first, is enough unless delivered tables refer to themselves or to each other.
-    Their rows then vouch for one another, and sweeps repeat until no more fall: one for each link of
-    the longest chain that hangs from an orphan.
+    Their rows then vouch for one another, and sweeps repeat until no more fall.
     """
-    order, orphans = list(screened), dict.fromkeys(screened, 0)
+    order, orphans, screened = list(screened), dict.fromkeys(screened, 0), dict(screened)
     relied_on_early = {
         key.parent for place, table in enumerate(order) for key in catalog.keys_of(table) if key.parent in order[place:]
     }
@@ -100,10 +100,13 @@ def _with_orphans(screened: dict[str, _Screened], catalog: Catalog) -> dict[str,
     while not is_settled:
         is_settled = True
         for table in order:
+            for place, key in enumerate(catalog.keys_of(table)):
+                if key.parent == table and orphans[table]:
+                    screened[table] = _with_fallen_chains(screened[table], key, f"_lacks_{place}")
             marked = _mark_orphans(table, screened, catalog)
             rows, found = checkpointed(marked, orphans=F.count_if(F.col(OUTCOME) == "orphan"))
             is_settled &= table not in relied_on_early or found["orphans"] == orphans[table]
-            screened, orphans[table] = screened | {table: screened[table]._replace(rows=rows)}, found["orphans"]
+            screened[table], orphans[table] = screened[table]._replace(rows=rows), found["orphans"]
     return screened
 
 
@@ -120,6 +123,26 @@ def _mark_orphans(table: str, screened: Mapping[str, _Screened], catalog: Catalo
     return rows.withColumn(OUTCOME, outcome).select(*map(quoted, screened[table].rows.columns))
 
 
+def _with_fallen_chains(screened: _Screened, key: ForeignKey, lacks: str) -> _Screened:
+    """Refuse whole chains of self-links at once, by pointer doubling, where a sweep would move on by one link.
+
+    A key is a link of a chain if all its sound rows depend on the same delivered parent.
+    """
+    rows, count = screened
+    own, wanted = (F.struct(*map(quoted, columns)) for columns in (key.parent_columns, key.columns))
+    sound = rows.where(f"{OUTCOME} IS NULL").select(own.alias("key"), wanted.alias("wanted"), lacks, _ROW)
+    link = F.expr(f"IF(bool_and({lacks}) AND min(wanted) = max(wanted), min(wanted), NULL)")
+    keys = sound.groupBy("key").agg(F.min(_ROW).alias("id"), link.try_cast(sound.schema["key"].dataType).alias("link"))
+    linked = look_up(keys, keys.selectExpr("key AS link", "id AS next"), ["link"], count)
+    nodes, _ = checkpointed(linked.selectExpr("key", "id", "IF(link IS NULL, NULL, coalesce(next, -1)) AS next"))
+
+    to_next = ForeignKey("next", "keys", ["next"], "keys", ["id"])
+    fallen = cascade_rejections({"keys": nodes}, {"keys": "id"}, [to_next]).join(nodes, F.expr("row_id = id"))
+    marked = look_up(rows.withColumn("_key", own), fallen.selectExpr("key AS _key", "true AS _fell"), ["_key"], count)
+    outcome = F.expr(f"coalesce({OUTCOME}, IF(_fell, 'orphan', NULL))")
+    return _Screened(marked.withColumn(OUTCOME, outcome).select(*map(quoted, rows.columns)), count)
+
+
 def _with_winners(rows: DataFrame, table: Table, precedence: Sequence[str]) -> DataFrame:
     """Load one sound row of each key. Only the contested keys are joined back."""
     loses = "false"

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from standin import Catalog, FolderDatabase, ForeignKey, StoredPool, StoredTable, Table, load_delivery, load_tables
-from standin.operators import joins, membership
+from standin.operators import admission, joins, membership
 from standin.operators.admission import OUTCOME, judge_delivery
 from standin.operators.membership import flag_stored, maybe_among
 from standin.session import local_frame
@@ -96,6 +96,17 @@ def test_rows_that_refer_to_each_other_stand_or_fall_together(spark):
     assert outcomes == {"person": ["loaded"] * 4 + ["orphan"] * 4, "town": ["loaded", "orphan"]}
 
 
+def test_a_long_chain_that_hangs_from_an_orphan_falls_in_a_few_sweeps(spark, monkeypatch):
+    sweeps, sweep = [], admission._mark_orphans
+    monkeypatch.setattr(admission, "_mark_orphans", lambda *call: sweeps.append(1) or sweep(*call))
+    chain, rescued = [(number, number - 1) for number in range(1, 400)], (300, None)
+    catalog = linked_tables(person={"boss": "person?"})
+    delivery = {"person": local_frame(spark, [*chain, *chain[:200], rescued], "id long, boss int")}
+    outcomes = {row[:2]: row[2] for row in rows_of(judge_delivery(delivery, {}, catalog)["person"])}
+    assert outcomes == {row: "orphan" if row[0] <= 300 else "loaded" for row in chain} | {rescued: "loaded"}
+    assert len(sweeps) <= 4
+
+
 @pytest.mark.parametrize(
     ("delivered_type", "stored_type", "present", "absent"),
     [
