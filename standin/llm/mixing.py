@@ -62,11 +62,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe, budgets: Sequence[float] = (1,)) -
     rounding. If all sources reach their limit, the rest of the budget is left unused. The result
     depends on the rows and the recipe, not on how the rows are split.
 
-    Each input row gives one output row; other columns are ignored. A size is the number of runs of
-    anything but ASCII white space in the whole text, and 0 for a null text or a null or negative
-    count. Null is a source of its own, and a source without words gets nothing. Copies of a text
-    under other ids draw apart. Rows equal in id, source and text tie, and count as one large
-    document: all are taken equally often.
+    Each input row gives one output row, null ids included, and no rows give none; other columns are
+    ignored. A size is the number of runs of anything but ASCII white space in the whole text, and 0
+    for a null text or a null or negative count. Null is a source of its own, and a source without
+    words gets nothing. Copies of a text under other ids draw apart. Rows equal in id, source and
+    text tie, and count as one large document: all are taken equally often.
 
     Returns:
         ``doc_id``, ``source``, ``size``, ``source_size``, and with one entry for each budget the
