@@ -12,7 +12,7 @@ from standin.operators.column_checks import check_fields
 from standin.operators.comparison import row_digest
 from standin.operators.pools import KeyPool
 from standin.plans.blueprint import Blueprint
-from standin.session import scratch_path, union_all
+from standin.session import concurrently, scratch_path, union_all
 from standin.sources.csv import read_fields, write_chunks
 from standin.sources.extracts import Extracts
 from standin.sources.tables import StoredTable
@@ -73,9 +73,12 @@ def bulk_generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The files' keys are pooled for child tables, and the job fails unless the pool has every key once.
     """
-    inputs = Inputs.read(spark, data_dir, "bank", "bank_atm_transaction")
+    reads = [
+        lambda: Inputs.read(spark, data_dir, "bank", "bank_atm_transaction"),
+        lambda: KeyPool.of(Extracts(spark, data_dir).table("bank_account").select("account_id")),
+    ]
+    inputs, accounts = concurrently(spark, reads)
     blueprint = inputs.blueprint({"bank_stmt_entry": inputs.rows["bank_atm_transaction"]}, plain=True)
-    accounts = KeyPool.of(Extracts(spark, data_dir).table("bank_account").select("account_id"))
     pools = {key.name: accounts for key in inputs.catalog.keys_of("bank_stmt_entry")}
     entries = generate_in_bulk(spark, blueprint, "bank_stmt_entry", scratch_path(spark, "bulk"), pools)
     if (planned := blueprint.rows("bank_stmt_entry")) and (pooled := entries.key_pool().size) != planned:
