@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from standin.functions.sql import cast, column_list, quoted
+from standin.functions.sql import cast, column_list, literal, quoted
 from standin.operators.joins import look_up
 from standin.operators.key_checks import common_type
 from standin.session import checkpointed, concurrently
@@ -31,21 +31,22 @@ _WORDS = 8
 def maybe_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``stored`` that equal a row of ``keys``, and a few more. Both hold only key columns, in one order.
 
-    The stored rows stay where they lie. Their scan is also given the range of the first column, by
-    which files and databases skip what is older or newer. The result has the names of ``keys``, in types
-    that hold both sides. Keys too many for the filter are not filtered, and the exact check does it all.
+    The stored rows stay where they lie. If the first column is a number or a time, their scan is also
+    given its range, by which files and databases skip what is older or newer. The result has the names
+    of ``keys``, in types that hold both sides. Keys too many for the filter leave all to the exact check.
     """
     names = [f"_key_{place}" for place in range(len(keys.columns))]
     types = [common_type([own.dataType, other.dataType]) for own, other in zip(keys.schema, stored.schema, strict=True)]
     aligned = [f"{cast(name, data_type)} AS {name}" for name, data_type in zip(names, types)]
     wanted, found = (rows.toDF(*names).selectExpr(*aligned).where(is_complete(names)) for rows in (keys, stored))
 
-    # The bounds travel as the bytes of their text, which no calendar, zone or encoding can change on the way.
-    count, *bounds = wanted.selectExpr("count(*)", *(f"hex(string({end}(_key_0)))" for end in ("min", "max"))).first()
+    # The bounds travel as text, which no calendar or time zone can change on the way.
+    count, *bounds = wanted.selectExpr("count(*)", "string(min(_key_0))", "string(max(_key_0))").first()
     if not count:
         return found.limit(0).toDF(*keys.columns)
-    if isinstance(types[0], (T.LongType, T.DecimalType, T.DateType, T.TimestampNTZType, T.StringType)):
-        low, high = (cast(f"string(X'{bound}')", types[0]) for bound in bounds)
+    # Text gets no range, since a database would apply it in its own collation and could leave matches out.
+    if isinstance(types[0], (T.LongType, T.DecimalType, T.DateType, T.TimestampNTZType)):
+        low, high = (cast(literal(bound), types[0]) for bound in bounds)
         found = found.where(f"_key_0 >= {low} AND _key_0 <= {high}")
     if count <= MOST_BLOCKS * MOST_KEYS_PER_BLOCK:
         found = _filtered(found, wanted, min(MOST_BLOCKS, count // KEYS_PER_BLOCK + 1))
