@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from standin.model.catalog import ForeignKey
 
@@ -22,9 +23,10 @@ def followers_in(family: Sequence[ForeignKey]) -> dict[ForeignKey, list[ForeignK
 
     A key follows an earlier one that has all the columns which it shares with earlier ones. Taking next
     the key with most such columns finds an order like that if there is one (Tarjan and Yannakakis, 1984).
+    There is none for a ring like (a, b), (b, c) and (c, a). Its last two keys both follow the first.
 
     Raises:
-        ValueError: The keys share columns in a ring, like (a, b), (b, c) and (c, a).
+        ValueError: A ring goes through four or more keys, or its later keys add different columns.
     """
     followers: dict[ForeignKey, list[ForeignKey]] = {family[0]: []}
     while len(followers) < len(family):
@@ -32,8 +34,30 @@ def followers_in(family: Sequence[ForeignKey]) -> dict[ForeignKey, list[ForeignK
         shared = {key: filled.intersection(key.columns) for key in family if key not in followers}
         key = max(shared, key=lambda waiting: len(shared[waiting]))
         earlier = next((other for other in followers if shared[key].issubset(other.columns)), None)
-        if earlier is None:
-            raise ValueError(f"the foreign keys of {key.table} share columns in a ring, which {key.name} closes")
-        followers[earlier].append(key)
+        followers[earlier or _lead_ring(key, followers)].append(key)
         followers[key] = []
     return followers
+
+
+def rings_among(followers: Sequence[ForeignKey], leader: ForeignKey) -> list[list[ForeignKey]]:
+    """The groups of a key's followers that add the same columns to it, and so must be drawn together."""
+    by_columns: dict[frozenset[str], list[ForeignKey]] = {}
+    for key in followers:
+        by_columns.setdefault(_added(key, leader), []).append(key)
+    return [keys for columns, keys in by_columns.items() if columns and len(keys) > 1]
+
+
+def _added(key: ForeignKey, leader: ForeignKey) -> frozenset[str]:
+    return frozenset(key.columns).difference(leader.columns)
+
+
+def _lead_ring(key: ForeignKey, followers: dict[ForeignKey, list[ForeignKey]]) -> ForeignKey:
+    """The earlier key to which this one adds the same columns as another does. That other is made to follow it."""
+    for leader, side in combinations(followers, 2):
+        followed = next(other for other in followers if side in followers[other])
+        is_free = leader == followed or not any(side in ring for ring in rings_among(followers[followed], followed))
+        if is_free and _added(key, leader) == _added(side, leader) == _added(side, followed):
+            followers[followed].remove(side)
+            followers[leader].append(side)
+            return leader
+    raise ValueError(f"the foreign keys of {key.table} share columns in a ring that cannot be drawn, at {key.name}")

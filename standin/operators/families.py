@@ -9,7 +9,8 @@ The earlier key's pool carries that run's start and length. So each draw is one
 and no step gathers a company's keys in one place.
 
 Where followers are part of the primary key, as in a junction table, the family numbers the
-combinations that agree, without ever listing them.
+combinations that agree, without ever listing them. Followers that add the same columns form a ring,
+and ``close_ring`` narrows their runs to keys that agree before they are drawn.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.draws import Draws
-from standin.functions.sql import last_at_most, long_array, quoted
+from standin.functions.sql import column_list, last_at_most, long_array, quoted
 from standin.model.catalog import ForeignKey
-from standin.model.families import followers_in
+from standin.model.families import followers_in, rings_among
 from standin.operators.joins import look_up
 from standin.operators.pools import ORDINAL, KeyPool, complete_keys
+from standin.operators.rings import Side, close_ring
 from standin.plans.blueprint import Blueprint
 from standin.session import checkpointed
 
@@ -67,12 +69,14 @@ class KeyFamily:
 
         Raises:
             NoUsableKey: A parent has no complete key, or the parents agree on no value of their shared columns.
-            ValueError: The keys share columns in a ring, or identifying keys do so in a chain.
+            ValueError: ``followers_in`` finds no order, or identifying keys share columns in a chain or a ring.
         """
         leader, followers = next(iter(parents)), followers_in(list(parents))
         counted = [key for key in parents if key in identifying and key != leader]
         if not set(followers[leader]).issuperset(counted):
             raise ValueError(f"the foreign keys within the primary key of {leader.table} must all follow {leader.name}")
+        if any(key in counted for ring in rings_among(followers[leader], leader) for key in ring):
+            raise ValueError(f"the foreign keys within the primary key of {leader.table} cannot be sides of a ring")
         return _prepared(leader, (), followers, parents, counted)
 
     @property
@@ -82,8 +86,14 @@ class KeyFamily:
 
     @property
     def is_small(self) -> bool:
-        """Whether all its pools are broadcast, so that rows stay in place."""
-        return self.pool.is_small and all(follower.is_small for follower in self.drawn + self.counted)
+        """Whether it has no ring and all its pools are broadcast, so that rows stay in place."""
+        is_plain = self.pool.is_small and not _rings(self.key, self.drawn)
+        return is_plain and all(follower.is_small for follower in self.drawn + self.counted)
+
+    @property
+    def keys(self) -> DataFrame:
+        """The usable keys under the child's names, with their ``ORDINAL``."""
+        return self.pool.keys.toDF(ORDINAL, *self.columns).select(ORDINAL, *map(quoted, self.key.columns))
 
     def at(self, rows: DataFrame, choice: str, draws: Callable[[ForeignKey], Draws], leads: bool = True) -> DataFrame:
         """Give each row the keys of a choice below ``size``, which is SQL, and draws of the other keys that agree."""
@@ -92,6 +102,8 @@ class KeyFamily:
         # A key whose columns are all filled has only narrowed the choice.
         if not set(rows.columns).issuperset(self.columns):
             rows = self.pool.at(rows, choice, self.columns, skewed=bool(self.counted) or not leads)
+        for sides in _rings(self.key, self.drawn):
+            rows = close_ring(rows, sides, draws(self.key).stream(sides[0].start))
         rest = "_combination"
         for follower in self.counted + self.drawn:
             start, length = map(quoted, _run_columns(follower.key))
@@ -103,8 +115,7 @@ class KeyFamily:
     def usable(self, rows: DataFrame) -> DataFrame:
         """Those of some rows whose leading and counted keys are one of the choices."""
         for family in (self, *self.counted):
-            keys = family.pool.keys.toDF(ORDINAL, *family.columns).select(ORDINAL, *map(quoted, family.key.columns))
-            rows = look_up(rows, keys, family.key.columns, family.pool.size).dropna(subset=ORDINAL).drop(ORDINAL)
+            rows = look_up(rows, family.keys, family.key.columns, family.pool.size).dropna(subset=ORDINAL).drop(ORDINAL)
         return rows
 
     def _unfolded(self, rows: DataFrame, choice: str) -> DataFrame:
@@ -150,6 +161,12 @@ def _run_columns(key: ForeignKey) -> tuple[str, str]:
     return f"_start_{key.name}", f"_length_{key.name}"
 
 
+def _rings(leader: ForeignKey, followers: Sequence[KeyFamily]) -> list[list[Side]]:
+    by_key = {family.key: family for family in followers}
+    rings = rings_among(list(by_key), leader)
+    return [[Side(by_key[key].pool, by_key[key].keys, *_run_columns(key)) for key in ring] for ring in rings]
+
+
 def _prepared(
     key: ForeignKey,
     filled: Sequence[str],
@@ -172,6 +189,11 @@ def _prepared(
         usable = look_up(usable, runs, shared, found["rows"]).where(f"{quoted(start)} IS NOT NULL")
         below.append(family)
         columns += [start, length]
+    for sides in _rings(key, below):
+        # One closing proves a key usable. It is sought in copies of the runs, which the pool needs whole.
+        trials = [side._replace(start=f"_trial{side.start}", length=f"_trial{side.length}") for side in sides]
+        copies = {f"_trial{name}": F.col(quoted(name)) for side in sides for name in (side.start, side.length)}
+        usable = close_ring(usable.withColumns(copies), trials, Draws(key.name, column_list(key.columns))).drop(*copies)
     if counted:
         usable = usable.withColumn(_WEIGHT, F.expr(" * ".join(quoted(_run_columns(other)[1]) for other in counted)))
         columns.insert(0, _WEIGHT)

@@ -1,17 +1,21 @@
 """Foreign keys that share columns, against stored parents and in wholly generated databases."""
 
+import random
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from standin import Blueprint, Catalog, ForeignKey, KeyPool, Table, ValueRules, generate_table, generate_tables
-from standin.model.families import families_of, followers_in
-from standin.operators import joins, pools
+from standin.model.families import families_of, followers_in, rings_among
+from standin.operators import joins, pools, rings
 from standin.operators.growth import Growth, count_free_keys
 from standin.operators.key_checks import audit_keys
 from standin.session import local_frame, materialize
-from tests.support import AS_OF, assert_shares, plan_of, rows_of
+from tests.faults import losing_shuffle_output
+from tests.support import AS_OF, assert_shares, plan_of, rows_of, shuffled_rows
 
 RULES = ValueRules(as_of=AS_OF)
 
@@ -70,7 +74,7 @@ def test_keys_fall_into_families_that_can_be_drawn_in_turn():
     assert families_of(keys) == [(ab, cd, bc, b), (xy,)]
     assert followers_in([ab, cd, bc, b]) == {ab: [bc, b], bc: [cd], cd: [], b: []}
     with pytest.raises(ValueError, match="in a ring"):
-        followers_in(keys_on("ab", "bc", "ca"))
+        followers_in(keys_on("ab", "bc", "cd", "da"))
     assert len(followers_in(keys_on("ab", "bc", "ca", "abc"))) == 4
 
 
@@ -97,6 +101,90 @@ def test_a_chain_of_keys_leaves_out_its_dead_ends(spark):
     assert_shares(rows_of(drawn(spark, 2000, **parents)), [tuple("apu1"), tuple("apv3")])
 
 
+def test_a_ring_of_three_is_found_in_whatever_order_its_keys_come():
+    for names in permutations(["ab", "bc", "ca", "ax", "c"]):
+        followers = followers_in(keys_on(*names))
+        [ring] = [[leader, *ring] for leader in followers for ring in rings_among(followers[leader], leader)]
+        assert {key.name for key in ring} == {"ab", "bc", "ca"}
+
+
+@given(st.lists(st.frozensets(st.sampled_from("abcde"), min_size=1, max_size=3), min_size=3, max_size=7, unique=True))
+def test_every_column_is_filled_by_one_key_or_one_ring(column_sets):
+    family = max(families_of(keys_on(*("".join(sorted(columns)) for columns in column_sets))), key=len)
+    try:
+        followers = followers_in(family)
+    except ValueError:
+        return
+
+    def filled_below(leader):
+        added = {frozenset(key.columns).difference(leader.columns) for key in followers[leader]}
+        return [name for names in (*added, *map(filled_below, followers[leader])) for name in names]
+
+    assert sorted([*family[0].columns, *filled_below(family[0])]) == sorted({n for key in family for n in key.columns})
+
+
+def ring_chances(ab, bc, ca):
+    """By brute force: any (a, b) that some c closes, and then any such c."""
+    closed = {(a, b, c) for a, b in ab for other, c in bc if b == other and (c, a) in ca and all((a, b, c))}
+    closings = Counter(row[:2] for row in closed)
+    return {row: 1 / closings[row[:2]] for row in closed}
+
+
+def test_a_ring_draws_what_brute_force_allows_however_the_work_is_split(spark, monkeypatch):
+    chance, values = random.Random(1), [*"0123456789uvwxyz", "", None]
+    pairs = list(product(values, values))
+    parents = {name: [pair for pair in pairs if "0" in pair or chance.random() < 0.3] for name in ("ab", "bc", "ca")}
+    parents["bc"] += parents["bc"][:20]
+    chances, rows = ring_chances(**parents), rows_of(drawn(spark, 40_000, **parents))
+    assert len(rows) == 40_000 and set(rows) == set(chances)
+    assert_shares(rows, chances)
+
+    monkeypatch.setattr(rings, "TRIES_PER_SLICE", 3)
+    with losing_shuffle_output(spark) as lost:
+        assert rows_of(drawn(spark, 40_000, 5, **parents)) == rows
+    assert lost
+
+
+def test_a_ring_finds_the_one_value_that_two_long_runs_share(spark, monkeypatch, without_automatic_broadcasts):
+    for module in (pools, joins):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    evens, odds = ([str(number) for number in range(first, 100, 2)] for first in (0, 1))
+    parents = {
+        "ab": ["ap", "aq"],
+        "bc": [*product("pq", evens), ("p", "51")],
+        "ca": list(product(odds, "a")),
+    }
+    assert rows_of(drawn(spark, 50, **parents)) == [("a", "p", "51")] * 50
+
+
+def test_a_ring_may_hang_on_a_key_and_have_followers(spark):
+    parents = {
+        "axy": ["a12", "b12", "c12"],
+        "ab": ["ap", "aq", "bp", "cq"],
+        "ac": ["au", "av", "aw", "bv", "cv"],
+        "bc": ["pu", "pv", "pw", "qu"],
+        "cd": ["u1", "u2", "v3"],
+    }
+    chances = {"apu112": 1, "apu212": 1, "apv312": 2, "aqu112": 2, "aqu212": 2, "bpv312": 8}
+    assert_shares(["".join(row) for row in rows_of(drawn(spark, 8000, **parents))], chances)
+
+
+def test_a_dense_ring_does_not_list_its_combinations(spark):
+    pairs, found = list(product(map(str, range(100)), repeat=2)), []
+    moved = shuffled_rows(spark, lambda: found.extend(rows_of(drawn(spark, 3000, ab=pairs, bc=pairs, ca=pairs))))
+    assert len(found) == 3000 and moved < 100**3 / 5
+    assert_shares([c for _, _, c in found], map(str, range(100)))
+
+
+def test_rings_that_cannot_be_filled_are_refused(spark):
+    parents = {"ab": ["ap", "bq"], "bc": ["pu", "qv"], "ca": ["va", "ub"]}
+    with pytest.raises(ValueError, match="parent_ab has no complete key that agrees with parent_bc and parent_ca"):
+        drawn(spark, 5, **parents)
+    catalog = Catalog([Table.declare("child", dict.fromkeys("abc", "text"), list("abc"))], keys_on(*parents))
+    with pytest.raises(ValueError, match="cannot be sides of a ring"):
+        generate_table(spark, Blueprint(catalog, {"child": 1}), "child", pools=frames(spark, parents))
+
+
 def test_a_column_with_two_parents_takes_the_keys_they_have_in_common(spark):
     keys = [ForeignKey(parent, "child", ["id"], parent, ["id"]) for parent in ("one", "other")]
     blueprint = Blueprint(Catalog([Table.declare("child", {"id": "int8"})], keys), {"child": 500}, RULES)
