@@ -121,7 +121,8 @@ def generate_in_bulk(
     if not declared.primary_key:
         raise ValueError(f"{table} has no primary key to order its files by")
     files = files or max(spark.sparkContext.defaultParallelism, tasks_for(spark, rows * len(declared.columns)))
-    tasks = max(files, math.ceil(rows / chunk_rows))
+    # With equally many chunks for each file, no step ends with a few tasks running while the other cores wait.
+    tasks = files * max(1, math.ceil(rows / (chunk_rows * files)))
     generated = generate_table(spark, blueprint, table, pools=pools, partitions=tasks)
     if not (counter := _rising_counter(blueprint, table)):
         key = list(map(quoted, declared.primary_key))

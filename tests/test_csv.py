@@ -121,8 +121,9 @@ def test_bulk_files_are_in_key_order_and_offer_their_keys(spark, tmp_path, monke
     blueprint = Blueprint(linked_tables(account={}, entry={"up": "account"}), {"entry": 500}, ValueRules(plain=True))
     accounts = {"entry_up": pools.KeyPool.of(spark.range(40))}
     table = generate_in_bulk(spark, blueprint, "entry", str(tmp_path), accounts, chunk_rows=45, files=5)
-    for folder, count in (("chunks", 12), ("merged", 5)):
+    for folder, count in (("chunks", 15), ("merged", 5)):
         files = [text.splitlines() for text in contents(tmp_path / folder)]
+        assert max(len(lines[1:]) for lines in files) <= 1.03 * 500 / count
         assert [lines[0] for lines in files] == ["id,up"] * count
         assert [int(line.split(",")[0]) for lines in files for line in lines[1:]] == list(range(1, 501))
     assert table.key_pool().size == 500
