@@ -2,14 +2,19 @@
 
 Fingerprints of a corpus are nearly as many as its words. Sent as Spark rows they would outweigh the
 corpus. Here a task sends all its records for one bucket as one binary row, and Spark groups the rows.
+Where buckets are too many for that to pay, parcels travel by way of relays, as in a butterfly network.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +22,14 @@ from standin.llm.arrays import as_binaries, as_lists, flat_bytes, mixed, run_off
 from standin.llm.execution import Columns, blocks, bucket_count, map_batches, map_groups
 
 RECORDS_PER_BUCKET = 2**19
+FAN_OUT = 2**14
 CROWD = 8
 
 PARCELS = "bucket long, records binary"
 
+Thinning = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+"""Revises a relay's records and their buckets. Each must stay within its aligned span of so many buckets."""
+
 _ENTRY = np.dtype([("key", "u4"), ("owner", "i8"), ("tag", "i4"), ("weight", "u2"), ("is_primary", "?")])
 _ANSWER = np.dtype([("owner", "i8"), ("tags", "i4"), ("primaries", "i4"), ("secondaries", "i4")])
 
@@ -47,6 +56,52 @@ def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to ``radix ** hops`` buckets. Each hop is a shuffle that settles one digit of a record's bucket.
+
+    The open digits of a relay's number are those of the sender's *lane*. So there are as many relays
+    as buckets, and each takes about ``radix`` parcels and sends as many, however large the corpus is.
+    """
+
+    radix: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int) -> Route:
+        """The shortest route to at least so many buckets on which nothing is dealt more than ``FAN_OUT`` ways."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        return cls(next(radix for radix in count(1) if radix**hops >= buckets), hops)
+
+    @property
+    def buckets(self) -> int:
+        """How many buckets the route reaches."""
+        return self.radix**self.hops
+
+    def send(self, records: np.ndarray, hashes: np.ndarray, lane: int) -> Columns:
+        """The ``parcels`` of the first hop. Senders should differ in their lanes, and keep them when run again."""
+        return self._hop(records, hashes.view(np.uint64) % np.uint64(self.buckets), lane, self.buckets // self.radix)
+
+    def delivered(self, sent: DataFrame, layout: np.dtype, thin: Thinning | None = None) -> DataFrame:
+        """Pass parcels on until their ``bucket`` is that of their records."""
+        for left in reversed(range(self.hops - 1)):
+            sent = map_groups(sent, "bucket", partial(self._relay, layout, self.radix**left, thin), PARCELS)
+        return sent
+
+    def _relay(self, layout: np.dtype, stride: int, thin: Thinning | None, group: pa.Table) -> Columns:
+        addressed = unpacked(group, _addressed(layout))
+        records, goals = addressed["record"], addressed["goal"].astype(np.uint64)
+        if thin:
+            records, goals = thin(records, goals, stride * self.radix)
+        return self._hop(records, goals, group["bucket"][0].as_py(), stride)
+
+    def _hop(self, records: np.ndarray, goals: np.ndarray, lane: int, stride: int) -> Columns:
+        if stride == 1:
+            return parcels(records, goals, self.buckets)
+        relays = goals - goals % np.uint64(stride) + np.uint64(lane % stride)
+        return parcels(records_of(_addressed(records.dtype), records, goals), relays, self.buckets)
+
+
 def repeated_keys(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], expected_keys: int
 ) -> DataFrame:
@@ -56,8 +111,8 @@ def repeated_keys(
     has it. Entries that are equal in all respects count as one.
 
     A key that a task holds more than ``CROWD`` times is known to repeat. One entry then speaks for
-    all, and the others are salted; their counts are estimates. So a key brings its bucket at most
-    ``CROWD`` entries for every ``RECORDS_PER_BUCKET`` in all.
+    all, and the others are salted; their counts are estimates. Relays do the same. So a key brings its
+    bucket at most about ``CROWD * FAN_OUT`` entries beyond an even share, at any size of the corpus.
 
     Args:
         rows: Rows with a ``text``.
@@ -69,23 +124,29 @@ def repeated_keys(
         ``owner``, its reported ``tags`` in rising order, and for each the number of other
         ``primaries`` and ``secondaries`` with that key.
     """
-    buckets = bucket_count(rows.sparkSession, expected_keys, RECORDS_PER_BUCKET)
+    route = Route.to(bucket_count(rows.sparkSession, expected_keys, RECORDS_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for entries in _gathered(map(keys_of, blocks(batches))):
-            yield parcels(*_with_crowds_salted(*entries), buckets)
+        [first_lane] = mixed(np.array([TaskContext.get().partitionId()], np.int64)).tolist()
+        for lane, entries in enumerate(_gathered(map(keys_of, blocks(batches))), first_lane):
+            yield route.send(*_with_crowds_salted(*entries), lane)
 
     def answer(group: pa.Table) -> Columns:
-        answers = _answers(unpacked(group, _ENTRY), buckets)
-        return parcels(answers, answers["owner"].copy(), buckets)
+        answers = _answers(unpacked(group, _ENTRY), route.buckets)
+        return route.send(answers, answers["owner"].copy(), group["bucket"][0].as_py())
 
     # Crowds depend on which rows a task sees together, and a task that is run again must send the same parcels.
     in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    answered = map_groups(map_batches(in_fixed_order, send, PARCELS), "bucket", answer, PARCELS)
+    sent = route.delivered(map_batches(in_fixed_order, send, PARCELS), _ENTRY, _with_crowds_spread)
+    answered = route.delivered(map_groups(sent, "bucket", answer, PARCELS), _ANSWER)
     schema = "owner long, tags array<int>, primaries array<int>, secondaries array<int>"
     return map_groups(answered, "bucket", _by_owner, schema)
 
 
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([("record", layout), ("goal", "u4")])
+
+
 def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Joins small sets of columns until they make parcels worth sending."""
     held = []
@@ -124,6 +185,22 @@ def _with_crowds_salted(
     return entries, keys
 
 
+def _with_crowds_spread(entries: np.ndarray, goals: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``Thinning`` of the crowds that first come together at a relay, each task having held only a few."""
+    order = np.lexsort([entries["weight"], entries["tag"], entries["owner"], goals, entries["key"]])
+    entries, goals = entries.take(order), goals[order]
+    heaviest = run_offsets(entries["key"], goals, entries["owner"], entries["tag"])[1:] - 1
+    entries, goals = entries.take(heaviest), goals[heaviest]
+
+    offsets = run_offsets(entries["key"], goals)
+    sizes, weights = np.diff(offsets), run_sums(entries["weight"].astype(np.int64), offsets)
+    in_crowd = np.repeat(sizes > CROWD, sizes)
+    entries["weight"][in_crowd] = np.minimum(np.repeat(weights, sizes)[in_crowd], 2**16 - 1)
+    in_crowd[offsets[:-1]] = False
+    salted = goals - goals % np.uint64(span) + mixed(entries["owner"] + entries["tag"] + span) % np.uint64(span)
+    return entries, np.where(in_crowd, salted, goals)
+
+
 def _answers(entries: np.ndarray, buckets: int) -> np.ndarray:
     entries, _ = _distinct_by_key(entries)
     offsets = run_offsets(entries["key"])
