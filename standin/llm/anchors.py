@@ -10,9 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from standin.llm.arrays import GOLDEN, mixed, run_offsets
+from standin.llm.arrays import hashes_at, mixed, run_offsets
 
-_WINDOWS_AT_ONCE = 2**15
+# So many 32-bit hashes stay in the processor's cache, and below the size for which memory is mapped afresh.
+_WINDOWS_AT_ONCE = 30_000
+_FACTORS = mixed(np.arange(32)).astype(np.uint32) | np.uint32(1)
 
 
 class Anchors(NamedTuple):
@@ -43,26 +45,27 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> Anchors:
     A text's anchors do not depend on the texts around it.
     """
     count, seed = len(data) - window + 1, 1 << max(0, (window // 2).bit_length() - 1)
-    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for start in range(0, count, _WINDOWS_AT_ONCE):
         hashes = _seed_hashes(data[start : start + _WINDOWS_AT_ONCE + window - 1], seed)
         chosen = _places_of_least(hashes, window - seed + 1)
         changes = run_offsets(chosen)[:-1]
-        parts.append((start + changes, start + chosen[changes].astype(np.int64), hashes[chosen[changes]]))
-    starts, places, seeds = map(np.concatenate, zip(*parts))
+        parts.append((start + changes, start + chosen[changes].astype(np.int64)))
+    starts, places = map(np.concatenate, zip(*parts))
 
     # Runs of windows are cut where texts start and where windows begin to cross a text's end.
     cuts = np.concatenate([starts[run_offsets(places)[:-1]], bounds, bounds - window + 1])
-    cuts = np.unique(cuts[(cuts >= 0) & (cuts < count)])
+    cuts = np.sort(cuts[(cuts >= 0) & (cuts < count)], kind="stable")
+    cuts = cuts[run_offsets(cuts)[:-1]]
     texts, runs = np.searchsorted(bounds, cuts, "right") - 1, np.searchsorted(starts, cuts, "right") - 1
-    anchors = Anchors(texts, places[runs], mixed(seeds[runs]), cuts, np.append(cuts, count)[1:] - 1)
+    anchors = Anchors(texts, places[runs], hashes_at(data, places[runs], seed), cuts, np.append(cuts, count)[1:] - 1)
     return anchors.take(cuts + window <= bounds[texts + 1])
 
 
 def _seed_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every substring of a length that is a power of two, by doubling."""
-    hashes, covered = (data + np.uint64(1)) * GOLDEN, 1
-    for factor in mixed(np.arange(length.bit_length() - 1)) | np.uint64(1):
+    """A 32-bit hash of every substring of a length that is a power of two, by doubling."""
+    hashes, covered = (data.astype(np.uint32) + np.uint32(1)) * _FACTORS[0], 1
+    for factor in _FACTORS[1 : length.bit_length()]:
         doubled = hashes[:-covered] * factor
         doubled += hashes[covered:]
         hashes, covered = doubled, 2 * covered
@@ -70,9 +73,13 @@ def _seed_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` consecutive hashes, the place of the leftmost least one, by their upper 32 bits."""
-    least, covered = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64), 1
+    """For every ``width`` consecutive hashes, the place of the leftmost least one, by their upper bits."""
+    if _WINDOWS_AT_ONCE + width <= 2**15:
+        place_bits = np.uint32(2**15 - 1)
+    else:
+        hashes, place_bits = hashes.astype(np.uint64) << np.uint64(32), np.uint64(2**32 - 1)
+    least, covered = hashes & ~place_bits | np.arange(len(hashes), dtype=hashes.dtype), 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.astype(np.uint32)
+    return least & place_bits

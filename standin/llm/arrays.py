@@ -8,6 +8,7 @@ import pyarrow as pa
 
 # The odd multipliers of the SplitMix64 generator.
 GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_WORDS_AT_ONCE = 2**13
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -78,6 +79,36 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def rows_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A matrix of the ``width`` bytes from each start, with zeros beyond the end of the data."""
+    if starts.max(initial=0) + width > len(data):
+        data = np.append(data, np.zeros(width, np.uint8))
+    return np.lib.stride_tricks.sliding_window_view(data, width)[starts]
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes from each start."""
+    hashes, salts = np.empty(len(starts), np.uint64), mixed(np.arange(-(-width // 8)))
+    at_once = -(-_WORDS_AT_ONCE // len(salts))
+    for first in range(0, len(starts), at_once):
+        some = starts[first : first + at_once]
+        words = np.zeros((len(some), len(salts)), np.uint64)
+        words.view(np.uint8)[:, :width] = rows_at(data, some, width)
+        hashes[first : first + at_once] = mixed(words ^ salts).sum(axis=1)
+    return hashes
+
+
+def prefix_mask(lengths: np.ndarray, width: int) -> np.ndarray:
+    """A matrix in which the first so many cells of each row are true."""
+    return rows_at(np.arange(2 * width) < width, width - lengths, width)
+
+
+def slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Short stretches of bytes, which may overlap, as Arrow binaries."""
+    width = lengths.max(initial=1)
+    return as_binaries(rows_at(data, starts, width)[prefix_mask(lengths, width)], offsets_of(lengths))
+
+
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of an array as Arrow lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

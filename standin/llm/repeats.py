@@ -6,7 +6,9 @@ start at anchors, each cut after its last window and accompanied by the bytes ba
 1. A census of seed hashes sets aside the anchors whose seed occurs only once.
 2. Each task sorts the suffixes of its other anchors, and sends them as front-coded runs. Ranges
    follow the seed's hash, so they are even and yet keep together all suffixes that can match.
-3. A loser tree merges the runs of a range into a sparse suffix array with its LCP array.
+   Where a seed would overload its range, its suffixes are split into a few with longer seeds.
+3. A range settles its whole copies and sets aside the suffixes that can match no other. A loser tree
+   merges what is left of its runs into a sparse suffix array with its LCP array.
 4. Windows are equal where those LCPs and the bytes before the anchors say so. All but the first go.
 
 Hashes only ever add work. What is removed is decided on the bytes themselves.
@@ -19,26 +21,30 @@ from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm import sorted_runs
-from standin.llm.anchors import find_anchors
+from standin.llm.anchors import Anchors, find_anchors
 from standin.llm.arrays import (
     as_binaries,
     as_lists,
     first_places,
     flat_bytes,
     flat_lists,
+    hashes_at,
+    mixed,
     offsets_of,
     owners_of,
     pair_ids,
     ranges,
     run_offsets,
     run_sums,
+    slices,
 )
 from standin.llm.execution import Columns, blocks, bucket_count, map_batches, map_blocks, map_groups
 from standin.llm.parcels import PARCELS, parcels, records_of, repeated_keys, unpacked
@@ -46,10 +52,11 @@ from standin.llm.parcels import PARCELS, parcels, records_of, repeated_keys, unp
 SUFFIXES_PER_RANGE = 2**18
 SUFFIXES_PER_SORT = 2**17
 
-# A seed is hot if it anchors this many places in one of every so many distinct texts. The hottest are broadcast.
-HOT_SEED_PLACES = 32
+# A seed is hot if one of every so many distinct texts shows it to fill a quarter of a range. The hottest are broadcast.
 HOT_SEED_SAMPLE = 64
+HOT_SEED_PLACES = SUFFIXES_PER_RANGE // (4 * HOT_SEED_SAMPLE)
 HOT_SEEDS = 2**18
+SPLIT_WAYS = 5
 
 _SUFFIX = np.dtype([("length", "i4"), ("reach", "i4"), ("place", "i4"), ("rank", "i8"), ("owner", "i8")])
 _SPAN = np.dtype([("owner", "i8"), ("rank", "i8"), ("start", "i4"), ("end", "i4")])
@@ -109,36 +116,101 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     return map_blocks(rows.join(spans, is_own, "left"), _cut, _RESULT)
 
 
+def _strides(window: int) -> Iterator[int]:
+    """The most windows that a suffix has after each split."""
+    while window > 1:
+        window = -(-window // SPLIT_WAYS)
+        yield window
+
+
 def _hot_seeds(rows: DataFrame, window: int) -> np.ndarray:
-    """Seeds whose suffixes would overload a range. Which ones are found affects only the balance of ranges."""
+    """Seeds of any length whose suffixes would overload a range. Which are found affects only the ranges' balance."""
     sample = rows.select("text").where(F.pmod(F.xxhash64("text"), F.lit(HOT_SEED_SAMPLE)) == 0).distinct()
+    sample = sample.withColumns({"rank": F.lit(0), "owner": F.xxhash64("text")})
+
+    def after_splitting(known: np.ndarray) -> np.ndarray:
+        def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for block in blocks(batches):
+                for suffixes in _suffixes_at(block, find_anchors(*flat_bytes(block["text"]), window), window):
+                    for _, records, hashes in _spread(suffixes, known, window, list(_strides(window))):
+                        yield {"seed": hashes[run_offsets(hashes, records["owner"])[:-1]].view(np.int64)}
 
-    def seeds_of(block: pa.RecordBatch) -> Columns:
-        anchors = find_anchors(*flat_bytes(block["text"]), window)
-        return {"seed": anchors.seeds[run_offsets(anchors.seeds, anchors.texts)[:-1]].view(np.int64)}
+        counts = map_batches(sample, seeds_of, "seed long").groupBy("seed").count()
+        hottest = counts.where(F.col("count") >= HOT_SEED_PLACES).orderBy(F.desc("count"), "seed").limit(HOT_SEEDS)
+        return np.array([row.seed for row in hottest.collect()], np.int64).view(np.uint64)
 
-    counts = map_blocks(sample, seeds_of, "seed long").groupBy("seed").count()
-    hottest = counts.where(F.col("count") >= HOT_SEED_PLACES).orderBy(F.desc("count"), "seed").limit(HOT_SEEDS)
-    return np.array([row.seed for row in hottest.collect()], np.int64).view(np.uint64)
+    hot = np.zeros(0, np.uint64)
+    for _ in _strides(window):
+        if not len(found := after_splitting(hot)):
+            break
+        hot = np.union1d(hot, found)
+    return hot
 
 
 class _Suffixes(NamedTuple):
-    """Cut suffixes, the ``contexts`` before them, their ``_SUFFIX`` records and the hashes that pick their ranges."""
+    """Cut suffixes, each behind its context in a *passage*, their ``_SUFFIX`` records and their seeds' hashes."""
 
-    strings: list[bytes]
-    contexts: list[bytes]
+    passages: pa.Array
     records: np.ndarray
     hashes: np.ndarray
 
     def take(self, places: np.ndarray) -> _Suffixes:
-        chosen = places.tolist()
-        strings, contexts = ([column[place] for place in chosen] for column in (self.strings, self.contexts))
-        return _Suffixes(strings, contexts, self.records[places], self.hashes[places])
+        return _Suffixes(*(column.take(places) for column in self))
 
     @classmethod
     def joined(cls, parts: list[_Suffixes]) -> _Suffixes:
-        strings, contexts, records, hashes = zip(*parts)
-        return cls(list(chain(*strings)), list(chain(*contexts)), np.concatenate(records), np.concatenate(hashes))
+        passages, records, hashes = zip(*parts)
+        return cls(pa.concat_arrays(passages), np.concatenate(records), np.concatenate(hashes))
+
+
+def _suffixes_at(block: pa.RecordBatch, anchors: Anchors, window: int) -> Iterator[_Suffixes]:
+    """The suffixes at some anchors of a block, in portions that can be sorted."""
+    data, bounds = flat_bytes(block["text"])
+    for start in range(0, len(anchors.places), SUFFIXES_PER_SORT):
+        texts, places, seeds, firsts, lasts = (column[start : start + SUFFIXES_PER_SORT] for column in anchors)
+        ends = lasts + window
+        origins = [places - bounds[texts], block["rank"].to_numpy()[texts], block["owner"].to_numpy()[texts]]
+        records = records_of(_SUFFIX, ends - places, places - firsts, *origins)
+        yield _Suffixes(slices(data, firsts, ends - firsts), records, seeds)
+
+
+def _longer_seeds(passages: pa.Array, records: np.ndarray, window: int, stride: int) -> tuple[np.ndarray, ...]:
+    """Group each suffix's windows by how many whole strides before the anchor they start.
+
+    The bytes that all windows of a full group cover are its seed. Equal windows start equally far
+    before their anchors, so they agree on this seed too.
+
+    Returns:
+        For each group its suffix, how far before the anchor its seed starts, and a hash of seed and distance.
+    """
+    (data, offsets), reach, width = flat_bytes(passages), records["reach"], window - stride + 1
+    nearest = (window - records["length"]) // stride
+    counts = reach // stride - nearest + 1
+    sources, backs = owners_of(counts), ranges(nearest, counts) * stride
+    return sources, backs, hashes_at(data, (offsets[:-1] + reach)[sources] - backs, width) ^ mixed(backs)
+
+
+def _split(suffixes: _Suffixes, window: int, stride: int) -> _Suffixes:
+    """The same windows, as suffixes that start at their ``_longer_seeds``."""
+    sources, backs, hashes = _longer_seeds(suffixes.passages, suffixes.records, window, stride)
+    (data, offsets), whole = flat_bytes(suffixes.passages), suffixes.records.take(sources)
+    reach, length = np.minimum(whole["reach"] - backs, stride - 1), np.minimum(whole["length"] + backs, window)
+    passages = slices(data, offsets[sources] + whole["reach"] - backs - reach, reach + length)
+    records = records_of(_SUFFIX, length, reach, whole["place"] - backs, whole["rank"], whole["owner"])
+    return _Suffixes(passages, records, hashes)
+
+
+def _spread(suffixes: _Suffixes, hot_seeds: np.ndarray, window: int, strides: list[int]) -> Iterator[_Suffixes]:
+    """Portions of the suffixes, each suffix split by one stride after another for as long as its seed is hot."""
+    is_hot = np.isin(suffixes.hashes, hot_seeds)
+    if not strides or not is_hot.any():
+        yield suffixes
+        return
+    yield suffixes.take(np.flatnonzero(~is_hot))
+    hot, at_once = np.flatnonzero(is_hot), -(-SUFFIXES_PER_SORT // SPLIT_WAYS)
+    for start in range(0, len(hot), at_once):
+        pieces = _split(suffixes.take(hot[start : start + at_once]), window, strides[0])
+        yield from _spread(pieces, hot_seeds, window, strides[1:])
 
 
 class _RunSorter:
@@ -147,69 +219,58 @@ class _RunSorter:
     def __init__(self, window: int, hot_seeds: np.ndarray, ranges_count: int):
         self._window, self._hot_seeds, self._ranges = window, hot_seeds, np.uint64(ranges_count)
         self._held: list[_Suffixes] = []
+        self._count = 0
 
     def add(self, block: pa.RecordBatch) -> Iterator[Columns]:
         """Take the suffixes at those anchors of a block whose places are among its ``tags``."""
         data, bounds = flat_bytes(block["text"])
         places, offsets = flat_lists(block["tags"])
-        anchors, raw = find_anchors(data, bounds, self._window), data.tobytes()
-        wanted = np.flatnonzero(np.isin(anchors.places, places + bounds[owners_of(np.diff(offsets))]))
-        for start in range(0, len(wanted), SUFFIXES_PER_SORT):
-            texts, places, seeds, firsts, lasts = anchors.take(wanted[start : start + SUFFIXES_PER_SORT])
-            ends = lasts + self._window
-            origins = [places - bounds[texts], block["rank"].to_numpy()[texts], block["owner"].to_numpy()[texts]]
-            records = records_of(_SUFFIX, ends - places, places - firsts, *origins)
-            self._held.append(_Suffixes(_slices(raw, places, ends), _slices(raw, firsts, places), records, seeds))
-            if sum(len(part.strings) for part in self._held) >= SUFFIXES_PER_SORT:
-                yield from self.flush()
+        is_wanted, anchors = np.zeros(len(data), bool), find_anchors(data, bounds, self._window)
+        is_wanted[places + bounds[owners_of(np.diff(offsets))]] = True
+        for suffixes in _suffixes_at(block, anchors.take(is_wanted[anchors.places]), self._window):
+            for portion in _spread(suffixes, self._hot_seeds, self._window, list(_strides(self._window))):
+                self._held.append(portion)
+                self._count += len(portion.records)
+                if self._count >= SUFFIXES_PER_SORT:
+                    yield from self.flush()
 
     def flush(self) -> Iterator[Columns]:
         """Rows of runs for all that is held."""
-        if not self._held:
-            return
-        suffixes, spans = _without_copies(_Suffixes.joined(self._held))
-        self._held = []
-        is_hot = np.isin(suffixes.hashes, self._hot_seeds)
-        yield self._runs(suffixes.take(np.flatnonzero(~is_hot)), spans)
-        hot, at_once = np.flatnonzero(is_hot), -(-2 * SUFFIXES_PER_SORT // self._window)
-        for start in range(0, len(hot), at_once):
-            yield self._runs(*_without_copies(self._each_window(suffixes.take(hot[start : start + at_once]))))
-
-    def _each_window(self, suffixes: _Suffixes) -> _Suffixes:
-        """Makes every window a suffix of its own, which spreads the windows of a hot seed over all ranges."""
-        records = suffixes.records
-        widths = records["reach"] + records["length"]
-        counts = widths - self._window + 1
-        starts = ranges(offsets_of(widths)[:-1], counts)
-        strings = _slices(b"".join(chain(*zip(suffixes.contexts, suffixes.strings))), starts, starts + self._window)
-        windows = np.repeat(records, counts)
-        windows["place"] = ranges(records["place"] - records["reach"], counts)
-        windows["length"], windows["reach"] = self._window, 0
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64)
-        return _Suffixes(strings, [b""] * len(strings), windows, hashes)
+        if self._count:
+            suffixes, spans = _without_copies(_Suffixes.joined(self._held))
+            self._held, self._count = [], 0
+            yield self._runs(suffixes, spans)
 
     def _runs(self, suffixes: _Suffixes, spans: np.ndarray) -> Columns:
         """A front-coded run per range. Spans that are already known ride along, spread by their owners."""
-        order = np.array(sorted(range(len(suffixes.strings)), key=suffixes.strings.__getitem__), np.intp)
-        suffixes = suffixes.take(order[np.argsort(suffixes.hashes[order] % self._ranges, kind="stable")])
-        spans = _joined(spans)
-        spans = spans[np.argsort(spans["owner"].view(np.uint64) % self._ranges)]
-        of_suffixes, of_spans = suffixes.hashes % self._ranges, spans["owner"].view(np.uint64) % self._ranges
+        contexts, strings = _parted(suffixes.passages, suffixes.records)
+        keys = pa.record_batch({"range": suffixes.hashes % self._ranges, "string": strings})
+        order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy().astype(np.intp)
+        records, spans = suffixes.records.take(order), _joined(spans)
+        spans = spans.take(np.argsort(spans["owner"].view(np.uint64) % self._ranges))
+        of_suffixes, of_spans = suffixes.hashes[order] % self._ranges, spans["owner"].view(np.uint64) % self._ranges
         numbers = np.union1d(of_suffixes, of_spans)
-        cuts = [pairwise([*np.searchsorted(column, numbers), len(column)]) for column in (of_suffixes, of_spans)]
+        cuts, span_cuts = (np.append(np.searchsorted(own, numbers), len(own)) for own in (of_suffixes, of_spans))
 
-        compress, rows = zstandard.ZstdCompressor(level=1).compress, []
-        for (start, end), (first_span, last_span) in zip(*cuts):
-            lcps, tails = sorted_runs.front_coded(suffixes.strings[start:end])
-            records, contexts = suffixes.records[start:end].tobytes(), b"".join(suffixes.contexts[start:end])
-            parts = [np.array(lcps, np.int32).tobytes(), tails, records, contexts]
-            rows.append([*map(compress, parts), spans[first_span:last_span].tobytes()])
-        names = ["lcps", "tails", "suffixes", "contexts", "spans"]
-        return {"range": numbers} | {name: [row[place] for row in rows] for place, name in enumerate(names)}
+        lcps, tails = sorted_runs.front_coded(strings.take(order), run_offsets(of_suffixes)[:-1])
+        context_bytes, context_offsets = flat_bytes(contexts.take(order))
+        parts = {
+            "lcps": as_binaries(lcps, cuts),
+            "tails": as_binaries(np.frombuffer(tails, np.uint8), offsets_of(records["length"] - lcps)[cuts]),
+            "suffixes": as_binaries(records, cuts),
+            "contexts": as_binaries(context_bytes, context_offsets[cuts]),
+        }
+        compress = zstandard.ZstdCompressor(level=1).compress
+        packed = {name: list(map(compress, part.to_pylist())) for name, part in parts.items()}
+        return {"range": numbers, "spans": as_binaries(spans, span_cuts), **packed}
 
 
-def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+def _parted(passages: pa.Array, records: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The contexts and the suffixes that passages consist of."""
+    data, offsets = flat_bytes(passages)
+    edges = np.append(np.column_stack([offsets[:-1], offsets[:-1] + records["reach"]]), offsets[-1])
+    halves, firsts = as_binaries(data, edges), 2 * np.arange(len(records))
+    return halves.take(firsts), halves.take(firsts + 1)
 
 
 def _in_corpus_order(records: np.ndarray) -> np.ndarray:
@@ -220,28 +281,67 @@ def _spans_of(records: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.
     return records_of(_SPAN, records["owner"], records["rank"], records["place"] - before, records["place"] + after)
 
 
+def _originals(passages: pa.Array, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the earliest of equal passages stand, rising, and the spans of the later ones, which all repeat."""
+    ids, is_earliest = passages.dictionary_encode().indices.to_numpy(), np.ones(len(records), bool)
+    for name in ("rank", "owner", "place"):
+        values, least = records[name].astype(np.int64), np.full(len(records), np.iinfo(np.int64).max)
+        np.minimum.at(least, ids[is_earliest], values[is_earliest])
+        is_earliest &= values == least[ids]
+    # A row that comes twice brings its earliest passages twice.
+    earliest, copies = np.flatnonzero(is_earliest), records.take(np.flatnonzero(~is_earliest))
+    return earliest[~pd.Index(ids[earliest]).duplicated()], _spans_of(copies, copies["reach"], copies["length"])
+
+
 def _without_copies(suffixes: _Suffixes) -> tuple[_Suffixes, np.ndarray]:
-    """The earliest of suffixes that are equal with their contexts, and the spans of the others, which all repeat."""
-    order = _in_corpus_order(suffixes.records)[::-1].tolist()
-    earliest = {(suffixes.strings[place], suffixes.contexts[place]): place for place in order}
-    kept = np.fromiter(earliest.values(), np.intp, len(earliest))
-    copies = np.delete(suffixes.records, kept)
-    return suffixes.take(kept), _spans_of(copies, copies["reach"], copies["length"])
+    kept, spans = _originals(suffixes.passages, suffixes.records)
+    return suffixes.take(kept), spans
+
+
+def _may_match(passages: pa.Array, records: np.ndarray, window: int) -> np.ndarray:
+    """Whether each suffix has one of its ``_longer_seeds`` in common with another, as equal windows do."""
+    sources, _, hashes = _longer_seeds(passages, records, window, next(_strides(window), 1))
+    return np.bincount(sources[pd.Index(hashes).duplicated(keep=False)], minlength=len(records)) > 0
+
+
+def _merged(strings: pa.Array, lengths: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the sorted runs between ``cuts``. Gives each string's place in the suffix array, and the LCP array."""
+    lcps, tails = sorted_runs.front_coded(strings, cuts[:-1])
+    ends = offsets_of(lengths - lcps)
+    sources = [
+        sorted_runs.decoded(lcps[start:end].tolist(), lengths[start:end].tolist(), tails[ends[start] : ends[end]])
+        for start, end in pairwise(cuts.tolist())
+    ]
+    from_run, lcps = np.fromiter(chain.from_iterable(sorted_runs.merge(sources)), np.int32).reshape(-1, 2).T
+    return np.argsort(from_run, kind="stable"), lcps
+
+
+def _received(runs: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The passages and the records in rows of ``_RUNS``, and the row that each came in."""
+    expand = zstandard.ZstdDecompressor().decompress
+    (lcps, _), (tails, _), (records, offsets), (contexts, _) = (
+        flat_bytes(pa.array(map(expand, runs[name].to_pylist()), pa.large_binary()))
+        for name in ("lcps", "tails", "suffixes", "contexts")
+    )
+    records = records.view(_SUFFIX)
+    strings = sorted_runs.whole_strings(lcps.view(np.int32), records["length"], tails)
+    contexts = as_binaries(contexts, offsets_of(records["reach"]))
+    passages = pc.binary_join_element_wise(contexts, strings, pa.scalar(b"", pa.large_binary()))
+    return passages, records, owners_of(np.diff(offsets) // _SUFFIX.itemsize)
 
 
 def _repeated_spans(runs: pa.Table, window: int) -> np.ndarray:
     """Merge the runs of a range, and give the span of repeated windows around each of its anchors."""
-    expand = zstandard.ZstdDecompressor().decompress
-    columns = {name: list(map(expand, runs[name].to_pylist())) for name in ("lcps", "tails", "suffixes", "contexts")}
-    run_lcps = (np.frombuffer(lcps, np.int32).tolist() for lcps in columns["lcps"])
-    run_lengths = (np.frombuffer(records, _SUFFIX)["length"].tolist() for records in columns["suffixes"])
-    sources = list(map(sorted_runs.decoded, run_lcps, run_lengths, columns["tails"]))
-    from_run, lcps = np.fromiter(chain.from_iterable(sorted_runs.merge(sources)), np.int32).reshape(-1, 2).T
+    passages, records, from_run = _received(runs)
+    kept, copies = _originals(passages, records)
+    kept = kept[_may_match(passages.take(kept), records.take(kept), window)]
+    records = records.take(kept)
+    contexts, strings = _parted(passages.take(kept), records)
+    sorted_places, lcps = _merged(strings, records["length"], run_offsets(from_run[kept]))
 
-    records = np.frombuffer(b"".join(columns["suffixes"]), _SUFFIX)
     order = _in_corpus_order(records)
-    sorted_places, context_ends = np.argsort(from_run, kind="stable")[order], np.cumsum(records["reach"])[order]
-    records, contexts = records[order], np.frombuffer(b"".join(columns["contexts"]), np.uint8)
+    sorted_places, context_ends = sorted_places[order], np.cumsum(records["reach"])[order]
+    records, contexts = records.take(order), flat_bytes(contexts)[0]
     reach, length = records["reach"].copy(), records["length"].copy()
 
     # The windows that start ``back`` bytes before their anchors are equal if the ``back`` bytes of context are, and
@@ -259,7 +359,7 @@ def _repeated_spans(runs: pa.Table, window: int) -> np.ndarray:
         repeats = np.delete(holders, first_places(window_ids))
         before[repeats], after[repeats] = back, np.maximum(after[repeats], window - back)
     known = np.frombuffer(b"".join(runs["spans"].to_pylist()), _SPAN)
-    return np.concatenate([known, _spans_of(records, before, after)[after > 0]])
+    return np.concatenate([known, copies, _spans_of(records, before, after)[after > 0]])
 
 
 def _joined(spans: np.ndarray) -> np.ndarray:

@@ -8,6 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+
+from standin.llm.arrays import as_binaries, flat_bytes, offsets_of, prefix_mask, rows_at, run_offsets
+
 Run = Iterable[tuple[int, bytes]]
 
 
@@ -18,10 +23,31 @@ def common_prefix(first: bytes, second: bytes, known: int = 0) -> int:
     return end - (difference.bit_length() + 7) // 8
 
 
-def front_coded(strings: Sequence[bytes]) -> tuple[list[int], bytes]:
-    """The LCPs of sorted strings, and what follows the common prefix in each, joined."""
-    lcps = list(map(common_prefix, [b"", *strings], strings))
-    return lcps, b"".join([string[lcp:] for string, lcp in zip(strings, lcps)])
+def front_coded(strings: Sequence[bytes] | pa.Array, run_starts: np.ndarray | None = None) -> tuple[np.ndarray, bytes]:
+    """The LCPs of one or more runs of sorted strings, and what follows the common prefix in each string, joined."""
+    data, offsets = flat_bytes(pa.array(strings, pa.large_binary()))
+    lengths = np.diff(offsets)
+    width = lengths.max(initial=0) + 1
+    rows, lcps = rows_at(data, offsets[:-1], width), np.zeros(len(lengths), np.int32)
+    differs = rows[1:] != rows[:-1]
+    differs[:, -1] = True
+    lcps[1:] = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
+    if run_starts is not None:
+        lcps[run_starts] = 0
+    return lcps, rows[prefix_mask(lengths, width) ^ prefix_mask(lcps, width)].tobytes()
+
+
+def whole_strings(lcps: np.ndarray, lengths: np.ndarray, tails: np.ndarray) -> pa.Array:
+    """All strings of consecutive front-coded runs at once."""
+    width = lengths.max(initial=1)
+    rows, is_filled = np.empty((len(lengths), width), np.uint8), prefix_mask(lengths, width)
+    rows[is_filled ^ prefix_mask(lcps, width)] = tails
+    heirs = np.arange(len(lengths))
+    for column in range(lcps.max(initial=0)):
+        heirs = heirs[lcps[heirs] > column]
+        neighbours = run_offsets(heirs - np.arange(len(heirs)))
+        rows[heirs, column] = np.repeat(rows[heirs[neighbours[:-1]] - 1, column], np.diff(neighbours))
+    return as_binaries(rows[is_filled], offsets_of(lengths))
 
 
 def decoded(lcps: Iterable[int], lengths: Iterable[int], tails: bytes) -> Run:
