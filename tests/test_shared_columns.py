@@ -176,6 +176,23 @@ def test_a_dense_ring_does_not_list_its_combinations(spark):
     assert_shares([c for _, _, c in found], map(str, range(100)))
 
 
+def test_rows_close_a_ring_of_short_runs_without_lookups(spark, monkeypatch, without_automatic_broadcasts):
+    for module in (pools, joins):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    pairs, found = list(product("123456", repeat=2)), []
+    moved = shuffled_rows(spark, lambda: found.extend(rows_of(drawn(spark, 20_000, ab=pairs, bc=pairs, ca=pairs))))
+    assert len(found) == 20_000 and moved < 2.5 * 20_000
+    assert_shares([c for _, _, c in found], "123456")
+
+
+def test_listed_closings_give_the_rows_that_a_search_gives(spark, monkeypatch):
+    chance = random.Random(3)
+    parents = {name: chance.sample(list(product("1234567", repeat=2)), 22) for name in ("ab", "bc", "ca")}
+    listed = rows_of(drawn(spark, 2000, **parents))
+    monkeypatch.setattr(rings, "SHORT_RUN", 3)
+    assert rows_of(drawn(spark, 2000, **parents)) == listed
+
+
 def test_rings_that_cannot_be_filled_are_refused(spark):
     parents = {"ab": ["ap", "bq"], "bc": ["pu", "qv"], "ca": ["va", "ub"]}
     with pytest.raises(ValueError, match="parent_ab has no complete key that agrees with parent_bc and parent_ca"):
