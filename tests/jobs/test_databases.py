@@ -1,5 +1,6 @@
 """The whole-database jobs, on extracts with 1,000 customers: four units of 300."""
 
+import gzip
 import hashlib
 from datetime import date, datetime, timedelta
 
@@ -173,3 +174,24 @@ def test_guessed_settings_keep_their_laws_and_give_a_sound_database(spark, data_
     assert found["customer_details"].ratio == 1 < found["stmt_entry"].ratio
     changed = {table: found[table].scenarios for table in ("stmt_entry", "customer", "product", "sector")}
     assert changed == {"stmt_entry": "peak_activity", "customer": "rapid_growth", "product": "wind_down", "sector": ""}
+
+
+@pytest.fixture
+def run_folder(tmp_path, monkeypatch):
+    """Where a job keeps its files and its target."""
+    monkeypatch.setattr(databases, "scratch_path", lambda spark, label: str(tmp_path))
+    return tmp_path
+
+
+def assert_stored_compactly(folder, table, key, rows):
+    files = list(folder.glob(f"files/{table}/load-*/part-*"))
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in files]
+    assert all(text.startswith(f"{key},") for text in texts)
+    assert sum(text.count("\n") - 1 for text in texts) == rows
+    assert sum(file.stat().st_size for file in files) < 0.6 * sum(map(len, texts))
+    assert {file.suffixes[-2] for file in folder.glob("target/*/load-*/part-*")} == {".zstd"}
+
+
+def test_loan_default_stress_is_stored_compactly(spark, data_dir, run_folder):
+    databases.scenario_loan_default_stress(spark, data_dir)
+    assert_stored_compactly(run_folder, "bank_arrangement", "arrangement_id", 3600 * UNITS)
