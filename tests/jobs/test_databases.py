@@ -195,3 +195,8 @@ def assert_stored_compactly(folder, table, key, rows):
 def test_loan_default_stress_is_stored_compactly(spark, data_dir, run_folder):
     databases.scenario_loan_default_stress(spark, data_dir)
     assert_stored_compactly(run_folder, "bank_arrangement", "arrangement_id", 3600 * UNITS)
+
+
+def test_a_refresh_is_stored_compactly(spark, data_dir, run_folder, size_of):
+    databases.refresh_database_auto(spark, data_dir)
+    assert_stored_compactly(run_folder, "bank_customer", "customer_id", size_of("bank_customer") // 12 * 12)
