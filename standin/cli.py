@@ -22,7 +22,7 @@ from standin.sources.csv import BYTES_PER_FILE, read_csv
 from standin.sources.extracts import Extracts
 from standin.sources.files import Folder, read_yaml
 from standin.sources.jdbc import SqlDatabase
-from standin.sources.tables import FolderDatabase, GeneratedCsvTable, StoredTable
+from standin.sources.tables import FolderDatabase, GeneratedCsvTable, GzippedCsvTable, StoredTable
 from standin.workflows.automatic import configure_and_generate
 from standin.workflows.chunks import load_and_cut
 from standin.workflows.learning import SavedProfile, learn_database
@@ -34,7 +34,7 @@ from standin.workflows.updates import top_up_database
 
 log = logging.getLogger(__name__)
 
-FORMATS = {"csv": GeneratedCsvTable, "parquet": StoredTable}
+FORMATS = {"csv": GeneratedCsvTable, "csv.gz": GzippedCsvTable, "parquet": StoredTable}
 
 
 @dataclass(frozen=True)

@@ -200,3 +200,8 @@ def test_loan_default_stress_is_stored_compactly(spark, data_dir, run_folder):
 def test_a_refresh_is_stored_compactly(spark, data_dir, run_folder, size_of):
     databases.refresh_database_auto(spark, data_dir)
     assert_stored_compactly(run_folder, "bank_customer", "customer_id", size_of("bank_customer") // 12 * 12)
+
+
+def test_the_main_job_is_stored_compactly(spark, data_dir, run_folder):
+    databases.generate_and_load_database(spark, data_dir)
+    assert_stored_compactly(run_folder, "bank_atm_transaction", "txn_id", 12000 * UNITS)
