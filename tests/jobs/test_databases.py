@@ -205,3 +205,8 @@ def test_a_refresh_is_stored_compactly(spark, data_dir, run_folder, size_of):
 def test_the_main_job_is_stored_compactly(spark, data_dir, run_folder):
     databases.generate_and_load_database(spark, data_dir)
     assert_stored_compactly(run_folder, "bank_atm_transaction", "txn_id", 12000 * UNITS)
+
+
+def test_onboarding_is_stored_compactly(spark, data_dir, run_folder):
+    databases.scenario_customer_onboarding(spark, data_dir)
+    assert_stored_compactly(run_folder, "bank_account", "account_id", 2000 * UNITS)
