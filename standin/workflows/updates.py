@@ -11,13 +11,13 @@ from pyspark.sql.types import IntegralType
 
 from standin.functions.sql import quoted
 from standin.model.catalog import Catalog, ForeignKey
-from standin.operators.generate import tasks_for
+from standin.operators.generate import FEWEST_CELLS_PER_TASK, MOST_CELLS_PER_TASK, tasks_for
 from standin.operators.growth import Growth, generate_more
 from standin.operators.joins import broadcast_if_small
 from standin.operators.merging import category_counts, latest_versions, newer_versions
 from standin.operators.pools import KeyPool, backfill, is_unset
 from standin.plans.rules import ValueRules
-from standin.session import checkpointed
+from standin.session import checkpointed, concurrently, local_frame
 from standin.sources.tables import FolderDatabase, StoredTable
 from standin.workflows.loading import Target, load_tables, raise_if_failed, with_parents
 from standin.workflows.stored_pools import pool_in_step
@@ -32,7 +32,8 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
     The highest version wins, stored or incoming, so neither the order of deliveries nor a repeated
     one changes the outcome. Rows are stored in parts by ranges of the first key column. Only parts
     near the delivered keys are opened, only their keys and versions are compared, and only those
-    that hold a corrected row are rewritten.
+    that hold a corrected row are rewritten. The corrections go to their parts, whose other rows are
+    not shuffled, unless a part is so small or so large that it is better cut anew.
     """
     keys, first = list(map(quoted, key)), F.col(quoted(key[0]))
     stretch = F.lit(0)
@@ -43,8 +44,8 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
     schema = (table.read([]) if table.paths() else delivery).schema.toNullable()
 
     winners = latest_versions(delivery, key, version).withColumn("_folder", F.lit(None).cast("string"))
+    folder = F.regexp_extract(F.input_file_name(), r"/(load-\w+(/[^/]+=[^/]+)?)/[^/]+$", 1).alias("_folder")
     if near:
-        folder = F.regexp_extract(F.input_file_name(), r"/(load-\w+(/[^/]+=[^/]+)?)/[^/]+$", 1).alias("_folder")
         versions = table.read(near).select(*keys, *map(quoted, version), folder)
         winners = newer_versions(winners, versions, key, version).withColumn("_folder", F.col("_stored._folder"))
     winners, found = checkpointed(
@@ -52,12 +53,30 @@ def upsert(table: StoredTable, delivery: DataFrame, key: Sequence[str], version:
     )
     if not found["rows"]:
         return
-    outdated, rows = [f"{table.path}/{folder}" for folder in found["folders"]], winners.to(schema)
-    if outdated:
-        corrected = broadcast_if_small(winners.where("_folder IS NOT NULL").select(*keys), found["corrections"])
-        rows = rows.unionByName(table.read(outdated).join(corrected, list(key), "left_anti"))
-    parts = tasks_for(table.spark, (found["rows"] + table.row_count(outdated)) * len(schema))
-    table.swap(outdated, table.stage_parts(rows.repartitionByRange(parts, *keys), key[0], F.spark_partition_id()))
+    outdated = {name: f"{table.path}/{name}" for name in sorted(found["folders"])}
+    sizes = {name: table.row_count([path]) * len(schema) for name, path in outdated.items()}
+    sound = [name for name, cells in sizes.items() if FEWEST_CELLS_PER_TASK // 2 <= cells <= 2 * MOST_CELLS_PER_TASK]
+    uneven = sorted(set(outdated).difference(sound))
+    numbers = F.broadcast(local_frame(table.spark, enumerate(sound), "_part long, _folder string"))
+    corrected = broadcast_if_small(winners.where("_folder IS NOT NULL").select(*keys), found["corrections"])
+
+    def uncorrected(names: Sequence[str]) -> DataFrame:
+        stored = table.read([outdated[name] for name in names]).select("*", folder)
+        return stored.join(corrected, list(key), "left_anti")
+
+    stagings = []
+    if sound:
+        corrections = winners.join(numbers, "_folder").repartition("_part")
+        rows = uncorrected(sound).join(numbers, "_folder").select(*map(quoted, schema.names), "_part")
+        rows = rows.unionByName(corrections.to(rows.schema.toNullable()))
+        stagings.append(partial(table.stage_parts, rows, key[0], F.col("_part"), without=["_part"]))
+    if cells := (found["rows"] - found["corrections"]) * len(schema) + sum(sizes[name] for name in uneven):
+        rows = winners.join(numbers, "_folder", "left_anti").to(schema)
+        if uneven:
+            rows = rows.unionByName(uncorrected(uneven).drop("_folder"))
+        rows = rows.repartitionByRange(tasks_for(table.spark, cells), *keys)
+        stagings.append(partial(table.stage_parts, rows, key[0], F.spark_partition_id()))
+    table.swap(list(outdated.values()), [part for parts in concurrently(table.spark, stagings) for part in parts])
 
 
 def top_up(

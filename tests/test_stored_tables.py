@@ -8,7 +8,7 @@ from standin.operators import generate
 from standin.session import local_frame
 from standin.workflows.loading import load_tables
 from standin.workflows.updates import add_category_counts, backfill_key, upsert
-from tests.support import WatchedTable, rows_of
+from tests.support import WatchedTable, rows_of, shuffled_rows
 
 
 def failing_rows(spark):
@@ -91,6 +91,24 @@ def test_one_late_key_opens_and_rewrites_only_its_own_part(spark, tmp_path, monk
     assert len(max((tmp_path / "_contents").glob("*.json")).read_text()) < 1200
 
 
+@pytest.mark.usefixtures("without_automatic_broadcasts")
+def test_scattered_corrections_shuffle_only_the_versions_of_stored_rows(spark, tmp_path):
+    table, count = WatchedTable(spark, tmp_path), 200_000
+
+    def send(start, stop, step, version):
+        rows = spark.range(start, stop, step).selectExpr(f"{version} AS version", "id", "string(id) AS note")
+        upsert(table, rows, ["id"], ["version"])
+
+    send(0, count, 1, version=1)
+    assert shuffled_rows(spark, lambda: send(0, count + 1, 1000, version=2)) < 1.1 * count
+    table.opened = frozenset()
+    send(1, 2, 1, version=3)
+    assert len(table.opened) == 1
+    versions = {1: 3} | dict.fromkeys(range(0, count + 1, 1000), 2)
+    expected = [{"version": versions.get(key, 1), "id": key, "note": str(key)} for key in range(count + 1)]
+    assert table.read().toArrow().sort_by("id").to_pylist() == expected
+
+
 def test_a_second_backfill_changes_nothing(spark, tmp_path):
     table, key = StoredTable(spark, tmp_path), ForeignKey("fk", "staff", ["boss"], "staff", ["id"])
     table.append(local_frame(spark, [(5, None), (7, 404), (9, None)], "id long, boss int"))
