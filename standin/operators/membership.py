Parse each export once and stop at a broken key in load_database

Symptom: load_database read six rows for every input row and repeated its costliest stage, the CSV parse.
Evidence: Each target parsed all seven exports; the strict one also copied and checked the tables behind its first failure, and scanned all new keys to look them up in an empty table.
Fix: The strict target takes the rows that the lenient one has parsed, tables behind an enforced key start only once that key has held, and keys are not looked up in an empty table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1070 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 3.68 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4847 -> 3249 s, shuffle 1.00 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 39.72 -> 22.36 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 1384 -> 912 s, shuffle 0.16 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.68 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -39,6 +39,8 @@ def maybe_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     types = [common_type([own.dataType, other.dataType]) for own, other in zip(keys.schema, stored.schema, strict=True)]
     aligned = [f"{cast(name, data_type)} AS {name}" for name, data_type in zip(names, types)]
     wanted, found = (rows.toDF(*names).selectExpr(*aligned).where(is_complete(names)) for rows in (keys, stored))
+    if stored.isEmpty():
+        return found.toDF(*keys.columns)
 
     # The bounds travel as text, which no calendar or time zone can change on the way.
     count, *bounds = wanted.selectExpr("count(*)", "string(min(_key_0))", "string(max(_key_0))").first()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,6 +48,7 @@ def load_tables(
 
     The tables are copied side by side, out of sight, and then published one after the other. So a
     failed table shows none of its new rows, earlier tables stay loaded and later ones are untouched.
+    Tables that follow an enforced key are read only once that key has held.
 
     Args:
         replace: Put the rows in place of the stored ones instead of appending them. In a SQL
@@ -55,16 +58,23 @@ def load_tables(
     """
     tables = {name: target.table(name, rows.schema) for name, rows in sources.items()}
     staged: dict[str, Staged] = {}
+    primary_keys = primary_keys or {}
 
     def stage(name: str) -> None:
         table = tables[name]
         staged[name] = table.stage(sources[name])
-        if key := (primary_keys or {}).get(name):
+        if key := primary_keys.get(name):
             keys = table.read_staged(staged[name]).select(*map(quoted, key))
             if not replace:
                 keys = keys.union(maybe_among(table.read().select(*map(quoted, key)), keys).distinct())
             _enforce_primary_key(name, keys, key)
 
+    def stagings() -> Iterator[Future]:
+        """Each table's staging in turn. A batch starts when its first is asked for."""
+        for batch in _batches(sources, primary_keys):
+            with started(target.spark, (partial(stage, name) for name in batch)) as futures:
+                yield from futures
+
     def succeeds(names: Sequence[str], action: Callable[[], object]) -> bool:
         try:
             action()
@@ -76,10 +86,9 @@ def load_tables(
 
     loads = dict.fromkeys(sources, TableLoad("skipped"))
     steps = [list(sources)] if replace and isinstance(target, SqlDatabase) else [[name] for name in sources]
-    with started(target.spark, (partial(stage, name) for name in sources)) as futures:
-        stagings = dict(zip(sources, futures))
+    with closing(stagings()) as pending:
         for names in steps:
-            if not all(succeeds([name], stagings[name].result) for name in names):
+            if not all(succeeds([name], next(pending).result) for name in names):
                 break
             ready = {name: staged[name] for name in names}
             if not succeeds(names, partial(target.publish, ready, replace, tags or {})):
@@ -99,6 +108,16 @@ def raise_if_failed(loads: Mapping[str, TableLoad]) -> None:
             raise RuntimeError(f"loading {table} failed: {first_line(load.error)}") from load.error
 
 
+def _batches(names: Iterable[str], primary_keys: Mapping[str, Sequence[str]]) -> list[list[str]]:
+    """The tables in their order, cut after each one whose key may stop the load."""
+    batches = [[]]
+    for name in names:
+        batches[-1].append(name)
+        if primary_keys.get(name):
+            batches.append([])
+    return batches
+
+
 def _enforce_primary_key(name: str, rows: DataFrame, key: Sequence[str]) -> None:
     counts = key_census({name: rows}, {name: key}).collect()[0]
     if counts.null_rows or counts.duplicate_keys:

@@ -8,7 +8,7 @@ from standin.operators import generate
 from standin.session import local_frame
 from standin.workflows.loading import load_tables
 from standin.workflows.updates import add_category_counts, backfill_key, upsert
-from tests.support import WatchedTable, rows_of, shuffled_rows
+from tests.support import WatchedTable, rows_of, scanned_rows, shuffled_rows
 
 
 def failing_rows(spark):
@@ -53,6 +53,23 @@ def test_an_enforced_key_also_guards_against_stored_rows(spark, tmp_path):
     assert [load(0, 3), load(2, 4), load(3, 5), load(0, 3, replace=True)] == ["loaded", "failed", "loaded", "loaded"]
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]], ids=["repeated", "null"])
+def test_tables_after_a_broken_key_are_not_copied(spark, tmp_path, ids):
+    target = FolderDatabase(spark, tmp_path)
+    odd = local_frame(spark, zip(ids), "id long")
+    sources = {"empty": spark.range(0), "unchecked": odd, "broken": odd, "later": spark.range(5)}
+    loads = load_tables(sources, target, primary_keys={"empty": ["id"], "unchecked": [], "broken": ["id"]})
+    assert [load.status for load in loads.values()] == ["loaded", "loaded", "failed", "skipped"]
+    assert [target.table(name, "id long").read().count() for name in sources] == [0, len(ids), 0, 0]
+    assert not (tmp_path / "later").exists()
+
+
+def test_a_first_load_reads_its_keys_back_once(spark, tmp_path):
+    target, sources = FolderDatabase(spark, tmp_path), {"t": spark.range(1000)}
+    assert scanned_rows(spark, lambda: load_tables(sources, target, primary_keys={"t": ["id"]})) == 2000
+    assert target.table("t").read().count() == 1000
+
+
 def test_upserts_agree_in_any_order(spark, tmp_path):
     versions = [[(1, 1, "old"), (1, 1, "old"), (2, 1, "only")], [(1, 3, None)], [(1, 2, "late"), (3, 1, "new")]]
     deliveries = [local_frame(spark, rows, "id int, version int, note string") for rows in versions]
