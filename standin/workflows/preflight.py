@@ -14,7 +14,7 @@ from standin.model.dependencies import Dependencies
 from standin.operators.cells import Tables
 from standin.operators.key_checks import key_census
 from standin.plans.settings import Settings
-from standin.session import local_frame
+from standin.session import local_frame, union_all
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,13 @@ def _in_declarations(catalog: Catalog, settings: Settings) -> Iterator[Finding]:
 def _in_rows(catalog: Catalog, stored: Tables) -> Iterator[Finding]:
     primary_keys = {table: catalog[table].primary_key for table in stored if catalog[table].primary_key}
     foreign_keys = [key for key in catalog.foreign_keys if key.parent in catalog]
-    for key in key_census(stored, primary_keys, foreign_keys).collect():
+
+    def census(composite: bool) -> DataFrame:
+        own = {table: columns for table, columns in primary_keys.items() if (len(columns) > 1) == composite}
+        return key_census(stored, own, [key for key in foreign_keys if (len(key.columns) > 1) == composite])
+
+    # Each row of a census has a column for every part of its widest key, so composite keys are counted apart.
+    for key in union_all(map(census, (False, True))).collect():
         if key.constraint_name:
             affected = {"orphan": key.orphan_rows}
         else:
